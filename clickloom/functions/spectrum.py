@@ -1,0 +1,69 @@
+"""Array expressions that score how periodic a series of click counts is."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Width of a counting bin, and the factor applied to the spread before it is truncated.
+BIN_SECONDS = 20
+SPREAD_SCALE = 10_000
+
+
+def bin_number(time: Column, minutes: int) -> Column:
+    """Return the bin, from 0, of an instant inside its epoch-aligned bucket of ``minutes``."""
+    return F.floor(F.pmod(F.unix_seconds(time), F.lit(60 * minutes)) / BIN_SECONDS)
+
+
+def fill_gaps(bins: Column) -> Column:
+    """Turn ``(bin_no, clicks)`` entries, sorted by bin, into counts with zeros for the bins between."""
+
+    def zeros_then_count(entry: Column, index: Column) -> Column:
+        skipped = F.coalesce(entry["bin_no"] - F.get(bins, index - 1)["bin_no"] - 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(0).cast("long"), skipped.cast("int")), F.array(entry["clicks"]))
+
+    return F.flatten(F.transform(bins, zeros_then_count))
+
+
+def spectral_spread(counts: Column) -> Column:
+    """Return the scaled standard deviation of the power spectrum of centred, peak-normalised counts.
+
+    By Parseval's identity no Fourier transform is needed. For ``n`` counts with sum ``S``, circular
+    autocorrelation ``C`` and ``M = n * max - S``, the standard deviation equals
+    ``sqrt(sum((n * C[lag] - S^2)^2 for lag in 1..n-1)) / (n * M^2)``; a flat series gives 0.
+    The smallest count is subtracted first, which changes nothing but keeps large counts from cancelling.
+    """
+    lowered = _bind(F.array_min(counts), lambda low: F.transform(counts, lambda c: (c - low).cast("double")))
+    spread = F.round(SPREAD_SCALE * _bind(lowered, _power_deviation), 6).cast("int")
+    return F.when(F.array_min(counts) == F.array_max(counts), 0).otherwise(spread)
+
+
+def _power_deviation(series: Column) -> Column:
+    size = F.size(series)
+    facts = F.struct(
+        F.aggregate(series, F.lit(0.0), lambda total, count: total + count).alias("total"),
+        F.filter(F.sequence(F.lit(0), size - 1), lambda place: series[place] > 0).alias("occupied"),
+    )
+
+    def deviation(known: Column) -> Column:
+        total = known["total"]
+
+        def add_lag(squares: Column, lag: Column) -> Column:
+            overlap = F.aggregate(
+                known["occupied"], F.lit(0.0), lambda part, at: part + series[at] * series[(at + lag) % size]
+            )
+            # Lags l and n - l have the same autocorrelation, so half of them are counted twice.
+            copies = F.when(2 * lag == size, 1).otherwise(2)
+            return squares + copies * F.pow(size * overlap - total * total, 2)
+
+        squares = F.aggregate(F.sequence(F.lit(1), F.shiftright(size, 1)), F.lit(0.0), add_lag)
+        return F.sqrt(squares) / (size * F.pow(size * F.array_max(series) - total, 2))
+
+    return _bind(facts, deviation)
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often the loops in ``body`` mention it."""
+    return F.transform(F.array(value), body)[0]
