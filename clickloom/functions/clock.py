@@ -17,6 +17,9 @@ MICROS_PER_MINUTE = 60_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# Width of the bins in which clicks are counted to find a rhythm.
+BIN_SECONDS = 20
+
 # The quarters of a day, from midnight.
 TIMES_OF_DAY = ("night", "morning", "afternoon", "evening")
 
@@ -38,6 +41,11 @@ def bucket_start(time: Column, minutes: int) -> Column:
     return F.timestamp_seconds(floor_to(F.unix_seconds(time), 60 * minutes))
 
 
+def bin_number(time: Column, minutes: int) -> Column:
+    """Return the counting bin, from 0, of an instant inside its epoch-aligned bucket of ``minutes``."""
+    return F.floor(F.pmod(F.unix_seconds(time), F.lit(60 * minutes)) / BIN_SECONDS)
+
+
 def second_of_day(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """Return the whole seconds since local midnight."""
     return F.pmod(_local_seconds(time, zone), F.lit(SECONDS_PER_DAY))
@@ -65,8 +73,10 @@ def day_and_hour(time: Column, zone: str = LOCAL_ZONE) -> dict[str, Column]:
 
 def local_time_text(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """Write the local clock time like ``2025-03-30 07:05:09``, cutting off any fraction."""
-    since_midnight = F.make_dt_interval(secs=second_of_day(time, zone).cast("int"))
-    return (local_date(time, zone).cast("timestamp_ntz") + since_midnight).cast("string")
+    second = second_of_day(time, zone)
+    parts = (F.floor(second / SECONDS_PER_HOUR), F.floor(second / 60) % 60, second % 60)
+    clock = F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    return F.concat(local_date(time, zone).cast("string"), F.lit(" "), clock)
 
 
 def time_of_day(time: Column, zone: str = LOCAL_ZONE) -> Column:

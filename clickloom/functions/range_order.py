@@ -12,13 +12,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from clickloom.functions.batches import SPAN, independent_chunks
 from clickloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Columns of a batch: the value, how often it counts, and the rows in the range that ends with this one.
-VALUE, WEIGHT, SPAN = "_value", "_weight", "_span"
-_CHUNK_ROWS = 100_000
+# Columns of a batch: the value and how often it counts. The row's span is its range.
+VALUE, WEIGHT = "_value", "_weight"
 
 # Takes values, weights and each row's range start; the range ends with the row itself.
 Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]
@@ -28,7 +28,7 @@ def append_statistic(
     batches: Iterator[pa.RecordBatch], statistic: Statistic, name: str
 ) -> Iterator[pa.RecordBatch]:
     """Add the statistic of every row's range as a new last column."""
-    for chunk in _independent_chunks(batches):
+    for chunk in independent_chunks(batches):
         start = np.arange(1, chunk.num_rows + 1) - chunk[SPAN].to_numpy()
         weights = chunk[WEIGHT].to_numpy().astype(np.int64)
         result = statistic(chunk[VALUE].fill_null(0).to_numpy(), weights, start)
@@ -86,17 +86,3 @@ def _descend(
 
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(values)))
-
-
-def _independent_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches so that no range reaches into an earlier chunk."""
-    held, held_rows = [], 0
-    for batch in batches:
-        fresh_starts = np.flatnonzero(batch[SPAN].to_numpy() == 1)
-        if held_rows >= _CHUNK_ROWS and len(fresh_starts):
-            yield pa.Table.from_batches([*held, batch.slice(0, fresh_starts[0])])
-            batch, held, held_rows = batch.slice(fresh_starts[0]), [], 0
-        held.append(batch)
-        held_rows += batch.num_rows
-    if held_rows:
-        yield pa.Table.from_batches(held)

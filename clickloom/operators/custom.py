@@ -12,7 +12,7 @@ from clickloom.operators.definitions import CustomFeature, GroupAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.groups import group_aggregates
 from clickloom.operators.running import with_row_numbers
-from clickloom.runtime import Transform, cut_lineage
+from clickloom.runtime import Transform, materialize
 
 
 def custom_feature(log: EventLog, name: str, feature: CustomFeature) -> Transform:
@@ -21,7 +21,7 @@ def custom_feature(log: EventLog, name: str, feature: CustomFeature) -> Transfor
     value_columns = [column for column in generated.columns if column not in log.ids]
     if len(value_columns) != 1 or not set(log.ids) <= set(generated.columns):
         raise ValueError(f"{feature.kind} must return {', '.join(log.ids)} and one value column")
-    values = cut_lineage(generated.select(*log.ids, named(value_columns[0]).alias(name)))
+    values = materialize(generated.select(*log.ids, named(value_columns[0]).alias(name)))
 
     expected = log.rows.select(*log.ids, F.lit(1).alias("_owed"))
     balance = expected.union(values.select(*log.ids, F.lit(-1))).groupBy(*log.ids).agg(F.sum("_owed").alias("_owed"))
@@ -34,7 +34,7 @@ def custom_feature(log: EventLog, name: str, feature: CustomFeature) -> Transfor
 def position_in_group(log: EventLog, keys: Sequence[str]) -> DataFrame:
     """Give each event its place in its group, from 1; events without a time come last."""
     order = [F.isnull(log.time), *log.order]
-    return with_row_numbers(log.rows, "_position", order, keys, first=1).select(*log.ids, "_position")
+    return with_row_numbers(log.rows, "_place", order, keys, first=1).select(*log.ids, "_place")
 
 
 def share_of_group(log: EventLog, keys: Sequence[str], aggregated: str) -> DataFrame:

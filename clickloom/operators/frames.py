@@ -26,12 +26,12 @@ from clickloom.runtime import Transform, parallelism
 
 MICROS = "_micros"
 EXPIRY_SLICE = "_expiry_slice"
-_WIDTH = "_width"
+_WIDTH, _ORIGIN, _PLACE = "_width", "_origin", "_place"
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """The ``sum``, ``min`` or ``max`` of a value over the events less than ``width`` microseconds older."""
+    """The sum, min, max, first or last of a value over the events less than ``width`` microseconds older."""
 
     how: str
     value: Column
@@ -42,16 +42,17 @@ def trailing_aggregates(log: EventLog, keys: Sequence[str], measures: Mapping[st
     """Prepare trailing measures of any widths with one shuffle. Events without a time are in no frame."""
     slices = frame_slices(log, keys, {measure.width for measure in measures.values()})
     timed = F.col(log.time).isNotNull()
-    inputs = {MICROS: log.micros, SLICE: slices.number(log.order)}
+    inputs = {MICROS: log.micros, _ORIGIN: F.col(SLICE)}
     inputs |= {name: F.when(timed, measure.value) for name, measure in measures.items()}
-    window = Window.partitionBy(*keys, SLICE).orderBy(MICROS, *log.ids)
+    window = Window.partitionBy(*keys, SLICE).orderBy(MICROS, _ORIGIN, *log.ids)
     results = {name: _over_frame(F.col(name), measure, window) for name, measure in measures.items()}
-    hot_rows = log.rows.where(slices.is_hot & timed).withColumns(inputs)
+    hot_rows = slices.assign(log.rows.where(slices.is_hot & timed), log.order).withColumns(inputs)
     guests = _guests(hot_rows, log, slices, measures) if slices else None
 
     def attach(rows: DataFrame) -> DataFrame:
-        framed = with_guests(rows.withColumns(inputs), guests).withColumns(results)
-        return without_guests(framed, log)
+        placed = with_guests(slices.assign(rows, log.order).withColumns(inputs), guests)
+        framed = placed.withColumn(_PLACE, F.row_number().over(window)).withColumns(results)
+        return without_guests(framed, log).drop(_ORIGIN, _PLACE)
 
     return attach
 
@@ -83,18 +84,24 @@ def expired(window: WindowSpec, width: int) -> WindowSpec:
 
 
 def _over_frame(value: Column, measure: Trailing, window: WindowSpec) -> Column:
-    aggregate, so_far = MERGEABLE[measure.how], window.rowsBetween(*THROUGH_ROW)
+    so_far = window.rowsBetween(*THROUGH_ROW)
+    # From the slice's newest row back to the oldest one that is still in the frame.
+    unexpired = window.orderBy(F.desc(MICROS)).rangeBetween(Window.unboundedPreceding, measure.width - 1)
     if measure.how == "sum":
-        gone = aggregate(value).over(expired(window, measure.width))
-        return aggregate(value).over(so_far) - F.coalesce(gone, F.lit(0))
+        return F.sum(value).over(so_far) - F.zeroifnull(F.sum(value).over(expired(window, measure.width)))
+    if measure.how == "last":
+        newest = F.max(F.when(value.isNotNull(), F.col(MICROS))).over(so_far)
+        return F.when(newest > F.col(MICROS) - measure.width, F.last(value, ignorenulls=True).over(so_far))
+    if measure.how == "first":
+        place = F.when(value.isNotNull(), F.col(_PLACE))
+        return F.when(F.min(place).over(unexpired) <= F.col(_PLACE), F.min_by(value, place).over(unexpired))
 
     block = floor_to(F.col(MICROS), measure.width)
-    unexpired = window.orderBy(F.desc(MICROS)).rangeBetween(Window.unboundedPreceding, measure.width - 1)
     newest_wins = 1 if measure.how == "max" else -1
 
     def extreme_of_block(wanted: Column, frame: WindowSpec, sign: int) -> Column:
         tagged = F.struct((sign * block).alias("block"), value.alias("value"))
-        winner = aggregate(F.when(value.isNotNull(), tagged)).over(frame)
+        winner = MERGEABLE[measure.how](F.when(value.isNotNull(), tagged)).over(frame)
         return F.when(winner["block"] == sign * wanted, winner["value"])
 
     own_block = extreme_of_block(block, so_far, newest_wins)
@@ -102,31 +109,37 @@ def _over_frame(value: Column, measure: Trailing, window: WindowSpec) -> Column:
     return merge_parts(measure.how, own_block, block_before)
 
 
-def _guests(
-    hot_rows: DataFrame, log: EventLog, slices: Slices, measures: Mapping[str, Trailing]
-) -> DataFrame:
+def _guests(hot_rows: DataFrame, log: EventLog, slices: Slices, measures: Mapping[str, Trailing]) -> DataFrame:
     """Summarise, for each slice, the events of earlier slices that its frames reach."""
-    keys = slices.keys
-    merged = [MERGEABLE[measure.how](name).alias(name) for name, measure in measures.items()]
-    widths = sorted({measure.width for measure in measures.values()})
-    own_width_only = {
-        name: F.when(F.col(_WIDTH) == measure.width, F.col(name)) for name, measure in measures.items()
-    }
+    keys, widths = slices.keys, sorted({measure.width for measure in measures.values()})
+    own_width_only = {name: F.when(F.col(_WIDTH) == measure.width, F.col(name)) for name, measure in measures.items()}
+    identity = F.col(log.ids[0]) if len(log.ids) == 1 else F.struct(*log.ids)
     instants = (
-        hot_rows.groupBy(*keys, SLICE, MICROS)
-        .agg(*merged)
+        hot_rows.groupBy(*keys, _ORIGIN, MICROS)
+        .agg(*_merged(measures, identity))
         .withColumn(_WIDTH, F.explode(F.lit(widths)))
-        .withColumn(EXPIRY_SLICE, slices.number(expiry_position(log, F.col(MICROS) + F.col(_WIDTH))))
         .withColumns(own_width_only)
     )
-    reach = F.col(EXPIRY_SLICE) - F.col(SLICE)
+    instants = slices.assign(instants, expiry_position(log, F.col(MICROS) + F.col(_WIDTH)), EXPIRY_SLICE)
+    reach = F.col(EXPIRY_SLICE) - F.col(_ORIGIN)
     expiring = instants.where(reach > 0).withColumn(SLICE, F.col(EXPIRY_SLICE))
     outliving = (
         instants.where(reach > 1)
-        .repartition(parallelism(hot_rows.sparkSession), *keys, SLICE)
-        .groupBy(*keys, SLICE, EXPIRY_SLICE)
-        .agg(F.max(MICROS).alias(MICROS), *merged)
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col(EXPIRY_SLICE) - 1)))
+        .repartition(parallelism(hot_rows.sparkSession), *keys, _ORIGIN)
+        .groupBy(*keys, _ORIGIN, EXPIRY_SLICE)
+        .agg(F.max(MICROS).alias(MICROS), *_merged(measures, F.col(MICROS)))
+        .withColumn(SLICE, F.explode(F.sequence(F.col(_ORIGIN) + 1, F.col(EXPIRY_SLICE) - 1)))
     )
-    columns = [*keys, SLICE, MICROS, *measures]
+    columns = [*keys, SLICE, _ORIGIN, MICROS, *measures]
     return expiring.select(*columns).unionByName(outliving.select(*columns))
+
+
+def _merged(measures: Mapping[str, Trailing], order: Column) -> list[Column]:
+    """Reduce neighbouring rows to one that stands for them in every measure."""
+
+    def merge(how: str, value: Column) -> Column:
+        if how in MERGEABLE:
+            return MERGEABLE[how](value)
+        return (F.min_by if how == "first" else F.max_by)(value, F.when(value.isNotNull(), order))
+
+    return [merge(measure.how, F.col(name)).alias(name) for name, measure in measures.items()]

@@ -50,12 +50,13 @@ def _near_neighbours(log: EventLog, slices: Slices, names: Mapping[int, str]) ->
     margins = {"_before": place - 1, "_after": F.count("*").over(window.rowsBetween(*WHOLE_KEY)) - place}
 
     def attach(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(SLICE, slices.number(log.order))
+        rows = slices.assign(rows, log.order)
         if not slices:
             return rows.withColumns(inside).drop(SLICE)
         rows = rows.withColumns(inside | margins)
         for shift, name in names.items():
-            overshoot = abs(shift) - 1 - F.col("_before" if shift > 0 else "_after")
+            margin = F.col("_before" if shift > 0 else "_after")
+            overshoot = F.lit(0) if abs(shift) == 1 else abs(shift) - 1 - margin
             outside = F.get("_beyond", overshoot.cast("int"))
             rows = join_on_keys(rows, F.broadcast(_seconds_beyond(log, slices, shift)), placement)
             rows = rows.withColumn(name, F.coalesce(name, outside)).drop("_beyond")
@@ -68,9 +69,8 @@ def _seconds_beyond(log: EventLog, slices: Slices, shift: int) -> DataFrame:
     """Return one row per slice with the seconds of the ``abs(shift)`` nearest events past its edge."""
     reach, ahead, placement = abs(shift), shift < 0, [*slices.keys, SLICE]
     outwards = F.asc if ahead else F.desc
-    events = log.rows.where(slices.is_hot & F.col(log.time).isNotNull()).select(
-        *slices.keys, slices.number(log.order).alias(SLICE), F.unix_seconds(log.time).alias("_seconds")
-    )
+    hot_rows = slices.assign(log.rows.where(slices.is_hot & F.col(log.time).isNotNull()), log.order)
+    events = hot_rows.select(*placement, F.unix_seconds(log.time).alias("_seconds"))
     if reach == 1:
         edge = F.array((F.min if ahead else F.max)("_seconds"))
     else:

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from clickloom.functions.columns import add_all, all_of, named
 from clickloom.operators.slices import find_slices
-from clickloom.runtime import Transform, cut_lineage
+from clickloom.runtime import Transform, materialize
 
 # Session setting: the largest summary, in bytes of row data, that is broadcast.
 BROADCAST_BYTES_SETTING = "spark.clickloom.broadcastBytes"
@@ -45,27 +45,27 @@ def lookup(
     """
     budget = int(source.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if not _proven_small(summary, most_rows, budget):
-        summary = cut_lineage(summary)
-        if _measured_bytes(summary) > budget:
-            return _salted_join(source, summary, keys, ids, how)
+        summary = materialize(summary)
+        size = _measured_bytes(summary)
+        if size > budget:
+            # A hash join saves two sorts but cannot spill, so each task's share of the summary must be small.
+            tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return _salted_join(source, summary, keys, ids, how, "shuffle_hash" if size <= tasks * budget else "merge")
     return lambda rows: join_on_keys(rows, F.broadcast(summary), keys, how)
 
 
 def _salted_join(
-    source: DataFrame, summary: DataFrame, keys: Sequence[str], ids: Sequence[str], how: str
+    source: DataFrame, summary: DataFrame, keys: Sequence[str], ids: Sequence[str], how: str, strategy: str
 ) -> Transform:
     scatter = [F.xxhash64(*ids)]
     slices = find_slices(source, keys, scatter)
     if not slices:
-        return lambda rows: join_on_keys(rows, summary.hint("merge"), keys, how)
-    first, last = (slices.number([F.lit(bound)]) for bound in (-(2**63), 2**63 - 1))
-    repeated = summary.withColumn(_SALT, F.explode(F.sequence(first, last))).hint("merge")
-
-    def attach(rows: DataFrame) -> DataFrame:
-        salted = rows.withColumn(_SALT, slices.number(scatter))
-        return join_on_keys(salted, repeated, [*keys, _SALT], how).drop(_SALT)
-
-    return attach
+        return lambda rows: join_on_keys(rows, summary.hint(strategy), keys, how)
+    for name, bound in (("_first_salt", -(2**63)), ("_last_salt", 2**63 - 1)):
+        summary = slices.assign(summary, [F.lit(bound)], name)
+    salts = F.explode(F.sequence("_first_salt", "_last_salt"))
+    repeated = summary.withColumn(_SALT, salts).drop("_first_salt", "_last_salt").hint(strategy)
+    return lambda rows: join_on_keys(slices.assign(rows, scatter, _SALT), repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def _proven_small(summary: DataFrame, most_rows: int | None, budget: int) -> bool:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clickloom.functions import range_order
+from clickloom.functions.batches import SPAN
 from clickloom.functions.clock import MICROS_PER_MINUTE
 from clickloom.functions.columns import one_if
-from clickloom.functions.range_order import SPAN, VALUE, WEIGHT
+from clickloom.functions.range_order import VALUE, WEIGHT
 from clickloom.operators import frames
 from clickloom.operators.definitions import RollingAggregate
 from clickloom.operators.event_log import EventLog
@@ -43,23 +44,21 @@ def rolling_rank(log: EventLog, name: str, feature: RollingAggregate) -> Transfo
     """
     keys, width, value = feature.keys, feature.minutes * MICROS_PER_MINUTE, _number(log, feature.column)
     bands = find_slices(log.rows, keys, [value], log.row_count)
-    band = {_BAND: F.when(value.isNotNull(), bands.number([value]))}
-    banded = log.with_columns(band)
+    has_value = value.isNotNull()
+    if not bands:
+        add_rank = _frame_statistic(log, bands, width, value, range_order.count_at_most, name)
+        return lambda rows: add_rank(rows).withColumn(name, F.when(has_value, F.col(name)))
 
-    band_keys = (*keys, _BAND)
+    banded = EventLog(bands.assign(log.rows, [value], _BAND), log.ids, log.time, log.row_count)
     # A band is about one slice large already; only a band of equal values needs cutting again.
-    band_slices = frames.frame_slices(banded, band_keys, [width], stretch=3) if bands else Slices(band_keys)
+    band_slices = frames.frame_slices(banded, (*keys, _BAND), [width], stretch=3)
     in_band = _frame_statistic(banded, band_slices, width, value, range_order.count_at_most, name)
-    in_lower_bands = None
-    if bands:
-        slices = frames.frame_slices(log, keys, [width])
-        in_lower_bands = _frame_statistic(banded, slices, width, F.col(_BAND), range_order.count_below, "_lower")
+    slices, band = frames.frame_slices(log, keys, [width]), F.when(has_value, F.col(_BAND))
+    in_lower_bands = _frame_statistic(banded, slices, width, band, range_order.count_below, "_lower")
 
     def attach(rows: DataFrame) -> DataFrame:
-        ranked = in_band(rows.withColumns(band))
-        ranked = in_lower_bands(ranked) if in_lower_bands else ranked.withColumn("_lower", F.lit(0))
-        rank = F.when(value.isNotNull(), F.col(name) + F.col("_lower"))
-        return ranked.withColumn(name, rank).drop(_BAND, "_lower")
+        ranked = in_lower_bands(in_band(bands.assign(rows, [value], _BAND)))
+        return ranked.withColumn(name, F.when(has_value, F.col(name) + F.col("_lower"))).drop(_BAND, "_lower")
 
     return attach
 
@@ -73,8 +72,8 @@ def _frame_statistic(
 ) -> Transform:
     timed = F.col(log.time).isNotNull()
     counted = timed & value.isNotNull()
-    inputs = {MICROS: log.micros, SLICE: slices.number(log.order), VALUE: value, WEIGHT: one_if(counted)}
-    hot_rows = log.rows.where(slices.is_hot & counted).withColumns(inputs)
+    inputs = {MICROS: log.micros, VALUE: value, WEIGHT: one_if(counted)}
+    hot_rows = slices.assign(log.rows.where(slices.is_hot & counted), log.order).withColumns(inputs)
     guests = _guests(hot_rows, log, slices, width) if slices else None
 
     placement = [*slices.keys, SLICE]
@@ -84,7 +83,7 @@ def _frame_statistic(
 
     def attach(rows: DataFrame) -> DataFrame:
         ranges = (
-            frames.with_guests(rows.withColumns(inputs), guests)
+            frames.with_guests(slices.assign(rows, log.order).withColumns(inputs), guests)
             .withColumn(SPAN, F.when(timed, rows_in_frame).otherwise(1))
             .sortWithinPartitions(*placement, MICROS, *log.ids)
         )
@@ -100,11 +99,8 @@ def _frame_statistic(
 
 def _guests(hot_rows: DataFrame, log: EventLog, slices: Slices, width: int) -> DataFrame:
     """Return, for each slice, the value counts of earlier slices that its frames reach."""
-    instants = (
-        hot_rows.groupBy(*slices.keys, SLICE, MICROS, VALUE)
-        .agg(F.count("*").alias(WEIGHT))
-        .withColumn(EXPIRY_SLICE, slices.number(frames.expiry_position(log, F.col(MICROS) + width)))
-    )
+    instants = hot_rows.groupBy(*slices.keys, SLICE, MICROS, VALUE).agg(F.count("*").alias(WEIGHT))
+    instants = slices.assign(instants, frames.expiry_position(log, F.col(MICROS) + width), EXPIRY_SLICE)
     reach = F.col(EXPIRY_SLICE) - F.col(SLICE)
     expiring = instants.where(reach > 0).withColumn(SLICE, F.col(EXPIRY_SLICE)).drop(EXPIRY_SLICE)
     return expiring.unionByName(_outliving_counts(instants.where(reach > 1), slices.keys))

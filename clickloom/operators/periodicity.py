@@ -1,67 +1,75 @@
 """Click counts in short bins, and the periodicity score built on them.
 
-Events are counted before anything is gathered, so a series never has more entries than its bucket has
-bins, however many clicks the key made.
+Events are counted before anything is sorted, so a series never has more rows than its bucket has bins,
+however many clicks the key made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from clickloom.functions.clock import bucket_start
-from clickloom.functions.spectrum import bin_number, fill_gaps, spectral_spread
+from clickloom.functions.batches import SPAN
+from clickloom.functions.clock import bin_number, bucket_start
+from clickloom.functions.fourier import spreads_of_runs
 from clickloom.operators.definitions import SpectralSpread
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.groups import join_back
+from clickloom.operators.running import WHOLE_KEY
 from clickloom.runtime import Transform
 
 BUCKET = "bucket_start"
 
 
-def count_series(log: EventLog, keys: Sequence[str], minutes: int) -> DataFrame:
-    """Return per key and bucket the ``counts`` from its ``first_bin`` to its last occupied bin."""
+def occupied_bins(log: EventLog, keys: Sequence[str], minutes: int) -> DataFrame:
+    """Count the ``clicks`` per key, bucket of ``minutes`` and ``bin_no``."""
     time = F.col(log.time)
-    bins = (
+    return (
         log.rows.where(time.isNotNull())
         .groupBy(*keys, bucket_start(time, minutes).alias(BUCKET), bin_number(time, minutes).alias("bin_no"))
         .agg(F.count("*").alias("clicks"))
-        .groupBy(*keys, BUCKET)
-        .agg(F.sort_array(F.collect_list(F.struct("bin_no", "clicks"))).alias("bins"))
     )
-    first_bin = F.col("bins")[0]["bin_no"]
-    return bins.select(*keys, BUCKET, first_bin.alias("first_bin"), fill_gaps(F.col("bins")).alias("counts"))
 
 
 def normalized_bins(log: EventLog, keys: Sequence[str], minutes: int) -> DataFrame:
-    """Return one row per bin of every series, with its count centred and scaled by the series' peak."""
-    size = F.size("counts")
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    """Return every bin from a bucket's first to its last occupied one, centred and scaled by the series' peak."""
+    in_order = Window.partitionBy(*keys, BUCKET).orderBy("bin_no")
+    series, occupied = in_order.rowsBetween(*WHOLE_KEY), F.col("bin_no")
+    facts = {
+        "size": F.max(occupied).over(series) - F.min(occupied).over(series) + 1,
+        "total": F.sum("clicks").over(series),
+        "peak": F.max("clicks").over(series),
+        "empty_until": F.coalesce(F.lead(occupied).over(in_order) - 1, occupied),
+    }
     bins = (
-        count_series(log, keys, minutes)
-        .withColumns({"size": size, "total": total, "peak": F.array_max("counts")})
-        .select("*", F.posexplode("counts").alias("offset", "clicks"))
+        occupied_bins(log, keys, minutes)
+        .withColumns(facts)
+        .withColumn("filled", F.explode(F.sequence(occupied, "empty_until")))
+        .withColumn("clicks", F.when(F.col("filled") == occupied, F.col("clicks")).otherwise(0))
     )
     # Both differences from the mean are multiplied by the size, so they stay whole and exact.
     excess, largest = (F.col("size") * F.col(count) - F.col("total") for count in ("clicks", "peak"))
-    return bins.select(
-        *keys,
-        BUCKET,
-        (F.col("first_bin") + F.col("offset")).cast("int").alias("bin_no"),
-        "clicks",
-        F.when(excess == 0, 0.0).otherwise(excess / largest).alias("normalized"),
-    )
+    normalized = F.when(excess == 0, 0.0).otherwise(excess / largest).alias("normalized")
+    return bins.select(*keys, BUCKET, F.col("filled").cast("int").alias("bin_no"), "clicks", normalized)
+
+
+def bucket_spreads(log: EventLog, keys: Sequence[str], minutes: int) -> DataFrame:
+    """Return the spectral ``spread`` of every key and bucket that has a click."""
+    place = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy("bin_no"))
+    series = occupied_bins(log, keys, minutes).withColumn(SPAN, place).sortWithinPartitions(*keys, BUCKET, "bin_no")
+    scored = series.mapInArrow(spreads_of_runs, StructType([*series.schema, StructField("spread", IntegerType())]))
+    return scored.select(*keys, BUCKET, "spread")
 
 
 def spread_feature(log: EventLog, name: str, feature: SpectralSpread) -> Transform:
     """Prepare giving each event the spectral spread of its key's bucket."""
-    keys, time = [*feature.keys, BUCKET], F.col(log.time)
+    time = F.col(log.time)
     bucket = {BUCKET: bucket_start(time, feature.minutes)}
     # Most series are flat and score 0; leaving them out keeps the joined table small.
-    uneven = count_series(log, feature.keys, feature.minutes).where(F.array_min("counts") < F.array_max("counts"))
-    spreads = uneven.select(*keys, spectral_spread(F.col("counts")).alias(name))
-    add_spread = join_back(log.with_columns(bucket), spreads, keys)
-    completed = F.when(time.isNotNull(), F.coalesce(name, F.lit(0)))
+    spreads = bucket_spreads(log, feature.keys, feature.minutes).where(F.col("spread") > 0)
+    add_spread = join_back(log.with_columns(bucket), spreads.withColumnRenamed("spread", name), [*feature.keys, BUCKET])
+    completed = F.when(time.isNotNull(), F.zeroifnull(name))
     return lambda rows: add_spread(rows.withColumns(bucket)).withColumn(name, completed).drop(BUCKET)

@@ -15,7 +15,7 @@ from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
 from clickloom.operators.running import BEFORE_ROW, Running, with_row_numbers, with_running
 from clickloom.operators.timeline import ROLE, Sessions
-from clickloom.runtime import cut_lineage
+from clickloom.runtime import materialize
 from clickloom.schema import CLICK_COLUMNS, CODES, LABEL, LARGEST_VALUE, LOCAL_ZONE, LOG_POSITION, TIME
 
 
@@ -67,7 +67,7 @@ def profile_categories(train: DataFrame, test: DataFrame, columns: Sequence[str]
     both = train.select(*columns, LABEL, F.lit(True).alias("is_train")).union(
         test.select(*columns, F.lit(None).cast("boolean"), F.lit(False))
     )
-    codes = cut_lineage(
+    codes = materialize(
         both.unpivot([LABEL, "is_train"], list(columns), "column_name", "code")
         .where(F.col("code").isNotNull())
         .groupBy("column_name", "code")

@@ -59,12 +59,15 @@ def rolling_reduce(log: EventLog, name: str, feature: RollingAggregate) -> Trans
     sums = {f"_term{index}": Running("sum", change) for index, change in enumerate(changes)}
     sum_terms = running_aggregates(counted, keys, order, sums, key_slices)
     result = reducer.finish(*(F.col(term).cast(kind) for term, kind in zip(sums, types)))
+    is_arrival = F.col("_step") > 0
+    # Only the expiry of a value's last event changes a distinct count.
+    matters = is_arrival | (F.col("_count") == 0) if reducer is DISTINCT_COUNT else F.lit(True)
 
     def attach(rows: DataFrame) -> DataFrame:
         both = _arrivals_and_expiries(rows, log, feature)
         if not key_slices:
             both = both.repartition(*keys)
-        arrivals = sum_terms(count_values(both)).where(F.col("_step") > 0)
+        arrivals = sum_terms(count_values(both).where(matters)).where(is_arrival)
         finished = arrivals.withColumn(name, F.when(F.col(log.time).isNotNull(), result))
         return finished.drop("_micros", "_step", "_value", "_count", *sums)
 

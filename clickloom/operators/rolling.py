@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clickloom.functions.clock import MICROS_PER_MINUTE
 from clickloom.functions.columns import one_if
-from clickloom.operators.definitions import RollingAggregate
+from clickloom.operators.definitions import SUM_BASED_AGGREGATORS, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.frames import Trailing, trailing_aggregates
 from clickloom.runtime import Transform
@@ -45,20 +46,20 @@ class _Measures:
 
     def result_of(self, feature: RollingAggregate) -> Column:
         aggregator, value = feature.aggregator, self._log.value(feature.column)
-        if aggregator in ("min", "max"):
+        if aggregator not in SUM_BASED_AGGREGATORS:
             return self._need(feature, aggregator, aggregator, value)
-        if aggregator in ("first", "last"):
-            placed = F.when(value.isNotNull(), F.struct(*self._log.order, value.alias("_value")))
-            return self._need(feature, aggregator, "min" if aggregator == "first" else "max", placed)["_value"]
         count = self._sum(feature, "count", one_if(value.isNotNull()))
         return count if aggregator == "count" else self._moment(feature, value, count)
 
     def _moment(self, feature: RollingAggregate, value: Column, count: Column) -> Column:
-        parts = _PARTS_PER_UNIT if self._log.is_fractional(feature.column) else 1
-        whole = value if parts == 1 else (value.cast("double") * parts).cast(_EXACT)
+        parts, whole = 1, value
+        if self._log.is_fractional(feature.column):
+            parts, whole = _PARTS_PER_UNIT, (value.cast("double") * _PARTS_PER_UNIT).cast(_EXACT)
+        elif isinstance(self._log.rows.schema[feature.column].dataType, LongType):
+            whole = value.cast(_EXACT)
         total = F.when(count > 0, self._sum(feature, "sum", whole))
         if feature.aggregator == "sum":
-            return total if parts == 1 else total.cast("double") / parts
+            return total.cast("long") if parts == 1 else total.cast("double") / parts
         if feature.aggregator == "mean":
             return F.try_divide(total.cast("double") / parts, count)
         squares = self._sum(feature, "squares", whole.cast(_EXACT) * whole)
@@ -81,8 +82,10 @@ class _Measures:
 
 
 def _variance(count: Column, total: Column, squares: Column) -> Column:
-    """Return the sample variance, centring on the whole part of the mean while the sums are still exact."""
+    """Return the sample variance, doing the subtraction while the sums are still exact."""
+    direct = F.try_subtract(F.try_multiply(squares, count), F.try_multiply(total, total)).cast("double") / count
+    # Where those products overflow, centre on the whole part of the mean instead, which is slower.
     rest = total % count
     whole_mean = ((total - rest) / count).cast(_EXACT)
-    centred_squares = (squares - whole_mean * (total + rest)).cast("double")
-    return (centred_squares - F.pow(rest.cast("double"), 2) / count) / (count - 1)
+    centred = (squares - whole_mean * (total + rest)).cast("double") - F.pow(rest.cast("double"), 2) / count
+    return F.coalesce(direct, centred) / (count - 1)

@@ -54,12 +54,11 @@ def running_aggregates(
         name: MERGEABLE[measure.how](measure.value).over(window.rowsBetween(*measure.frame))
         for name, measure in measures.items()
     }
-    slice_number = slices.number(order)
     if not slices:
-        return lambda rows: rows.withColumn(SLICE, slice_number).withColumns(local).drop(SLICE)
+        return lambda rows: slices.assign(rows, order).withColumns(local).drop(SLICE)
 
     carried = {name: f"_carried{index}" for index, name in enumerate(measures)}
-    hot_rows = source.where(slices.is_hot).withColumn(SLICE, slice_number)
+    hot_rows = slices.assign(source.where(slices.is_hot), order)
     carries = _carries(hot_rows, keys, {carried[name]: measure for name, measure in measures.items()})
     merged = {
         name: merge_parts(measure.how, F.col(name), F.col(carried[name]))
@@ -67,7 +66,7 @@ def running_aggregates(
     }
 
     def attach(rows: DataFrame) -> DataFrame:
-        sliced = rows.withColumn(SLICE, slice_number).withColumns(local)
+        sliced = slices.assign(rows, order).withColumns(local)
         # One row per slice, so the broadcast is bounded by the largest number of cuts.
         joined = join_on_keys(sliced, F.broadcast(carries), [*keys, SLICE])
         return joined.withColumns(merged).drop(SLICE, *carried.values())

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import quoted
+from clickloom.functions.columns import one_if, quoted
 from clickloom.runtime import parallelism
 from clickloom.schema import DEFAULT_SEED
 
@@ -32,15 +32,14 @@ _SAMPLE_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Slices:
-    """The sorted cuts of a table's hot keys. It is false if no key needs cutting."""
+    """The cuts of a table's hot keys, as the levels of a binary search tree. False if no key needs cutting."""
 
     keys: tuple[str, ...]
-    cut_count: int = 0
     hot_fingerprints: tuple[int, ...] = ()
-    cuts: Column | None = None
+    levels: tuple[Column, ...] = ()
 
     def __bool__(self) -> bool:
-        return self.cut_count > 0
+        return bool(self.levels)
 
     @property
     def is_hot(self) -> Column:
@@ -50,18 +49,17 @@ class Slices:
         listed = ", ".join(f"{fingerprint}L" for fingerprint in self.hot_fingerprints)
         return F.expr(f"{_fingerprint(self.keys)} IN ({listed})")
 
-    def number(self, order: Sequence[Column]) -> Column:
-        """Return the slice of the row's key that holds this position; it rises by one at each cut."""
+    def assign(self, rows: DataFrame, order: Sequence[Column], name: str = SLICE) -> DataFrame:
+        """Add the slice of the row's key that holds the position ``order``; it rises by one at each cut."""
         if not self:
-            return F.lit(0)
-        position = _position(self.keys, order)
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(self.cut_count.bit_length())))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(self.cuts, further - 1) <= position, further).otherwise(passed)
-
-        return F.when(self.is_hot, F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)).otherwise(0)
+            return rows.withColumn(name, F.lit(0))
+        node, position = F.col("_node"), F.col("_position")
+        doubled = 2 * node
+        rows = rows.withColumns({"_position": F.when(self.is_hot, _position(self.keys, order)), "_node": F.lit(0)})
+        for level in self.levels:
+            rows = rows.withColumn("_node", doubled + one_if(F.get(level, node) <= position))
+        # The generator keeps later filters from being pushed into the search, which would unfold it.
+        return rows.withColumn(name, F.explode(F.array(node))).drop("_position", "_node")
 
 
 def find_slices(
@@ -92,14 +90,14 @@ def find_slices(
     found = (
         sample.withColumn("place", place)
         .where(F.col("place") % (sampled * (1 + len(echoes))) == 0)
-        .select("position.key", F.to_json("position").alias("text"))
+        .select("position.key", "place", F.to_json("position").alias("text"))
         .collect()
     )
-    if not found:
-        return Slices(keys)
-    texts = sorted({cut.text for cut in found})
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{sample.dtypes[0][1]}>")
-    return Slices(keys, len(texts), tuple(sorted({cut.key for cut in found})), F.sort_array(cuts))
+    cuts = list(dict.fromkeys(cut.text for cut in sorted(found)))
+    strides = (2**bit for bit in reversed(range(len(cuts).bit_length())))
+    level_type = f"array<{sample.dtypes[0][1]}>"
+    levels = (F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), level_type) for stride in strides)
+    return Slices(keys, tuple(sorted({cut.key for cut in found})), tuple(levels))
 
 
 def _slice_rows(spark: SparkSession, row_count: int) -> int:

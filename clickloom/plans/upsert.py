@@ -12,7 +12,7 @@ from clickloom.operators.definitions import Feature
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
 from clickloom.operators.joins import lookup
-from clickloom.runtime import cut_lineage
+from clickloom.runtime import materialize
 from clickloom.sources.batch_table import BatchTable
 
 _INSERTED_IN, _CHANGED_IN = "_inserted_in", "_changed_in"
@@ -38,7 +38,7 @@ class LiveFeatureTable:
             changes = add_features(EventLog(arrivals, self.ids), self.features)
         else:
             stored = self.table.read()
-            arrivals = cut_lineage(arrivals.join(stored, self.ids, "left_anti"))
+            arrivals = materialize(arrivals.join(stored, self.ids, "left_anti"))
             arrival_count = arrivals.count()
             if not arrival_count:
                 return
@@ -65,6 +65,6 @@ class LiveFeatureTable:
     def _changes(self, touched: DataFrame, arrivals: DataFrame) -> DataFrame:
         values = F.struct(*map(named, self.features))
         known = touched.withColumn("_earlier_values", values).drop(*self.features)
-        rows = cut_lineage(known.unionByName(arrivals, allowMissingColumns=True))
+        rows = materialize(known.unionByName(arrivals, allowMissingColumns=True))
         fresh = add_features(EventLog(rows, self.ids), self.features)
         return fresh.where(~values.eqNullSafe(F.col("_earlier_values"))).drop("_earlier_values")

@@ -69,8 +69,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, where it outlives any executor."""
+    path = new_workspace(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Checkpoint ``frame`` in the shared folder. This is slower to read than a table, but keeps its partitions."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

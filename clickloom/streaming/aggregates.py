@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import bucket_start
-from clickloom.functions.spectrum import BIN_SECONDS, bin_number, spectral_spread
+from clickloom.functions.clock import BIN_SECONDS, bin_number, bucket_start
+from clickloom.functions.fourier import spreads_of_lists
 from clickloom.operators.periodicity import BUCKET
 from clickloom.schema import LABEL, TIME
 from clickloom.streaming.base import StreamJob
@@ -51,4 +51,4 @@ class BucketSpreads(StreamJob):
             .groupBy(*self._keys, bucket_start(time, self._minutes).alias(BUCKET))
             .agg(F.count("*").alias("clicks"), occupied.alias("counts"))
         )
-        return series.withColumn("spread", spectral_spread(F.col("counts"))).drop("counts")
+        return series.withColumn("spread", F.arrow_udf(spreads_of_lists, "int")("counts")).drop("counts")

@@ -18,7 +18,7 @@ from clickloom.operators.definitions import ClickGap, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
 from clickloom.operators.joins import lookup
-from clickloom.runtime import cut_lineage
+from clickloom.runtime import materialize
 from clickloom.schema import LOG_POSITION, TIME
 from clickloom.sources.batch_table import BATCH
 from clickloom.streaming.base import StreamJob
@@ -46,7 +46,7 @@ class RecentClickCounts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         clicks = batch.withColumn("_is_new", F.lit(True))
         if self.table.batches():
-            clicks = cut_lineage(clicks.unionByName(self._in_reach_of(batch).withColumn("_is_new", F.lit(False))))
+            clicks = materialize(clicks.unionByName(self._in_reach_of(batch).withColumn("_is_new", F.lit(False))))
         counted = add_features(EventLog(clicks, LOG_POSITION), {"recent_clicks": self._feature})
         self.table.write(counted.where("_is_new").drop("_is_new"), batch_id)
 
@@ -77,7 +77,7 @@ class NextClickGaps(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         clicks = batch.withColumn("_stored_gap", F.lit(None).cast("long"))
         if self.table.batches():
-            clicks = cut_lineage(clicks.unionByName(self._neighbours_of(batch)))
+            clicks = materialize(clicks.unionByName(self._neighbours_of(batch)))
         gaps = add_features(EventLog(clicks, LOG_POSITION), {"next_gap": ClickGap(self._keys)})
         new_or_corrected = F.isnull("_stored_gap") | (F.col("next_gap") != F.col("_stored_gap"))
         self.table.write(gaps.where(new_or_corrected).drop("_stored_gap"), batch_id)
