@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import named, without_nan
 from clickloom.sources import files
 
+Stage = TypeVar("Stage", GBTClassifier, GBTClassificationModel)
+
 VECTOR = "_vector"
-OUTPUT_COLUMNS = {"predictionCol": "_class", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
+_OUTPUT_COLUMNS = {"predictionCol": "_class", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
 
 # Stands for a missing value. It lies below all real ones, so a single split can set it apart.
 MISSING = -1e30
@@ -26,6 +29,13 @@ def feature_values(features: Sequence[str]) -> list[Column]:
     return [F.coalesce(without_nan(named(name).cast("double")), F.lit(MISSING)) for name in features]
 
 
+def use_private_columns(stage: Stage) -> Stage:
+    """Point an estimator or model at column names that cannot clash with the caller's."""
+    for parameter, column in {"featuresCol": VECTOR, **_OUTPUT_COLUMNS}.items():
+        stage.set(stage.getParam(parameter), column)
+    return stage
+
+
 @dataclass(frozen=True)
 class DownloadModel:
     """Predicts the probability that a click leads to a download. Scoring is a plain projection."""
@@ -38,17 +48,24 @@ class DownloadModel:
         """The number of trees kept, up to the point at which the holdout was served best."""
         return self.trees.getNumTrees
 
+    def first_trees(self, count: int) -> DownloadModel:
+        """Return the model as it was after ``count`` trees. Only MLlib's JVM side has the constructor."""
+        whole = self.trees._java_obj
+        build = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        shorter = build(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
+        return DownloadModel(self.features, use_private_columns(GBTClassificationModel(shorter)))
+
     def predict(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the download probability to batch or streaming rows."""
         scored = self.trees.transform(self._with_vector(rows))
-        probability = vector_to_array(F.col(OUTPUT_COLUMNS["probabilityCol"]))[1]
-        return scored.withColumn(name, probability).drop(VECTOR, *OUTPUT_COLUMNS.values())
+        probability = vector_to_array(F.col(_OUTPUT_COLUMNS["probabilityCol"]))[1]
+        return scored.withColumn(name, probability).drop(VECTOR, *_OUTPUT_COLUMNS.values())
 
     def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with the leaf that each tree sends the row to."""
         scored = self.trees.transform(self._with_vector(rows), {self.trees.leafCol: name})
         leaves = vector_to_array(F.col(name)).cast("array<int>")
-        return scored.withColumn(name, leaves).drop(VECTOR, *OUTPUT_COLUMNS.values())
+        return scored.withColumn(name, leaves).drop(VECTOR, *_OUTPUT_COLUMNS.values())
 
     def staged_probabilities(self, leaves: Column) -> Column:
         """Turn an array of leaves into the probabilities after the first 1, 2, 3, ... trees."""

@@ -19,9 +19,10 @@ class BoostingSettings:
     ``positive_weight`` is how many negatives a positive counts for; None balances the classes.
     ``row_share`` is drawn for each tree and ``feature_share`` for each split.
 
-    With ``patience`` 0, boosting stops at the first tree that lowers the holdout loss by less than
-    ``min_gain * rate`` of itself. Otherwise it keeps the trees up to the best holdout AUC, once that many
-    more trees have failed to beat it; this is sturdier on small holdouts but costs several fits.
+    Boosting stops at the first tree that lowers the holdout loss by less than the share ``min_gain``.
+    A small holdout can do that by chance, so at least ``trial_trees`` are always tried, and if it
+    stopped among those, the holdout AUC picks how many to keep. A ``patience`` above 0 uses the AUC
+    throughout and stops once so many trees have not raised it, which is more thorough but slower.
     """
 
     depth: int
@@ -32,7 +33,8 @@ class BoostingSettings:
     min_leaf_rows: int = 1
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_gain: float = 0.05
+    min_gain: float = 0.0003
+    trial_trees: int = 10
     patience: int = 0
     seed: int = DEFAULT_SEED
 

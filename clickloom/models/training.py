@@ -12,10 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.models.download_model import OUTPUT_COLUMNS, VECTOR, DownloadModel, feature_values
+from clickloom.models.binning import snap_to_bins
+from clickloom.models.download_model import VECTOR, DownloadModel, feature_values, use_private_columns
 from clickloom.models.settings import BoostingSettings
 from clickloom.operators.auc import grouped_auc
-from clickloom.runtime import cut_lineage, parallelism
+from clickloom.runtime import cut_lineage, materialize, parallelism
 from clickloom.schema import LABEL
 
 HELD_OUT = "held_out"
@@ -23,15 +24,16 @@ PART = "_part"
 _ROWS = "_rows"
 
 # Every tree level is a pass over the examples: partitions should be worth a task, yet fit in memory.
-_FEWEST_PER_PARTITION, _MOST_PER_PARTITION = 25_000, 2_000_000
+_FEWEST_PER_PARTITION, _MOST_PER_PARTITION = 100_000, 2_000_000
 
 
 class Examples:
     """Labelled rows made ready for many passes: encoded, merged, evenly partitioned and checkpointed.
 
     Rows with equal features, label and ``part`` (a holdout flag or fold) become one row with a count.
-    Weighted trees cannot tell the difference, and click features repeat so much that this shrinks a
-    large log by orders of magnitude. The layout depends only on the content, not on the input's order.
+    Weighted trees cannot tell the difference. If many rows remain, features are binned and rows merged
+    again, so that the cost of a tree depends on the number of bins and no longer on the size of the log.
+    The layout follows from the content alone, whatever the order of the input.
     """
 
     def __init__(
@@ -42,17 +44,22 @@ class Examples:
         self.features, self.settings = tuple(features), settings
         self._inputs = tuple(f"_input{index}" for index in range(len(features)))
         values = (value.alias(name) for value, name in zip(feature_values(features), self._inputs))
-        merged = cut_lineage(
-            rows.where(F.col(label).isNotNull())
-            .groupBy(*values, F.col(label).alias(LABEL), F.col(part).alias(PART))
-            .agg(F.count("*").alias(_ROWS))
-        )
-        distinct, positives, negatives = merged.agg(F.count("*"), *_class_sizes()).first()
+        labelled = rows.where(F.col(label).isNotNull())
+        encoded = labelled.select(*values, F.col(label).alias(LABEL), F.col(part).alias(PART))
+        merged = _merge(encoded.withColumn(_ROWS, F.lit(1)))
+        distinct, distinct_positives, positives, negatives = merged.agg(
+            F.count("*"), F.count_if(LABEL), *_class_sizes()
+        ).first()
         if not distinct:
             raise ValueError("there are no labelled rows to learn from")
         self.positive_weight = settings.positive_weight or (negatives / positives if positives * negatives else 1)
+
         if settings.counts_single_rows:
             self.table = _lay_out(_single_rows(merged), positives + negatives)
+        elif distinct > max(_FEWEST_PER_PARTITION, min(settings.max_bins ** len(features), _MOST_PER_PARTITION)):
+            class_rows = {True: distinct_positives, False: distinct - distinct_positives}
+            binned = _merge(snap_to_bins(merged, self._inputs, class_rows, settings.max_bins))
+            self.table = _lay_out(binned, binned.count())
         else:
             self.table = _lay_out(merged, distinct)
 
@@ -70,12 +77,10 @@ class Examples:
             minInstancesPerNode=settings.min_leaf_rows,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy="all" if settings.feature_share == 1 else str(settings.feature_share),
-            validationTol=settings.min_gain * settings.rate,
+            validationTol=settings.min_gain,
             seed=settings.seed,
             checkpointInterval=20,
         )
-        for parameter, column in OUTPUT_COLUMNS.items():
-            estimator.set(estimator.getParam(parameter), column)
         if stop_on_part:
             estimator.setValidationIndicatorCol(PART)
         encoded = table.select(
@@ -84,10 +89,10 @@ class Examples:
             F.col(LABEL).cast("double").alias("_label"),
             (F.col(_ROWS) * F.when(F.col(LABEL), float(self.positive_weight)).otherwise(1.0)).alias("_weight"),
         )
-        return DownloadModel(self.features, estimator.fit(encoded))
+        return DownloadModel(self.features, use_private_columns(estimator).fit(encoded))
 
     def mean_auc_by_tree_count(self, models: Mapping[object, DownloadModel]) -> list[float]:
-        """Judge each model on its own part and return the mean AUC after 1, 2, 3, ... trees.
+        """Evaluate each model on its own part and return the mean AUC after 1, 2, 3, ... trees.
 
         A part that lacks a class is left out; if all do, the AUC is that of chance.
         """
@@ -109,18 +114,20 @@ def fit_model(
 ) -> DownloadModel:
     """Fit on the labelled rows that are not flagged in ``held_out``; the flagged ones decide when to stop."""
     examples = Examples(rows, features, settings, held_out, label)
+    horizon = min(max(settings.trial_trees, 2 * settings.patience), settings.max_trees)
     if not settings.patience:
-        return examples.boost(examples.table, settings.max_trees, stop_on_part=True)
+        model = examples.boost(examples.table, settings.max_trees, stop_on_part=True)
+        if model.tree_count >= horizon:
+            return model
 
-    # MLlib cannot extend a model, so look twice as far each time; the early trees come out the same.
-    fitted_on, horizon = examples.table.where(~F.col(PART)), settings.patience
+    # MLlib cannot extend a model, so each further look starts afresh and goes twice as far.
     while True:
-        horizon = min(2 * horizon, settings.max_trees)
-        model = examples.boost(fitted_on, horizon)
+        model = examples.boost(examples.table.where(~F.col(PART)), horizon)
         aucs = examples.mean_auc_by_tree_count({True: model})
         best = aucs.index(max(aucs)) + 1
         if best + settings.patience <= horizon or horizon == settings.max_trees:
-            return model if best == horizon else examples.boost(fitted_on, best)
+            return model.first_trees(best)
+        horizon = min(2 * horizon, settings.max_trees)
 
 
 def _class_sizes() -> list[Column]:
@@ -130,6 +137,10 @@ def _class_sizes() -> list[Column]:
     ]
 
 
+def _merge(table: DataFrame) -> DataFrame:
+    return materialize(table.groupBy(*table.drop(_ROWS).columns).agg(F.sum(_ROWS).alias(_ROWS)))
+
+
 def _lay_out(table: DataFrame, row_count: int) -> DataFrame:
     worthwhile = min(parallelism(table.sparkSession), math.ceil(row_count / _FEWEST_PER_PARTITION))
     partitions = max(worthwhile, math.ceil(row_count / _MOST_PER_PARTITION))

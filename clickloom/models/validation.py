@@ -30,12 +30,11 @@ class CrossValidation:
 
     def predict_out_of_fold(self, rows: DataFrame, name: str = "probability", fold: str = FOLD) -> DataFrame:
         """Return the rows that have a fold, scored at the best tree count by the model that never saw them."""
-
-        def predict(number: int, model: DownloadModel) -> DataFrame:
-            probability = model.staged_probabilities(F.col(name))[self.best_tree_count - 1]
-            return model.with_leaves(rows.where(F.col(fold) == number), name).withColumn(name, probability)
-
-        return reduce(DataFrame.union, (predict(number, model) for number, model in self.models.items()))
+        scored = (
+            model.first_trees(self.best_tree_count).predict(rows.where(F.col(fold) == number), name)
+            for number, model in self.models.items()
+        )
+        return reduce(DataFrame.union, scored)
 
 
 def cross_validate(
@@ -48,7 +47,7 @@ def cross_validate(
     fold: str = FOLD,
     label: str = LABEL,
 ) -> CrossValidation:
-    """Fit the folds side by side, then judge every tree count from one pass over the held-out examples."""
+    """Fit the folds side by side, then evaluate every tree count from one pass over the held-out examples."""
     examples = Examples(rows, features, settings, fold, label)
 
     def fit_without(number: int) -> DownloadModel:

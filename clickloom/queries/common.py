@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import day_and_hour
+from clickloom.models.settings import PRESETS
+from clickloom.models.training import HELD_OUT, fit_model
 from clickloom.operators.definitions import ClickGap, Feature, GroupAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
+from clickloom.operators.sampling import holdout_flag
 from clickloom.plans.ingest import ingest_logs
 from clickloom.runtime import new_workspace
-from clickloom.schema import LOG_POSITION, TIME
+from clickloom.schema import LABEL, LOG_POSITION, TIME
 from clickloom.sources.tables import read_table
 from clickloom.store.feature_store import FeatureStore
 
 HANDSET = ("ip", "device", "os")
 SCORES = ("score_a", "score_b", "score_c")
 
+# What is known of a click by itself, without looking at any other.
+CLICK_FEATURES = ("app", "device", "os", "channel", "hour")
+STANDARD_MODEL = PRESETS["depth3"]
+
 IP_CLICKS = GroupAggregate("ip")
 IP_APP_CLICKS = GroupAggregate(["ip", "app"])
 APP_CHANNEL_CLICKS = GroupAggregate(["app", "channel"])
@@ -54,6 +63,20 @@ def stored_timeline(spark: SparkSession, data_dir: str) -> FeatureStore:
     return ingest_logs(*click_logs(spark, data_dir), new_workspace(spark, "store"))
 
 
+def labelled_with_holdout(spark: SparkSession, data_dir: str, **derived: Feature) -> DataFrame:
+    """Return the labelled clicks with their calendar parts, the ``derived`` features and a holdout flag."""
+    clicks = train_clicks(spark, data_dir)
+    labelled = with_calendar(with_features(clicks, **derived)).where(F.col(LABEL).isNotNull())
+    return labelled.withColumn(HELD_OUT, holdout_flag(clicks, LOG_POSITION))
+
+
+def saved_model(spark: SparkSession, data_dir: str, features: Sequence[str], **derived: Feature) -> str:
+    """Fit the standard model on the labelled log, save it and return its path."""
+    path = new_workspace(spark, "model")
+    fit_model(labelled_with_holdout(spark, data_dir, **derived), features, STANDARD_MODEL).save(spark, path)
+    return path
+
+
 LOCAL_TIME_SQL = "timezone('Asia/Shanghai', click_time::TIMESTAMPTZ)"
 SECONDS_SQL = "floor(epoch_us(click_time) / 1e6)::BIGINT"
 CALENDAR_SQL = f"day({LOCAL_TIME_SQL})::TINYINT AS day, hour({LOCAL_TIME_SQL})::TINYINT AS hour"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from clickloom.models.settings import BAGGED, PRESETS, configure_models
 from clickloom.models.training import HELD_OUT, fit_model
 from clickloom.models.validation import FOLD, cross_validate
 from clickloom.operators.auc import roc_auc
-from clickloom.operators.definitions import Feature, GroupAggregate
+from clickloom.operators.definitions import GroupAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features, by_name
 from clickloom.operators.sampling import downsample_flag, fold_number, holdout_flag
@@ -25,16 +24,22 @@ from clickloom.operators.timeline import ROLE, Sessions
 from clickloom.plans.search import FeatureSearch, StopRule, auc_scorer, search_models, with_stored_folds
 from clickloom.plans.submission import Recipe, submit_from_logs
 from clickloom.queries import common
-from clickloom.queries.common import IP_CLICKS, SCORES, train_clicks, with_calendar, with_features
+from clickloom.queries.common import (
+    CLICK_FEATURES,
+    IP_CLICKS,
+    SCORES,
+    STANDARD_MODEL,
+    labelled_with_holdout,
+    saved_model,
+    train_clicks,
+    with_calendar,
+    with_features,
+)
 from clickloom.runtime import new_workspace
 from clickloom.schema import CODES, LABEL, LOG_POSITION, ROW_ID, SUBMISSION_ID
 from clickloom.sources.tables import export_csv, publish, read_table, write_submission
 
-# What is known of a click by itself, and that plus the volume of its address.
-CLICK_FEATURES = ("app", "device", "os", "channel", "hour")
 STANDARD_FEATURES = (*CLICK_FEATURES, "ip_clicks")
-
-STANDARD_MODEL = PRESETS["depth3"]
 MODEL_FAMILY = {"depth3": {}, "depth4": {}, "depth5": {}}
 FIRST_LAYER_SUBSETS = {"depth3": [("app", "ip_clicks"), ("app", "channel")], "depth5": [("device", "ip_clicks")]}
 TOP_FEATURE_COUNT = 25
@@ -42,7 +47,7 @@ TOP_FEATURE_COUNT = 25
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted download model with early stopping, and score every labelled click."""
-    rows = _labelled_with_holdout(spark, data_dir, ip_clicks=IP_CLICKS)
+    rows = labelled_with_holdout(spark, data_dir, ip_clicks=IP_CLICKS)
     model = fit_model(rows, STANDARD_FEATURES, BAGGED)
     scored = model.predict(rows).select(LOG_POSITION, LABEL, HELD_OUT, "probability")
     auc = roc_auc(scored.where(HELD_OUT), {"model": F.col("probability")}).first().auc
@@ -51,7 +56,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_model_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every configured model on the same split, so that they can be compared click by click."""
-    rows = _labelled_with_holdout(spark, data_dir, ip_clicks=IP_CLICKS)
+    rows = labelled_with_holdout(spark, data_dir, ip_clicks=IP_CLICKS)
     members = stacking.family_members(configure_models(MODEL_FAMILY), STANDARD_FEATURES)
     return stacking.fit_layer(rows, members).predict(rows).select(LOG_POSITION, LABEL, HELD_OUT, *members)
 
@@ -147,19 +152,6 @@ def clicks_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submit_from_logs(*common.click_logs(spark, data_dir), recipe, new_workspace(spark, "run"))
 
 
-def saved_model(spark: SparkSession, data_dir: str, features: Sequence[str], **derived: Feature) -> str:
-    """Fit the standard model on the labelled log, save it and return its path."""
-    path = new_workspace(spark, "model")
-    fit_model(_labelled_with_holdout(spark, data_dir, **derived), features, STANDARD_MODEL).save(spark, path)
-    return path
-
-
-def _labelled_with_holdout(spark: SparkSession, data_dir: str, **derived: Feature) -> DataFrame:
-    clicks = train_clicks(spark, data_dir)
-    labelled = with_calendar(with_features(clicks, **derived)).where(F.col(LABEL).isNotNull())
-    return labelled.withColumn(HELD_OUT, holdout_flag(clicks, LOG_POSITION))
-
-
 def _timeline_with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, supplement = common.click_logs(spark, data_dir)
     timeline = EventLog(Sessions().timeline(train, test, supplement), [ROLE, LOG_POSITION])
