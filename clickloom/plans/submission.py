@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.models import stacking
-from clickloom.models.settings import PRESETS, BoostingSettings
+from clickloom.models.settings import PRESETS, BoostingSettings, configure_models
 from clickloom.models.training import HELD_OUT
 from clickloom.models.validation import FOLD
 from clickloom.operators.definitions import Feature
@@ -41,9 +42,17 @@ class Recipe:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
+        if not (self.offered and self.first_layer and self.second_layer):
+            raise ValueError("a recipe needs features on offer and a model in each layer")
         if self.weights is not None and set(self.weights) != set(self.second_layer):
             raise ValueError("give one weight for each second-layer model")
 
+    @classmethod
+    def from_mapping(cls, config: Mapping[str, Any]) -> Recipe:
+        """Read a recipe as kept in YAML or JSON, where a layer maps preset names to their changed settings."""
+        layers = {name: configure_models(config[name]) for name in ("first_layer", "second_layer") if name in config}
+        return cls(**{**config, **layers, "stop": StopRule(**config.get("stop", {}))})
+
     def describe(self) -> dict:
         """Return the recipe as plain values, for saving and comparing."""
         return {
