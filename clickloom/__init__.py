@@ -4,6 +4,7 @@ from clickloom.operators.definitions import (
     ClickGap,
     CustomFeature,
     GroupAggregate,
+    PythonReducer,
     Reducer,
     RollingAggregate,
     SpectralSpread,
@@ -19,6 +20,7 @@ __all__ = [
     "EventLog",
     "FeatureStore",
     "GroupAggregate",
+    "PythonReducer",
     "Reducer",
     "RollingAggregate",
     "SpectralSpread",

@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     for log in ("train", "test", "supplement"):
         ingest.add_argument(f"--{log}", required=True, help=f"path or pattern of the {log} log")
     ingest.add_argument("--format", choices=("zip", "parquet"), default="zip", help="zipped CSV (default) or Parquet")
+    ingest.add_argument("--buckets", type=int, help="bucket the store by row id, for joins without a shuffle")
 
     features = command("features", _features)
     features.add_argument("store", help="folder of the feature store")
@@ -83,9 +84,10 @@ def _ingest(options: argparse.Namespace) -> None:
     """Merge the three click logs into a new feature store."""
     spark, paths = build_session(), (options.train, options.test, options.supplement)
     if options.format == "zip":
-        store = ingest_archives(list_archives(spark, dict(zip(LOG_NAMES, paths))), options.store)
+        archives = list_archives(spark, dict(zip(LOG_NAMES, paths)))
+        store = ingest_archives(archives, options.store, buckets=options.buckets)
     else:
-        store = ingest_logs(*(spark.read.parquet(path) for path in paths), options.store)
+        store = ingest_logs(*(spark.read.parquet(path) for path in paths), options.store, buckets=options.buckets)
     print(f"{store.row_count} clicks in {options.store}")
 
 

@@ -7,6 +7,7 @@ pass per bit of the number of distinct values, whatever the size of the frames.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -60,6 +61,18 @@ def count_at_most(values: np.ndarray, weights: np.ndarray, start: np.ndarray) ->
     return pa.array(_descend(codes, weights, start, lambda bit, _: ((codes + 1) >> bit) & 1 == 1)[1])
 
 
+def apply_to_counts(function: Callable, values: np.ndarray, weights: np.ndarray, start: np.ndarray) -> pa.Array:
+    """Call ``function(distinct values, counts)`` for each range that has weight. Starts must never fall."""
+    values, weights, held, oldest, results = values.tolist(), weights.tolist(), Counter(), 0, []
+    for newest, first in enumerate(start.tolist()):
+        held[values[newest]] += weights[newest]
+        for leaving in range(oldest, first):
+            held[values[leaving]] -= weights[leaving]
+        held, oldest = +held, first
+        results.append(float(function(*map(np.array, zip(*sorted(held.items()))))) if held else None)
+    return pa.array(results, pa.float64())
+
+
 def _descend(
     codes: np.ndarray,
     weights: np.ndarray,

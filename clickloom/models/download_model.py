@@ -18,7 +18,7 @@ from clickloom.sources import files
 Stage = TypeVar("Stage", GBTClassifier, GBTClassificationModel)
 
 VECTOR = "_vector"
-_OUTPUT_COLUMNS = {"predictionCol": "_class", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
+_PROBABILITIES = "_probabilities"
 
 # Stands for a missing value. It lies below all real ones, so a single split can set it apart.
 MISSING = -1e30
@@ -30,8 +30,9 @@ def feature_values(features: Sequence[str]) -> list[Column]:
 
 
 def use_private_columns(stage: Stage) -> Stage:
-    """Point an estimator or model at column names that cannot clash with the caller's."""
-    for parameter, column in {"featuresCol": VECTOR, **_OUTPUT_COLUMNS}.items():
+    """Give an estimator or model column names that cannot clash with the caller's, and no unused outputs."""
+    columns = {"featuresCol": VECTOR, "probabilityCol": _PROBABILITIES, "predictionCol": "", "rawPredictionCol": ""}
+    for parameter, column in columns.items():
         stage.set(stage.getParam(parameter), column)
     return stage
 
@@ -58,14 +59,14 @@ class DownloadModel:
     def predict(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the download probability to batch or streaming rows."""
         scored = self.trees.transform(self._with_vector(rows))
-        probability = vector_to_array(F.col(_OUTPUT_COLUMNS["probabilityCol"]))[1]
-        return scored.withColumn(name, probability).drop(VECTOR, *_OUTPUT_COLUMNS.values())
+        probability = vector_to_array(F.col(_PROBABILITIES))[1]
+        return scored.withColumn(name, probability).drop(VECTOR, _PROBABILITIES)
 
     def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with the leaf that each tree sends the row to."""
         scored = self.trees.transform(self._with_vector(rows), {self.trees.leafCol: name})
         leaves = vector_to_array(F.col(name)).cast("array<int>")
-        return scored.withColumn(name, leaves).drop(VECTOR, *_OUTPUT_COLUMNS.values())
+        return scored.withColumn(name, leaves).drop(VECTOR, _PROBABILITIES)
 
     def staged_probabilities(self, leaves: Column) -> Column:
         """Turn an array of leaves into the probabilities after the first 1, 2, 3, ... trees."""

@@ -33,7 +33,7 @@ class BoostingSettings:
     min_leaf_rows: int = 1
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_gain: float = 0.0003
+    min_gain: float = 0.001
     trial_trees: int = 10
     patience: int = 0
     seed: int = DEFAULT_SEED

@@ -67,7 +67,6 @@ class Examples:
         """Grow trees on some of the examples; with ``stop_on_part``, flagged ones only decide when to stop."""
         settings = self.settings
         estimator = GBTClassifier(
-            featuresCol=VECTOR,
             labelCol="_label",
             weightCol="_weight",
             maxIter=max_trees,

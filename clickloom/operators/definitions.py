@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 
 AGGREGATORS = ("count", "sum", "mean", "min", "max", "std", "var", "median", "nunique", "first", "last")
@@ -32,6 +33,25 @@ class Reducer:
         return self.name
 
 
+@dataclass(frozen=True)
+class PythonReducer:
+    """A user's own aggregate of any other form, such as a mode or a trimmed mean.
+
+    ``function(values, counts)`` gets NumPy arrays with the distinct numbers of a group or frame, ascending,
+    and how often each occurs, and returns a number. It is not called without values. It runs once per
+    group or per event, and so is much slower than a ``Reducer``; it suits columns with few distinct values.
+    """
+
+    name: str
+    function: Callable[[np.ndarray, np.ndarray], float] = field(repr=False)
+
+    def __str__(self) -> str:
+        return self.name
+
+
+Aggregator = str | Reducer | PythonReducer
+
+
 @dataclass(frozen=True)
 class Feature:
     """One value per event, derived from the events that share its ``keys``."""
@@ -56,7 +76,7 @@ class Feature:
 class GroupAggregate(Feature):
     """An aggregate of ``column`` over the event's whole group; by default the size of the group."""
 
-    aggregator: str | Reducer = "count"
+    aggregator: Aggregator = "count"
     column: str | None = None
 
     def __post_init__(self) -> None:
@@ -77,7 +97,7 @@ class RollingAggregate(Feature):
     """
 
     minutes: int
-    aggregator: str | Reducer = "count"
+    aggregator: Aggregator = "count"
     column: str | None = None
     strictly_earlier: bool = False
 
@@ -147,8 +167,9 @@ class CustomFeature(Feature):
         return _join_words(self.kind, *self.arguments.values())
 
 
-def _check_aggregate(aggregator: str | Reducer, column: str | None, known: Sequence[str]) -> None:
-    _require(isinstance(aggregator, Reducer) or aggregator in known, f"unknown aggregator {aggregator!r}")
+def _check_aggregate(aggregator: Aggregator, column: str | None, known: Sequence[str]) -> None:
+    is_users_own = isinstance(aggregator, (Reducer, PythonReducer))
+    _require(is_users_own or aggregator in known, f"unknown aggregator {aggregator!r}")
     _require(column is not None or aggregator == "count", f"{aggregator} needs a column")
 
 

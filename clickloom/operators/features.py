@@ -16,6 +16,7 @@ from clickloom.operators.definitions import (
     CustomFeature,
     Feature,
     GroupAggregate,
+    PythonReducer,
     Reducer,
     RollingAggregate,
     SpectralSpread,
@@ -23,9 +24,9 @@ from clickloom.operators.definitions import (
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.gaps import click_gaps
 from clickloom.operators.groups import group_aggregates, group_median
-from clickloom.operators.order_statistics import rolling_median, rolling_rank
+from clickloom.operators.order_statistics import rolling_of_values, rolling_rank
 from clickloom.operators.periodicity import spread_feature
-from clickloom.operators.reducers import group_reduce, rolling_reduce
+from clickloom.operators.reducers import group_reduce, group_reduce_in_python, rolling_reduce
 from clickloom.operators.rolling import rolling_aggregates
 from clickloom.runtime import Transform, chain, run_concurrently
 
@@ -81,10 +82,12 @@ def _operator(feature: Feature) -> Callable[..., Transform]:
             return group_median
         case GroupAggregate(aggregator=Reducer()):
             return group_reduce
+        case GroupAggregate(aggregator=PythonReducer()):
+            return group_reduce_in_python
         case GroupAggregate():
             return group_aggregates
-        case RollingAggregate(aggregator="median"):
-            return rolling_median
+        case RollingAggregate(aggregator="median" | PythonReducer()):
+            return rolling_of_values
         case RollingAggregate(aggregator="rank"):
             return rolling_rank
         case RollingAggregate(aggregator="nunique" | Reducer()):

@@ -20,7 +20,7 @@ from clickloom.functions.clock import MICROS_PER_MINUTE
 from clickloom.functions.columns import one_if
 from clickloom.functions.range_order import VALUE, WEIGHT
 from clickloom.operators import frames
-from clickloom.operators.definitions import RollingAggregate
+from clickloom.operators.definitions import PythonReducer, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.frames import EXPIRY_SLICE, MICROS
 from clickloom.operators.slices import SLICE, Slices, find_slices
@@ -29,11 +29,14 @@ from clickloom.runtime import Transform
 _BAND = "_band"
 
 
-def rolling_median(log: EventLog, name: str, feature: RollingAggregate) -> Transform:
-    """Prepare the exact median of each event's frame."""
-    width = feature.minutes * MICROS_PER_MINUTE
+def rolling_of_values(log: EventLog, name: str, feature: RollingAggregate) -> Transform:
+    """Prepare the exact median, or a ``PythonReducer``'s result, for each event's frame."""
+    statistic = range_order.median
+    if isinstance(feature.aggregator, PythonReducer):
+        statistic = partial(range_order.apply_to_counts, feature.aggregator.function)
+    width, value = feature.minutes * MICROS_PER_MINUTE, _number(log, feature.column)
     slices = frames.frame_slices(log, feature.keys, [width])
-    return _frame_statistic(log, slices, width, _number(log, feature.column), range_order.median, name)
+    return _frame_statistic(log, slices, width, value, statistic, StructField(name, DoubleType()))
 
 
 def rolling_rank(log: EventLog, name: str, feature: RollingAggregate) -> Transform:
@@ -44,17 +47,17 @@ def rolling_rank(log: EventLog, name: str, feature: RollingAggregate) -> Transfo
     """
     keys, width, value = feature.keys, feature.minutes * MICROS_PER_MINUTE, _number(log, feature.column)
     bands = find_slices(log.rows, keys, [value], log.row_count)
-    has_value = value.isNotNull()
+    has_value, rank, lower = value.isNotNull(), StructField(name, LongType()), StructField("_lower", LongType())
     if not bands:
-        add_rank = _frame_statistic(log, bands, width, value, range_order.count_at_most, name)
+        add_rank = _frame_statistic(log, bands, width, value, range_order.count_at_most, rank)
         return lambda rows: add_rank(rows).withColumn(name, F.when(has_value, F.col(name)))
 
     banded = EventLog(bands.assign(log.rows, [value], _BAND), log.ids, log.time, log.row_count)
     # A band is about one slice large already; only a band of equal values needs cutting again.
     band_slices = frames.frame_slices(banded, (*keys, _BAND), [width], stretch=3)
-    in_band = _frame_statistic(banded, band_slices, width, value, range_order.count_at_most, name)
+    in_band = _frame_statistic(banded, band_slices, width, value, range_order.count_at_most, rank)
     slices, band = frames.frame_slices(log, keys, [width]), F.when(has_value, F.col(_BAND))
-    in_lower_bands = _frame_statistic(banded, slices, width, band, range_order.count_below, "_lower")
+    in_lower_bands = _frame_statistic(banded, slices, width, band, range_order.count_below, lower)
 
     def attach(rows: DataFrame) -> DataFrame:
         ranked = in_lower_bands(in_band(bands.assign(rows, [value], _BAND)))
@@ -68,7 +71,7 @@ def _number(log: EventLog, column: str) -> Column:
 
 
 def _frame_statistic(
-    log: EventLog, slices: Slices, width: int, value: Column, statistic: range_order.Statistic, name: str
+    log: EventLog, slices: Slices, width: int, value: Column, statistic: range_order.Statistic, result: StructField
 ) -> Transform:
     timed = F.col(log.time).isNotNull()
     counted = timed & value.isNotNull()
@@ -79,20 +82,19 @@ def _frame_statistic(
     placement = [*slices.keys, SLICE]
     window = Window.partitionBy(*placement).orderBy(MICROS, *log.ids)
     rows_in_frame = F.row_number().over(window) - F.count("*").over(frames.expired(window, width))
-    result = StructField(name, DoubleType() if statistic is range_order.median else LongType())
 
     def attach(rows: DataFrame) -> DataFrame:
         ranges = (
             frames.with_guests(slices.assign(rows, log.order).withColumns(inputs), guests)
-            .withColumn(SPAN, F.when(timed, rows_in_frame).otherwise(1))
+            .withColumn(SPAN, F.when(F.isnull(MICROS), 1).otherwise(rows_in_frame))
             .sortWithinPartitions(*placement, MICROS, *log.ids)
         )
         measured = ranges.mapInArrow(
-            partial(range_order.append_statistic, statistic=statistic, name=name),
+            partial(range_order.append_statistic, statistic=statistic, name=result.name),
             StructType([*ranges.schema, result]),
         )
         events = frames.without_guests(measured, log).drop(VALUE, WEIGHT, SPAN)
-        return events.withColumn(name, F.when(timed, F.col(name)))
+        return events.withColumn(result.name, F.when(timed, F.col(result.name)))
 
     return attach
 

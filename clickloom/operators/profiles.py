@@ -13,7 +13,7 @@ from clickloom.functions.columns import any_of
 from clickloom.operators.definitions import ClickGap, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
-from clickloom.operators.running import BEFORE_ROW, Running, with_row_numbers, with_running
+from clickloom.operators.running import Running, with_row_numbers, with_running
 from clickloom.operators.timeline import ROLE, Sessions
 from clickloom.runtime import materialize
 from clickloom.schema import CLICK_COLUMNS, CODES, LABEL, LARGEST_VALUE, LOCAL_ZONE, LOG_POSITION, TIME
@@ -24,24 +24,22 @@ def audit_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
     micros, train = F.unix_micros(TIME), logs["train"]
     train_start, train_end = train.agg(F.min(micros), F.max(micros)).first()
     tagged = (log.select(F.lit(name).alias("log_name"), LOG_POSITION, *CLICK_COLUMNS) for name, log in logs.items())
-    clicks = with_running(
-        reduce(DataFrame.union, tagged),
-        ["log_name"],
-        [F.col(LOG_POSITION)],
-        {"latest_before": Running("max", micros, BEFORE_ROW)},
-    )
-    audit = clicks.groupBy("log_name").agg(
+    clicks = reduce(DataFrame.union, tagged)
+    values = clicks.groupBy("log_name").agg(
         F.count("*").alias("clicks"),
         F.count_if(any_of(map(F.isnull, CLICK_COLUMNS))).alias("incomplete"),
         F.count_if(any_of(~F.col(code).between(0, LARGEST_VALUE[code]) for code in CODES)).alias("out_of_range"),
         (F.count("*") - F.count_distinct(F.struct(*CLICK_COLUMNS))).alias("repeated"),
-        F.count_if(micros < F.col("latest_before")).alias("late"),
+    )
+    arrivals = with_running(clicks, ["log_name"], [F.col(LOG_POSITION)], {"latest": Running("max", micros)})
+    times = arrivals.groupBy("log_name").agg(
+        F.count_if(micros < F.col("latest")).alias("late"),
         F.min(TIME).alias("first_time"),
         F.max(TIME).alias("last_time"),
         F.count_if(micros.between(F.lit(train_start), F.lit(train_end))).alias("in_train_span"),
     )
     names = train.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(logs))).alias("log_name"))
-    return names.join(audit, "log_name", "left").fillna(0)
+    return names.join(values, "log_name", "left").join(times, "log_name", "left").fillna(0)
 
 
 def reconcile_supplement(test: DataFrame, supplement: DataFrame, sessions: Sessions = Sessions()) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Applying a ``Reducer`` to whole groups and to trailing frames, entirely in column expressions."""
+"""Applying users' reducers to whole groups and to trailing frames."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -35,6 +36,19 @@ def group_reduce(log: EventLog, name: str, feature: GroupAggregate) -> Transform
     return join_back(log, groups.agg(reducer.finish(*sums).alias(name)), feature.keys)
 
 
+def group_reduce_in_python(log: EventLog, name: str, feature: GroupAggregate) -> Transform:
+    """Prepare a ``PythonReducer``'s result over each group, which reaches Python as its value counts."""
+    function = feature.aggregator.function
+
+    def reduce_counts(values: pd.Series, counts: pd.Series) -> float:
+        ascending = values.argsort()
+        return float(function(values.to_numpy()[ascending], counts.to_numpy()[ascending]))
+
+    counts = value_counts(log, feature.keys, feature.column).where(F.col("_value").isNotNull())
+    result = F.pandas_udf(reduce_counts, "double")("_value", "_count")
+    return join_back(log, counts.groupBy(*feature.keys).agg(result.alias(name)), feature.keys)
+
+
 def rolling_reduce(log: EventLog, name: str, feature: RollingAggregate) -> Transform:
     """Prepare a reducer's result, or the distinct count, over each event's trailing frame.
 

@@ -26,7 +26,7 @@ SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 # No table gets more cuts than this, which bounds everything that is collected or broadcast per slice.
 MAX_SLICES = 100_000
 _SLICES_PER_TASK = 4
-_FEWEST_ROWS, _MOST_ROWS = 50_000, 4_000_000
+_FEWEST_ROWS, _MOST_ROWS = 10_000, 4_000_000
 _SAMPLE_PER_SLICE = 32
 
 

@@ -44,13 +44,12 @@ def read_click_csv(spark: SparkSession, paths: str | Sequence[str], log_name: st
 
 def text_chunks(deliveries: DataFrame) -> DataFrame:
     """Cut each ``payload`` text into chunks: ``header``, ``first_line_no`` and ``lines``."""
-    lines = F.split(F.regexp_replace("payload", _BYTE_ORDER_MARK, ""), LINE_END)
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_CHUNK_LINES))
     chunks = F.transform(starts, lambda start: F.struct(start.cast("long"), F.slice("lines", start, _CHUNK_LINES)))
     return (
         deliveries.where(F.col("payload").isNotNull())
-        .select("file_id", "log_name", lines.alias("lines"))
-        .withColumn("header", F.col("lines")[0])
+        .select("file_id", "log_name", F.split("payload", LINE_END).alias("lines"))
+        .withColumn("header", F.regexp_replace(F.col("lines")[0], _BYTE_ORDER_MARK, ""))
         .select("file_id", "log_name", "header", F.inline(chunks).alias("first_line_no", "lines"))
         .transform(distinct_chunks)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -16,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return a path with its file system and from the root."""
+    return _locate(spark, path)[1].toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder, leaving out those that Spark treats as hidden."""
     file_system, location = _locate(spark, folder)
@@ -25,6 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def name_for(content: Any) -> str:
+    """Return a short name, safe on any file system, that depends only on plain ``content``."""
+    return hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]
+
+
 def staging_path(path: str) -> str:
     """Return a new hidden path beside ``path``, to be filled and then given that name."""
     parent, separator, _ = path.rstrip("/").rpartition("/")

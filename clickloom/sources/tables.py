@@ -7,12 +7,15 @@ this needs a file system whose folder rename is atomic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom.functions.columns import quoted
 from clickloom.runtime import parallelism
 from clickloom.schema import LABEL, SUBMISSION_ID
 from clickloom.sources import files
@@ -23,20 +26,39 @@ _DESCRIPTION = "_table.json"
 _MOST_ORDERED_FILES = 99_999
 
 
+class Buckets(NamedTuple):
+    """Tables with the same number of buckets on the same column join on it without a shuffle."""
+
+    number: int
+    column: str
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the input table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def publish(
-    frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), notes: Mapping[str, Any] | None = None
+    frame: DataFrame,
+    path: str,
+    *,
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Write a new Parquet table together with its schema and ``notes``, and return it as stored."""
     spark = frame.sparkSession
+    if buckets and partition_by:
+        raise ValueError("a table is either partitioned or bucketed")
 
     def write(folder: str) -> None:
-        frame.write.partitionBy(*partition_by).parquet(folder)
-        description = {"schema": frame.schema.toNullable().jsonValue(), "notes": dict(notes or {})}
+        if buckets:
+            with _passing_table_name(spark) as name:
+                writer = frame.repartition(*buckets).write.bucketBy(*buckets).sortBy(buckets.column)
+                writer.saveAsTable(name, format="parquet", path=files.absolute(spark, folder))
+        else:
+            frame.write.partitionBy(*partition_by).parquet(folder)
+        description = {"schema": frame.schema.toNullable().jsonValue(), "buckets": buckets, "notes": dict(notes or {})}
         files.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
 
     _write_then_rename(spark, path, write)
@@ -60,8 +82,16 @@ def publish_in_order(frame: DataFrame, path: str, *order: str) -> DataFrame:
 
 def open_table(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """Read one published table, or several that have the same columns."""
-    schema = StructType.fromJson(files.read_json(spark, f"{path}/{_DESCRIPTION}")["schema"])
-    return spark.read.schema(schema).parquet(path, *more_paths).to(schema)
+    description = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+    schema = StructType.fromJson(description["schema"])
+    if more_paths or not description["buckets"]:
+        return spark.read.schema(schema).parquet(path, *more_paths).to(schema)
+    count, column = description["buckets"]
+    location = files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        layout = f"CLUSTERED BY ({quoted(column)}) INTO {count} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
 
 
 def read_notes(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -81,6 +111,16 @@ def write_submission(scored: DataFrame, path: str, probability: str = LABEL) ->
     return export_csv(scored.select(SUBMISSION_ID, scored[probability].alias(LABEL)), path)
 
 
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is external, so dropping it keeps the files."""
+    name = f"clickloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _write_then_rename(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     if files.exists(spark, path):
         raise FileExistsError(path)

@@ -1,4 +1,4 @@
-"""Per-key aggregates kept in Spark's state store. Rows are combined before the shuffle, so hot keys are cheap."""
+"""Per-key aggregates on a stream. Rows are combined before the shuffle, so hot keys are cheap."""
 
 from __future__ import annotations
 
@@ -9,33 +9,54 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import BIN_SECONDS, bin_number, bucket_start
 from clickloom.functions.fourier import spreads_of_lists
+from clickloom.operators.joins import lookup
 from clickloom.operators.periodicity import BUCKET
 from clickloom.schema import LABEL, TIME
+from clickloom.sources.batch_table import BATCH, BatchTable
 from clickloom.streaming.base import StreamJob
 
 
 class HourlyTotals(StreamJob):
     """Clicks, distinct apps, downloads and the last click per key and UTC hour.
 
-    The state of a key and hour is three numbers and the set of app codes seen, which are 16-bit values.
+    An exact distinct count cannot be kept in a state of fixed size. Each batch is therefore stored as
+    subtotals per app, and the hours that it touches are added up again from all their subtotals.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ip",)) -> None:
         super().__init__(spark, path, [*keys, "hour_start"])
+        self._subtotals = BatchTable(spark, f"{path}/subtotals")
         self._keys = keys
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where(F.col(TIME).isNotNull())
-        return timed.groupBy(*self._keys, bucket_start(F.col(TIME), 60).alias("hour_start")).agg(
-            F.count("*").alias("clicks"),
-            F.size(F.collect_set("app")).cast("long").alias("apps"),
-            F.count_if(LABEL).alias("downloads"),
-            F.max(TIME).alias("last_click"),
+        # Parquet always keeps statistics of a plain number, so later batches can skip old files by it.
+        hour = F.unix_seconds(bucket_start(F.col(TIME), 60))
+        return stream.where(F.col(TIME).isNotNull()).withColumn("epoch_hour", hour)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        group, hour = [*self._keys, "epoch_hour"], F.col("epoch_hour")
+        by_app = batch.groupBy(*group, "app").agg(
+            F.count("*").alias("clicks"), F.count_if(LABEL).alias("downloads"), F.max(TIME).alias("last_click")
+        )
+        self._subtotals.write(by_app, batch_id)
+
+        fresh = self._subtotals.read_batch(batch_id)
+        size, earliest, latest = fresh.agg(F.count("*"), F.min(hour), F.max(hour)).first()
+        period = self._subtotals.history().where(hour.between(F.lit(earliest), F.lit(latest)))
+        touched = fresh.select(*group).distinct()
+        keep_touched = lookup(period, touched, group, ["app", BATCH], how="left_semi", most_rows=size)
+        hours = keep_touched(period).groupBy(*self._keys, F.timestamp_seconds(hour).alias("hour_start"))
+        totals = hours.agg(
+            F.sum("clicks").alias("clicks"),
+            F.count_distinct("app").alias("apps"),
+            F.sum("downloads").alias("downloads"),
+            F.max("last_click").alias("last_click"),
         )
+        self.table.write(totals, batch_id)
 
 
 class BucketSpreads(StreamJob):
-    """Clicks and spectral spread per key and bucket. The state of a bucket is one counter per bin."""
+    """Clicks and spectral spread per key and bucket. Spark's state store keeps one counter per bin."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ip",), minutes: int = 10) -> None:
         super().__init__(spark, path, [*keys, BUCKET])

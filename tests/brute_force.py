@@ -27,6 +27,7 @@ AGGREGATES = {
     "median": (statistics.median, 1),
     "first": (lambda values: values[0], 1),
     "last": (lambda values: values[-1], 1),
+    "mode": (lambda values: min(statistics.multimode(values)), 1),
     "entropy": (_entropy, 1),
     "std": (statistics.stdev, 2),
     "var": (statistics.variance, 2),

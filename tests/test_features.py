@@ -11,6 +11,7 @@ from clickloom import (
     CustomFeature,
     EventLog,
     GroupAggregate,
+    PythonReducer,
     Reducer,
     RollingAggregate,
     SpectralSpread,
@@ -84,6 +85,11 @@ def test_rolling_aggregates_that_need_all_values(check, aggregator, column):
     check([RollingAggregate("ip", 2, aggregator, column)])
 
 
+def test_a_python_reducer_over_groups_and_frames(check):
+    mode = PythonReducer("mode", lambda values, counts: values[counts.argmax()])
+    check([GroupAggregate("ip", mode, "app"), RollingAggregate("ip", 2, mode, "app")])
+
+
 def test_a_key_may_also_be_the_value(check):
     check([RollingAggregate("app", 1, "nunique", "app"), GroupAggregate(["app", "app"], "median", "app")])
 

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom import ClickGap, EventLog, GroupAggregate, RollingAggregate, add_features, runtime
+from clickloom import ClickGap, EventLog, FeatureStore, GroupAggregate, RollingAggregate, add_features, runtime
 from clickloom.operators.joins import BROADCAST_BYTES_SETTING
 from clickloom.operators.running import with_row_numbers
 from clickloom.operators.slices import SLICE, SLICE_ROWS_SETTING, find_slices
 from clickloom.queries import ingest, time_features
-from tests.support import cluster_paths, session_settings
+from tests.support import cluster_paths, rows_of, session_settings
 
 ROWS = 30_000
 
@@ -53,6 +53,16 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed_log, feature):
     assert max(load.rows for load in loads) < ROWS / 10
 
 
+def test_medians_stay_exact_where_a_task_handles_several_chunks(spark):
+    rows = spark.range(250_000).selectExpr(
+        "id", "0 AS ip", "pmod(hash(id), 1000) AS app", "timestamp_millis(id * 50) AS click_time"
+    )
+    with session_settings(spark, {SLICE_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": "1"}):
+        result = add_features(EventLog(rows, "id"), {"middle": RollingAggregate("ip", 1, "median", "app")})
+        found = result.select("id", "app", "middle").toArrow().to_pandas().sort_values("id")
+    assert found.middle.equals(found.app.rolling(1_200, min_periods=1).median())
+
+
 def test_a_summary_is_broadcast_only_within_the_budget(spark, skewed_log):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
         assert "BroadcastHashJoin" in plan_of(add_features(skewed_log, [GroupAggregate("app")]))
@@ -76,6 +86,19 @@ def test_features_of_one_address_share_a_shuffle_and_stay_in_the_jvm(spark, smal
     assert "is_attributed" not in plan
 
 
+def test_a_bucketed_store_assembles_without_a_shuffle(spark, skewed_log, tmp_path):
+    path = str(tmp_path / "user's store")
+    FeatureStore.create(skewed_log.rows, path, ["ip", "app"], row_id="log_pos", buckets=4)
+    store, features = FeatureStore(spark, path), {"size": GroupAggregate("ip"), "wait": ClickGap("app")}
+    store.add(features)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assembled = store.full_set(list(features))
+        assert "Exchange" not in plan_of(assembled)
+        expected = add_features(skewed_log, features).select("log_pos", *features)
+        assert rows_of(assembled, "log_pos") == rows_of(expected, "log_pos")
+    assert spark.catalog.listTables() == []
+
+
 def test_time_bounds_reach_the_scan(spark, small_data):
     plan = plan_of(ingest.time_slice(spark, small_data))
     assert "GreaterThanOrEqual(click_time" in plan and "Exchange" not in plan
