@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -16,13 +16,14 @@ from clickloom.schema import LABEL
 _SAMPLE_PER_CLASS = 20_000
 
 
-def snap_to_bins(rows: DataFrame, columns: Sequence[str], class_rows: Mapping[bool, int], bins: int) -> DataFrame:
+def snap_to_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Replace each value by the nearest of at most ``bins`` typical values of its column.
 
     Trees split halfway between the values that they see, which is just where "nearest" changes. A model
     fitted on snapped values therefore treats raw ones alike, and scoring needs no binning step.
     """
-    class_size = F.when(F.col(LABEL), class_rows[True]).otherwise(class_rows[False])
+    positives, negatives = rows.agg(F.count_if(LABEL), F.count_if(~F.col(LABEL))).first()
+    class_size = F.when(F.col(LABEL), positives).otherwise(negatives)
     sample = rows.where(F.pmod(F.xxhash64(*rows.columns), class_size) < _SAMPLE_PER_CLASS).select(*columns).toArrow()
     typical = [_typical_values(sample[column].to_numpy(), bins) for column in columns]
     varying = {column: values for column, values in zip(columns, typical) if len(values) > 1}

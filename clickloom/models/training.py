@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.models.binning import snap_to_bins
@@ -28,41 +28,49 @@ _FEWEST_PER_PARTITION, _MOST_PER_PARTITION = 100_000, 2_000_000
 
 
 class Examples:
-    """Labelled rows made ready for many passes: encoded, merged, evenly partitioned and checkpointed.
+    """Merged rows made ready for many passes: evenly partitioned and checkpointed.
 
-    Rows with equal features, label and ``part`` (a holdout flag or fold) become one row with a count.
-    Weighted trees cannot tell the difference. If many rows remain, features are binned and rows merged
-    again, so that the cost of a tree depends on the number of bins and no longer on the size of the log.
-    The layout follows from the content alone, whatever the order of the input.
+    If many distinct rows remain, features are binned and rows merged again, so that the cost of a tree
+    depends on the number of bins and no longer on the size of the log. The layout follows from the content
+    alone, whatever the order of the input.
     """
 
-    def __init__(
-        self, rows: DataFrame, features: Sequence[str], settings: BoostingSettings, part: str, label: str = LABEL
-    ) -> None:
-        if not features:
-            raise ValueError("a model needs at least one feature")
+    def __init__(self, merged: DataFrame, features: Sequence[str], settings: BoostingSettings) -> None:
+        """Prepare the result of ``merge_rows`` for one model."""
         self.features, self.settings = tuple(features), settings
-        self._inputs = tuple(f"_input{index}" for index in range(len(features)))
-        values = (value.alias(name) for value, name in zip(feature_values(features), self._inputs))
-        labelled = rows.where(F.col(label).isNotNull())
-        encoded = labelled.select(*values, F.col(label).alias(LABEL), F.col(part).alias(PART))
-        merged = _merge(encoded.withColumn(_ROWS, F.lit(1)))
-        distinct, distinct_positives, positives, negatives = merged.agg(
-            F.count("*"), F.count_if(LABEL), *_class_sizes()
-        ).first()
-        if not distinct:
-            raise ValueError("there are no labelled rows to learn from")
-        self.positive_weight = settings.positive_weight or (negatives / positives if positives * negatives else 1)
+        self._inputs = tuple(merged.columns[: len(features)])
+        parts = merged.groupBy(PART).agg(*_class_sizes()).collect()
+        if len(parts) < 2:
+            raise ValueError("too few labelled rows to both fit and evaluate a model")
+        self._positive_weight = settings.positive_weight or _balancing_weight(parts)
 
         if settings.counts_single_rows:
-            self.table = _lay_out(_single_rows(merged), positives + negatives)
-        elif distinct > max(_FEWEST_PER_PARTITION, min(settings.max_bins ** len(features), _MOST_PER_PARTITION)):
-            class_rows = {True: distinct_positives, False: distinct - distinct_positives}
-            binned = _merge(snap_to_bins(merged, self._inputs, class_rows, settings.max_bins))
-            self.table = _lay_out(binned, binned.count())
+            self.table = _lay_out(_single_rows(merged), sum(sizes.positives + sizes.negatives for sizes in parts))
         else:
+            distinct = merged.count()
+            if distinct > max(_FEWEST_PER_PARTITION, min(settings.max_bins ** len(features), _MOST_PER_PARTITION)):
+                merged = _merge(snap_to_bins(merged, self._inputs, settings.max_bins))
+                distinct = merged.count()
             self.table = _lay_out(merged, distinct)
 
+    def fit(self) -> DownloadModel:
+        """Fit with early stopping as the settings describe it. The parts must be a holdout flag."""
+        settings = self.settings
+        horizon = min(max(settings.trial_trees, 2 * settings.patience), settings.max_trees)
+        if not settings.patience:
+            model = self.boost(self.table, settings.max_trees, stop_on_part=True)
+            if model.tree_count >= horizon:
+                return model
+
+        # MLlib cannot extend a model, so each further look starts afresh and goes twice as far.
+        while True:
+            model = self.boost(self.table.where(~F.col(PART)), horizon)
+            aucs = self.mean_auc_by_tree_count({True: model})
+            best = aucs.index(max(aucs)) + 1
+            if best + settings.patience <= horizon or horizon == settings.max_trees:
+                return model.first_trees(best)
+            horizon = min(2 * horizon, settings.max_trees)
+
     def boost(self, table: DataFrame, max_trees: int, stop_on_part: bool = False) -> DownloadModel:
         """Grow trees on some of the examples; with ``stop_on_part``, flagged ones only decide when to stop."""
         settings = self.settings
@@ -86,7 +94,7 @@ class Examples:
             PART,
             array_to_vector(F.array(*self._inputs)).alias(VECTOR),
             F.col(LABEL).cast("double").alias("_label"),
-            (F.col(_ROWS) * F.when(F.col(LABEL), float(self.positive_weight)).otherwise(1.0)).alias("_weight"),
+            (F.col(_ROWS) * F.when(F.col(LABEL), self._positive_weight).otherwise(1.0)).alias("_weight"),
         )
         return DownloadModel(self.features, use_private_columns(estimator).fit(encoded))
 
@@ -108,25 +116,23 @@ class Examples:
         return [math.fsum(aucs) / len(aucs) if aucs else 0.5 for _, aucs in sorted(means.collect())]
 
 
+def merge_rows(rows: DataFrame, features: Sequence[str], part: str = HELD_OUT, label: str = LABEL) -> DataFrame:
+    """Count the labelled rows that are equal in features, label and ``part``, a holdout flag or a fold.
+
+    Weighted trees cannot tell such a count from the rows themselves. This is the only pass over ``rows``.
+    """
+    if not features:
+        raise ValueError("a model needs at least one feature")
+    values = (value.alias(f"_input{index}") for index, value in enumerate(feature_values(features)))
+    encoded = rows.select(*values, F.col(label).alias(LABEL), F.col(part).alias(PART), F.lit(1).alias(_ROWS))
+    return _merge(encoded.where(F.col(LABEL).isNotNull()))
+
+
 def fit_model(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings, held_out: str = HELD_OUT, label: str = LABEL
 ) -> DownloadModel:
     """Fit on the labelled rows that are not flagged in ``held_out``; the flagged ones decide when to stop."""
-    examples = Examples(rows, features, settings, held_out, label)
-    horizon = min(max(settings.trial_trees, 2 * settings.patience), settings.max_trees)
-    if not settings.patience:
-        model = examples.boost(examples.table, settings.max_trees, stop_on_part=True)
-        if model.tree_count >= horizon:
-            return model
-
-    # MLlib cannot extend a model, so each further look starts afresh and goes twice as far.
-    while True:
-        model = examples.boost(examples.table.where(~F.col(PART)), horizon)
-        aucs = examples.mean_auc_by_tree_count({True: model})
-        best = aucs.index(max(aucs)) + 1
-        if best + settings.patience <= horizon or horizon == settings.max_trees:
-            return model.first_trees(best)
-        horizon = min(2 * horizon, settings.max_trees)
+    return Examples(merge_rows(rows, features, held_out, label), features, settings).fit()
 
 
 def _class_sizes() -> list[Column]:
@@ -136,6 +142,12 @@ def _class_sizes() -> list[Column]:
     ]
 
 
+def _balancing_weight(parts: Sequence[Row]) -> Column:
+    """Balance each part by itself, so that a full holdout still suits a downsampled training set."""
+    ratios = ((sizes[PART], sizes.negatives / sizes.positives) for sizes in parts if sizes.positives * sizes.negatives)
+    return F.coalesce(*(F.when(F.col(PART) == part, ratio) for part, ratio in ratios), F.lit(1.0))
+
+
 def _merge(table: DataFrame) -> DataFrame:
     return materialize(table.groupBy(*table.drop(_ROWS).columns).agg(F.sum(_ROWS).alias(_ROWS)))
 

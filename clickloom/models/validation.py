@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.settings import BoostingSettings
-from clickloom.models.training import PART, Examples
+from clickloom.models.training import PART, Examples, merge_rows
 from clickloom.operators.sampling import DEFAULT_FOLDS
 from clickloom.runtime import run_concurrently
 from clickloom.schema import LABEL
@@ -48,7 +48,7 @@ def cross_validate(
     label: str = LABEL,
 ) -> CrossValidation:
     """Fit the folds side by side, then evaluate every tree count from one pass over the held-out examples."""
-    examples = Examples(rows, features, settings, fold, label)
+    examples = Examples(merge_rows(rows, features, fold, label), features, settings)
 
     def fit_without(number: int) -> DownloadModel:
         return examples.boost(examples.table.where(F.col(PART) != number), min(max_trees, settings.max_trees))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType
+from pyspark.sql.types import BooleanType, FractionalType, TimestampType
 
 from clickloom.functions.columns import named, without_nan
 from clickloom.schema import TIME
@@ -22,6 +22,8 @@ class EventLog:
     def __init__(
         self, rows: DataFrame, ids: str | Sequence[str], time: str = TIME, row_count: int | None = None
     ) -> None:
+        if not isinstance(rows.schema[time].dataType, TimestampType):
+            raise ValueError(f"{time} must be a timestamp, that is an instant and not text or a local time")
         self.rows = rows
         self.ids = (ids,) if isinstance(ids, str) else tuple(ids)
         self.time = time

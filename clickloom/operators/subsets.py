@@ -18,7 +18,7 @@ from clickloom.functions.columns import one_if, without_nan
 from clickloom.functions.subset_counting import surviving_count_texts
 from clickloom.operators.running import Running, running_aggregates
 from clickloom.operators.slices import find_slices
-from clickloom.runtime import cut_lineage, parallelism
+from clickloom.runtime import cut_lineage
 
 SEARCH = "search_id"
 REPORT = "report_id"
@@ -63,7 +63,7 @@ class SearchStates:
             .withColumns({"members": members, "feature_count": F.size("offered"), "merit": merit("score")})
             .where(F.array_min("members") >= 0)
             .drop("offered")
-            .repartition(parallelism(searches.sparkSession), REPORT)
+            .repartition(REPORT)
         )
 
     def compared(self) -> DataFrame:

@@ -52,6 +52,7 @@ def text_chunks(deliveries: DataFrame) -> DataFrame:
         .withColumn("header", F.regexp_replace(F.col("lines")[0], _BYTE_ORDER_MARK, ""))
         .select("file_id", "log_name", "header", F.inline(chunks).alias("first_line_no", "lines"))
         .transform(distinct_chunks)
+        .withColumn("refusal", F.lit(None).cast("string"))
     )
 
 
@@ -63,15 +64,16 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
 def parse_lines(chunks: DataFrame) -> DataFrame:
     """Return one row per non-empty line: its typed fields, or a ``reason`` and its ``raw_line``.
 
-    The reason is ``missing_column``, ``field_count``, or the first needed field that does not fit.
+    The reason is ``missing_column``, ``field_count``, or the first needed field that does not fit. A file
+    that was refused whole gives one row, without a line number, whose reason is its chunk's ``refusal``.
     """
     names = F.transform(_split_fields(F.col("header")), _unquote)
     places = {f"_{name}_at": F.array_position("_names", name).cast("int") for name in PARSED_COLUMNS}
     lines = (
         chunks.withColumn("_names", names)
         .withColumns({**places, "_width": F.size("_names")})
-        .select("*", F.posexplode("lines").alias("_offset", "_line"))
-        .where(F.col("_line") != "")
+        .select("*", F.posexplode_outer("lines").alias("_offset", "_line"))
+        .where((F.col("_line") != "") | F.col("refusal").isNotNull())
         .withColumn("_fields", _split_fields(F.col("_line")))
         .withColumns({f"_{name}": _unquote(F.get("_fields", F.col(f"_{name}_at") - 1)) for name in PARSED_COLUMNS})
     )
@@ -81,7 +83,8 @@ def parse_lines(chunks: DataFrame) -> DataFrame:
     # Passing the values through a generator stops later filters from parsing the line all over again.
     typed = lines.select("*", F.inline(F.array(F.struct(*values, misshapen.alias("_misshapen")))))
 
-    reason = F.coalesce("_misshapen", *(F.when(_is_needed(name) & F.isnull(name), name) for name in PARSED_COLUMNS))
+    misfits = (F.when(_is_needed(name) & F.isnull(name), name) for name in PARSED_COLUMNS)
+    reason = F.coalesce("refusal", "_misshapen", *misfits)
     return typed.select(
         "file_id",
         (F.col("first_line_no") + F.col("_offset")).alias("line_no"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import day_and_hour
+from clickloom.operators.joins import lookup
 from clickloom.schema import CLICK_COLUMNS, LABEL, LOCAL_ZONE, SUBMISSION_ID, TIME
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.click_csv import parse_lines, refused_lines, text_chunks, valid_lines
@@ -17,19 +18,25 @@ _COLUMNS = ("file_id", "line_no", "log_name", *CLICK_COLUMNS, "day", "hour", LAB
 class DeliveryLoader(StreamJob):
     """Appends valid lines to a typed click table and bad lines to ``quarantine``, each file exactly once.
 
-    The only state is the set of file ids seen.
+    The ids of the files taken in are kept in a table of their own, so that only ids, and not whole payloads,
+    are shuffled to recognise a file that comes again.
     """
 
     def __init__(self, spark: SparkSession, path: str, zone: str = LOCAL_ZONE) -> None:
         super().__init__(spark, path)
         self.quarantine = BatchTable(spark, f"{path}/quarantine")
+        self._file_ids = BatchTable(spark, f"{path}/file_ids")
         self._zone = zone
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("file_id", "log_name", "payload").dropDuplicates(["file_id"])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(text_chunks(batch)).persist()
+        unseen = batch.select("file_id").distinct()
+        if self._file_ids.batches():
+            unseen = unseen.join(self._file_ids.read(), "file_id", "left_anti")
+        self._file_ids.write(unseen, batch_id)
+
+        chunks, new_ids = text_chunks(batch), self._file_ids.read_batch(batch_id)
+        keep_new = lookup(chunks, new_ids, ["file_id"], ["first_line_no"], how="left_semi", most_rows=new_ids.count())
+        parsed = parse_lines(keep_new(chunks)).persist()
         try:
             self.quarantine.write(refused_lines(parsed), batch_id)
             clicks = valid_lines(parsed).withColumns(day_and_hour(F.col(TIME), self._zone))

@@ -42,7 +42,7 @@ def test_from_logs_to_submission_with_a_stop_on_the_way(spark, small_data, tmp_p
         main(submit)
     # Everything that costs time was saved, so the second attempt needs neither a score nor a fit.
     monkeypatch.setattr(search, "cross_validate", stop)
-    monkeypatch.setattr(stacking, "fit_model", stop)
+    monkeypatch.setattr(stacking, "merge_rows", stop)
     main(submit)
 
     submission = pd.concat(map(pd.read_csv, run.glob("submission/part-*"))).sort_values("click_id")

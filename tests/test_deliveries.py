@@ -164,7 +164,8 @@ def test_a_damaged_archive_gives_no_line_at_all(spark):
     }
     chunks = archive_chunks(deliveries(spark, *archives.values(), zipped(f"{HEADER}\n{GOOD}"), kind="binary"))
     assert [reason for *_, reason in rows_of(refused_archives(chunks), "file_id")] == list(archives)
-    assert rows_of(parse_lines(chunks).select("file_id", "line_no")) == [(5, 2)]
+    lines = parse_lines(chunks).orderBy("file_id").select("line_no", "reason")
+    assert rows_of(lines) == [*((None, reason) for reason in archives), (2, None)]
 
 
 def test_quarantine_adds_no_line_twice(spark, tmp_path):

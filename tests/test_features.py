@@ -195,6 +195,11 @@ def test_senseless_definitions_are_refused(define):
         define()
 
 
+def test_times_without_a_zone_are_refused(spark):
+    with pytest.raises(ValueError, match="must be a timestamp"):
+        EventLog(spark.range(1).selectExpr("id", "timestamp_ntz'2025-01-01' AS click_time"), "id")
+
+
 def test_default_names():
     assert GroupAggregate(["app", "ip"]).default_name == "count_by_app_ip"
     assert RollingAggregate("ip", 5, "count", "os").default_name == "5T_os_count_by_ip"

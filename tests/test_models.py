@@ -9,7 +9,7 @@ from clickloom.models import stacking, training
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.importance import feature_ranking
 from clickloom.models.settings import PRESETS, BoostingSettings, configure_models
-from clickloom.models.training import Examples, fit_model
+from clickloom.models.training import Examples, fit_model, merge_rows
 from clickloom.models.validation import cross_validate
 from clickloom.operators.sampling import fold_number, holdout_flag
 from tests.support import rank_auc, rows_of
@@ -40,6 +40,10 @@ def settings(**changes):
     return replace(QUICK, positive_weight=4, **changes)
 
 
+def examples_of(rows, features, chosen):
+    return Examples(merge_rows(rows, features), features, chosen)
+
+
 def probabilities(model, rows):
     return [value for (value,) in rows_of(model.predict(rows).orderBy("id").select("probability"))]
 
@@ -74,7 +78,7 @@ def test_held_out_labels_decide_only_when_to_stop(rows):
 
 
 def test_merging_equal_rows_changes_no_tree(rows):
-    merged, single = (Examples(rows, ["strong", "weak"], settings(min_leaf_rows=n), "held_out") for n in (1, 2))
+    merged, single = (examples_of(rows, ["strong", "weak"], settings(min_leaf_rows=n)) for n in (1, 2))
     assert (merged.table.count() <= 120, single.table.count()) == (True, 6_000)
     from_merged, from_single = (probabilities(each.boost(each.table, 3), rows) for each in (merged, single))
     assert from_merged == pytest.approx(from_single)
@@ -83,7 +87,7 @@ def test_merging_equal_rows_changes_no_tree(rows):
 def test_many_distinct_rows_are_binned_without_losing_the_signal(rows, monkeypatch):
     monkeypatch.setattr(training, "_FEWEST_PER_PARTITION", 500)
     blurred = rows.withColumn("blurred", F.col("strong") + F.col("noise") / 143)
-    examples = Examples(blurred, ["blurred", "weak"], QUICK, "held_out")
+    examples = examples_of(blurred, ["blurred", "weak"], QUICK)
     assert examples.table.count() <= 16 * 3 * 4
 
     model = examples.boost(examples.table, 3)
@@ -95,7 +99,7 @@ def test_many_distinct_rows_are_binned_without_losing_the_signal(rows, monkeypat
 
 def test_patience_keeps_the_trees_up_to_the_best_holdout_auc(rows):
     patient = settings(max_trees=12, trial_trees=1, patience=2)
-    examples = Examples(rows, FEATURES, patient, "held_out")
+    examples = examples_of(rows, FEATURES, patient)
     aucs = examples.mean_auc_by_tree_count({True: examples.boost(examples.table.where("NOT _part"), 12)})
     kept = fit_model(rows, FEATURES, patient).tree_count
     assert aucs[kept - 1] == max(aucs[: kept + 2])
@@ -118,7 +122,7 @@ def test_out_of_fold_predictions_never_saw_their_own_labels(rows):
 
 
 def test_unlabelled_rows_cannot_be_learned_from(rows):
-    with pytest.raises(ValueError, match="no labelled rows"):
+    with pytest.raises(ValueError, match="too few labelled rows"):
         fit_model(rows.withColumn("is_attributed", F.lit(None).cast("boolean")), FEATURES, QUICK)
 
 
