@@ -120,8 +120,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in sorted(ready_made_jobs().items()):
-        print(f"{name:26}{job.__doc__}")
+    print("\n".join(f"{name:26}{job.__doc__}" for name, job in sorted(ready_made_jobs().items())))
 
 
 def _read_config(path: Path) -> dict[str, Any]:

@@ -10,21 +10,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.schema import LABEL
+# Bins are chosen from about this many rows, whatever the size of the table.
+_SAMPLE_ROWS = 50_000
 
-# Bins are chosen from about this many rows of each class, whatever the size of the table.
-_SAMPLE_PER_CLASS = 20_000
 
-
-def snap_to_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+def snap_to_bins(rows: DataFrame, columns: Sequence[str], bins: int, row_count: int) -> DataFrame:
     """Replace each value by the nearest of at most ``bins`` typical values of its column.
 
     Trees split halfway between the values that they see, which is just where "nearest" changes. A model
     fitted on snapped values therefore treats raw ones alike, and scoring needs no binning step.
     """
-    positives, negatives = rows.agg(F.count_if(LABEL), F.count_if(~F.col(LABEL))).first()
-    class_size = F.when(F.col(LABEL), positives).otherwise(negatives)
-    sample = rows.where(F.pmod(F.xxhash64(*rows.columns), class_size) < _SAMPLE_PER_CLASS).select(*columns).toArrow()
+    sample = rows.where(F.pmod(F.xxhash64(*columns), F.lit(row_count)) < _SAMPLE_ROWS).select(*columns).toArrow()
     typical = [_typical_values(sample[column].to_numpy(), bins) for column in columns]
     varying = {column: values for column, values in zip(columns, typical) if len(values) > 1}
     if not varying:
@@ -41,9 +37,12 @@ def snap_to_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFram
 
 
 def _typical_values(sample: np.ndarray, bins: int) -> np.ndarray:
-    """Take fine quantiles and thin them out, so that a dominant value uses up only one bin."""
-    fine = np.unique(np.quantile(sample, np.linspace(0, 1, 8 * bins), method="nearest"))
-    fine = fine[np.isfinite(fine)]
+    """Take quantiles, counting no value for more than one bin, so that dominant values waste none."""
+    values, counts = np.unique(sample[np.isfinite(sample)], return_counts=True)
+    if len(values) > bins:
+        rows_without_top = np.cumsum(np.sort(counts))[::-1][:bins]
+        rows_per_bin = (rows_without_top / np.arange(bins, 0, -1)).min()
+        reached = np.cumsum(np.minimum(counts, rows_per_bin))
+        values = values[np.unique(np.searchsorted(reached, np.linspace(0, reached[-1], bins)))]
     # Values so close together that no double lies between them cannot be told apart by an edge.
-    fine = fine[np.diff(fine, prepend=-np.inf) > 2 * np.spacing(np.abs(fine))]
-    return fine[np.linspace(0, len(fine) - 1, min(bins, len(fine))).round().astype(int)]
+    return values[np.diff(values, prepend=-np.inf) > 2 * np.spacing(np.abs(values))]

@@ -49,7 +49,7 @@ class Examples:
         else:
             distinct = merged.count()
             if distinct > max(_FEWEST_PER_PARTITION, min(settings.max_bins ** len(features), _MOST_PER_PARTITION)):
-                merged = _merge(snap_to_bins(merged, self._inputs, settings.max_bins))
+                merged = _merge(snap_to_bins(merged, self._inputs, settings.max_bins, distinct))
                 distinct = merged.count()
             self.table = _lay_out(merged, distinct)
 

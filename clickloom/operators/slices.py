@@ -25,8 +25,10 @@ SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 
 # No table gets more cuts than this, which bounds everything that is collected or broadcast per slice.
 MAX_SLICES = 100_000
+
+# A task sorts the smaller number of rows in less time than the extra stages for cutting them would take.
+_FEWEST_ROWS, _MOST_ROWS = 100_000, 4_000_000
 _SLICES_PER_TASK = 4
-_FEWEST_ROWS, _MOST_ROWS = 10_000, 4_000_000
 _SAMPLE_PER_SLICE = 32
 
 
@@ -53,12 +55,13 @@ class Slices:
         """Add the slice of the row's key that holds the position ``order``; it rises by one at each cut."""
         if not self:
             return rows.withColumn(name, F.lit(0))
+        # A generator at each end keeps the search in one piece. Spark would otherwise copy it into every
+        # branch of a union below, and unfold it, doubling at each level, into any filter above.
+        start = F.posexplode(F.array(F.when(self.is_hot, _position(self.keys, order))))
+        rows = rows.select("*", start.alias("_node", "_position"))
         node, position = F.col("_node"), F.col("_position")
-        doubled = 2 * node
-        rows = rows.withColumns({"_position": F.when(self.is_hot, _position(self.keys, order)), "_node": F.lit(0)})
         for level in self.levels:
-            rows = rows.withColumn("_node", doubled + one_if(F.get(level, node) <= position))
-        # The generator keeps later filters from being pushed into the search, which would unfold it.
+            rows = rows.withColumn("_node", 2 * node + one_if(F.get(level, node) <= position))
         return rows.withColumn(name, F.explode(F.array(node))).drop("_position", "_node")
 
 

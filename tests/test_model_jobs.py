@@ -1,6 +1,7 @@
 """The model jobs at full settings on the click logs, judged by what they predict."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tests.support import rank_auc, run_sql
 pytestmark = pytest.mark.slow
 
 FAMILY = ["p_depth3", "p_depth4", "p_depth5"]
+LONG_JOBS = [models.clicks_to_submission, models.select_features, models.resume_feature_search]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,14 @@ def table(medium_data):
 
 @pytest.fixture(scope="module")
 def run(spark, medium_data):
-    return lambda job: job(spark, medium_data).toArrow().to_pandas()
+    """Return a job's result. On small data fitting mostly waits, so the long searches run alongside the rest."""
+
+    def compute(job):
+        return job(spark, medium_data).toArrow().to_pandas()
+
+    with ThreadPoolExecutor(len(LONG_JOBS)) as pool:
+        started = {job: pool.submit(compute, job) for job in LONG_JOBS}
+        yield lambda job: started[job].result() if job in started else compute(job)
 
 
 @pytest.fixture(scope="module")
