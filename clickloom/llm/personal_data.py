@@ -102,7 +102,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Texts without spans, null ones too, and all other columns stay as they are. Rows are chosen as they are for finding.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("start", "end", "kind")))
+    in_order = F.array_sort(F.collect_list(F.struct("start", (-F.col("end")).alias("shortness"), "end", "kind")))
     by_document = materialize(spans.groupBy("doc_id").agg(in_order.alias("spans")))
     docs = identified(docs)
     rows = docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("row")).join(by_document, "doc_id", "left")
@@ -110,7 +110,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     @F.udf("string", useArrow=True)
     def replaced(text: str | None, own_spans: list | None) -> str | None:
         parts, done = [], 0
-        for start, end, kind in own_spans or ():
+        for start, _, end, kind in own_spans or ():
             if start >= done:
                 parts += text[done:start], f"[{kind.upper()}]"
             done = max(done, end)

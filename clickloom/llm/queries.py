@@ -113,6 +113,17 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+TOP_INNER_PRODUCTS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.vector, other.vector)::BIGINT AS score
+    FROM whole asking JOIN whole other ON asking.vec_id % 100 = 0 AND other.vec_id <> asking.vec_id)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10"""
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token files and read it back."""
     path = new_workspace(spark, "tokens")

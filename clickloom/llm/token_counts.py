@@ -8,7 +8,7 @@ on nothing after it, so each trie node works it out once for all the words that
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +62,10 @@ class UnigramModel:
         scores |= {piece.encode(): score for piece, score in self.log_probabilities.items() if piece}
         return {piece: round(-score / SCORE_STEP) for piece, score in scores.items()}
 
+    def matcher(self) -> Endings:
+        """Return an automaton that names each piece by its cost and a count of 1, packed as forward scores are."""
+        return Endings.start({piece: (cost << _COUNT_BITS) + 1 for piece, cost in self.costs().items()})
+
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Return ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and the tokens' ``log_probability`` for every row.
@@ -69,16 +73,15 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     Repeated rows and rows without an id each get their own result; a null or empty text gives zeros.
     Each task builds tries of its own batches' words, so nothing is shuffled.
     """
-    costs = model.costs()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = None
         for batch in chunks(batches, "text", DICTIONARY_BYTES):
             if start is None:
-                start = Endings.start({piece: (cost << _COUNT_BITS) + 1 for piece, cost in costs.items()})
+                start = model.matcher()
             # In byte order, a page of words shares almost no prefix with other pages and can have its own trie.
             words = Fragments.of(batch["text"], space_cuts).in_byte_order()
-            pages = (ScoreTrie(start).terminals(page) for page in words.pages())
+            pages = (ScoreTrie(start).terminals(page.to_numpy(False)) for page in words.pages())
             word_costs, word_tokens = np.concatenate([np.empty((2, 0), np.int64), *pages], axis=1)
             for rows, codes in words.parts():
                 totals = [codes.lengths, codes.totals(word_tokens), -codes.totals(word_costs) * SCORE_STEP]
@@ -94,7 +97,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 class ScoreTrie:
     """A byte trie whose nodes hold the forward score of their prefix: its least cost, then its token count.
 
-    Both are packed into one number, the count in the low bits, as are the "ids" of the pieces in ``start``.
+    Both are packed into one number, the count in the low bits. ``start`` is a model's matcher.
     """
 
     def __init__(self, start: Endings) -> None:
@@ -121,7 +124,7 @@ class ScoreTrie:
             path.append(forward[node])
         return path[-1]
 
-    def terminals(self, words: pa.BinaryArray) -> np.ndarray:
+    def terminals(self, words: Iterable[bytes]) -> np.ndarray:
         """Insert words and return two rows: their costs and their token counts."""
-        scores = np.array(list(map(self.insert, words.to_numpy(False))), object)
+        scores = np.array(list(map(self.insert, words)), object)
         return np.stack([scores >> _COUNT_BITS, scores & (1 << _COUNT_BITS) - 1]).astype(np.int64)
