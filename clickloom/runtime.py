@@ -8,11 +8,16 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -34,6 +39,7 @@ SESSION_DEFAULTS = {
 }
 
 _folder_lock = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,27 +77,48 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, where it outlives any executor."""
-    path = new_workspace(frame.sparkSession, "scratch")
+    path = f"{_scratch_folder.get() or shared_folder(frame.sparkSession)}/scratch-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[Transform]:
+    """Free, at the end of a block, the tables materialized in it. Yields a ``materialize`` for what must outlast it."""
+    lasting = partial(copy_context().run, materialize)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield lasting
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` in the shared folder. This is slower to read than a table, but keeps its partitions."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block. Lost parts are recomputed, and no file is left."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:
     """Submit the Spark jobs of several actions side by side and yield their results in order.
 
-    The jobs keep the caller's job group and tags. Closing the iterator drops actions not yet begun.
+    The jobs keep the caller's job group, tags and scratch. Closing the iterator drops actions not yet begun.
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         for future in futures:
             yield future.result()
     finally:
