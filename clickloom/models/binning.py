@@ -1,4 +1,8 @@
-"""Coarsening features to the resolution at which trees see them anyway."""
+"""Coarsening features to the resolution at which trees see them.
+
+A value's bin is the number of its feature's edges that do not exceed it. The first edge is minus infinity, which
+leaves bin 0 to missing values, so that a single split can set them apart.
+"""
 
 from __future__ import annotations
 
@@ -7,33 +11,47 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bins are chosen from about this many rows, whatever the size of the table.
-_SAMPLE_ROWS = 50_000
+from clickloom.functions.columns import named
+from clickloom.models.settings import BoostingSettings
+from clickloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Edges = tuple[tuple[float, ...], ...]
+
 
+def feature_values(features: Sequence[str]) -> list[Column]:
+    """Return features as plain numbers, with NaN for null so that no row is dropped."""
+    return [F.coalesce(named(name).cast("double") + 0.0, F.lit(math.nan)) for name in features]
 
-def snap_to_bins(rows: DataFrame, columns: Sequence[str], bins: int, row_count: int) -> DataFrame:
-    """Replace each value by the nearest of at most ``bins`` typical values of its column.
 
-    Trees split halfway between the values that they see, which is just where "nearest" changes. A model
-    fitted on snapped values therefore treats raw ones alike, and scoring needs no binning step.
-    """
-    sample = rows.where(F.pmod(F.xxhash64(*columns), F.lit(row_count)) < _SAMPLE_ROWS).select(*columns).toArrow()
-    typical = [_typical_values(sample[column].to_numpy(), bins) for column in columns]
-    varying = {column: values for column, values in zip(columns, typical) if len(values) > 1}
-    if not varying:
-        return rows
+def bin_edges(examples: DataFrame, columns: Sequence[str], settings: BoostingSettings) -> Edges:
+    """Choose edges from the ``bin_sample`` examples with the smallest hashes, halfway between typical values."""
+    drawn = examples.select(*columns).orderBy(F.xxhash64(F.lit(settings.seed), *columns), *columns)
+    sample = drawn.limit(settings.bin_sample).toArrow()
+    typical = (_typical_values(column.to_numpy(), settings.max_bins) for column in sample.columns)
+    return tuple((-math.inf, *((values[:-1] / 2 + values[1:] / 2).tolist() or [0.0])) for values in typical)
 
-    numbers = [f"{column}_bin" for column in varying]
-    edges = [[-math.inf, *(values[:-1] / 2 + values[1:] / 2).tolist(), math.inf] for values in varying.values()]
-    snapped = {
-        column: F.get(F.lit(values), F.col(number).cast("int"))
-        for (column, values), number in zip(varying.items(), numbers)
+
+def with_bins(rows: DataFrame, columns: Sequence[str], edges: Edges) -> DataFrame:
+    """Replace the values of ``columns`` by their bins."""
+    buckets = [f"{column}_bucket" for column in columns]
+    splits = [[*own, math.inf] for own in edges]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=buckets, handleInvalid="keep")
+    bins = {
+        column: F.when(F.isnan(column), 0).otherwise(F.col(bucket) + 1).cast("short")
+        for column, bucket in zip(columns, buckets)
     }
-    bucketizer = Bucketizer(splitsArray=edges, inputCols=list(varying), outputCols=numbers)
-    return bucketizer.transform(rows).withColumns(snapped).drop(*numbers)
+    return bucketizer.transform(rows).withColumns(bins).drop(*buckets)
+
+
+def to_bins(columns: Sequence[np.ndarray], edges: Edges) -> np.ndarray:
+    """Do the same as ``with_bins`` for arrays inside a task."""
+    bins = [np.searchsorted(own, values, "right") * ~np.isnan(values) for values, own in zip(columns, edges)]
+    return np.array(bins, np.uint8)
 
 
 def _typical_values(sample: np.ndarray, bins: int) -> np.ndarray:

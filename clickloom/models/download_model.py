@@ -2,100 +2,98 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import TypeVar
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import named, without_nan
+from clickloom.models.binning import Edges, feature_values, to_bins
+from clickloom.models.trees import Split, Tree, sigmoid
+from clickloom.runtime import ship_with_tasks
 from clickloom.sources import files
 
-Stage = TypeVar("Stage", GBTClassifier, GBTClassificationModel)
-
-VECTOR = "_vector"
-_PROBABILITIES = "_probabilities"
-
-# Stands for a missing value. It lies below all real ones, so a single split can set it apart.
-MISSING = -1e30
-
-
-def feature_values(features: Sequence[str]) -> list[Column]:
-    """Return features as plain numbers, with a stand-in for null and NaN so that no row is dropped."""
-    return [F.coalesce(without_nan(named(name).cast("double")), F.lit(MISSING)) for name in features]
-
-
-def use_private_columns(stage: Stage) -> Stage:
-    """Give an estimator or model column names that cannot clash with the caller's, and no unused outputs."""
-    columns = {"featuresCol": VECTOR, "probabilityCol": _PROBABILITIES, "predictionCol": "", "rawPredictionCol": ""}
-    for parameter, column in columns.items():
-        stage.set(stage.getParam(parameter), column)
-    return stage
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
 class DownloadModel:
-    """Predicts the probability that a click leads to a download. Scoring is a plain projection."""
+    """Predicts the probability that a click leads to a download. Scoring needs no join or shuffle."""
 
     features: tuple[str, ...]
-    trees: GBTClassificationModel
+    edges: Edges
+    prior: float
+    trees: tuple[Tree, ...]
 
     @property
     def tree_count(self) -> int:
         """The number of trees kept, up to the point at which the holdout was served best."""
-        return self.trees.getNumTrees
+        return len(self.trees)
 
     def first_trees(self, count: int) -> DownloadModel:
-        """Return the model as it was after ``count`` trees. Only MLlib's JVM side has the constructor."""
-        whole = self.trees._java_obj
-        build = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        shorter = build(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
-        return DownloadModel(self.features, use_private_columns(GBTClassificationModel(shorter)))
+        """Return the model as it was after ``count`` trees."""
+        return replace(self, trees=self.trees[:count])
+
+    def probability(self) -> Column:
+        """Return the download probability of batch or streaming rows that have the features."""
+        edges, prior, trees = self.edges, self.prior, self.trees
+
+        @F.arrow_udf("double")
+        def probability(*columns: pa.Array) -> pa.Array:
+            bins, rows = _distinct_bins(columns, edges)
+            margins = sum((tree.predict(bins) for tree in trees), np.full(bins.shape[1], prior))
+            return pa.array(sigmoid(margins)[rows])
+
+        return probability(*feature_values(self.features))
 
     def predict(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the download probability to batch or streaming rows."""
-        scored = self.trees.transform(self._with_vector(rows))
-        probability = vector_to_array(F.col(_PROBABILITIES))[1]
-        return scored.withColumn(name, probability).drop(VECTOR, _PROBABILITIES)
-
-    def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add an array with the leaf that each tree sends the row to."""
-        scored = self.trees.transform(self._with_vector(rows), {self.trees.leafCol: name})
-        leaves = vector_to_array(F.col(name)).cast("array<int>")
-        return scored.withColumn(name, leaves).drop(VECTOR, _PROBABILITIES)
-
-    def staged_probabilities(self, leaves: Column) -> Column:
-        """Turn an array of leaves into the probabilities after the first 1, 2, 3, ... trees."""
-        # The description lists each tree's leaves from left to right, the order in which they are numbered.
-        descriptions = re.split(r"Tree \d+ \(weight", self.trees.toDebugString)[1:]
-        steps = (
-            ", ".join(f"{float(value) * weight!r}D" for value in re.findall(r"Predict: (\S+)", description))
-            for description, weight in zip(descriptions, self.trees.treeWeights, strict=True)
-        )
-        table = F.expr(f"array({', '.join(f'array({values})' for values in steps)})")
-        margins = F.aggregate(
-            F.zip_with(table, leaves, lambda values, leaf: values[leaf]),
-            F.array().cast("array<double>"),
-            lambda so_far, step: F.array_append(so_far, F.zeroifnull(F.try_element_at(so_far, F.lit(-1))) + step),
-        )
-        return F.transform(margins, lambda margin: 1 / (1 + F.exp(-2 * margin)))
+        """Add the download probability."""
+        return rows.withColumn(name, self.probability())
+
+    def scores_by_round(self, examples: DataFrame, first_round: int = 1) -> DataFrame:
+        """Count the examples' ``positives`` and ``negatives`` by ``round_no`` and the ``score`` they have after it.
+
+        The features are the examples' first columns. Equal scores are merged within each batch.
+        """
+        edges, trees = self.edges, self.trees
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins, rows = _distinct_bins(batch.columns[:-2], edges)
+                classes = [np.bincount(rows, column.to_numpy()) for column in batch.columns[-2:]]
+                margins = np.zeros(bins.shape[1])
+                for round_no, tree in enumerate(trees, 1):
+                    margins += tree.predict(bins)
+                    if round_no >= first_round:
+                        scores, places = np.unique(margins, return_inverse=True)
+                        counts = (np.bincount(places, clicks).astype(np.int64) for clicks in classes)
+                        yield pa.record_batch([np.full(len(scores), round_no, np.int32), scores, *counts], names)
+
+        names = ["round_no", "score", "positives", "negatives"]
+        examples = examples.select(*examples.columns[: len(edges)], *names[2:])
+        return examples.mapInArrow(count, "round_no int, score double, positives long, negatives long")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model and its feature list to a new folder, which appears complete or not at all."""
-        staged = files.staging_path(path)
-        self.trees.write().save(f"{staged}/trees")
-        files.write_json(spark, f"{staged}/features.json", list(self.features))
-        files.rename(spark, staged, path)
+        """Write the model and its feature list to a new JSON file, which appears complete or not at all."""
+        files.write_json(spark, path, asdict(replace(self, edges=tuple(own[1:] for own in self.edges))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DownloadModel:
         """Read a saved model."""
-        features = files.read_json(spark, f"{path}/features.json")
-        return cls(tuple(features), GBTClassificationModel.load(f"{path}/trees"))
+        saved = files.read_json(spark, path)
+        trees = (
+            Tree(number, tuple(tuple(Split(*split) for split in level) for level in levels), tuple(values))
+            for number, levels, values in saved["trees"]
+        )
+        edges = tuple((-np.inf, *own) for own in saved["edges"])
+        return cls(tuple(saved["features"]), edges, saved["prior"], tuple(trees))
+
 
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(VECTOR, array_to_vector(F.array(*feature_values(self.features))))
+def _distinct_bins(columns: Sequence[pa.Array], edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different combinations of bins in a batch, and which of them each row has."""
+    bins = to_bins([column.to_numpy() for column in columns], edges)
+    keys = np.ascontiguousarray(bins.T).view(f"V{len(edges)}").ravel()
+    _, firsts, rows = np.unique(keys, return_index=True, return_inverse=True)
+    return bins.take(firsts, axis=1), rows

@@ -7,8 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
+from clickloom.runtime import ship_with_tasks
 from clickloom.schema import DEFAULT_SEED
 
+ship_with_tasks(__name__)
+
 logger = logging.getLogger(__name__)
 
 
@@ -17,31 +20,38 @@ class BoostingSettings:
     """How to grow one model.
 
     ``positive_weight`` is how many negatives a positive counts for; None balances the classes.
-    ``row_share`` is drawn for each tree and ``feature_share`` for each split.
+    ``row_share`` of the clicks and ``feature_share`` of the features are drawn for each tree.
+    ``leaf_penalty`` is the L2 term that pulls leaf values towards 0.
+
+    Boosting stops once ``patience`` trees in a row have not raised the holdout's AUC, and keeps the best round.
+
+    Every feature is cut into at most ``max_bins`` bins, at every size of data. The edges come from at most
+    ``bin_sample`` distinct fitting rows; the trees then learn from all rows.
 
-    Boosting stops at the first tree that lowers the holdout loss by less than the share ``min_gain``.
-    A small holdout can do that by chance, so at least ``trial_trees`` are always tried, and if it
-    stopped among those, the holdout AUC picks how many to keep. A ``patience`` above 0 uses the AUC
-    throughout and stops once so many trees have not raised it, which is more thorough but slower.
+    With ``overlap_trees``, a tree's upper splits are chosen while the few before it are still growing, which takes
+    one pass over the data per tree. Without it, each tree waits for the last, at one pass per level.
     """
 
     depth: int
     rate: float
     positive_weight: float | None
     max_trees: int = 2000
+    patience: int = 50
     max_bins: int = 255
+    bin_sample: int = 50_000
     min_leaf_rows: int = 1
+    leaf_penalty: float = 1.0
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_gain: float = 0.001
-    trial_trees: int = 10
-    patience: int = 0
+    overlap_trees: bool = True
     seed: int = DEFAULT_SEED
 
-    @property
-    def counts_single_rows(self) -> bool:
-        """Whether the settings refer to rows, so that equal rows cannot be merged into one weighted row."""
-        return self.min_leaf_rows > 1 or self.row_share < 1
+    def __post_init__(self) -> None:
+        counts = (self.depth, self.max_trees, self.patience, self.bin_sample, self.min_leaf_rows)
+        if min(*counts, self.rate, self.leaf_penalty, self.row_share, self.feature_share) <= 0:
+            raise ValueError("counts, rate, leaf_penalty and shares must be positive")
+        if not 2 <= self.max_bins <= 255:
+            raise ValueError("max_bins must be from 2 to 255")
 
 
 # The three standard models. The weights suit logs in which a few clicks in a thousand lead to a download.

@@ -2,165 +2,90 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.models.binning import snap_to_bins
-from clickloom.models.download_model import VECTOR, DownloadModel, feature_values, use_private_columns
+from clickloom.models.binning import feature_values
+from clickloom.models.boosting import Booster
+from clickloom.models.download_model import DownloadModel
 from clickloom.models.settings import BoostingSettings
 from clickloom.operators.auc import grouped_auc
-from clickloom.runtime import cut_lineage, materialize, parallelism
+from clickloom.runtime import materialize, passing_scratch
 from clickloom.schema import LABEL
 
 HELD_OUT = "held_out"
 PART = "_part"
-_ROWS = "_rows"
 
-# Every tree level is a pass over the examples: partitions should be worth a task, yet fit in memory.
-_FEWEST_PER_PARTITION, _MOST_PER_PARTITION = 100_000, 2_000_000
+# Judging rounds takes a few shuffles however many they are, so at least so many trees are grown between looks.
+_FEWEST_TREES_PER_LOOK = 50
 
 
-class Examples:
-    """Merged rows made ready for many passes: evenly partitioned and checkpointed.
+@dataclass(frozen=True)
+class Fit:
+    """All rounds up to the one that ended training, with the holdout's AUC after each; None if it lacks a class."""
 
-    If many distinct rows remain, features are binned and rows merged again, so that the cost of a tree
-    depends on the number of bins and no longer on the size of the log. The layout follows from the content
-    alone, whatever the order of the input.
-    """
+    grown: DownloadModel
+    holdout_aucs: list[float | None]
+    best_rounds: list[int]
 
-    def __init__(self, merged: DataFrame, features: Sequence[str], settings: BoostingSettings) -> None:
-        """Prepare the result of ``merge_rows`` for one model."""
-        self.features, self.settings = tuple(features), settings
-        self._inputs = tuple(merged.columns[: len(features)])
-        parts = merged.groupBy(PART).agg(*_class_sizes()).collect()
-        if len(parts) < 2:
-            raise ValueError("too few labelled rows to both fit and evaluate a model")
-        self._positive_weight = settings.positive_weight or _balancing_weight(parts)
-
-        if settings.counts_single_rows:
-            self.table = _lay_out(_single_rows(merged), sum(sizes.positives + sizes.negatives for sizes in parts))
-        else:
-            distinct = merged.count()
-            if distinct > max(_FEWEST_PER_PARTITION, min(settings.max_bins ** len(features), _MOST_PER_PARTITION)):
-                merged = _merge(snap_to_bins(merged, self._inputs, settings.max_bins, distinct))
-                distinct = merged.count()
-            self.table = _lay_out(merged, distinct)
-
-    def fit(self) -> DownloadModel:
-        """Fit with early stopping as the settings describe it. The parts must be a holdout flag."""
-        settings = self.settings
-        horizon = min(max(settings.trial_trees, 2 * settings.patience), settings.max_trees)
-        if not settings.patience:
-            model = self.boost(self.table, settings.max_trees, stop_on_part=True)
-            if model.tree_count >= horizon:
-                return model
-
-        # MLlib cannot extend a model, so each further look starts afresh and goes twice as far.
-        while True:
-            model = self.boost(self.table.where(~F.col(PART)), horizon)
-            aucs = self.mean_auc_by_tree_count({True: model})
-            best = aucs.index(max(aucs)) + 1
-            if best + settings.patience <= horizon or horizon == settings.max_trees:
-                return model.first_trees(best)
-            horizon = min(2 * horizon, settings.max_trees)
-
-    def boost(self, table: DataFrame, max_trees: int, stop_on_part: bool = False) -> DownloadModel:
-        """Grow trees on some of the examples; with ``stop_on_part``, flagged ones only decide when to stop."""
-        settings = self.settings
-        estimator = GBTClassifier(
-            labelCol="_label",
-            weightCol="_weight",
-            maxIter=max_trees,
-            maxDepth=settings.depth,
-            stepSize=settings.rate,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy="all" if settings.feature_share == 1 else str(settings.feature_share),
-            validationTol=settings.min_gain,
-            seed=settings.seed,
-            checkpointInterval=20,
-        )
-        if stop_on_part:
-            estimator.setValidationIndicatorCol(PART)
-        encoded = table.select(
-            PART,
-            array_to_vector(F.array(*self._inputs)).alias(VECTOR),
-            F.col(LABEL).cast("double").alias("_label"),
-            (F.col(_ROWS) * F.when(F.col(LABEL), self._positive_weight).otherwise(1.0)).alias("_weight"),
-        )
-        return DownloadModel(self.features, use_private_columns(estimator).fit(encoded))
-
-    def mean_auc_by_tree_count(self, models: Mapping[object, DownloadModel]) -> list[float]:
-        """Evaluate each model on its own part and return the mean AUC after 1, 2, 3, ... trees.
-
-        A part that lacks a class is left out; if all do, the AUC is that of chance.
-        """
-
-        def staged(part: object, model: DownloadModel) -> DataFrame:
-            examples = self.table.where(F.col(PART) == part)
-            paths = replace(model, features=self._inputs).with_leaves(examples, "_leaves")
-            scores = F.posexplode(model.staged_probabilities(F.col("_leaves"))).alias("_stage", "score")
-            counted = paths.groupBy(PART, "_leaves").agg(*_class_sizes())
-            return counted.select(PART, scores, "positives", "negatives")
-
-        counts = reduce(DataFrame.union, (staged(part, model) for part, model in models.items()))
-        means = grouped_auc(counts, [PART, "_stage"]).groupBy("_stage").agg(F.collect_list("auc"))
-        return [math.fsum(aucs) / len(aucs) if aucs else 0.5 for _, aucs in sorted(means.collect())]
+    @property
+    def model(self) -> DownloadModel:
+        """The model of the earliest round with the highest holdout AUC."""
+        return self.grown.first_trees(self.best_rounds[-1])
 
 
 def merge_rows(rows: DataFrame, features: Sequence[str], part: str = HELD_OUT, label: str = LABEL) -> DataFrame:
-    """Count the labelled rows that are equal in features, label and ``part``, a holdout flag or a fold.
+    """Count the labelled rows of each class that are equal in features and ``part``, a holdout flag or a fold.
 
-    Weighted trees cannot tell such a count from the rows themselves. This is the only pass over ``rows``.
+    Trees cannot tell such counts from the rows themselves. This is the only pass over ``rows``.
     """
     if not features:
         raise ValueError("a model needs at least one feature")
     values = (value.alias(f"_input{index}") for index, value in enumerate(feature_values(features)))
-    encoded = rows.select(*values, F.col(label).alias(LABEL), F.col(part).alias(PART), F.lit(1).alias(_ROWS))
-    return _merge(encoded.where(F.col(LABEL).isNotNull()))
+    groups = rows.where(F.col(label).isNotNull()).groupBy(*values, F.col(part).alias(PART))
+    return materialize(groups.agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")))
 
 
 def fit_model(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings, held_out: str = HELD_OUT, label: str = LABEL
 ) -> DownloadModel:
     """Fit on the labelled rows that are not flagged in ``held_out``; the flagged ones decide when to stop."""
-    return Examples(merge_rows(rows, features, held_out, label), features, settings).fit()
-
-
-def _class_sizes() -> list[Column]:
-    return [
-        F.sum(F.when(F.col(LABEL) == flag, F.col(_ROWS)).otherwise(0)).alias(name)
-        for name, flag in (("positives", True), ("negatives", False))
-    ]
-
-
-def _balancing_weight(parts: Sequence[Row]) -> Column:
-    """Balance each part by itself, so that a full holdout still suits a downsampled training set."""
-    ratios = ((sizes[PART], sizes.negatives / sizes.positives) for sizes in parts if sizes.positives * sizes.negatives)
-    return F.coalesce(*(F.when(F.col(PART) == part, ratio) for part, ratio in ratios), F.lit(1.0))
+    with passing_scratch(rows.sparkSession):
+        return fit_merged(merge_rows(rows, features, held_out, label), features, settings).model
 
 
-def _merge(table: DataFrame) -> DataFrame:
-    return materialize(table.groupBy(*table.drop(_ROWS).columns).agg(F.sum(_ROWS).alias(_ROWS)))
-
-
-def _lay_out(table: DataFrame, row_count: int) -> DataFrame:
-    worthwhile = min(parallelism(table.sparkSession), math.ceil(row_count / _FEWEST_PER_PARTITION))
-    partitions = max(worthwhile, math.ceil(row_count / _MOST_PER_PARTITION))
-    return cut_lineage(table.repartition(partitions, *table.columns).sortWithinPartitions(*table.columns))
-
-
-def _single_rows(merged: DataFrame) -> DataFrame:
-    """Undo the merging in two steps, so that a very frequent row is not expanded by a single task."""
-    blocks = merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), _ROWS, F.lit(_FEWEST_PER_PARTITION))))
-    copies = F.sequence("_copy", F.least(F.col("_copy") + (_FEWEST_PER_PARTITION - 1), _ROWS))
-    spread = blocks.repartition(parallelism(merged.sparkSession), *blocks.columns)
-    return spread.withColumn("_copy", F.explode(copies)).withColumn(_ROWS, F.lit(1))
+def fit_merged(merged: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Fit:
+    """Boost until ``patience`` rounds in a row have not raised the holdout's AUC at all, or ``max_trees``."""
+    aucs, best_rounds, best = [], [], 1
+    with Booster(merged.where(~F.col(PART)), features, settings) as booster:
+        while True:
+            horizon = max(best + settings.patience, len(aucs) + max(_FEWEST_TREES_PER_LOOK, len(aucs) // 2))
+            grown = booster.grow(min(horizon, settings.max_trees))
+            for row in sorted(auc_by_round(merged, {True: grown}, len(aucs) + 1).collect()):
+                aucs.append(row.auc)
+                if row.auc is not None and row.auc > aucs[best - 1]:
+                    best = row.round_no
+                best_rounds.append(best)
+                if row.round_no in (best + settings.patience, settings.max_trees):
+                    return Fit(grown.first_trees(row.round_no), aucs, best_rounds)
+
+
+def auc_by_round(merged: DataFrame, models: Mapping[object, DownloadModel], first_round: int = 1) -> DataFrame:
+    """Return ``round_no``, the part and the exact ``auc`` of each part's own model, from one pass over the examples."""
+    scores = (
+        model.scores_by_round(merged.where(F.col(PART) == part), first_round).withColumn(PART, F.lit(part))
+        for part, model in models.items()
+    )
+    return grouped_auc(reduce(DataFrame.union, scores), ["round_no", PART]).select("round_no", PART, "auc")
+
+
+def learning_curve(merged: DataFrame, fit: Fit) -> DataFrame:
+    """Return, for every round of a fit, its AUC on the fitting rows and on the holdout, and the best round so far."""
+    rounds = [(round_no, *outcome) for round_no, outcome in enumerate(zip(fit.holdout_aucs, fit.best_rounds), 1)]
+    holdout = merged.sparkSession.createDataFrame(rounds, "round_no int, holdout_auc double, best_round int")
+    training = auc_by_round(merged, {False: fit.grown}).select("round_no", F.col("auc").alias("train_auc"))
+    return training.join(holdout, "round_no")

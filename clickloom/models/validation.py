@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.models.boosting import Booster
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.settings import BoostingSettings
-from clickloom.models.training import PART, Examples, merge_rows
+from clickloom.models.training import PART, auc_by_round, merge_rows
 from clickloom.operators.sampling import DEFAULT_FOLDS
-from clickloom.runtime import run_concurrently
+from clickloom.runtime import passing_scratch, run_concurrently
 from clickloom.schema import LABEL
 
 FOLD = "fold"
@@ -47,12 +49,20 @@ def cross_validate(
     fold: str = FOLD,
     label: str = LABEL,
 ) -> CrossValidation:
-    """Fit the folds side by side, then evaluate every tree count from one pass over the held-out examples."""
-    examples = Examples(merge_rows(rows, features, fold, label), features, settings)
+    """Fit the folds side by side, then evaluate every tree count from one pass over the held-out examples.
+
+    A fold that lacks a class is left out of the mean; if all do, the AUC is that of chance.
+    """
 
     def fit_without(number: int) -> DownloadModel:
-        return examples.boost(examples.table.where(F.col(PART) != number), min(max_trees, settings.max_trees))
+        with Booster(merged.where(F.col(PART) != number), features, settings) as booster:
+            return booster.grow(len(by_round))
 
-    models = dict(enumerate(run_concurrently(rows.sparkSession, fit_without, range(folds))))
-    aucs = examples.mean_auc_by_tree_count(models)
-    return CrossValidation(models, aucs.index(max(aucs)) + 1, max(aucs))
+    by_round = [[] for _ in range(min(max_trees, settings.max_trees))]
+    with passing_scratch(rows.sparkSession):
+        merged = merge_rows(rows, features, fold, label)
+        models = dict(enumerate(run_concurrently(rows.sparkSession, fit_without, range(folds))))
+        for row in auc_by_round(merged, models).where(F.col("auc").isNotNull()).collect():
+            by_round[row.round_no - 1].append(row.auc)
+    means = [fmean(aucs or [0.5]) for aucs in by_round]
+    return CrossValidation(models, means.index(max(means)) + 1, max(means))

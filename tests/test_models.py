@@ -2,17 +2,19 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.models import stacking, training
+from clickloom.models import boosting, stacking
+from clickloom.models.boosting import Booster
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.importance import feature_ranking
-from clickloom.models.settings import PRESETS, BoostingSettings, configure_models
-from clickloom.models.training import Examples, fit_model, merge_rows
+from clickloom.models.settings import BAGGED, PRESETS, BoostingSettings, configure_models
+from clickloom.models.training import auc_by_round, fit_merged, fit_model, learning_curve, merge_rows
 from clickloom.models.validation import cross_validate
 from clickloom.operators.sampling import fold_number, holdout_flag
-from tests.support import rank_auc, rows_of
+from tests.support import rank_auc, rows_of, session_settings
 
 FEATURES = ["strong", "weak", "noise"]
 QUICK = BoostingSettings(depth=2, rate=0.2, positive_weight=None, max_trees=4, max_bins=16)
@@ -40,8 +42,9 @@ def settings(**changes):
     return replace(QUICK, positive_weight=4, **changes)
 
 
-def examples_of(rows, features, chosen):
-    return Examples(merge_rows(rows, features), features, chosen)
+def grown(merged, features, chosen, *tree_counts):
+    with Booster(merged, features, chosen) as booster:
+        return [booster.grow(count) for count in tree_counts][-1]
 
 
 def probabilities(model, rows):
@@ -62,7 +65,7 @@ def test_a_saved_model_predicts_the_same_and_ranks_its_features(spark, model, ro
     ranking = feature_ranking(spark, path).toPandas().set_index("feature")
     assert ranking.gain.idxmax() == "strong"
     assert ranking.gain.sum() == pytest.approx(100)
-    assert ranking.split.sum() == model.trees.toDebugString.count("If (")
+    assert ranking.split.sum() == sum(len(level) for tree in model.trees for level in tree.levels)
     assert ranking.sort_values(["split", "feature"], ascending=[False, True]).place.tolist() == [1, 2, 3]
 
 
@@ -78,31 +81,74 @@ def test_held_out_labels_decide_only_when_to_stop(rows):
 
 
 def test_merging_equal_rows_changes_no_tree(rows):
-    merged, single = (examples_of(rows, ["strong", "weak"], settings(min_leaf_rows=n)) for n in (1, 2))
-    assert (merged.table.count() <= 120, single.table.count()) == (True, 6_000)
-    from_merged, from_single = (probabilities(each.boost(each.table, 3), rows) for each in (merged, single))
-    assert from_merged == pytest.approx(from_single)
+    features = ["strong", "weak"]
+    merged, single = (merge_rows(rows, features, part) for part in ("held_out", "id"))
+    assert (merged.count() <= 60, single.count()) == (True, 6_000)
+    from_merged, from_single = (grown(each, features, settings(min_leaf_rows=300), 3) for each in (merged, single))
+    assert from_merged == from_single
+
+
+def test_trees_equal_an_exhaustive_search_for_the_best_splits(rows):
+    table = rows.orderBy("id").toPandas().fillna(-1)
+    labels, weights = table.is_attributed.to_numpy(), np.where(table.is_attributed, 4.0, 1.0)
+    margins = np.full(len(table), np.log((weights[labels].sum() + 1) / (weights[~labels].sum() + 1)))
+    cuts = [(table[name] <= value).to_numpy() for name in ("strong", "weak") for value in table[name].unique()]
+    for _ in range(3):
+        chance, leaves = 1 / (1 + np.exp(-margins)), [np.ones(len(table), bool)]
+        slopes = np.stack([weights * (labels - chance), weights * chance * (1 - chance)])
+        for _ in range(2):
+            choices = [np.array([[leaf & cut, leaf & ~cut] for cut in cuts]) for leaf in leaves]
+            merits = [((sides @ slopes[0]) ** 2 / (sides @ slopes[1] + 1)).sum(axis=1) for sides in choices]
+            leaves = [leaf for sides, merit in zip(choices, merits) for leaf in sides[merit.argmax()]]
+        margins += sum(leaf * 0.2 * (leaf @ slopes[0]) / (leaf @ slopes[1] + 1) for leaf in leaves)
+    model = grown(merge_rows(rows, ["strong", "weak"]), ["strong", "weak"], settings(overlap_trees=False), 3)
+    assert probabilities(model, rows) == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-5)
+
+
+def test_neither_blocks_nor_pauses_change_the_model(rows, monkeypatch):
+    merged = merge_rows(rows, FEATURES)
+    in_one_go = grown(merged, FEATURES, settings(), 10)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 200)
+    assert grown(merged, FEATURES, settings(), *range(1, 11)) == in_one_go
+
+
+def test_a_large_bagged_model_does_not_depend_on_the_session(spark):
+    many = spark.range(150_000).selectExpr(
+        *(f"pmod(hash(id, {seed}), 999) AS {name}" for seed, name in enumerate(FEATURES)),
+        "pmod(hash(id, 9), 5000) < strong AS is_attributed",
+        "id % 10 = 0 AS held_out",
+    )
+    models = []
+    for partitions in ("3", "8"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            models.append(fit_model(many.repartition(int(partitions)), FEATURES, replace(BAGGED, max_trees=5)))
+    assert models[0] == models[1]
 
 
-def test_many_distinct_rows_are_binned_without_losing_the_signal(rows, monkeypatch):
-    monkeypatch.setattr(training, "_FEWEST_PER_PARTITION", 500)
+def test_binning_keeps_the_signal_and_treats_raw_values_alike(rows):
     blurred = rows.withColumn("blurred", F.col("strong") + F.col("noise") / 143)
-    examples = examples_of(blurred, ["blurred", "weak"], QUICK)
-    assert examples.table.count() <= 16 * 3 * 4
+    merged = merge_rows(blurred, ["blurred", "weak"])
+    model = grown(merged, ["blurred", "weak"], replace(QUICK, bin_sample=500), 3)
+    assert list(map(len, model.edges)) == [16, 3]
 
-    model = examples.boost(examples.table, 3)
     holdout = model.predict(blurred.where("held_out")).toPandas()
     auc_of_raw_values = rank_auc(holdout.probability, holdout.is_attributed)
     assert auc_of_raw_values > 0.8
-    assert examples.mean_auc_by_tree_count({True: model})[-1] == pytest.approx(auc_of_raw_values)
+    assert auc_by_round(merged, {True: model}, first_round=3).first().auc == pytest.approx(auc_of_raw_values)
+
 
+def test_growing_further_trees_finds_no_better_round_within_the_patience(rows):
+    patient, merged = settings(depth=1, max_trees=2000, patience=40), merge_rows(rows, FEATURES)
+    fit = fit_merged(merged, FEATURES, patient)
+    kept = fit.model.tree_count
+    longer = grown(merged.where("NOT _part"), FEATURES, patient, kept + 40)
+    aucs = [row.auc for row in sorted(auc_by_round(merged, {True: longer}).collect())]
+    assert fit.grown == longer and aucs.index(max(aucs)) + 1 == kept > 1
 
-def test_patience_keeps_the_trees_up_to_the_best_holdout_auc(rows):
-    patient = settings(max_trees=12, trial_trees=1, patience=2)
-    examples = examples_of(rows, FEATURES, patient)
-    aucs = examples.mean_auc_by_tree_count({True: examples.boost(examples.table.where("NOT _part"), 12)})
-    kept = fit_model(rows, FEATURES, patient).tree_count
-    assert aucs[kept - 1] == max(aucs[: kept + 2])
+    curve = learning_curve(merged, fit).toPandas().set_index("round_no").sort_index()
+    fitting = fit.model.predict(rows.where("NOT held_out")).toPandas()
+    assert curve.holdout_auc.tolist() == aucs
+    assert curve.train_auc[kept] == pytest.approx(rank_auc(fitting.probability, fitting.is_attributed))
 
 
 def test_the_cross_validated_score_follows_from_the_out_of_fold_rows(rows):
@@ -116,7 +162,7 @@ def test_the_cross_validated_score_follows_from_the_out_of_fold_rows(rows):
 def test_out_of_fold_predictions_never_saw_their_own_labels(rows):
     members = {"p": stacking.Member(settings(max_trees=1), FEATURES)}
     flipped = rows.withColumn("is_attributed", F.expr("is_attributed != (fold = 0)"))
-    honest, tampered = (stacking.predict_out_of_fold(each, members).drop("is_attributed") for each in (rows, flipped))
+    honest, tampered = (stacking.predict_out_of_fold(one, members, "id")[["id", "fold", "p"]] for one in (rows, flipped))
     assert rows_of(honest.where("fold = 0"), "id") == rows_of(tampered.where("fold = 0"), "id")
     assert rows_of(honest.where("fold = 1"), "id") != rows_of(tampered.where("fold = 1"), "id")
 
