@@ -1,10 +1,12 @@
-"""Counting the feature subsets that contain no ruled-out set, without listing all 2^n of them."""
+"""Counting the feature subsets that contain no ruled-out set, where there are too many to list."""
 
 from __future__ import annotations
 
 import operator
+from collections import Counter
 from collections.abc import Iterable
-from functools import cache, reduce
+from functools import lru_cache, reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
 
@@ -12,46 +14,68 @@ from clickloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Counts travel as text, as they can be huge.
+FATES = pa.list_(pa.struct({"lost_at": pa.int64(), "subsets": pa.string()}))
 
-def surviving_counts(feature_count: int, ruled_out: Iterable[Iterable[int]]) -> list[int]:
-    """Return the number of non-empty surviving subsets at the start and after each ruled-out set.
+_REMEMBERED_COUNTS = 1 << 16
 
-    Sets hold feature positions from 0. Features in no ruled-out set merely double the count, and
-    unrelated ruled-out sets multiply, so only features that really interact are branched on.
-    """
 
-    @cache
-    def avoiding(width: int, blockers: frozenset[int]) -> int:
-        """Count the subsets of ``width`` features that contain none of the bit masks."""
-        if not blockers:
-            return 2**width
+class SubsetCounter:
+    """The number of subsets of ``width`` features, the empty one included, that contain none of the ruled-out sets."""
+
+    def __init__(self, width: int) -> None:
+        self.width, self.count = width, 2**width
+        self._ruled_out: list[int] = []
+        self._avoiding = lru_cache(_REMEMBERED_COUNTS)(self._count_avoiding)
+        self._bits = lru_cache(_REMEMBERED_COUNTS)(_bits_of)
+
+    def widen(self, width: int) -> None:
+        """Take in further features, each of which doubles the count."""
+        self.width, self.count = width, self.count << width - self.width
+
+    def rule_out(self, *sets: Iterable[int]) -> int:
+        """Take in sets of feature positions and return how many subsets that loses. One set counts just its loss."""
+        masks, before = [sum(1 << position for position in members) for members in sets], self.count
+        if len(masks) == 1:
+            earlier = frozenset(other & ~masks[0] for other in self._ruled_out)
+            self.count -= self._avoiding(self.width - masks[0].bit_count(), earlier)
+        else:
+            self.count = self._avoiding(self.width, frozenset(self._ruled_out + masks))
+        if self.count < before:
+            self._ruled_out += masks
+        return before - self.count
+
+    def _count_avoiding(self, width: int, blockers: frozenset[int]) -> int:
+        """Drop features that are ruled out alone, multiply unrelated groups, and branch on the busiest feature."""
         if 0 in blockers:
             return 0
+        banned = sum(mask for mask in blockers if mask.bit_count() == 1)
+        width, blockers = width - banned.bit_count(), frozenset(mask for mask in blockers if not mask & banned)
+        if not blockers:
+            return 2**width
         related = _connected_to(min(blockers), blockers)
         related_width = reduce(operator.or_, related).bit_count()
-        if related_width < width:
-            return avoiding(related_width, related) * avoiding(width - related_width, blockers - related)
-        smallest = min(blockers, key=int.bit_count)
-        bit = smallest & -smallest
+        if banned or related_width < width:
+            return self._avoiding(related_width, related) * self._avoiding(width - related_width, blockers - related)
+        [(bit, _)] = Counter(chain.from_iterable(map(self._bits, blockers))).most_common(1)
         without_bit = frozenset(mask for mask in blockers if not mask & bit)
         with_bit = frozenset(mask & ~bit for mask in blockers)
-        return avoiding(width - 1, without_bit) + avoiding(width - 1, with_bit)
-
-    counts, earlier = [2**feature_count - 1], []
-    for members in ruled_out:
-        mask = sum(1 << position for position in members)
-        lost = avoiding(feature_count - mask.bit_count(), frozenset(other & ~mask for other in earlier))
-        counts.append(counts[-1] - lost)
-        if lost:
-            earlier.append(mask)
-    return counts
-
-
-def surviving_count_texts(feature_counts: pa.Array, ruled_out: pa.Array) -> pa.Array:
-    """Apply ``surviving_counts`` to a batch of searches; counts travel as text, as they can be huge."""
-    searches = zip(feature_counts.to_pylist(), ruled_out.to_pylist())
-    texts = [[str(count) for count in surviving_counts(width, sets or [])] for width, sets in searches]
-    return pa.array(texts, pa.list_(pa.string()))
+        return self._avoiding(width - 1, without_bit) + self._avoiding(width - 1, with_bit)
+
+
+def branch_fates(widths: pa.Array, losses: pa.Array) -> pa.Array:
+    """For each list of (moment, set) in order, say how many subsets go at each moment; at null, how many stay."""
+
+    def fates(width: int, sets: list[dict]) -> list[tuple]:
+        counter, moments = SubsetCounter(width), groupby(sets, operator.itemgetter("at"))
+        lost = [(at, str(counter.rule_out(*(loss["rest"] for loss in group)))) for at, group in moments]
+        return [*lost, (None, str(counter.count))]
+
+    return pa.array(list(map(fates, widths.to_pylist(), losses.to_pylist())), FATES)
+
+
+def _bits_of(mask: int) -> list[int]:
+    return [1 << position for position in range(mask.bit_length()) if mask >> position & 1]
 
 
 def _connected_to(reach: int, masks: frozenset[int]) -> frozenset[int]:

@@ -11,22 +11,28 @@ space of a search nor all pairs of its subsets are ever listed.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from clickloom.functions.columns import one_if, without_nan
-from clickloom.functions.subset_counting import surviving_count_texts
-from clickloom.operators.running import Running, running_aggregates
+from clickloom.functions.subset_counting import FATES, branch_fates
+from clickloom.operators.running import BEFORE_ROW, Running, running_aggregates
 from clickloom.operators.slices import find_slices
-from clickloom.runtime import cut_lineage
+from clickloom.runtime import cut_lineage, parallelism
 
 SEARCH = "search_id"
 REPORT = "report_id"
 _SCORED_KEY = [SEARCH, REPORT]
 
-# Up to this size, a set's own subsets are listed; a larger one is matched through its members instead.
+# Up to this size, a set's own subsets are listed; a larger one is matched through pairs of its members instead.
 _LARGEST_LISTED = 12
 
+# The subsets of a search with more features are counted in branches: one for each choice among so many.
+_LEADING_FEATURES = 4
+
 
 def name_set(names: Column | str) -> Column:
     """Return a list of names as a set: sorted by code point, without repeats and nulls."""
@@ -68,7 +74,7 @@ class SearchStates:
 
     def compared(self) -> DataFrame:
         """Return the scored subsets with ``best_below``, the best merit of their scored proper subsets."""
-        return self.scored.join(self._against_subsets().drop("members"), _SCORED_KEY, "left")
+        return self.scored.join(self._against_subsets().drop("members", "feature_count"), _SCORED_KEY, "left")
 
     def judged(self) -> DataFrame:
         """Return the scored subsets with ``survives`` and ``is_leaf``.
@@ -78,7 +84,7 @@ class SearchStates:
         left (``closed_at``).
         """
         # A beaten set minus one member lies in exactly those sets that it kills once they have that member.
-        triggers = self._beaten().withColumn("last_straw", F.explode("members"))
+        triggers = self._beaten.withColumn("last_straw", F.explode("members"))
         triggers = triggers.select(
             SEARCH, "last_straw", "beaten_at", F.array_remove("members", F.col("last_straw")).alias("part")
         )
@@ -139,7 +145,7 @@ class SearchStates:
             (F.col("open_extensions") > F.zeroifnull("scored_extensions")).alias("has_unscored_extension"),
         )
         cover = (
-            _join_contained(supersets, survivors.select(*_SCORED_KEY, F.col("members").alias("part")))
+            self._join_contained(supersets, survivors.select(*_SCORED_KEY, F.col("members").alias("part")))
             .groupBy(*_SCORED_KEY)
             .agg(F.max("merit").alias("best_above"), F.bool_or("has_unscored_extension").alias("shielded"))
         )
@@ -149,21 +155,28 @@ class SearchStates:
         return survivors.join(cover, _SCORED_KEY).join(best, SEARCH).withColumns(kept)
 
     def progress(self) -> DataFrame:
-        """Return one row per search: how much of its surviving space is scored, and whether it should stop."""
+        """Return one row per search: how much of its surviving space is scored, and whether it should stop.
+
+        ``survivors`` is null where it exceeds 64 bits; ``progress`` is still given.
+        """
         conditions = {
             "scored_survivors": F.col("survives"),
             "leaves": F.col("is_leaf"),
             "good_leaves": F.col("is_leaf") & F.col("beats_threshold"),
         }
         tallies = self.judged().groupBy(SEARCH).agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
-        state = self._survivor_counts().join(tallies, SEARCH, "left").fillna(0, list(conditions))
-        survivors = F.element_at("survivor_counts", -1)
-        finished = F.col("scored_survivors") == survivors.cast("double")
+        exact = F.col("subsets").try_cast("decimal(30,0)")
+        totals = self._fates(F.lit(0).cast("long")).where(F.isnull("lost_at")).groupBy(SEARCH).agg(
+            F.when(F.bool_and(exact.isNotNull()), F.sum(exact) - 1).try_cast("bigint").alias("survivors"),
+            (F.sum(F.col("subsets").cast("double")) - 1).alias("roughly"),
+        )
+        state = self.searches.join(totals, SEARCH).join(tallies, SEARCH, "left").fillna(0, list(conditions))
+        finished = F.col("scored_survivors") == F.col("roughly")
         return state.select(
             SEARCH,
-            survivors.try_cast("bigint").alias("survivors"),
+            "survivors",
             "scored_survivors",
-            F.try_divide("scored_survivors", survivors.cast("double")).alias("progress"),
+            F.try_divide("scored_survivors", "roughly").alias("progress"),
             "leaves",
             "good_leaves",
             (finished | (F.col("good_leaves") >= F.col("stop_number"))).alias("should_stop"),
@@ -215,27 +228,53 @@ class SearchStates:
         tallies = self.judged().select(SEARCH, F.inline(changes)).where(F.col(REPORT).isNotNull())
         whole_space = (F.pow(F.lit(2), "feature_count") - 1).alias("survivors")
         scores = self.scored.select(*_SCORED_KEY, "merit", "higher_is_better", whole_space)
-        remaining = F.transform(
-            "losses",
-            lambda loss, index: F.struct(
-                loss["beaten_at"].alias(REPORT), F.col("survivor_counts")[index + 1].cast("double").alias("survivors")
-            ),
-        )
-        shrinking = self._survivor_counts().select(SEARCH, F.inline(remaining))
+        losses = self._fates(F.col("beaten_at")).groupBy(SEARCH, F.col("lost_at").alias(REPORT))
+        losses = losses.agg(F.sum(F.col("subsets").cast("double")).alias("lost"))
+        # What survives a step is what stays for good, which sorts first, and what is lost later; less the empty set.
+        backwards, later = [-F.col(REPORT)], {"later": Running("sum", F.col("lost"), BEFORE_ROW)}
+        slices = find_slices(self.scored, [SEARCH], backwards)
+        add_later = running_aggregates(losses, [SEARCH], backwards, later, slices)
+        shrinking = add_later(losses).where(F.col(REPORT).isNotNull())
+        shrinking = shrinking.select(*_SCORED_KEY, (F.col("later") - 1).alias("survivors"))
         return tallies.unionByName(scores, True).unionByName(shrinking, True)
 
-    def _survivor_counts(self) -> DataFrame:
-        """Return the searches with their ``losses`` in order, and the survivors before and after each.
+    def _fates(self, moment: Column) -> DataFrame:
+        """Return how many ``subsets`` of a search are ``lost_at`` each beaten set's ``moment``, or stay (null).
 
-        Only a search's beaten sets are gathered, each once, however many reports it received.
+        A search is cut into branches, one per choice among its leading features, and a beaten set goes to the branches
+        that hold its leading members. In a small search all features lead, so a branch is a single subset and falls
+        with the first set that reaches it. The branches of a wide search are counted in tasks of their own.
         """
-        losses = F.sort_array(F.collect_list(F.struct("beaten_at", "members"))).alias("losses")
-        count = F.arrow_udf(surviving_count_texts, "array<string>")
-        with_losses = self.searches.join(self._beaten().groupBy(SEARCH).agg(losses), SEARCH, "left")
-        return with_losses.withColumn("survivor_counts", count(F.size("offered"), F.col("losses.members")))
-
+        is_small = F.col("feature_count") <= _LARGEST_LISTED
+        leading = F.when(is_small, F.col("feature_count")).otherwise(_LEADING_FEATURES)
+
+        def bit(position: Column) -> Column:
+            return F.call_function("shiftleft", F.lit(1), position)
+
+        head = F.aggregate(F.filter("members", lambda one: one < leading), F.lit(0), lambda mask, one: mask + bit(one))
+        beaten = self._beaten.select(SEARCH, "feature_count", "members", moment.alias("at"), head.alias("head"))
+        whole = self.searches.select(SEARCH, F.size("offered").alias("feature_count"), F.lit(0).alias("head"))
+        every_branch = F.explode(F.sequence(F.lit(0), bit(leading) - 1))
+        reached = beaten.unionByName(whole, True).withColumn("branch", every_branch)
+        reached = reached.where(F.col("branch").bitwiseAND(F.col("head")) == F.col("head"))
+
+        listed = reached.where(is_small).groupBy(SEARCH, "branch").agg(F.min("at").alias("lost_at"))
+        rest = F.transform(F.filter("members", lambda one: one >= leading), lambda one: one - leading).alias("rest")
+        losses = F.sort_array(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", rest))))
+        branches = reached.where(~is_small).repartition(parallelism(self.scored.sparkSession), SEARCH, "branch")
+        branches = branches.groupBy(SEARCH, "branch", "feature_count").agg(losses.alias("losses"))
+        fates = F.arrow_udf(branch_fates, from_arrow_type(FATES))(F.col("feature_count") - leading, F.col("losses"))
+        counted = branches.select(SEARCH, fates.alias("fates")).select(SEARCH, F.inline("fates"))
+        return counted.union(listed.select(SEARCH, "lost_at", F.lit("1")))
+
+    @cached_property
     def _beaten(self) -> DataFrame:
-        return self._against_subsets().where(F.col("beaten_at").isNotNull())
+        """The beaten sets, worked out once for all views."""
+        return cut_lineage(self._against_subsets().where(F.col("beaten_at").isNotNull()))
+
+    @cached_property
+    def _has_large_sets(self) -> bool:
+        return self.scored.where(F.size("members") > _LARGEST_LISTED).count() > 0
 
     def _against_subsets(self) -> DataFrame:
         """Compare scored sets with their scored proper subsets; ``beaten_at`` is when both were known."""
@@ -244,29 +283,32 @@ class SearchStates:
         return (
             self._containing(parts)
             .where(F.col("part_report") != F.col(REPORT))
-            .groupBy(*_SCORED_KEY, "members")
+            .groupBy(*_SCORED_KEY, "members", "feature_count")
             .agg(F.max("part_merit").alias("best_below"), F.min(known_at).alias("beaten_at"))
         )
 
     def _containing(self, parts: DataFrame) -> DataFrame:
-        return _join_contained(self.scored.select(*_SCORED_KEY, "members", "merit"), parts)
-
-
-def _join_contained(sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Join each set (``members``) with the rows of its search whose non-empty ``part`` it contains."""
-    is_small = F.size("members") <= _LARGEST_LISTED
-    listed = (
-        sets.where(is_small)
-        .withColumn("_mask", F.expr("explode(sequence(1, shiftleft(1, size(members)) - 1))"))
-        .withColumn("part", F.filter("members", lambda _, index: F.bit_get("_mask", index) == 1))
-        .drop("_mask")
-        .join(parts, [SEARCH, "part"])
-    )
-    matched = (
-        sets.where(~is_small)
-        .withColumn("_first", F.explode("members"))
-        .join(parts.withColumn("_first", F.get("part", 0)), [SEARCH, "_first"])
-        .where(F.size(F.array_except("part", "members")) == 0)
-        .drop("_first")
-    )
-    return listed.unionByName(matched)
+        return self._join_contained(self.scored.select(*_SCORED_KEY, "members", "feature_count", "merit"), parts)
+
+    def _join_contained(self, sets: DataFrame, parts: DataFrame) -> DataFrame:
+        """Join each scored set (``members``) with the rows of its search whose non-empty ``part`` it contains."""
+        is_small = F.size("members") <= _LARGEST_LISTED
+        listed = (
+            sets.where(is_small)
+            .withColumn("_mask", F.expr("explode(sequence(1, shiftleft(1, size(members)) - 1))"))
+            .withColumn("part", F.filter("members", lambda _, index: F.bit_get("_mask", index) == 1))
+            .drop("_mask")
+            .join(parts, [SEARCH, "part"])
+        )
+        if not self._has_large_sets:
+            return listed
+        ends = {"_first": F.array_min("part"), "_last": F.array_max("part")}
+        matched = (
+            sets.where(~is_small)
+            .withColumn("_first", F.explode("members"))
+            .withColumn("_last", F.explode(F.filter("members", lambda member: member >= F.col("_first"))))
+            .join(parts.withColumns(ends), [SEARCH, *ends])
+            .where(F.size(F.array_except("part", "members")) == 0)
+            .drop(*ends)
+        )
+        return listed.unionByName(matched)

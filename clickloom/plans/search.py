@@ -8,14 +8,14 @@ next needs only the scores so far, one number per cross-validation. It follows t
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.subset_counting import surviving_counts
+from clickloom.functions.subset_counting import SubsetCounter
 from clickloom.models.settings import BoostingSettings
 from clickloom.models.validation import FOLD, cross_validate
 from clickloom.operators.sampling import fold_number
@@ -45,54 +45,45 @@ class FeatureSearch:
         self._spark = spark
         self._state = BatchTable(spark, path)
         self._sign = 1 if higher_is_better else -1
-        trials = sorted(self.trials().collect(), key=lambda trial: trial.step) if self._state.batches() else []
-        self.scores: dict[Subset, float] = {frozenset(trial.features): trial.score for trial in trials}
-        self.offered: set[str] = set(trials[-1].offered) if trials else set()
-        self._run_no: int = trials[-1].run_no if trials else 0
+        self.scores: dict[Subset, float] = {}
+        self._positions: dict[str, int] = {}
+        self._alive: set[Subset] = {frozenset()}
+        self._beaten_with: dict[str, list[Subset]] = defaultdict(list)
+        self._ready: set[Subset] = set()
+        self._living = SubsetCounter(0)
+        self._run_no = 0
+        if self._state.batches():
+            self._restore()
+
+    @property
+    def offered(self) -> set[str]:
+        """The features on offer."""
+        return set(self._positions)
 
     def run(self, scorer: Scorer, offer: Iterable[str] = (), stop: StopRule = StopRule()) -> FeatureSearch:
         """Add ``offer`` to the features on offer, and score subsets until the rule holds or none is left.
 
-        Subsets of one size cannot rule each other out, so they are scored side by side.
+        One subset is scored at a time and saved before the next begins, so no score is ever lost or repeated.
         """
-        self.offered.update(offer)
+        self._offer(offer)
         self._run_no += 1
         last_step = None if stop.max_scores is None else len(self.scores) + stop.max_scores
-
-        def timed_score(names: Sequence[str]) -> tuple[float, float]:
-            started = time.monotonic()
-            return scorer(names), time.monotonic() - started
-
-        while not self._is_done(stop, last_step):
-            candidates = self.candidates()
-            room = None if last_step is None else last_step - len(self.scores)
-            smallest = [names for names in candidates if len(names) == len(candidates[0])][:room]
-            with closing(run_concurrently(self._spark, timed_score, smallest)) as results:
-                for names, (score, seconds) in zip(smallest, results):
-                    self._record(names, score, seconds)
-                    if self._is_done(stop, last_step):
-                        break
+        while self._ready and len(self.scores) != last_step and not self._has_enough_leaves(stop):
+            names, started = min(map(sorted, self._ready), key=_smallest_first), time.monotonic()
+            self._record(names, float(scorer(names)), started)
         return self
 
     def candidates(self) -> list[list[str]]:
         """Return the unscored subsets whose subsets of one name fewer are scored and alive, smallest first."""
-        parents = {frozenset(), *self._alive(self.scores)}
-        grown = {parent | {name} for parent in parents for name in self.offered} - self.scores.keys()
-        ready = (subset for subset in grown if all(subset - {name} in parents for name in subset))
-        return sorted(map(sorted, ready), key=lambda names: (len(names), names))
+        return sorted(map(sorted, self._ready), key=_smallest_first)
 
     def leaves(self) -> list[list[str]]:
         """Return the scored, living subsets that have no living superset."""
-        extensions = {subset: {subset | {name} for name in self.offered - subset} for subset in self.scores}
-        living = set(self._alive(set(self.scores).union(*extensions.values())))
-        return sorted(sorted(s) for s in self.scores if s in living and living.isdisjoint(extensions[s]))
+        return sorted(sorted(subset) for subset in self.scores if self._is_leaf(subset))
 
     def progress(self) -> float:
         """Return the share of the living subsets that is scored."""
-        positions = {name: position for position, name in enumerate(self.offered)}
-        beaten = ([positions[name] for name in subset] for subset in self._beaten())
-        living = surviving_counts(len(positions), beaten)[-1]
-        return len(self._alive(self.scores)) / living if living else 1.0
+        return (len(self._alive) - 1) / (self._living.count - 1) if self._positions else 1.0
 
     def trials(self) -> DataFrame:
         """Return the saved state: one row per scored subset, with its step, run and the progress after it."""
@@ -109,26 +100,55 @@ class FeatureSearch:
         )
         return SearchStates(search, self.trials().withColumns({SEARCH: F.lit(0), REPORT: F.col("step")}))
 
-    def _beaten(self) -> list[Subset]:
-        merits = {subset: self._sign * score for subset, score in self.scores.items()}
-        return [s for s in merits if any(part < s and merits[part] > merits[s] for part in merits)]
+    def _restore(self) -> None:
+        trials = self.trials()
+        self._run_no, offered = trials.agg(F.max("run_no"), F.max_by("offered", "step")).first()
+        self._offer(offered)
+        in_order = trials.orderBy("step").select("features", "score").toLocalIterator()
+        self._count_out(*(names for names, score in in_order if not self._take_in(frozenset(names), score)))
 
-    def _alive(self, subsets: Iterable[Subset]) -> list[Subset]:
-        beaten = self._beaten()
-        return [subset for subset in subsets if not any(loser <= subset for loser in beaten)]
+    def _offer(self, names: Iterable[str]) -> None:
+        for name in sorted(set(names) - self._positions.keys()):
+            self._positions[name] = len(self._positions)
+            self._ready.add(frozenset([name]))
+        self._living.widen(len(self._positions))
 
-    def _is_done(self, stop: StopRule, last_step: int | None) -> bool:
-        margins = (self._sign * (self.scores[frozenset(leaf)] - stop.threshold) for leaf in self.leaves())
-        enough = sum(margin > 0 for margin in margins) >= stop.leaves
-        return enough or len(self.scores) == last_step or not self.candidates()
+    def _take_in(self, subset: Subset, score: float) -> bool:
+        """Note a candidate's score and tell whether it lives.
 
-    def _record(self, names: Sequence[str], score: float, seconds: float) -> None:
-        self.scores[frozenset(names)] = score
+        No living set is worse than its subsets, so those of one name fewer speak for all. No superset is scored yet.
+        """
+        self.scores[subset] = score
+        self._ready.discard(subset)
+        if any(self._sign * (self.scores.get(subset - {name}, score) - score) > 0 for name in subset):
+            for name in subset:
+                self._beaten_with[name].append(subset - {name})
+            return False
+        self._alive.add(subset)
+        grown = (subset | {name} for name in self._positions.keys() - subset)
+        self._ready.update(larger for larger in grown if all(larger - {name} in self._alive for name in larger))
+        return True
+
+    def _count_out(self, *beaten: Iterable[str]) -> None:
+        self._living.rule_out(*(map(self._positions.get, names) for names in beaten))
+
+    def _is_leaf(self, subset: Subset) -> bool:
+        absent = self._positions.keys() - subset
+        return subset in self._alive and all(any(map(subset.issuperset, self._beaten_with[name])) for name in absent)
+
+    def _has_enough_leaves(self, stop: StopRule) -> bool:
+        good = (subset for subset, score in self.scores.items() if self._sign * (score - stop.threshold) > 0)
+        return sum(map(self._is_leaf, good)) >= stop.leaves
+
+    def _record(self, names: Sequence[str], score: float, started: float) -> None:
+        seconds = time.monotonic() - started
+        if not self._take_in(frozenset(names), score):
+            self._count_out(names)
         trial = {
             "step": len(self.scores),
             "run_no": self._run_no,
             "features": list(names),
-            "score": float(score),
+            "score": score,
             "run_seconds": seconds,
             "progress": self.progress(),
             "offered": sorted(self.offered),
@@ -137,6 +157,10 @@ class FeatureSearch:
         self._state.write(row, trial["step"])
 
 
+def _smallest_first(names: list[str]) -> tuple[int, list[str]]:
+    return len(names), names
+
+
 def with_stored_folds(rows: DataFrame, row_id: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the labelled rows once, with their fold, so that each subset reads only its own columns."""
     labelled = publish(rows.where(F.col(LABEL).isNotNull()), new_workspace(rows.sparkSession, "labelled"))
@@ -155,8 +179,10 @@ def search_models(
     path: str,
     stop: StopRule = StopRule(),
 ) -> dict[str, FeatureSearch]:
-    """Run or resume one search per model, each with its own saved state under ``path``."""
-    return {
-        name: FeatureSearch(folded.sparkSession, f"{path}/{name}").run(auc_scorer(folded, settings), features, stop)
-        for name, settings in models.items()
-    }
+    """Run or resume one search per model, side by side, each with its own saved state under ``path``."""
+
+    def search(name: str) -> FeatureSearch:
+        scorer = auc_scorer(folded, models[name])
+        return FeatureSearch(folded.sparkSession, f"{path}/{name}").run(scorer, features, stop)
+
+    return dict(zip(models, run_concurrently(folded.sparkSession, search, models), strict=True))

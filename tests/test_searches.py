@@ -56,6 +56,21 @@ def test_sets_and_spaces_too_large_to_list(spark):
     assert states.progress().first().survivors == 2**60 - 1 - 2**20
 
 
+def test_a_wide_search_with_many_beaten_pairs(spark):
+    """The beaten pairs join neighbours on a board of 10 by 6 fields, so survivors can be counted row by row."""
+    names = {(row, column): f"f{row}{column}" for row in range(10) for column in range(6)}
+    touching = [pair for pair in itertools.combinations(names, 2) if math.dist(*pair) < 2]
+    scores = {(name,): 0.7 for name in names.values()} | {tuple(map(names.get, pair)): 0.6 for pair in touching}
+    ways = {0: 1}
+    for _ in range(10):
+        rows = (row for row in range(64) if not row & row << 1)
+        ways = {row: sum(n for last, n in ways.items() if not last & (row | row << 1 | row >> 1)) for row in rows}
+    states = one_search(spark, names.values(), scores)
+    assert len(touching) == 194 and states.progress().first().survivors == sum(ways.values()) - 1
+    last_step = states.learning_curve().where(f"step = {len(scores)}").first()
+    assert last_step.progress == pytest.approx(60 / (sum(ways.values()) - 1), rel=1e-12)
+
+
 def replayed(searches, reports):
     """Yield each search with its direction and its scored subsets, as (report id, names, merit) in order."""
     for search in searches:
@@ -150,6 +165,25 @@ def test_a_live_search_stops_as_soon_as_a_leaf_is_good_enough(spark, tmp_path):
     assert search.candidates() == [["b", "c"]]
 
 
+def test_a_stop_within_a_level_neither_loses_nor_repeats_a_score(spark, tmp_path):
+    asked = []
+
+    def scorer(names):
+        asked.append("".join(names))
+        return (SCORES | {"ab": 0.9}).get(asked[-1], 0.5)
+
+    FeatureSearch(spark, str(tmp_path)).run(scorer, "abc")
+    assert asked == ["a", "b", "c", "ab", "ac"]
+    trials = FeatureSearch(spark, str(tmp_path)).run(scorer, "d", StopRule(threshold=1)).trials()
+    assert ["".join(trial.features) for trial in trials.orderBy("step").collect()] == asked == list(dict.fromkeys(asked))
+
+
+def test_scores_before_a_failure_are_saved(spark, tmp_path):
+    with pytest.raises(KeyError):
+        FeatureSearch(spark, str(tmp_path)).run(lambda names: SCORES[names[0]], "abz")
+    assert FeatureSearch(spark, str(tmp_path)).scores == {frozenset("a"): 0.7, frozenset("b"): 0.6}
+
+
 def test_a_live_search_follows_the_same_rules_as_the_reports(spark, tmp_path):
     draw = random.Random(2)
     everything = (frozenset(names) for size in range(1, 5) for names in itertools.combinations("abcd", size))

@@ -1,6 +1,7 @@
 """Properties of the small NumPy and Python helpers that run inside tasks."""
 
 import itertools
+import random
 import statistics
 
 import numpy as np
@@ -11,13 +12,27 @@ from hypothesis import strategies as st
 
 from clickloom.functions import range_order
 from clickloom.functions.batches import SPAN, independent_chunks
-from clickloom.functions.fourier import spreads_of_lists
-from clickloom.functions.subset_counting import surviving_counts
+from clickloom.functions.fourier import spreads
+from clickloom.functions.subset_counting import SubsetCounter
 from tests import brute_force
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
+def spreads_of_lists(series):
+    clicks = np.concatenate(series)
+    return spreads(np.arange(len(clicks)), clicks, np.array(list(map(len, series)))).to_pylist()
+
+
+def surviving_counts(width, ruled_out):
+    """Count after every set, and check that taking all sets at once ends the same."""
+    stepwise, at_once = SubsetCounter(width), SubsetCounter(width)
+    counts = list(itertools.accumulate((-stepwise.rule_out(members) for members in ruled_out), initial=2**width - 1))
+    at_once.rule_out(*ruled_out)
+    assert at_once.count == stepwise.count
+    return counts
+
+
 @repeatable
 @given(st.lists(st.tuples(st.integers(-9, 9), st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=40))
 def test_range_statistics_equal_those_of_the_expanded_ranges(rows):
@@ -47,13 +62,13 @@ def test_chunks_keep_every_row_and_split_no_span(run_lengths, batch_rows):
     [([1], 0), ([1, 1], 0), ([2, 1], 5000), ([3, 0, 0, 2], 1277), ([2, 1, 2, 1], 4330), ([2, 2, 1, 1], 2500)],
 )
 def test_known_spreads(counts, expected):
-    assert spreads_of_lists(pa.array([counts])).to_pylist() == [expected]
+    assert spreads_of_lists([counts]) == [expected]
 
 
 @repeatable
 @given(st.lists(st.lists(st.integers(0, 10**6), min_size=1, max_size=30), min_size=1, max_size=8))
 def test_spreads_equal_a_direct_transform(series):
-    assert spreads_of_lists(pa.array(series)).to_pylist() == [brute_force.spread(counts) for counts in series]
+    assert spreads_of_lists(series) == [brute_force.spread(counts) for counts in series]
 
 
 @repeatable
@@ -70,3 +85,12 @@ def test_surviving_counts_equal_enumeration(ruled_out):
 def test_surviving_counts_of_a_space_too_large_to_list():
     disjoint_pairs = [(position, position + 1) for position in range(0, 80, 2)]
     assert surviving_counts(100, disjoint_pairs)[-1] == 3**40 * 2**20 - 1
+
+
+def test_sixty_features_with_a_tenth_of_their_pairs_ruled_out():
+    pairs = random.Random(1).sample(list(itertools.combinations(range(60), 2)), 177)
+    at_once, last_ones_singly = SubsetCounter(60), SubsetCounter(60)
+    at_once.rule_out(*pairs)
+    for sets in (pairs[3:], *([pair] for pair in pairs[:3])):
+        last_ones_singly.rule_out(*sets)
+    assert 60 < at_once.count == last_ones_singly.count < 2**40
