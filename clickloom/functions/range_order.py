@@ -7,7 +7,6 @@ pass per bit of the number of distinct values, whatever the size of the frames.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -63,13 +62,15 @@ def count_at_most(values: np.ndarray, weights: np.ndarray, start: np.ndarray) ->
 
 def apply_to_counts(function: Callable, values: np.ndarray, weights: np.ndarray, start: np.ndarray) -> pa.Array:
     """Call ``function(distinct values, counts)`` for each range that has weight. Starts must never fall."""
-    values, weights, held, oldest, results = values.tolist(), weights.tolist(), Counter(), 0, []
+    distinct, codes = np.unique(values, return_inverse=True)
+    held, oldest, results = np.zeros(len(distinct), np.int64), 0, []
     for newest, first in enumerate(start.tolist()):
-        held[values[newest]] += weights[newest]
-        for leaving in range(oldest, first):
-            held[values[leaving]] -= weights[leaving]
-        held, oldest = +held, first
-        results.append(float(function(*map(np.array, zip(*sorted(held.items()))))) if held else None)
+        held[codes[newest]] += weights[newest]
+        np.subtract.at(held, codes[oldest:first], weights[oldest:first])
+        # Whichever is shorter, the range or the list of distinct values, is searched for those present.
+        present = np.unique(codes[first : newest + 1]) if 16 * (newest - first) < len(held) else held.nonzero()[0]
+        present, oldest = present[held[present] > 0], first
+        results.append(float(function(distinct[present], held[present])) if len(present) else None)
     return pa.array(results, pa.float64())
 
 

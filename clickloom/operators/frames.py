@@ -2,9 +2,9 @@
 
 Only *growing* window frames are used, since Spark recomputes a sliding frame for every row:
 
-* a sum is the running total minus the total of the events that have expired;
-* an extreme joins the event's own frame-long time block with the unexpired end of the block before
-  (van Herk, "A fast algorithm for local minimum and maximum filters", 1992).
+* a sum of whole numbers is the running total minus the total of the events that have expired;
+* extremes, and moments of doubles, join the event's own frame-long time block with the unexpired end of the
+  block before (van Herk, "A fast algorithm for local minimum and maximum filters", 1992).
 
 A slice of a hot key also receives guest rows that stand for earlier slices: one per instant that
 expires inside it, and one per stretch of events that outlives it. No frame is ever copied whole.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clickloom.functions import moments
 from clickloom.functions.columns import floor_to
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.running import MERGEABLE, THROUGH_ROW, merge_parts
@@ -27,11 +28,15 @@ from clickloom.runtime import Transform, parallelism
 MICROS = "_micros"
 EXPIRY_SLICE = "_expiry_slice"
 _WIDTH, _ORIGIN, _PLACE = "_width", "_origin", "_place"
+_MOMENTS = ("moments", "earlier_moments")
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """The sum, min, max, first or last of a value over the events less than ``width`` microseconds older."""
+    """The sum, min, max, first, last or moments of a value over the events less than ``width`` microseconds older.
+
+    ``earlier_moments`` leaves out the event's own instant.
+    """
 
     how: str
     value: Column
@@ -45,13 +50,15 @@ def trailing_aggregates(log: EventLog, keys: Sequence[str], measures: Mapping[st
     inputs = {MICROS: log.micros, _ORIGIN: F.col(SLICE)}
     inputs |= {name: F.when(timed, measure.value) for name, measure in measures.items()}
     window = Window.partitionBy(*keys, SLICE).orderBy(MICROS, _ORIGIN, *log.ids)
-    results = {name: _over_frame(F.col(name), measure, window) for name, measure in measures.items()}
+    results = {name: _over_frame(F.col(name), one, window) for name, one in measures.items() if one.how not in _MOMENTS}
     hot_rows = slices.assign(log.rows.where(slices.is_hot & timed), log.order).withColumns(inputs)
     guests = _guests(hot_rows, log, slices, measures) if slices else None
 
     def attach(rows: DataFrame) -> DataFrame:
         placed = with_guests(slices.assign(rows, log.order).withColumns(inputs), guests)
         framed = placed.withColumn(_PLACE, F.row_number().over(window)).withColumns(results)
+        for name in sorted(measures.keys() - results.keys()):
+            framed = _with_moments(framed, name, measures[name], keys, window)
         return without_guests(framed, log).drop(_ORIGIN, _PLACE)
 
     return attach
@@ -109,37 +116,61 @@ def _over_frame(value: Column, measure: Trailing, window: WindowSpec) -> Column:
     return merge_parts(measure.how, own_block, block_before)
 
 
+def _with_moments(rows: DataFrame, name: str, measure: Trailing, keys: Sequence[str], window: WindowSpec) -> DataFrame:
+    """Merge the block's moments up to the row with those of the block before from its first unexpired row on."""
+    own, block = F.col(name), floor_to(F.col(MICROS), measure.width)
+    in_block = window.partitionBy(*keys, SLICE, block)
+    so_far = summed = in_block.rowsBetween(*THROUGH_ROW)
+    if measure.how == "earlier_moments":
+        summed = expired(in_block, 1)
+    from_here = in_block.orderBy(F.desc(MICROS)).rangeBetween(*THROUGH_ROW)
+    unexpired = window.orderBy(F.desc(MICROS)).rangeBetween(Window.unboundedPreceding, measure.width - 1)
+    for part, origin_frame, frame in (("_head", so_far, summed), ("_tail", from_here, from_here)):
+        rows = rows.withColumn(part, F.first(own["origin"], ignorenulls=True).over(origin_frame))
+        sums = moments.added_up(own, F.col(part), lambda term, frame=frame: F.sum(term).over(frame))
+        rows = rows.withColumn("_sums", sums).withColumn(part, moments.with_origin(F.col("_sums"), F.col(part)))
+    rows = rows.withColumn("_tail", F.when(F.min(MICROS).over(unexpired) < block, F.last("_tail").over(unexpired)))
+    return rows.withColumn(name, moments.merged(F.col("_head"), F.col("_tail"))).drop("_head", "_tail", "_sums")
+
+
 def _guests(hot_rows: DataFrame, log: EventLog, slices: Slices, measures: Mapping[str, Trailing]) -> DataFrame:
     """Summarise, for each slice, the events of earlier slices that its frames reach."""
     keys, widths = slices.keys, sorted({measure.width for measure in measures.values()})
     own_width_only = {name: F.when(F.col(_WIDTH) == measure.width, F.col(name)) for name, measure in measures.items()}
     identity = F.col(log.ids[0]) if len(log.ids) == 1 else F.struct(*log.ids)
-    instants = (
-        hot_rows.groupBy(*keys, _ORIGIN, MICROS)
-        .agg(*_merged(measures, identity))
-        .withColumn(_WIDTH, F.explode(F.lit(widths)))
-        .withColumns(own_width_only)
-    )
+    instants = _merged(hot_rows, [*keys, _ORIGIN, MICROS], measures, identity)
+    instants = instants.withColumn(_WIDTH, F.explode(F.lit(widths))).withColumns(own_width_only)
     instants = slices.assign(instants, expiry_position(log, F.col(MICROS) + F.col(_WIDTH)), EXPIRY_SLICE)
     reach = F.col(EXPIRY_SLICE) - F.col(_ORIGIN)
     expiring = instants.where(reach > 0).withColumn(SLICE, F.col(EXPIRY_SLICE))
-    outliving = (
-        instants.where(reach > 1)
-        .repartition(parallelism(hot_rows.sparkSession), *keys, _ORIGIN)
-        .groupBy(*keys, _ORIGIN, EXPIRY_SLICE)
-        .agg(F.max(MICROS).alias(MICROS), *_merged(measures, F.col(MICROS)))
-        .withColumn(SLICE, F.explode(F.sequence(F.col(_ORIGIN) + 1, F.col(EXPIRY_SLICE) - 1)))
-    )
+    outliving = instants.where(reach > 1).repartition(parallelism(hot_rows.sparkSession), *keys, _ORIGIN)
+    stretch = [*keys, _ORIGIN, EXPIRY_SLICE]
+    if any(measure.how == "earlier_moments" for measure in measures.values()):
+        # A slice's last instant may go on in later slices, which must be able to tell it from earlier ones.
+        is_last = F.col(MICROS) == F.max(MICROS).over(Window.partitionBy(*keys, _ORIGIN))
+        outliving, stretch = outliving.withColumn("_is_last", is_last), [*stretch, "_is_last"]
+    outliving = _merged(outliving, stretch, measures, F.col(MICROS), F.max(MICROS).alias(MICROS))
+    outliving = outliving.withColumn(SLICE, F.explode(F.sequence(F.col(_ORIGIN) + 1, F.col(EXPIRY_SLICE) - 1)))
     columns = [*keys, SLICE, _ORIGIN, MICROS, *measures]
     return expiring.select(*columns).unionByName(outliving.select(*columns))
 
 
-def _merged(measures: Mapping[str, Trailing], order: Column) -> list[Column]:
-    """Reduce neighbouring rows to one that stands for them in every measure."""
+def _merged(
+    rows: DataFrame, group: Sequence[str], measures: Mapping[str, Trailing], order: Column, *more: Column
+) -> DataFrame:
+    """Reduce each group of neighbouring rows to one that stands for them in every measure."""
 
-    def merge(how: str, value: Column) -> Column:
+    def merge(how: str, value: Column, origin: Column) -> Column:
+        if how in _MOMENTS:
+            return moments.with_origin(moments.added_up(value, origin, F.sum), F.min(origin))
         if how in MERGEABLE:
             return MERGEABLE[how](value)
         return (F.min_by if how == "first" else F.max_by)(value, F.when(value.isNotNull(), order))
 
-    return [merge(measure.how, F.col(name)).alias(name) for name, measure in measures.items()]
+    origins = {
+        f"{name}_origin": F.min(F.col(name)["origin"]).over(Window.partitionBy(*group))
+        for name, measure in measures.items()
+        if measure.how in _MOMENTS
+    }
+    merges = (merge(one.how, F.col(name), F.col(f"{name}_origin")).alias(name) for name, one in measures.items())
+    return rows.withColumns(origins).groupBy(*group).agg(*more, *merges)

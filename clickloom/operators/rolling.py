@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from clickloom.functions import moments
 from clickloom.functions.clock import MICROS_PER_MINUTE
 from clickloom.functions.columns import one_if
 from clickloom.operators.definitions import SUM_BASED_AGGREGATORS, RollingAggregate
@@ -15,9 +16,7 @@ from clickloom.operators.event_log import EventLog
 from clickloom.operators.frames import Trailing, trailing_aggregates
 from clickloom.runtime import Transform
 
-# Frame sums are differences of running totals, which is only safe in exact arithmetic. Fractional
-# values are therefore summed as whole numbers of this many parts.
-_PARTS_PER_UNIT = 10**9
+# Sums of whole numbers are differences of running totals, which is only safe in exact arithmetic.
 _EXACT = "decimal(38,0)"
 
 
@@ -48,24 +47,30 @@ class _Measures:
         aggregator, value = feature.aggregator, self._log.value(feature.column)
         if aggregator not in SUM_BASED_AGGREGATORS:
             return self._need(feature, aggregator, aggregator, value)
+        if aggregator != "count" and self._log.is_fractional(feature.column):
+            return self._fractional_moment(feature, value)
         count = self._sum(feature, "count", one_if(value.isNotNull()))
         return count if aggregator == "count" else self._moment(feature, value, count)
 
     def _moment(self, feature: RollingAggregate, value: Column, count: Column) -> Column:
-        parts, whole = 1, value
-        if self._log.is_fractional(feature.column):
-            parts, whole = _PARTS_PER_UNIT, (value.cast("double") * _PARTS_PER_UNIT).cast(_EXACT)
-        elif isinstance(self._log.rows.schema[feature.column].dataType, LongType):
-            whole = value.cast(_EXACT)
-        total = F.when(count > 0, self._sum(feature, "sum", whole))
+        if isinstance(self._log.rows.schema[feature.column].dataType, LongType):
+            value = value.cast(_EXACT)
+        total = F.when(count > 0, self._sum(feature, "sum", value))
         if feature.aggregator == "sum":
-            return total.cast("long") if parts == 1 else total.cast("double") / parts
+            return total.cast("long")
         if feature.aggregator == "mean":
-            return F.try_divide(total.cast("double") / parts, count)
-        squares = self._sum(feature, "squares", whole.cast(_EXACT) * whole)
-        variance = F.when(count > 1, _variance(count, total.cast(_EXACT), squares) / float(parts) ** 2)
+            return F.try_divide(total.cast("double"), count)
+        squares = self._sum(feature, "squares", value.cast(_EXACT) * value)
+        variance = F.when(count > 1, _variance(count, total.cast(_EXACT), squares))
         return variance if feature.aggregator == "var" else F.sqrt(variance)
 
+    def _fractional_moment(self, feature: RollingAggregate, value: Column) -> Column:
+        how = "earlier_moments" if feature.strictly_earlier else "moments"
+        frame = self._need(feature, how, how, moments.of_value(value))
+        total, variance = frame["total"], moments.variance(frame)
+        results = {"sum": total, "mean": total / frame["count"], "var": variance, "std": F.sqrt(variance)}
+        return results[feature.aggregator]
+
     def _sum(self, feature: RollingAggregate, role: str, value: Column) -> Column:
         total = self._need(feature, role, "sum", value)
         if feature.strictly_earlier:

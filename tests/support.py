@@ -79,12 +79,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert found.equals(wanted), (field.name, next(pair for pair in zip(found, wanted) if pair[0] != pair[1]))
 
 
-def assert_same_values(found: Mapping, expected: Mapping, what: object = "") -> None:
+def assert_same_values(found: Mapping, expected: Mapping, what: object = "", abs_tol: float = 1e-9) -> None:
     """Compare numbers by key: nulls and whole numbers exactly, fractions but for their last digits."""
     assert found.keys() == expected.keys(), what
     for key, value in found.items():
         if isinstance(value, float) and expected[key] is not None:
-            assert math.isclose(value, expected[key], rel_tol=1e-9, abs_tol=1e-9), (what, key, value, expected[key])
+            assert math.isclose(value, expected[key], rel_tol=1e-9, abs_tol=abs_tol), (what, key, value, expected[key])
         else:
             assert value == expected[key], (what, key, value, expected[key])
 
