@@ -23,6 +23,7 @@ from clickloom.operators.definitions import (
 )
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.gaps import click_gaps
+from clickloom.operators.group_sizes import group_sizes
 from clickloom.operators.groups import group_aggregates, group_median
 from clickloom.operators.order_statistics import rolling_of_values, rolling_rank
 from clickloom.operators.periodicity import spread_feature
@@ -62,13 +63,16 @@ def _preparations(log: EventLog, features: Mapping[str, Feature]) -> list[Callab
     batches = defaultdict(dict)
     for name, feature in sorted(features.items(), key=lambda item: _turn(item[1])):
         batches[_operator(feature), tuple(sorted(feature.keys))][name] = feature
+    # Key sets of which only the size is wanted share their passes, if there are several.
+    plain = [kind for kind, batch in batches.items() if all(one == GroupAggregate(one.keys) for one in batch.values())]
+    sized = {name: kind[1] for kind in plain for name in batches.pop(kind)} if len(plain) > 1 else {}
     preparations = []
     for (operator, keys), batch in batches.items():
         if operator in _SHARED_OPERATORS:
             preparations.append(partial(operator, log, keys, batch))
         else:
             preparations.extend(partial(operator, log, name, feature) for name, feature in batch.items())
-    return preparations
+    return [*preparations, partial(group_sizes, log, sized)] if sized else preparations
 
 
 def _turn(feature: Feature) -> tuple[bool, int]:

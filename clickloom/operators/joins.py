@@ -43,7 +43,7 @@ def lookup(
     computed first and measured. The rows then need no shuffle. Otherwise the rows of a hot key are
     spread by the hash of their ``ids``, and only that key's summary row is repeated to meet them.
     """
-    budget = int(source.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    budget = _budget(source.sparkSession)
     if not _proven_small(summary, most_rows, budget):
         summary = materialize(summary)
         size = _measured_bytes(summary)
@@ -54,6 +54,15 @@ def lookup(
     return lambda rows: join_on_keys(rows, F.broadcast(summary), keys, how)
 
 
+def broadcast_rows(spark: SparkSession, columns: int) -> int:
+    """Return how many rows of so many numeric columns may be broadcast."""
+    return _budget(spark) // (_WORD_BYTES * (1 + columns))
+
+
+def _budget(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _salted_join(
     source: DataFrame, summary: DataFrame, keys: Sequence[str], ids: Sequence[str], how: str, strategy: str
 ) -> Transform:

@@ -63,6 +63,11 @@ def test_group_aggregates(check):
     check([*features, GroupAggregate(["ip", "app"]), GroupAggregate("ip", ENTROPY, "app")])
 
 
+@pytest.mark.parametrize("key_sets", [["ip", ["app", "ip"], ["ip", "huge", "app"]], ["ip", "app", ["huge", "app"]]])
+def test_sizes_of_several_key_sets(check, key_sets):
+    check(list(map(GroupAggregate, key_sets)))
+
+
 def test_rolling_aggregates_of_several_lengths(check):
     names = [name for name in AGGREGATORS if name not in ("median", "nunique")]
     check([RollingAggregate("ip", minutes, name, "app") for name in names for minutes in (1, 7)])
@@ -72,6 +77,26 @@ def test_rolling_moments_of_fractions_and_large_numbers(check):
     check([RollingAggregate("ip", 2, name, column) for name in SUM_BASED_AGGREGATORS for column in ("price", "huge")])
 
 
+@pytest.mark.parametrize("strictly_earlier", [False, True])
+def test_rolling_moments_keep_their_precision_at_any_magnitude(spark, awkward_rows, either_path, strictly_earlier):
+    draw = random.Random(6)
+    kinds = [
+        lambda: draw.uniform(1e-12, 3e-12),
+        lambda: 1e15 + draw.randrange(4),
+        lambda: draw.choice([None, 0.0, 0.0, 10 ** draw.uniform(-12, 15)]),
+    ]
+    rows = [
+        row | {"log_pos": 3 * row["log_pos"] + number, "ip": number, "price": price()}
+        for number, price in enumerate(kinds)
+        for row in awkward_rows[:150]
+    ]
+    features = [RollingAggregate("ip", 2, name, "price", strictly_earlier) for name in SUM_BASED_AGGREGATORS]
+    result = add_features(EventLog(spark.createDataFrame(rows, SCHEMA).checkpoint(), "log_pos"), features).collect()
+    for feature in features:
+        found = {row.log_pos: row[feature.default_name] for row in result}
+        assert_same_values(found, brute_force.feature_values(rows, feature), feature, abs_tol=0)
+
+
 def test_strictly_earlier_frames_leave_out_the_whole_instant(check):
     check([RollingAggregate("ip", 2, name, "is_attributed", strictly_earlier=True) for name in SUM_BASED_AGGREGATORS])
 
