@@ -1,30 +1,41 @@
-"""Dropping rows that repeat an id without moving the others."""
+"""Dropping rows that repeat an id without moving the others.
+
+Repeated ids are found from the id column alone and only their rows are grouped. Wide columns of all other rows cross
+no shuffle, as long as the list of repeated ids is small enough to broadcast.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import named
 from clickloom.operators.joins import lookup
 
-_REPEATED = "_repeated_id"
-
 
 def one_row_per_id(rows: DataFrame, id_column: str, greatest: str | None = None) -> DataFrame:
-    """Keep one row for each id: that with the ``greatest`` value of a column, or any if the rows are copies.
-
-    Repeated ids are found from the id column alone and only their rows are grouped, so wide columns of all
-    other rows cross no shuffle as long as the list of repeated ids is small enough to broadcast.
-    """
-    counts = rows.groupBy(id_column).agg(F.count("*").alias(_REPEATED))
-    repeated = counts.where(F.col(_REPEATED) > 1).select(id_column)
-    if repeated.isEmpty():
-        return rows
-    whole_row = F.struct(*map(named, rows.columns)).alias("row")
-    packed = rows.select(named(id_column).alias("id"), whole_row)
-    marks = repeated.select(named(id_column).alias("id"), F.lit(True).alias(_REPEATED))
-    marked = packed.transform(lookup(packed, marks, ["id"], ["row"]))
+    """Keep one row for each id: that with the ``greatest`` value of a column, or any if the rows are copies."""
+    repeated = _repeated_ids(rows, id_column)
+    count = repeated.count()
+    return DataFrame.union(*_split(rows, id_column, repeated, count, F.lit(False), greatest)) if count else rows
+
+
+def set_aside_repeats(rows: DataFrame, id_column: str, also: Column) -> tuple[DataFrame, DataFrame]:
+    """Return the ordinary rows where they lie, and one copy of each that repeats an id or for which ``also`` holds."""
+    return _split(rows, id_column, _repeated_ids(rows, id_column), rows.count() // 2, also, None)
+
+
+def _repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    counts = rows.groupBy(named(id_column).alias("id")).agg((F.count("*") > 1).alias("repeated"))
+    return counts.where("repeated")
+
+
+def _split(
+    rows: DataFrame, id_column: str, repeated: DataFrame, most_repeated: int, also: Column, greatest: str | None
+) -> tuple[DataFrame, DataFrame]:
+    packed = rows.select(named(id_column), F.struct(*map(named, rows.columns)), also).toDF("id", "row", "also")
+    marked = packed.transform(lookup(packed, repeated, ["id"], ["row"], most_rows=most_repeated))
+    aside = (F.col("repeated") | F.col("also")).eqNullSafe(True)
     choice = F.max_by("row", F.struct(F.col("row")[greatest])) if greatest else F.first("row")
-    chosen = marked.where(F.col(_REPEATED)).groupBy("id").agg(choice.alias("row"))
-    return marked.where(F.isnull(_REPEATED)).select("row.*").union(chosen.select("row.*"))
+    chosen = marked.where(aside).groupBy("id").agg(choice.alias("row"))
+    return marked.where(~aside).select("row.*"), chosen.select("row.*")

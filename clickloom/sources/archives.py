@@ -1,8 +1,8 @@
 """Zipped click deliveries, held in a table or lying in a folder.
 
 An archive counts only if it is complete, has exactly one member, passes its checksum and holds UTF-8
-text. A zip stream cannot be split, so one task inflates it, in constant memory; the chunks are then
-shuffled and parsed by many.
+text. A zip stream cannot be split, so one task inflates it, in constant memory; the chunks of a large one are then
+shuffled and parsed by many. A repeated archive is inflated once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clickloom.functions.unzip import BLOCK_SCHEMA, text_blocks
 from clickloom.operators.running import with_row_numbers
 from clickloom.runtime import parallelism
-from clickloom.sources.click_csv import LINE_END, distinct_chunks
+from clickloom.sources.click_csv import LINE_END, OVERSIZED_BYTES, chunk_payloads
 
 
 def list_archives(spark: SparkSession, patterns: Mapping[str, str]) -> DataFrame:
@@ -25,22 +25,30 @@ def list_archives(spark: SparkSession, patterns: Mapping[str, str]) -> DataFrame
 
     def listing(log_name: str, pattern: str) -> DataFrame:
         found = spark.read.format("binaryFile").load(pattern)
-        return found.select(F.lit(log_name).alias("log_name"), F.col("_metadata.file_path").alias("path"))
+        return found.select(F.lit(log_name), "_metadata.file_path", "length").toDF("log_name", "path", "bytes")
 
     listed = reduce(DataFrame.union, (listing(log_name, pattern) for log_name, pattern in patterns.items()))
-    numbered = with_row_numbers(listed, "file_id", [F.col("log_name"), F.col("path")])
-    return numbered.repartition(parallelism(spark), "file_id")
+    return with_row_numbers(listed, "file_id", [F.col("log_name"), F.col("path")])
 
 
 def archive_chunks(archives: DataFrame) -> DataFrame:
-    """Unpack archives, given by ``payload`` or ``path``, into chunks of lines.
+    """Unpack archives, given by ``payload`` or as ``list_archives`` returns them, into chunks of lines.
 
     A refused archive gives one row with a ``refusal`` and no lines.
     """
-    content = "payload" if "payload" in archives.columns else "path"
-    blocks = archives.select("file_id", "log_name", content).mapInArrow(text_blocks, from_arrow_schema(BLOCK_SCHEMA))
+
+    def inflate(files: DataFrame) -> DataFrame:
+        return files.mapInArrow(text_blocks, from_arrow_schema(BLOCK_SCHEMA))
+
+    if "payload" in archives.columns:
+        blocks = chunk_payloads(archives, inflate)
+    else:
+        listed = archives.repartition(parallelism(archives.sparkSession), "file_id").dropDuplicates(["file_id"])
+        small = F.col("bytes") <= OVERSIZED_BYTES
+        spread = inflate(listed.where(~small)).repartition("file_id", "first_line_no")
+        blocks = inflate(listed.where(small)).union(spread)
     split = {"header": F.split("header", LINE_END)[0], "lines": F.split("text", LINE_END)}
-    return distinct_chunks(blocks).withColumns(split).drop("text")
+    return blocks.withColumns(split).drop("text")
 
 
 def refused_archives(chunks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Click CSV deliveries: columns bound by name, declared types, and a reason for every refused line.
 
-A delivery is first cut into *chunks* of lines that carry their file's header. One shuffle drops
-repeated deliveries and spreads the chunks, so a huge file is parsed by many tasks.
+A delivery is first cut into *chunks* of lines that carry their file's header. An ordinary file is parsed
+where it is read; the chunks of a huge one are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import parse_utc
 from clickloom.functions.columns import any_of
+from clickloom.operators.copies import set_aside_repeats
+from clickloom.runtime import Transform
 from clickloom.schema import CLICK_COLUMNS, CODE_TYPES, LABEL, LARGEST_VALUE, SUBMISSION_ID, TIME
 
 LINE_END = r"\r?\n"
+OVERSIZED_BYTES = 8 * 1024 * 1024
 PARSED_COLUMNS = (*CLICK_COLUMNS, LABEL, SUBMISSION_ID)
 
 # The columns that only one log needs, and that log.
@@ -43,22 +46,26 @@ def read_click_csv(spark: SparkSession, paths: str | Sequence[str], log_name: st
 
 
 def text_chunks(deliveries: DataFrame) -> DataFrame:
-    """Cut each ``payload`` text into chunks: ``header``, ``first_line_no`` and ``lines``."""
+    """Cut each distinct ``payload`` text into chunks: ``header``, ``first_line_no`` and ``lines``."""
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_CHUNK_LINES))
     chunks = F.transform(starts, lambda start: F.struct(start.cast("long"), F.slice("lines", start, _CHUNK_LINES)))
-    return (
-        deliveries.where(F.col("payload").isNotNull())
-        .select("file_id", "log_name", F.split("payload", LINE_END).alias("lines"))
-        .withColumn("header", F.regexp_replace(F.col("lines")[0], _BYTE_ORDER_MARK, ""))
-        .select("file_id", "log_name", "header", F.inline(chunks).alias("first_line_no", "lines"))
-        .transform(distinct_chunks)
-        .withColumn("refusal", F.lit(None).cast("string"))
-    )
+
+    def cut(files: DataFrame) -> DataFrame:
+        return (
+            files.where(F.col("payload").isNotNull())
+            .select("file_id", "log_name", F.split("payload", LINE_END).alias("lines"))
+            .withColumn("header", F.regexp_replace(F.col("lines")[0], _BYTE_ORDER_MARK, ""))
+            .select("file_id", "log_name", "header", F.inline(chunks).alias("first_line_no", "lines"))
+        )
+
+    return chunk_payloads(deliveries, cut).withColumn("refusal", F.lit(None).cast("string"))
 
 
-def distinct_chunks(chunks: DataFrame) -> DataFrame:
-    """Keep one copy of each chunk; files with the same id are the same delivery."""
-    return chunks.dropDuplicates(["file_id", "first_line_no"])
+def chunk_payloads(deliveries: DataFrame, cut: Transform) -> DataFrame:
+    """Apply ``cut`` once per ``file_id``. Only repeated and oversized files are shuffled, and their chunks spread."""
+    oversized = F.octet_length("payload") > OVERSIZED_BYTES
+    ordinary, others = set_aside_repeats(deliveries.select("file_id", "log_name", "payload"), "file_id", oversized)
+    return cut(ordinary).union(cut(others).repartition("file_id", "first_line_no"))
 
 
 def parse_lines(chunks: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,18 +12,24 @@ from clickloom import ClickGap, EventLog, FeatureStore, GroupAggregate, RollingA
 from clickloom.operators.joins import BROADCAST_BYTES_SETTING
 from clickloom.operators.running import with_row_numbers
 from clickloom.operators.slices import SLICE, SLICE_ROWS_SETTING, find_slices
-from clickloom.queries import ingest, time_features
+from clickloom.queries import group_features, ingest, time_features
+from clickloom.sources import click_csv, files
 from tests.support import cluster_paths, rows_of, session_settings
 
 ROWS = 30_000
 
 
-def plan_of(frame):
+def plan_of(frame, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def shuffled_columns(frame):
+    """Return the columns of each shuffle in the plan."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
+
+
 @pytest.fixture(scope="module")
 def skewed_log(spark):
     """A third of the rows are copies of one click: same address, same instant."""
@@ -86,6 +93,33 @@ def test_features_of_one_address_share_a_shuffle_and_stay_in_the_jvm(spark, smal
     assert "is_attributed" not in plan
 
 
+def test_sizes_of_key_sets_with_a_common_key_take_one_shuffle_of_the_log(spark, small_data):
+    with session_settings(spark, cluster_paths(slice_rows=60)):
+        shuffled = shuffled_columns(group_features.group_count(spark, small_data))
+    assert len(shuffled) > 1 and sum("log_pos" in columns for columns in shuffled) == 1
+
+
+def test_shared_group_sizes_still_split_the_hot_key(spark, skewed_log):
+    settings = {**cluster_paths(200), "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with session_settings(spark, settings):
+        result = add_features(skewed_log, {"coarse": GroupAggregate("ip"), "fine": GroupAggregate(["ip", "app"])})
+        loads = result.groupBy(F.spark_partition_id()).agg(F.count("fine"), F.max("coarse")).collect()
+    assert max(load[1] for load in loads) < ROWS / 10 and max(load[2] for load in loads) == ROWS / 3
+
+
+def test_only_repeated_and_oversized_deliveries_cross_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(click_csv, "OVERSIZED_BYTES", 100)
+    deliveries = [(1, "ip\n1"), (2, "ip\n2"), (2, "ip\n2"), (3, "ip" + "\n3" * 6_000), (4, "ip\n4")]
+    table = spark.createDataFrame(deliveries, "file_id long, payload string").withColumn("log_name", F.lit("train"))
+    chunks = click_csv.text_chunks(table).select("file_id", "first_line_no")
+    assert sorted(rows_of(chunks)) == [(1, 2), (2, 2), (3, 2), (3, 5_002), (4, 2)]
+
+    handed_over = []
+    click_csv.chunk_payloads(table, lambda part: handed_over.append(part) or chunks)
+    assert rows_of(handed_over[0].select("file_id"), "file_id") == [(1,), (4,)]
+    assert not any("payload" in columns or "row#" in columns for columns in shuffled_columns(handed_over[0]))
+
+
 def test_a_bucketed_store_assembles_without_a_shuffle(spark, skewed_log, tmp_path):
     path = str(tmp_path / "user's store")
     FeatureStore.create(skewed_log.rows, path, ["ip", "app"], row_id="log_pos", buckets=4)
@@ -109,6 +143,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert all(folder in path for path in runtime.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_frees_its_own_scratch_and_nothing_else(spark):
+    earlier = runtime.materialize(spark.range(1))
+    with runtime.passing_scratch(spark) as lasting:
+        [passing] = runtime.run_concurrently(spark, runtime.materialize, [spark.range(2)])
+        kept, passing_files = lasting(passing), passing.inputFiles()
+    assert (earlier.count(), kept.count()) == (1, 2)
+    assert passing_files and not any(files.exists(spark, path) for path in passing_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
