@@ -56,12 +56,13 @@ def normalized_bins(log: EventLog, keys: Sequence[str], minutes: int) -> DataFra
     return bins.select(*keys, BUCKET, F.col("filled").cast("int").alias("bin_no"), "clicks", normalized)
 
 
-def bucket_spreads(log: EventLog, keys: Sequence[str], minutes: int) -> DataFrame:
-    """Return the spectral ``spread`` of every key and bucket that has a click."""
-    place = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy("bin_no"))
-    series = occupied_bins(log, keys, minutes).withColumn(SPAN, place).sortWithinPartitions(*keys, BUCKET, "bin_no")
+def spreads_of_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the ``clicks`` and the spectral ``spread`` of every key and bucket, given its occupied bins."""
+    in_order = Window.partitionBy(*keys, BUCKET).orderBy("bin_no")
+    facts = {SPAN: F.row_number().over(in_order), "_total": F.sum("clicks").over(in_order.rowsBetween(*WHOLE_KEY))}
+    series = bins.withColumns(facts).sortWithinPartitions(*keys, BUCKET, "bin_no")
     scored = series.mapInArrow(spreads_of_runs, StructType([*series.schema, StructField("spread", IntegerType())]))
-    return scored.select(*keys, BUCKET, "spread")
+    return scored.select(*keys, BUCKET, F.col("_total").alias("clicks"), "spread")
 
 
 def spread_feature(log: EventLog, name: str, feature: SpectralSpread) -> Transform:
@@ -69,7 +70,8 @@ def spread_feature(log: EventLog, name: str, feature: SpectralSpread) -> Transfo
     time = F.col(log.time)
     bucket = {BUCKET: bucket_start(time, feature.minutes)}
     # Most series are flat and score 0; leaving them out keeps the joined table small.
-    spreads = bucket_spreads(log, feature.keys, feature.minutes).where(F.col("spread") > 0)
+    spreads = spreads_of_bins(occupied_bins(log, feature.keys, feature.minutes), feature.keys)
+    spreads = spreads.where(F.col("spread") > 0).drop("clicks")
     add_spread = join_back(log.with_columns(bucket), spreads.withColumnRenamed("spread", name), [*feature.keys, BUCKET])
     completed = F.when(time.isNotNull(), F.zeroifnull(name))
     return lambda rows: add_spread(rows.withColumns(bucket)).withColumn(name, completed).drop(BUCKET)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +29,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """Return the numbers of the finished batches in order."""
-        return self._numbers("batches")
+        return [int(name) for name in files.list_names(self.spark, f"{self.path}/batches")]
 
     def has_batch(self, number: int) -> bool:
         """Tell whether a batch is finished."""
@@ -53,16 +54,15 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """Return the table's current rows."""
-        return self._current().drop(BATCH)
+        return self._current(*self._live_folders()).drop(BATCH)
 
-    def compact(self) -> None:
-        """Fold all batches into a snapshot, so that readers open fewer files and skip replaced rows."""
-        path = self._folder("snapshots", self.next_batch() - 1)
+    def compact(self, since: int = 0) -> None:
+        """Fold the batches from ``since`` on into a snapshot, so that readers open fewer files and rows."""
+        path = f"{self._folder('snapshots', self.next_batch() - 1)}-since-{since:010d}"
         if not files.exists(self.spark, path):
-            publish(self._current(), path)
+            publish(self._current(*self._live_folders(since)), path)
 
-    def _current(self) -> DataFrame:
-        oldest, *later = self._live_folders()
+    def _current(self, oldest: str, *later: str) -> DataFrame:
         if not self.keys or not later:
             return open_table(self.spark, oldest, *later)
         # The bulk of the table sits in the oldest folder and is only filtered; just the changes are ranked.
@@ -72,17 +72,21 @@ class BatchTable:
         untouched = join_on_keys(open_table(self.spark, oldest), changes.select(*self.keys), self.keys, "left_anti")
         return newest.unionByName(untouched)
 
-    def _live_folders(self) -> list[str]:
-        snapshots = self._numbers("snapshots")[-1:]
-        later = [number for number in self.batches() if number > max(snapshots, default=-1)]
-        folders = [self._folder("snapshots", number) for number in snapshots]
-        folders += [self._folder("batches", number) for number in later]
+    def _live_folders(self, since: int = 0) -> list[str]:
+        """Cover the batches from ``since`` on, taking from the newest backwards the snapshot that reaches furthest."""
+        snapshots = {}
+        for name in files.list_names(self.spark, f"{self.path}/snapshots"):
+            last, _, first = name.partition("-since-")
+            if int(first or 0) >= since:
+                snapshots.setdefault(int(last), (int(first or 0), f"{self.path}/snapshots/{name}"))
+        folders, covered_from = [], math.inf
+        for number in reversed(self.batches()):
+            if since <= number < covered_from:
+                covered_from, folder = snapshots.get(number, (number, self._folder("batches", number)))
+                folders.append(folder)
         if not folders:
             raise FileNotFoundError(f"{self.path} holds no batch yet")
-        return folders
-
-    def _numbers(self, kind: str) -> list[int]:
-        return [int(name) for name in files.list_names(self.spark, f"{self.path}/{kind}")]
+        return folders[::-1]
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/{number:010d}"

@@ -1,75 +1,103 @@
-"""Per-key aggregates on a stream. Rows are combined before the shuffle, so hot keys are cheap."""
+"""Per-key aggregates on a stream. Rows are combined before the shuffle, so hot keys are cheap.
+
+No click is too late, so Spark's state store would have to keep every group for ever. Subtotals go to a history
+instead, and the groups that a batch touches are added up again from the periods of time that they lie in.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import BIN_SECONDS, bin_number, bucket_start
-from clickloom.functions.fourier import spreads_of_lists
+from clickloom.functions.clock import bin_number, bucket_start
 from clickloom.operators.joins import lookup
-from clickloom.operators.periodicity import BUCKET
+from clickloom.operators.periodicity import BUCKET, spreads_of_bins
+from clickloom.runtime import cached
 from clickloom.schema import LABEL, TIME
-from clickloom.sources.batch_table import BATCH, BatchTable
-from clickloom.streaming.base import StreamJob
+from clickloom.streaming.base import DEFAULT_PERIOD_MINUTES, StreamJob, period_of
+from clickloom.streaming.history import History
 
 
-class HourlyTotals(StreamJob):
-    """Clicks, distinct apps, downloads and the last click per key and UTC hour.
+class _BucketTotals(StreamJob, ABC):
+    """Keeps one row per ``group``, whose last column is a bucket of time, from subtotals by one more ``detail``."""
 
-    An exact distinct count cannot be kept in a state of fixed size. Each batch is therefore stored as
-    subtotals per app, and the hours that it touches are added up again from all their subtotals.
-    """
+    def __init__(self, spark: SparkSession, path: str, group: Sequence[str], detail: str, period_minutes: int) -> None:
+        super().__init__(spark, path, group)
+        self._group, self._detail = group, detail
+        self.history = History(spark, f"{path}/subtotals", period_of(F.col(group[-1]), period_minutes), self._subtotals)
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ip",)) -> None:
-        super().__init__(spark, path, [*keys, "hour_start"])
-        self._subtotals = BatchTable(spark, f"{path}/subtotals")
-        self._keys = keys
+    @abstractmethod
+    def _subtotals(self, rows: DataFrame) -> DataFrame:
+        """Merge transformed clicks, or subtotals, that agree in group and detail."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Parquet always keeps statistics of a plain number, so later batches can skip old files by it.
-        hour = F.unix_seconds(bucket_start(F.col(TIME), 60))
-        return stream.where(F.col(TIME).isNotNull()).withColumn("epoch_hour", hour)
+    @abstractmethod
+    def _totals(self, subtotals: DataFrame) -> DataFrame:
+        """Return the result for the groups of some subtotals."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        group, hour = [*self._keys, "epoch_hour"], F.col("epoch_hour")
-        by_app = batch.groupBy(*group, "app").agg(
-            F.count("*").alias("clicks"), F.count_if(LABEL).alias("downloads"), F.max(TIME).alias("last_click")
-        )
-        self._subtotals.write(by_app, batch_id)
-
-        fresh = self._subtotals.read_batch(batch_id)
-        size, earliest, latest = fresh.agg(F.count("*"), F.min(hour), F.max(hour)).first()
-        period = self._subtotals.history().where(hour.between(F.lit(earliest), F.lit(latest)))
-        touched = fresh.select(*group).distinct()
-        keep_touched = lookup(period, touched, group, ["app", BATCH], how="left_semi", most_rows=size)
-        hours = keep_touched(period).groupBy(*self._keys, F.timestamp_seconds(hour).alias("hour_start"))
-        totals = hours.agg(
+        with cached(self._subtotals(batch)) as fresh:
+            periods = self.history.partitions_of(fresh)
+            stored, touched = self.history.before(batch_id, periods, fresh), fresh.select(*self._group).distinct()
+            size = sum(periods.values())
+            keep_touched = lookup(stored, touched, self._group, [self._detail], how="left_semi", most_rows=size)
+            self.history.add(fresh, batch_id, periods)
+            self.table.write(self._totals(fresh.unionByName(keep_touched(stored))), batch_id)
+
+
+class HourlyTotals(_BucketTotals):
+    """Clicks, exactly counted distinct apps, downloads and the last click per key and UTC hour."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = ("ip",),
+        period_minutes: int = DEFAULT_PERIOD_MINUTES,
+    ) -> None:
+        super().__init__(spark, path, [*keys, "hour_start"], "app", period_minutes)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        time, download = F.col(TIME), F.zeroifnull(F.col(LABEL).cast("int"))
+        columns = {"hour_start": bucket_start(time, 60), "clicks": F.lit(1), "downloads": download, "last_click": time}
+        return stream.where(time.isNotNull()).withColumns(columns)
+
+    def _subtotals(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("clicks", "downloads"))
+        return rows.groupBy(*self._group, "app").agg(*sums, F.max("last_click").alias("last_click"))
+
+    def _totals(self, subtotals: DataFrame) -> DataFrame:
+        return subtotals.groupBy(*self._group).agg(
             F.sum("clicks").alias("clicks"),
             F.count_distinct("app").alias("apps"),
             F.sum("downloads").alias("downloads"),
             F.max("last_click").alias("last_click"),
         )
-        self.table.write(totals, batch_id)
 
 
-class BucketSpreads(StreamJob):
-    """Clicks and spectral spread per key and bucket. Spark's state store keeps one counter per bin."""
+class BucketSpreads(_BucketTotals):
+    """Clicks and spectral spread per key and bucket."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ip",), minutes: int = 10) -> None:
-        super().__init__(spark, path, [*keys, BUCKET])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = ("ip",),
+        minutes: int = 10,
+        period_minutes: int = DEFAULT_PERIOD_MINUTES,
+    ) -> None:
+        super().__init__(spark, path, [*keys, BUCKET], "bin_no", period_minutes)
         self._keys, self._minutes = keys, minutes
 
     def transform(self, stream: DataFrame) -> DataFrame:
         time = F.col(TIME)
-        counters = ", ".join(f"count_if(_bin = {number})" for number in range(60 * self._minutes // BIN_SECONDS))
-        occupied = F.slice(F.expr(f"array({counters})"), F.min("_bin") + 1, F.max("_bin") - F.min("_bin") + 1)
-        series = (
-            stream.where(time.isNotNull())
-            .withColumn("_bin", bin_number(time, self._minutes).cast("int"))
-            .groupBy(*self._keys, bucket_start(time, self._minutes).alias(BUCKET))
-            .agg(F.count("*").alias("clicks"), occupied.alias("counts"))
-        )
-        return series.withColumn("spread", F.arrow_udf(spreads_of_lists, "int")("counts")).drop("counts")
+        columns = {BUCKET: bucket_start(time, self._minutes), "bin_no": bin_number(time, self._minutes)}
+        return stream.where(time.isNotNull()).withColumns({**columns, "clicks": F.lit(1)})
+
+    def _subtotals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._group, "bin_no").agg(F.sum("clicks").alias("clicks"))
+
+    def _totals(self, subtotals: DataFrame) -> DataFrame:
+        return spreads_of_bins(self._subtotals(subtotals.repartition(*self._group)), self._keys)

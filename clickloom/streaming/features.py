@@ -1,8 +1,8 @@
 """Per-click features on a stream.
 
 A click of any age may still arrive and needs its neighbours in time. Keeping every key's clicks as state
-would give a hot key an unbounded list, so the output table is the memory instead: each batch fetches the
-few stored clicks that matter to it and runs the batch operators on both.
+would give a hot key an unbounded list, so a history by periods of time is the memory instead: each batch fetches
+the stored clicks that matter to it and runs the batch operators on both.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from clickloom.operators.definitions import ClickGap, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
 from clickloom.operators.joins import lookup
-from clickloom.runtime import materialize
+from clickloom.runtime import cached
 from clickloom.schema import LOG_POSITION, TIME
-from clickloom.sources.batch_table import BATCH
-from clickloom.streaming.base import StreamJob
+from clickloom.streaming.base import DEFAULT_PERIOD_MINUTES, StreamJob, period_of
+from clickloom.streaming.history import History
+
+_IS_NEW = "_is_new"
 
 
 class RecentClickCounts(StreamJob):
@@ -31,64 +33,94 @@ class RecentClickCounts(StreamJob):
     position within its trailing frame, wherever the batches are cut.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ip",), minutes: int = 5) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = ("ip",),
+        minutes: int = 5,
+        period_minutes: int = DEFAULT_PERIOD_MINUTES,
+    ) -> None:
         super().__init__(spark, path)
         self._keys, self._width = list(keys), minutes * MICROS_PER_MINUTE
         self._feature = RollingAggregate(keys, minutes, "rank", LOG_POSITION)
-
-    def read(self) -> DataFrame:
-        return super().read().drop("click_micros")
+        self.history = History(spark, f"{path}/clicks", period_of(F.col(TIME), max(period_minutes, minutes)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Parquet always keeps statistics of a plain number, so later batches can skip old files by it.
-        return stream.select(LOG_POSITION, *self._keys, TIME, F.unix_micros(TIME).alias("click_micros"))
+        return stream.select(LOG_POSITION, *self._keys, TIME)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = batch.withColumn("_is_new", F.lit(True))
-        if self.table.batches():
-            clicks = materialize(clicks.unionByName(self._in_reach_of(batch).withColumn("_is_new", F.lit(False))))
-        counted = add_features(EventLog(clicks, LOG_POSITION), {"recent_clicks": self._feature})
-        self.table.write(counted.where("_is_new").drop("_is_new"), batch_id)
-
-    def _in_reach_of(self, batch: DataFrame) -> DataFrame:
-        """Return the stored clicks that share a key and a frame-long block of time with a new click's frame."""
-        micros = F.col("click_micros")
-        size, earliest, latest = batch.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-        in_period = F.lit(False) if earliest is None else micros.between(earliest - self._width, latest)
-        block = floor_to(micros, self._width)
-        stored = self.table.read().select(*batch.columns).where(in_period).withColumn("_block", block)
-        wanted = batch.select(*self._keys, F.explode(F.array(block, block - self._width)).alias("_block"))
-        keep = lookup(
-            stored, wanted.distinct(), [*self._keys, "_block"], [LOG_POSITION], how="left_semi", most_rows=2 * size
-        )
-        return keep(stored).drop("_block")
+        frame_start = F.timestamp_micros(F.unix_micros(TIME) - (self._width - 1))
+        frame_ends = batch.withColumn(TIME, F.explode(F.array(TIME, frame_start)))
+        periods = self.history.partitions_of(frame_ends)
+
+        # A stored click matters if it shares a key and a frame-long block of time with an end of a new frame.
+        block, place = floor_to(F.unix_micros(TIME), self._width), [*self._keys, "_block"]
+        stored = self.history.before(batch_id, periods, batch).withColumn("_block", block)
+        wanted = frame_ends.withColumn("_block", block).select(*place).dropna(subset="_block").distinct()
+        keep = lookup(stored, wanted, place, [LOG_POSITION], how="left_semi", most_rows=sum(periods.values()))
+
+        self.history.add(batch, batch_id, periods)
+        with cached(_together(batch, keep(stored))) as clicks:
+            counted = add_features(EventLog(clicks, LOG_POSITION), {"recent_clicks": self._feature})
+            self.table.write(counted.where(_IS_NEW).drop(_IS_NEW), batch_id)
 
 
 class NextClickGaps(StreamJob):
-    """Keeps each click's gap to its key's next click current, in whatever order the clicks arrive."""
+    """Keeps each click's gap to its key's next click current, in whatever order the clicks arrive.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ip", "app", "device", "os")) -> None:
+    A new click's neighbours lie in its own period, or are the first or last of their key in another. Those ``ends``
+    are kept apart, in ``key_buckets`` by the key's hash, so that no other period's clicks are read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = ("ip", "app", "device", "os"),
+        period_minutes: int = DEFAULT_PERIOD_MINUTES,
+        key_buckets: int = 8,
+    ) -> None:
         super().__init__(spark, path, [LOG_POSITION])
-        self._keys = list(keys)
+        self._keys, self._period = list(keys), period_of(F.col(TIME), period_minutes)
+        self.history = History(spark, f"{path}/clicks", self._period)
+        self.ends = History(spark, f"{path}/ends", F.pmod(F.xxhash64(*keys), F.lit(key_buckets)), self._ends_of)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(LOG_POSITION, *self._keys, TIME)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = batch.withColumn("_stored_gap", F.lit(None).cast("long"))
-        if self.table.batches():
-            clicks = materialize(clicks.unionByName(self._neighbours_of(batch)))
-        gaps = add_features(EventLog(clicks, LOG_POSITION), {"next_gap": ClickGap(self._keys)})
-        new_or_corrected = F.isnull("_stored_gap") | (F.col("next_gap") != F.col("_stored_gap"))
-        self.table.write(gaps.where(new_or_corrected).drop("_stored_gap"), batch_id)
-
-    def _neighbours_of(self, batch: DataFrame) -> DataFrame:
-        """Return, per key, the stored clicks from its earliest new click on, and the one just before."""
-        earliest = batch.groupBy(*self._keys).agg(F.min(TIME).alias("_earliest"))
-        stored = self.table.history().where(F.col(TIME).isNotNull())
-        with_earliest = lookup(stored, earliest, self._keys, [LOG_POSITION], how="inner", most_rows=batch.count())
-        # All older clicks of a key fall into one group, whose maximum is the latest version of the last one.
+        timed = batch.where(F.col(TIME).isNotNull())
+        periods, buckets = self.history.partitions_of(timed), self.ends.partitions_of(timed)
+        size, ends = sum(periods.values()), self.ends.before(batch_id, buckets, batch)
+        new_keys = timed.select(*self._keys).distinct()
+        far = lookup(ends, new_keys, self._keys, [LOG_POSITION], how="left_semi", most_rows=size)(ends)
+        near = self._in_same_period(self.history.before(batch_id, periods, batch), timed, size)
+
+        self.history.add(timed, batch_id, periods)
+        self.ends.add(self._ends_of(timed), batch_id, buckets)
+        features = {"next_gap": ClickGap(self._keys), "_gap_so_far": ClickGap([*self._keys, _IS_NEW])}
+        with cached(_together(batch, far.unionByName(near).distinct())) as clicks:
+            gaps = add_features(EventLog(clicks, LOG_POSITION), features)
+            new_or_corrected = F.col(_IS_NEW) | (F.col("next_gap") != F.col("_gap_so_far"))
+            self.table.write(gaps.where(new_or_corrected).drop(_IS_NEW, "_gap_so_far"), batch_id)
+
+    def _in_same_period(self, stored: DataFrame, new: DataFrame, size: int) -> DataFrame:
+        """Return, per key and period, the stored clicks from its earliest new click on, and the one just before."""
+        group = [*self._keys, "_period"]
+        stored, new = (clicks.withColumn("_period", self._period) for clicks in (stored, new))
+        earliest = new.groupBy(*group).agg(F.min(TIME).alias("_earliest"))
+        with_earliest = lookup(stored, earliest, group, [LOG_POSITION], how="inner", most_rows=size)
+        # All older clicks fall into one group, whose maximum is the last of them.
         own_group = F.when(F.col(TIME) >= F.col("_earliest"), F.col(LOG_POSITION))
-        version = F.struct(TIME, LOG_POSITION, BATCH, F.col("next_gap").alias("_stored_gap"))
-        latest = with_earliest(stored).groupBy(*self._keys, own_group).agg(F.max(version).alias("_click"))
-        return latest.select(*self._keys, "_click.*").drop(BATCH)
+        latest = F.max(F.struct(TIME, LOG_POSITION)).alias("_click")
+        return with_earliest(stored).groupBy(*group, own_group).agg(latest).select(*self._keys, "_click.*")
+
+    def _ends_of(self, clicks: DataFrame) -> DataFrame:
+        click = F.struct(TIME, LOG_POSITION)
+        ends = F.array_distinct(F.array(F.min(click), F.max(click))).alias("_ends")
+        return clicks.groupBy(*self._keys, self._period).agg(ends).select(*self._keys, F.inline("_ends"))
+
+
+def _together(new: DataFrame, stored: DataFrame) -> DataFrame:
+    return new.withColumn(_IS_NEW, F.lit(True)).union(stored.select(*new.columns, F.lit(False)))

@@ -7,39 +7,40 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import day_and_hour
 from clickloom.operators.joins import lookup
+from clickloom.runtime import cached
 from clickloom.schema import CLICK_COLUMNS, LABEL, LOCAL_ZONE, SUBMISSION_ID, TIME
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.click_csv import parse_lines, refused_lines, text_chunks, valid_lines
 from clickloom.streaming.base import StreamJob
+from clickloom.streaming.history import History
 
 _COLUMNS = ("file_id", "line_no", "log_name", *CLICK_COLUMNS, "day", "hour", LABEL, SUBMISSION_ID)
 
+# Neighbouring file ids share a bucket, so a batch of recent files looks into few.
+_RUN_BITS, _ID_BUCKETS = 16, 256
+
 
 class DeliveryLoader(StreamJob):
     """Appends valid lines to a typed click table and bad lines to ``quarantine``, each file exactly once.
 
-    The ids of the files taken in are kept in a table of their own, so that only ids, and not whole payloads,
+    The ids of the files taken in are kept in a history of their own, so that only ids, and not whole payloads,
     are shuffled to recognise a file that comes again.
     """
 
     def __init__(self, spark: SparkSession, path: str, zone: str = LOCAL_ZONE) -> None:
         super().__init__(spark, path)
         self.quarantine = BatchTable(spark, f"{path}/quarantine")
-        self._file_ids = BatchTable(spark, f"{path}/file_ids")
+        self.history = History(spark, f"{path}/file_ids", F.pmod(F.shiftright("file_id", _RUN_BITS), _ID_BUCKETS))
         self._zone = zone
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.select("file_id").distinct()
-        if self._file_ids.batches():
-            unseen = unseen.join(self._file_ids.read(), "file_id", "left_anti")
-        self._file_ids.write(unseen, batch_id)
-
-        chunks, new_ids = text_chunks(batch), self._file_ids.read_batch(batch_id)
-        keep_new = lookup(chunks, new_ids, ["file_id"], ["first_line_no"], how="left_semi", most_rows=new_ids.count())
-        parsed = parse_lines(keep_new(chunks)).persist()
-        try:
-            self.quarantine.write(refused_lines(parsed), batch_id)
-            clicks = valid_lines(parsed).withColumns(day_and_hour(F.col(TIME), self._zone))
-            self.table.write(clicks.select(*_COLUMNS), batch_id)
-        finally:
-            parsed.unpersist()
+        delivered = batch.select("file_id")
+        buckets = self.history.partitions_of(delivered)
+        known = self.history.before(batch_id, buckets, delivered)
+        with cached(delivered.distinct().join(known, "file_id", "left_anti")) as unseen:
+            self.history.add(unseen, batch_id, buckets)
+            keep_new = lookup(batch, unseen, ["file_id"], ["file_id"], how="left_semi", most_rows=sum(buckets.values()))
+            with cached(parse_lines(text_chunks(keep_new(batch)))) as parsed:
+                self.quarantine.write(refused_lines(parsed), batch_id)
+                clicks = valid_lines(parsed).withColumns(day_and_hour(F.col(TIME), self._zone))
+                self.table.write(clicks.select(*_COLUMNS), batch_id)

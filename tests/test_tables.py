@@ -61,3 +61,7 @@ def test_the_latest_row_of_each_key_counts_before_and_after_compaction(spark, tm
     assert table.history().count() == 4
     write(3, (3, "changed"))
     assert rows_of(table.read(), "key") == [*expected[:3], (3, "changed")]
+    write(4, (1, "last"))
+    table.compact(since=3)
+    assert table.history().count() == 6
+    assert rows_of(table.read(), "key") == [(None, "new"), (1, "last"), (2, "kept"), (3, "changed")]
