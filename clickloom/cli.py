@@ -96,8 +96,10 @@ def _features(options: argparse.Namespace) -> None:
     config, spark = _read_config(options.config), build_session()
     store = FeatureStore(spark, options.store)
     refresh = refresh_features(store, specs_from_mapping(spark, config))
-    for entry in refresh.refused.orderBy("entry_id").collect():
+    for entry in refresh.refused.orderBy("entry_id").toLocalIterator():
         print(f"{entry.status}: {entry.entry_name}")
+        if entry.not_available:
+            print(f"  not available: {', '.join(entry.not_available)}")
     print(f"computed: {', '.join(refresh.computed) or 'nothing'}")
     print(f"available: {', '.join(store.feature_names())}")
 

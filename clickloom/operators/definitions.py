@@ -7,7 +7,7 @@ null values are skipped by aggregates.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,17 @@ class Feature:
         """A descriptive name, used when the caller gives none."""
         return f"{self._describe()}_by_{'_'.join(self.keys)}"
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that the feature reads, besides time and identity."""
+        column = getattr(self, "column", None)
+        return (*self.keys, column) if column else self.keys
+
+    def reading(self, columns: Mapping[str, str]) -> Feature:
+        """Return the same feature with its inputs under other names."""
+        value = {"column": columns[self.column]} if getattr(self, "column", None) else {}
+        return replace(self, keys=[columns[key] for key in self.keys], **value)
+
     def _describe(self) -> str:
         raise NotImplementedError
 
@@ -163,6 +174,15 @@ class CustomFeature(Feature):
     generate: Callable[..., DataFrame] = field(repr=False)
     arguments: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def column(self) -> str | None:
+        """The value column, if the ``aggregated`` argument names one."""
+        return self.arguments.get("aggregated")
+
+    def reading(self, columns: Mapping[str, str]) -> Feature:
+        value = {"aggregated": columns[self.column]} if self.column else {}
+        return replace(self, keys=[columns[key] for key in self.keys], arguments={**self.arguments, **value})
+
     def _describe(self) -> str:
         return _join_words(self.kind, *self.arguments.values())
 

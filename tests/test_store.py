@@ -9,7 +9,8 @@ from clickloom.queries import datasets
 from clickloom.queries.ingest import INGEST_CLICKS_SQL
 from clickloom.schema import CODES
 from clickloom.sources.tables import read_table
-from clickloom.store.catalog import check_specs, pending_features, specs_from_mapping
+from clickloom.store import catalog
+from clickloom.store.catalog import check_specs, pending_pages, specs_from_mapping
 from clickloom.store.feature_store import FeatureNotAvailable
 from tests import brute_force
 from tests.support import CLICK_SCHEMA, assert_same_values, at, rows_of, run_sql
@@ -27,7 +28,12 @@ def store(spark, tmp_path):
     return FeatureStore.create(events, str(tmp_path / "store"), CODES, row_id="log_pos")
 
 
-def test_a_mapping_becomes_definitions(spark):
+def pending_features(checked):
+    return {name: feature for page in pending_pages(checked) for name, feature in page.items()}
+
+
+def test_a_mapping_becomes_definitions_page_by_page(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "ENTRIES_PER_PAGE", 4)
     config = {
         "instructions": "free text is ignored",
         "feat_initial": {"ip": None, "is_attributed": "target"},
@@ -82,6 +88,18 @@ def test_a_stored_feature_is_never_redefined(store):
         store.add({"size": GroupAggregate("app")})
 
 
+def test_features_build_on_stored_ones_without_computing_them_again(spark, store):
+    store.add({"top": GroupAggregate("app", "max", "Größe.ip"), "Größe.ip": GroupAggregate("ip")})
+    stored_files = store.scan("Größe.ip").inputFiles()
+    config = {"feat_window": {"new_alike": {"grouped": ["Größe.ip", "top"]}, "new_lost": {"grouped": ["top", "city"]}}}
+    refresh = refresh_features(store, specs_from_mapping(spark, config))
+    assert rows_of(store.full_set(["top", "alike"]), "log_pos") == [(0, 3, 3), (1, 3, 3), (2, 3, 1), (3, 3, 3)]
+    assert store.scan("Größe.ip").inputFiles() == stored_files
+    assert rows_of(refresh.refused.select("feature", "not_available")) == [("lost", ["city"])]
+    with pytest.raises(FeatureNotAvailable, match="not available: city"):
+        store.add({"near": GroupAggregate("city"), "far": GroupAggregate("near")})
+
+
 def test_a_refresh_computes_only_what_is_missing(spark, store):
     def unreliable(log, keys):
         raise ConnectionError("stopped")
