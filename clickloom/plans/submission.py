@@ -6,21 +6,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickloom.functions.columns import named
 from clickloom.models import stacking
 from clickloom.models.settings import PRESETS, BoostingSettings, configure_models
 from clickloom.models.training import HELD_OUT
 from clickloom.models.validation import FOLD
 from clickloom.operators.definitions import Feature
-from clickloom.operators.sampling import fold_number, holdout_flag
+from clickloom.operators.sampling import fold_number, holdout_flag, restrict_to
 from clickloom.plans.ingest import ingest_logs
-from clickloom.plans.search import StopRule, search_models
+from clickloom.plans.search import FeatureSearch, StopRule, search_models
 from clickloom.schema import DEFAULT_SEED, LABEL, SUBMISSION_ID
 from clickloom.sources import files
-from clickloom.sources.tables import publish_once, write_submission
+from clickloom.sources.tables import open_table, publish_once, write_submission
 from clickloom.store.feature_store import FeatureStore
 
+_PREDICTOR_COLUMNS = ("layer", "predictor", "score", "probability")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -79,45 +83,60 @@ def submit(store: FeatureStore, recipe: Recipe, path: str) -> DataFrame:
     predictions = publish_once(spark, f"{path}/predictions", lambda: _predict(store, recipe, path))
     if not files.exists(spark, f"{path}/submission"):
         write_submission(predictions, f"{path}/submission")
-    return predictions
+    return predictions.select(SUBMISSION_ID, *(f"p_{model}" for model in recipe.second_layer), LABEL)
+
+
+def all_predictors(store: FeatureStore, recipe: Recipe, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Return, for a finished run, one row per scored click and ``predictor`` of any ``layer``.
+
+    First-layer predictors are named like ``depth4:app,os`` and have their subset's search ``score``.
+    """
+
+    def entry(layer: int, predictor: str, score: float | None, column: str) -> Column:
+        values = (F.lit(layer), F.lit(predictor), F.lit(score).cast("double"), named(column))
+        return F.struct(*(value.alias(name) for value, name in zip(values, _PREDICTOR_COLUMNS)))
+
+    entries = []
+    for model, settings in recipe.first_layer.items():
+        search = FeatureSearch(store.spark, f"{path}/searches/{model}")
+        for column, member in stacking.first_layer_members({model: settings}, {model: search.leaves()}).items():
+            score = search.scores[frozenset(member.features)]
+            entries.append(entry(1, f"{model}:{','.join(member.features)}", score, column))
+    entries += [*(entry(2, model, None, f"p_{model}") for model in recipe.second_layer), entry(3, "blend", None, LABEL)]
+    predictions = open_table(store.spark, f"{path}/predictions").drop(SUBMISSION_ID)
+    clicks = store.scoring_set([], keep).join(predictions, store.row_id)
+    return clicks.select(*keep, SUBMISSION_ID, F.inline(F.array(*entries)))
 
 
 def _predict(store: FeatureStore, recipe: Recipe, path: str) -> DataFrame:
-    training = _training_rows(store, recipe, f"{path}/training")
+    spark, row_id = store.spark, store.row_id
+    sample = store.downsample(recipe.positive_share, recipe.seed) if recipe.positive_share else None
+    training = publish_once(spark, f"{path}/training", lambda: store.training_set(recipe.offered, sample=sample))
+    held_out = holdout_flag(training, row_id, seed=recipe.seed)
+    training = training.withColumns({FOLD: fold_number(training, row_id, seed=recipe.seed), HELD_OUT: held_out})
+
     searches = search_models(training, recipe.offered, recipe.first_layer, f"{path}/searches", recipe.stop)
     leaves = {model: search.leaves() for model, search in searches.items()}
     members = stacking.first_layer_members(recipe.first_layer, leaves)
     if not members:
         raise RuntimeError("the search stopped before it found a leaf; run again to continue it")
 
-    first = stacking.fit_layer(training, members, f"{path}/first_layer")
+    def predict_timeline() -> DataFrame:
+        first = stacking.fit_layer(training, members, f"{path}/first_layer")
+        return first.predict(store.full_set(recipe.offered, [SUBMISSION_ID, LABEL])).drop(*recipe.offered)
+
+    timeline = publish_once(spark, f"{path}/first_layer_predictions", predict_timeline)
     if recipe.out_of_fold:
-        stacked = stacking.predict_out_of_fold(training, members, folder=f"{path}/first_layer")
+        folder = f"{path}/first_layer"
+        stacked = stacking.predict_out_of_fold(training, members, row_id, seed=recipe.seed, folder=folder)
     else:
-        stacked = first.predict(training)
+        stacked = (timeline if sample is None else restrict_to(timeline, sample, row_id)).withColumn(HELD_OUT, held_out)
     second_members = stacking.family_members(recipe.second_layer, list(members))
     second = stacking.fit_layer(stacked, second_members, f"{path}/second_layer")
 
     weights = [recipe.weights[model] if recipe.weights else 1 for model in recipe.second_layer]
     blend = stacking.weighted_blend(dict(zip(second_members, weights)))
-    scored = second.predict(first.predict(store.scoring_set(recipe.offered)))
-    return scored.select(SUBMISSION_ID, *second_members, blend.alias(LABEL))
-
-
-def _training_rows(store: FeatureStore, recipe: Recipe, path: str) -> DataFrame:
-    """Assemble the training set once, and give its rows a fold and a holdout flag."""
-
-    def assemble() -> DataFrame:
-        sample = store.downsample(recipe.positive_share, recipe.seed) if recipe.positive_share else None
-        return store.training_set(recipe.offered, sample=sample)
-
-    rows = publish_once(store.spark, path, assemble)
-    return rows.withColumns(
-        {
-            FOLD: fold_number(rows, store.row_id, seed=recipe.seed),
-            HELD_OUT: holdout_flag(rows, store.row_id, seed=recipe.seed),
-        }
-    )
+    return second.predict(timeline.where(F.col(SUBMISSION_ID).isNotNull())).withColumn(LABEL, blend)
 
 
 def _save_or_verify(spark: SparkSession, path: str, recipe: Recipe) -> None:

@@ -12,7 +12,7 @@ from clickloom.models import stacking
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.importance import feature_ranking
 from clickloom.models.settings import BAGGED, PRESETS, configure_models
-from clickloom.models.training import HELD_OUT, fit_model
+from clickloom.models.training import HELD_OUT, PART, fit_merged, fit_model, learning_curve, merge_rows
 from clickloom.models.validation import FOLD, cross_validate
 from clickloom.operators.auc import roc_auc
 from clickloom.operators.definitions import GroupAggregate
@@ -21,8 +21,9 @@ from clickloom.operators.features import add_features, by_name
 from clickloom.operators.sampling import downsample_flag, fold_number, holdout_flag
 from clickloom.operators.subsets import REPORT, subset_text
 from clickloom.operators.timeline import ROLE, Sessions
+from clickloom.plans.backtest import backtest
 from clickloom.plans.search import FeatureSearch, StopRule, auc_scorer, search_models, with_stored_folds
-from clickloom.plans.submission import Recipe, submit_from_logs
+from clickloom.plans.submission import Recipe, all_predictors, submit, submit_from_logs
 from clickloom.queries import common
 from clickloom.queries.common import (
     CLICK_FEATURES,
@@ -42,8 +43,11 @@ from clickloom.sources.tables import export_csv, publish, read_table, write_subm
 STANDARD_FEATURES = (*CLICK_FEATURES, "ip_clicks")
 MODEL_FAMILY = {"depth3": {}, "depth4": {}, "depth5": {}}
 FIRST_LAYER_SUBSETS = {"depth3": [("app", "ip_clicks"), ("app", "channel")], "depth5": [("device", "ip_clicks")]}
+FIRST_LAYER = stacking.first_layer_members({name: PRESETS[name] for name in FIRST_LAYER_SUBSETS}, FIRST_LAYER_SUBSETS)
 TOP_FEATURE_COUNT = 25
 
+_CLICK_IDENTITY = (ROLE, LOG_POSITION, f"{SUBMISSION_ID} AS sub", f"{LABEL} AS target")
+
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted download model with early stopping, and score every labelled click."""
@@ -54,6 +58,20 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumns({"best_round": F.lit(model.tree_count), "holdout_auc": F.lit(auc).cast("double")})
 
 
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost until the holdout's AUC has stood still for 50 rounds, and report both AUCs after every round."""
+    merged = merge_rows(labelled_with_holdout(spark, data_dir, ip_clicks=IP_CLICKS), STANDARD_FEATURES)
+    sizes = merged.where(PART).agg(F.sum("positives"), F.sum("negatives")).first()
+    counts = {name: F.lit(size).cast("long") for name, size in zip(("holdout_positives", "holdout_negatives"), sizes)}
+    return learning_curve(merged, fit_merged(merged, STANDARD_FEATURES, BAGGED)).withColumns(counts)
+
+
+def daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each day with a model of the days before it, to see how well daily retraining carries over."""
+    clicks = with_calendar(train_clicks(spark, data_dir))
+    return backtest(clicks, CLICK_FEATURES, {"ip_clicks": IP_CLICKS}, STANDARD_MODEL)
+
+
 def fit_model_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every configured model on the same split, so that they can be compared click by click."""
     rows = labelled_with_holdout(spark, data_dir, ip_clicks=IP_CLICKS)
@@ -124,9 +142,16 @@ def resume_feature_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First layer: fit each model on each of its feature subsets, and predict the whole timeline."""
     rows = _timeline_with_holdout(spark, data_dir)
-    members = stacking.first_layer_members({name: PRESETS[name] for name in FIRST_LAYER_SUBSETS}, FIRST_LAYER_SUBSETS)
-    predicted = stacking.fit_layer(rows, members).predict(rows)
-    return predicted.selectExpr(ROLE, LOG_POSITION, f"{SUBMISSION_ID} AS sub", f"{LABEL} AS target", *members)
+    return stacking.fit_layer(rows, FIRST_LAYER).predict(rows).selectExpr(*_CLICK_IDENTITY, *FIRST_LAYER)
+
+
+def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First layer without leakage: predict each labelled click with models that never saw its fold."""
+    rows = _timeline_with_holdout(spark, data_dir)
+    rows = rows.withColumn(FOLD, fold_number(rows, LOG_POSITION))
+    labelled = stacking.predict_out_of_fold(rows, FIRST_LAYER, LOG_POSITION)
+    unlabelled = stacking.fit_layer(rows, FIRST_LAYER).predict(rows.where(F.isnull(LABEL)))
+    return labelled.union(unlabelled).selectExpr(*_CLICK_IDENTITY, FOLD, *FIRST_LAYER)
 
 
 def stacked_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +177,15 @@ def clicks_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submit_from_logs(*common.click_logs(spark, data_dir), recipe, new_workspace(spark, "run"))
 
 
+def multi_model_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let three models each search their own subsets, blend all their leaves, and show every predictor's output."""
+    family, derived = configure_models(MODEL_FAMILY), {"ip_clicks": IP_CLICKS}
+    recipe = Recipe(offered=["app", "os", *derived], derived=derived, first_layer=family, second_layer=family)
+    store, path = common.stored_timeline(spark, data_dir), new_workspace(spark, "run")
+    submit(store, recipe, path)
+    return all_predictors(store, recipe, path, [LOG_POSITION])
+
+
 def _timeline_with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, supplement = common.click_logs(spark, data_dir)
     timeline = EventLog(Sessions().timeline(train, test, supplement), [ROLE, LOG_POSITION])

@@ -14,7 +14,7 @@ from tests.support import rank_auc, run_sql
 pytestmark = pytest.mark.slow
 
 FAMILY = ["p_depth3", "p_depth4", "p_depth5"]
-LONG_JOBS = [models.clicks_to_submission, models.select_features, models.resume_feature_search]
+LONG_JOBS = [models.clicks_to_submission, models.select_features, models.resume_feature_search, models.multi_model_blend]
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,26 @@ def test_one_model(run, labelled):
     assert result.holdout_auc.unique() == pytest.approx([rank_auc(holdout.probability, holdout.is_attributed)])
     assert result.holdout_auc[0] > 0.65
 
+    curve = run(models.early_stopping_curve).set_index("round_no").sort_index()
+    assert curve.index.tolist() == list(range(1, result.best_round[0] + 51))
+    assert curve.best_round.tolist() == [curve.holdout_auc[:count].idxmax() for count in curve.index]
+    assert (curve.holdout_auc.idxmax(), curve.holdout_auc.max()) == (result.best_round[0], result.holdout_auc[0])
+    assert curve.train_auc.iloc[-1] > max(0.8, curve.train_auc[1])
+    assert set(curve.holdout_positives + curve.holdout_negatives) == {len(holdout)}
+
+
+def test_daily_backtest(run, table, labelled):
+    result, clicks = run(models.daily_backtest), table("train_clicks").dropna(subset="click_time")
+    clicks["day"] = clicks.click_time.dt.tz_convert("Asia/Shanghai").dt.date
+    assert result.local_date.nunique() >= 2
+    for day, judged in result.groupby("local_date"):
+        known = clicks[clicks.day <= day]
+        known = known.assign(size=known.groupby("ip", dropna=False).log_pos.transform("size"))
+        today = known[(known.day == day) & known.log_pos.isin(labelled.log_pos)]
+        assert dict(zip(judged.log_pos, judged.ip_clicks)) == dict(zip(today.log_pos, today["size"]))
+        assert judged.day_auc.unique() == pytest.approx([rank_auc(judged.probability, judged.is_attributed)])
+        assert judged.day_auc.min() > 0.65
+
 
 def test_model_family(run, labelled):
     result = run(models.fit_model_family)
@@ -143,6 +163,31 @@ def test_first_layer(run, medium_data):
         assert result[column].between(0, 1).all() and rank_auc(known[column], known.target) > 0.7
 
 
+def test_first_layer_out_of_fold(run, table, medium_data):
+    result = run(models.out_of_fold_predictions)
+    assert len(result) == run_sql(INGEST_CLICKS_SQL, medium_data).num_rows
+    assert result.fold.isna().equals(result.target.isna())
+    for column in models.FIRST_LAYER:
+        aucs = [rank_auc(fold[column], fold.target) for _, fold in result.groupby("fold")]
+        assert result[column].between(0, 1).all() and sum(aucs) / 3 > 0.65
+    known = result.dropna(subset="fold").merge(table("train_clicks"), on="log_pos")
+    assert known.groupby(["app", "channel", "fold"]).depth3_app_channel.nunique().max() == 1
+    assert known.groupby(["app", "channel"]).depth3_app_channel.nunique().max() == 3
+
+
+def test_three_searches_feed_one_blend(run, table, labelled):
+    result = run(models.multi_model_blend)
+    leaves = result[result.layer == 1]
+    best = leaves.groupby(leaves.predictor.str.partition(":")[0]).score.max()
+    assert best.index.tolist() == list(models.MODEL_FAMILY) and best.min() > 0.7
+    assert result.score.isna().equals(result.layer > 1)
+    wide = result.pivot(index="click_id", columns="predictor", values="probability")
+    assert wide.notna().all(axis=None)
+    assert wide.blend.tolist() == pytest.approx(wide[list(models.MODEL_FAMILY)].mean(axis=1).tolist())
+    clicks = wide.merge(table("test_clicks"), on="click_id")
+    assert_favours_good_apps(clicks.app, clicks.blend, labelled)
+
+
 def test_second_layer(run, table):
     result = run(models.stacked_predictions)
     assert sorted(result.row_id) == sorted(table("model_scores").row_id)

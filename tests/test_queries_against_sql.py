@@ -17,7 +17,9 @@ SENSITIVE_TO_SKEW = [
     "click_farm_profile",
     "click_feature_matrix",
     "custom_feature",
+    "feature_drift",
     "feature_upsert",
+    "group_count",
     "ingest_clicks",
     "log_audit",
     "restore_order",
