@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -113,3 +114,10 @@ def test_heavy_addresses_are_all_found(spark, medium_data, clicks):
 def test_a_value_exactly_at_the_share_is_found_wherever_it_lies(spark, heavy):
     rows = spark.range(0, 20_000, 1, 3).selectExpr(f"if({heavy}, -1, id) AS ip")
     assert rows_of(heavy_hitters(rows, "ip", 0.005)) == [(-1, 100)]
+
+
+def test_the_blend_is_written_as_a_submission_file(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(scores, "new_workspace", lambda *_: str(tmp_path / "out"))
+    blended = scores.weighted_blend(spark, small_data).drop("row_id")
+    written = spark.read.csv(str(tmp_path / "out"), schema=blended.schema, header=True, enforceSchema=False)
+    assert Counter(rows_of(written)) == Counter(rows_of(blended)) != Counter()

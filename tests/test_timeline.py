@@ -9,6 +9,8 @@ from clickloom.functions import clock
 from clickloom.operators.cleaning import fill_missing, integer_ranges, narrow_integers
 from clickloom.operators.timeline import Sessions, time_slice
 from clickloom.plans.ingest import ingest_logs
+from clickloom.queries import ingest
+from clickloom.queries.common import train_clicks
 from tests.support import CLICK_SCHEMA, at, rows_of
 
 
@@ -85,3 +87,11 @@ def test_narrowing_loses_no_value(spark):
 def test_filling_touches_only_the_named_columns(spark):
     rows = spark.createDataFrame([(None, 0, None)], "a long, b int, c int")
     assert rows_of(fill_missing(rows, ["a", "b"])) == [(-1, 0, None, 1)]
+
+
+def test_the_narrowed_log_is_stored_in_the_reported_types_without_loss(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "new_workspace", lambda *_: str(tmp_path))
+    reported = {row[0]: row[-1] for row in ingest.narrow_types(spark, small_data).collect()}
+    stored, source = spark.read.parquet(str(tmp_path / "clicks")), train_clicks(spark, small_data)
+    assert reported.items() <= dict(stored.dtypes).items()
+    assert rows_of(stored.select(*source.columns), "log_pos") == rows_of(source, "log_pos")
