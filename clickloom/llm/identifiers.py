@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 KINDS = ("email", "ip", "card", "phone")
@@ -17,6 +17,7 @@ _DOMAIN = re.compile(r"@(?:[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
 _ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_UNBROKEN_CARD = re.compile(r"[0-9](?<![0-9A-Za-z][0-9])[0-9]{15,18}(?![0-9A-Za-z])")
 
 # Groups of digits, or a run of letters and digits that joining marks may hold together.
 _CANDIDATE = re.compile(
@@ -38,11 +39,19 @@ def formatted_spans(text: str) -> list[tuple[str, int, int]]:
     return [*(("email", *span) for span in _emails(text)), *others]
 
 
+def crowded_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Return the card and phone numbers that are not ``taken`` because they run into a neighbouring number."""
+    cards = [("card", *hit.span()) for hit in _UNBROKEN_CARD.finditer(text) if _is_card(hit[0])]
+    fences = sorted(span[1:] for span in (*taken, *cards) if span[0] != "phone")
+    gaps = zip(accumulate((end for _, end in fences), max, initial=0), [*(start for start, _ in fences), len(text)])
+    phones = [("phone", *hit.span()) for gap in gaps for hit in _PHONE.finditer(text, *gap) if _is_phone(hit[0])]
+    is_free = _free_of(taken)
+    return [span for span in (*cards, *phones) if is_free(*span[1:])]
+
+
 def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """Yield strings of six or more characters, with three digits or an @, that touch none of the ``taken`` spans."""
-    spans = sorted(span[1:] for span in taken)
-    reach = [0, *accumulate((end for _, end in spans), max)]
-    position = 0
+    is_free, position = _free_of(taken), 0
     while telltale := _TELLTALE.search(text, position):
         position += len(text[position : telltale.start()].rstrip(_MAILBOX + "/("))
         while position < telltale.end():
@@ -51,10 +60,16 @@ def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tu
                 return
             start, position = match.span()
             marked = "@" in match[0] or len(_NOT_DIGITS.sub("", match[0])) >= _FEWEST_DIGITS
-            if marked and position - start >= _FEWEST_CHARACTERS and reach[bisect_left(spans, (position,))] <= start:
+            if marked and position - start >= _FEWEST_CHARACTERS and is_free(start, position):
                 yield start, position
 
 
+def _free_of(taken: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    spans = sorted(span[1:] for span in taken)
+    reach = [0, *accumulate((end for _, end in spans), max)]
+    return lambda start, end: reach[bisect_left(spans, (end,))] <= start
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Search from each @ outwards; a search from the left would be quadratic in a long word."""
     free = 0

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clickloom.functions.columns import named
 from clickloom.llm.arrays import Ragged, chunks
 from clickloom.llm.fragments import extend_hash, word_hashes
-from clickloom.llm.identifiers import TELLTALE, candidate_spans, formatted_spans
+from clickloom.llm.identifiers import TELLTALE, candidate_spans, crowded_spans, formatted_spans
 from clickloom.llm.tables import identified, identified_texts, whole_text
 from clickloom.runtime import materialize
 
@@ -42,6 +42,7 @@ _MENTION = pa.schema(
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
+        "by_format": pa.bool_(),
         "value": pa.string(),
         "patterns": pa.list_(_PATTERN),
     }
@@ -60,7 +61,8 @@ class Bootstrap:
 class Findings(NamedTuple):
     """What ``find_personal_data`` found.
 
-    ``spans``: ``doc_id``, ``kind``, ``start``, ``end`` (code points, exclusive), ``confidence`` and ``by_format``.
+    ``spans``: ``doc_id``, ``kind``, ``start``, ``end`` (code points, exclusive), ``confidence``, and ``by_format``,
+    which tells whether the plain format rules alone find it.
     ``patterns``: the trusted ones, with ``pattern``, ``kind``, ``support`` and ``confidence``.
     """
 
@@ -92,7 +94,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
         trusted = materialize(_score_patterns(graph, known, settings))
 
     place = ("doc_id", "kind", "start", "end")
-    certain = formatted.select(*place, F.lit(1.0).alias("confidence"), F.lit(True).alias("by_format"))
+    certain = formatted.select(*place, F.lit(1.0).alias("confidence"), "by_format")
     inferred = mentions.where(F.isnull("kind")).drop("kind").join(known, "value")
     return Findings(certain.union(inferred.select(*place, "confidence", F.lit(False))), trusted.drop("pattern_id"))
 
@@ -126,17 +128,19 @@ def _find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashed = word_hashes(batch["text"])
         pattern_ids = _pattern_ids(hashed)
         for doc_id, text, first_word in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), hashed.bounds):
-            spans = formatted_spans(text)
+            formatted = formatted_spans(text)
+            spans = formatted + crowded_spans(text, formatted)
             spans += [(None, *span) for span in candidate_spans(text, spans)]
             words = list(_WORD.finditer(text)) if spans else []
-            for kind, start, end in spans:
+            for number, (kind, start, end) in enumerate(spans):
                 first, last = bisect_right(words, start, key=re.Match.end), bisect_left(words, end, key=re.Match.end)
                 patterns = []
                 for (template, offsets), ids in zip(_TEMPLATES.items(), pattern_ids):
                     slot = first if offsets[0] < 0 else last
                     around = (words[slot + step][0] if 0 <= slot + step < len(words) else "" for step in offsets)
                     patterns.append((ids[first_word + slot], template.format(*around).lower()))
-                mentions.append(dict(zip(_MENTION.names, (doc_id, kind, start, end, text[start:end], patterns))))
+                mention = (doc_id, kind, start, end, number < len(formatted), text[start:end], patterns)
+                mentions.append(dict(zip(_MENTION.names, mention)))
         yield pa.RecordBatch.from_pylist(mentions, _MENTION)
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import queries
-from clickloom.llm.identifiers import KINDS, candidate_spans, formatted_spans
+from clickloom.llm.identifiers import KINDS, candidate_spans, crowded_spans, formatted_spans
 from clickloom.llm.personal_data import find_personal_data, redact
 from tests.llm.corpora import ODD_TEXTS, frame_of, repeatable
 from tests.support import rows_of
@@ -48,10 +48,16 @@ def test_formats_equal_the_plain_rules_and_candidates_avoid_them(parts):
 @pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "1 ", "+1(", "a.", "1-1a ", "(", "a/"])
 def test_long_runs_take_linear_time(unit):
     text, started = unit * 100_000 + "1a@", time.process_time()
-    list(candidate_spans(text, formatted_spans(text)))
+    list(candidate_spans(text, crowded_spans(text, formatted_spans(text))))
     assert time.process_time() - started < 10
 
 
+def test_numbers_that_run_into_each_other_are_told_apart():
+    text = "+1 (555) 010-0199 4111111111111111 5500005555555559 10.0.0.123 4111111111111112"
+    crowded = crowded_spans(text, formatted_spans(text))
+    assert [text[start:end] for _, start, end in crowded] == [*text.split()[3:5], "+1 (555) 010-0199"]
+
+
 def test_patterns_and_identifiers_vouch_for_each_other_in_turn(spark):
     seeded = [f"Please ring me on +44 20 7946 0{number:03} any day" for number in range(20)]
     second_hand = [f"020 7946 09{number:02}" for number in range(5)]
