@@ -98,13 +98,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences of 4096 tokens."""
-    return packing_layout(documents(spark, data_dir))
+    return pack(training_pieces(documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Return where each piece of the documents lies in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Return the pieces that training sequences are made of, with their ids and a checksum of those."""
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,14 +75,14 @@ def test_sequences_hold_exactly_the_ids_of_odd_documents(odd_docs):
 
 
 def test_no_documents_and_unfit_pieces(spark, no_docs):
-    assert queries.packing_layout(no_docs).collect() == []
+    assert pack(queries.training_pieces(no_docs), 4096).collect() == []
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack(spark.createDataFrame([(1, 0, 9)], "doc_id long, piece int, length long"), 8)
 
 
 def test_the_job_needs_at_most_one_sequence_more_than_the_tokens_fill(spark, small_data, delivered):
-    found, encode = queries.packed_pieces(spark, small_data).toArrow().to_pandas(), library_encoder("word_bpe_49k.json", 1)
-    expected = []
+    found = queries.packed_pieces(spark, small_data).toArrow().to_pandas()
+    encode, expected = library_encoder("word_bpe_49k.json", 1), []
     for row in delivered:
         ids = np.array(encode(row["text"]), "<u4")
         pieces = enumerate(np.split(ids, range(4096, len(ids), 4096)))
