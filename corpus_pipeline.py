@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
 the columns they were given. An empty table passes through as an empty table.
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.jaccard import drop_near_duplicates
 from clickloom.llm.language import keep_known_languages, learn_profiles
+from clickloom.llm.packing import pack
 from clickloom.llm.personal_data import find_personal_data, redact
-from clickloom.llm.queries import documents, packing_layout
+from clickloom.llm.queries import SEQUENCE_TOKENS, documents, training_pieces
 from clickloom.runtime import materialize
 
 
@@ -36,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return, for each piece of each document, its place in a sequence of 4096 tokens."""
-    return packing_layout(docs)
+    """Return the token ids of each piece of each document, and its place in a sequence of 4096 tokens."""
+    return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
