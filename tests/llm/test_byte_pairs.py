@@ -25,7 +25,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 
 def by_tiktoken(coder):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def encoded(coder, texts):

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from clickloom.llm.queries import documents
 from clickloom.runtime import materialize
-from tests.llm.corpora import CLASHING, library_encoder
+from tests.llm.corpora import CLASHING, as_ids, library_encoder
 from tests.support import rows_of
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, delivered, tmp_path):
-    prose = sorted({row["text"]: row for row in delivered if row["n_chars"] > 1_500}.values(), key=lambda row: row["doc_id"])
+    by_text = {row["text"]: row for row in delivered if row["n_chars"] > 1_500}
+    prose = sorted(by_text.values(), key=lambda row: row["doc_id"])
     words = [[word for word in row["text"].split() if word.isalpha()] for row in prose[:20]]
     clean = {doc_id: " ".join(own[::-1][doc_id::2]) for doc_id, own in enumerate(words)}
     clean[20] = " ".join(sum(words, []) * 3)
@@ -34,9 +35,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, delive
     assert {row.doc_id for row in in_language.collect()} - {None} == {*clean, *copies, *private}
     assert sorted(rows_of(distinct.select("doc_id", "text"))) == list((clean | private).items())
     final = clean | {50: private[50].replace("ann@example.com", "[EMAIL]")}
-    assert rows_of(redacted.select("doc_id", "text", "n_chars"), "doc_id") == [(*row, len(row[1])) for row in final.items()]
-    encode = library_encoder("word_bpe_49k.json", 1)
-    assert dict(rows_of(packed.groupBy("doc_id").sum("length"))) == {key: len(encode(text)) for key, text in final.items()}
+    expected = [(doc_id, text, len(text)) for doc_id, text in final.items()]
+    assert rows_of(redacted.select("doc_id", "text", "n_chars"), "doc_id") == expected
+    encode, restored = library_encoder("word_bpe_49k.json", 1), {}
+    for piece in packed.orderBy("piece").collect():
+        restored.setdefault(piece.doc_id, []).extend(as_ids(piece.ids))
+    assert restored == {doc_id: encode(text) for doc_id, text in final.items()}
 
 
 def test_an_empty_corpus_runs_through(spark, small_data, tmp_path):

@@ -66,7 +66,10 @@ def edited_copies():
 
 
 @repeatable
-@given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=12), st.fractions("1/9", 1, max_denominator=9))
+@given(
+    st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=12),
+    st.fractions("1/9", 1, max_denominator=9),
+)
 def test_the_trie_finds_exactly_the_similar_sets(sets, threshold):
     sets = [{20 * element + more for element in members for more in range(element + 9)} for members in sets]
     arrays, sizes = [np.array(sorted(members)) for members in sets], np.array(list(map(len, sets)))
@@ -77,7 +80,8 @@ def test_the_trie_finds_exactly_the_similar_sets(sets, threshold):
 
 
 def test_length_bounds_prune_most_of_the_trie():
-    sets, sizes = [np.arange(100 * number, 100 * number + size) for number, size in enumerate(range(1, 99))], np.arange(1, 99)
+    sizes = np.arange(1, 99)
+    sets = [np.arange(100 * size, 101 * size) for size in sizes]
     trie = SetTrie(sets, sizes)
     assert len(list(trie.matches(sets, sizes, Fraction(9, 10)))) == len(sets)
     assert trie.visits < 0.1 * len(sets) ** 2

@@ -14,6 +14,8 @@ from clickloom.llm.personal_data import find_personal_data, redact
 from tests.llm.corpora import ODD_TEXTS, frame_of, repeatable
 from tests.support import rows_of
 
+PARTS = [*"a@.+- (é01", "b.c", "1.2.", "256", "0255", "4111 1111 1111 1111", "+1 555"]
+
 
 def digits(value):
     return [int(char) for char in value if char.isdigit()]
@@ -37,12 +39,13 @@ def by_plain_rules(text):
 
 
 @settings(repeatable, max_examples=1_500)
-@given(st.lists(st.sampled_from([*"a@.+- (é01", "b.c", "1.2.", "256", "0255", "4111 1111 1111 1111", "+1 555"]), max_size=16))
+@given(st.lists(st.sampled_from(PARTS), max_size=16))
 def test_formats_equal_the_plain_rules_and_candidates_avoid_them(parts):
     text = "".join(parts)
     spans = formatted_spans(text)
     assert spans == by_plain_rules(text)
-    assert not any(start < last and first < end for start, end in candidate_spans(text, spans) for _, first, last in spans)
+    for start, end in candidate_spans(text, spans):
+        assert not any(start < last and first < end for _, first, last in spans)
 
 
 @pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "1 ", "+1(", "a.", "1-1a ", "(", "a/"])

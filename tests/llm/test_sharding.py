@@ -30,7 +30,8 @@ def shard_of(placed, ids, shards):
 )
 def test_quotas_overfill_no_shard(demand, room):
     quotas, left = move_quotas(demand, room)
-    assert all(min(wanted, demand.get(move[::-1], 0)) <= quotas.get(move, 0) <= wanted for move, wanted in demand.items())
+    for move, wanted in demand.items():
+        assert min(wanted, demand.get(move[::-1], 0)) <= quotas.get(move, 0) <= wanted
     for shard in range(4):
         arrivals = sum(quota * ((target == shard) - (source == shard)) for (source, target), quota in quotas.items())
         assert left[shard] == room[shard] - arrivals >= 0
@@ -71,7 +72,8 @@ def test_no_documents_and_no_shards(no_docs):
 def test_the_job_keeps_equal_texts_together_where_they_fit(spark, small_data, delivered):
     found = rows_of(queries.document_shards(spark, small_data))
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in delivered}
-    assert {row[:4] for row in found} == {(key, len(text) + 16, zlib.crc32(text), "rows") for key, text in texts.items()}
+    described = {(doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in texts.items()}
+    assert {row[:4] for row in found} == described
     shards = shard_of([(row[0], row[4], row[5]) for row in found], texts, 40)
     fitting = {text for text, copies in Counter(texts.values()).items() if 1 < copies <= len(texts) // 40}
     together = [len({shards[key] for key in texts if texts[key] == text}) == 1 for text in fitting]
