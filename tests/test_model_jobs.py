@@ -14,7 +14,12 @@ from tests.support import rank_auc, run_sql
 pytestmark = pytest.mark.slow
 
 FAMILY = ["p_depth3", "p_depth4", "p_depth5"]
-LONG_JOBS = [models.clicks_to_submission, models.select_features, models.resume_feature_search, models.multi_model_blend]
+LONG_JOBS = [
+    models.clicks_to_submission,
+    models.multi_model_blend,
+    models.resume_feature_search,
+    models.select_features,
+]
 
 
 @pytest.fixture(scope="module")

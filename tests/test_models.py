@@ -162,7 +162,8 @@ def test_the_cross_validated_score_follows_from_the_out_of_fold_rows(rows):
 def test_out_of_fold_predictions_never_saw_their_own_labels(rows):
     members = {"p": stacking.Member(settings(max_trees=1), FEATURES)}
     flipped = rows.withColumn("is_attributed", F.expr("is_attributed != (fold = 0)"))
-    honest, tampered = (stacking.predict_out_of_fold(one, members, "id")[["id", "fold", "p"]] for one in (rows, flipped))
+    predicted = (stacking.predict_out_of_fold(each, members, "id") for each in (rows, flipped))
+    honest, tampered = (each.drop("is_attributed") for each in predicted)
     assert rows_of(honest.where("fold = 0"), "id") == rows_of(tampered.where("fold = 0"), "id")
     assert rows_of(honest.where("fold = 1"), "id") != rows_of(tampered.where("fold = 1"), "id")
 

@@ -175,7 +175,8 @@ def test_a_stop_within_a_level_neither_loses_nor_repeats_a_score(spark, tmp_path
     FeatureSearch(spark, str(tmp_path)).run(scorer, "abc")
     assert asked == ["a", "b", "c", "ab", "ac"]
     trials = FeatureSearch(spark, str(tmp_path)).run(scorer, "d", StopRule(threshold=1)).trials()
-    assert ["".join(trial.features) for trial in trials.orderBy("step").collect()] == asked == list(dict.fromkeys(asked))
+    assert ["".join(trial.features) for trial in trials.orderBy("step").collect()] == asked
+    assert len(set(asked)) == len(asked)
 
 
 def test_scores_before_a_failure_are_saved(spark, tmp_path):
