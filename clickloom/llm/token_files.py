@@ -15,6 +15,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -41,6 +42,13 @@ _SEGMENT = pa.schema(
         "blocks": pa.list_(pa.binary()),
     }
 )
+# The blocks will not compress further, and small row groups bound what a reader holds.
+_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 # Spark numbers part files with five digits; beyond that, name order would no longer be document order.
 _MOST_FILES = 99_999
@@ -72,10 +80,8 @@ def write_token_files(
 
     wanted = -(-docs.count() // documents_per_file)
     file_count = min(max(wanted, spark.sparkContext.defaultParallelism), _MOST_FILES)
-    ordered = identified_texts(docs).repartitionByRange(file_count, "doc_id").sortWithinPartitions("doc_id")
-    # The blocks will not compress further, and small row groups bound what a reader holds.
-    options = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
-    ordered.mapInArrow(compress, from_arrow_schema(_SEGMENT)).write.options(**options).parquet(path)
+    ordered = _in_id_ranges(identified_texts(docs), file_count)
+    ordered.mapInArrow(compress, from_arrow_schema(_SEGMENT)).write.options(**_FILE_OPTIONS).parquet(path)
 
     totals = dict(_segments(spark, path).groupBy("part").sum("n_tokens").collect())
     manifest = {"format": FORMAT, "end_id": end_id, "file_tokens": [totals.get(part, 0) for part in range(file_count)]}
@@ -111,6 +117,15 @@ def read_token_files(spark: SparkSession, path: str, id_range: tuple[int, int] |
     return touched.mapInArrow(decompress, schema).where(F.col("doc_id").between(*id_range))
 
 
+def _in_id_ranges(texts: DataFrame, count: int) -> DataFrame:
+    """Sort into partitions by id. Spark's own range partitioning would read all texts once more to sample the ids."""
+    placed = texts.withColumn("place", F.col("doc_id").cast("double"))
+    cuts = placed.approxQuantile("place", [part / count for part in range(1, count + 1)], 0.01 / count)
+    ranges = Bucketizer(splits=[-np.inf, *sorted(set(cuts or [0.0])), np.inf], inputCol="place", outputCol="part")
+    part = F.least(F.col("part").cast("int"), F.lit(count - 1))
+    return ranges.transform(placed).repartitionById(count, part).sortWithinPartitions("doc_id").select(*texts.columns)
+
+
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(path)
 
