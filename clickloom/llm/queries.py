@@ -21,12 +21,13 @@ from clickloom.llm.language import identify_language, learn_profiles
 from clickloom.llm.packing import cut_pieces, pack
 from clickloom.llm.personal_data import find_personal_data
 from clickloom.llm.sharding import assign_shards, equal_text_links
+from clickloom.llm.simhash import fingerprint, near_documents
 from clickloom.llm.tables import identified_texts, text_rows
 from clickloom.llm.token_counts import UnigramModel, count_tokens
 from clickloom.llm.token_files import read_token_files, write_token_files
 from clickloom.llm.top_products import top_products
 from clickloom.llm.vocabulary import tokenizer_file
-from clickloom.runtime import new_workspace
+from clickloom.runtime import materialize, new_workspace
 from clickloom.sources.tables import read_table
 
 SHARDS, ROW_OVERHEAD_BYTES = 40, 16
@@ -38,6 +39,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every text and count the documents whose fingerprints differ from it in at most three bits."""
+    return near_documents(materialize(fingerprint(documents(spark, data_dir))))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the corpus into 40 shards of equal row count that keep equal texts together."""
     docs = identified_texts(documents(spark, data_dir))

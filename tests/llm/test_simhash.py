@@ -2,14 +2,16 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 import regex
 import xxhash
 
+from clickloom.llm.__main__ import main
 from clickloom.llm.simhash import fingerprint, near_documents, near_pairs
 from tests.llm.corpora import ODD_TEXTS
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 SPARK_HASH_SEED = 42
 
@@ -55,3 +57,12 @@ def test_the_tables_find_each_near_fingerprint_exactly_once(spark, capsys, radiu
     assert sorted(rows_of(pairs)) == [pair for pair in expected if pair[2] <= radius]
     pairs.explain()
     assert not regex.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_the_job_finds_equal_texts_from_the_command_line(spark, small_data, delivered, tmp_path):
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["document_fingerprints", small_data, str(tmp_path / "prints")])
+    found = dict(rows_of(spark.read.parquet(str(tmp_path / "prints")).select("doc_id", "n_near")))
+    copies = Counter(row["text"] for row in delivered)
+    assert all(found[row["doc_id"]] >= copies[row["text"]] - 1 for row in delivered)
+    assert sum(count == 0 for count in found.values()) > len(delivered) / 2
