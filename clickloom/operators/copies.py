@@ -34,7 +34,7 @@ def _split(
     rows: DataFrame, id_column: str, repeated: DataFrame, most_repeated: int, also: Column, greatest: str | None
 ) -> tuple[DataFrame, DataFrame]:
     packed = rows.select(named(id_column), F.struct(*map(named, rows.columns)), also).toDF("id", "row", "also")
-    marked = packed.transform(lookup(packed, repeated, ["id"], ["row"], most_rows=most_repeated))
+    marked = packed.transform(lookup(packed, repeated, ["id"], ["id"], most_rows=most_repeated))
     aside = (F.col("repeated") | F.col("also")).eqNullSafe(True)
     choice = F.max_by("row", F.struct(F.col("row")[greatest])) if greatest else F.first("row")
     chosen = marked.where(aside).groupBy("id").agg(choice.alias("row"))

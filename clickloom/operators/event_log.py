@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, TimestampType
 
 from clickloom.functions.columns import named, without_nan
+from clickloom.operators.slices import Slices, find_slices
 from clickloom.schema import TIME
 
 
@@ -17,10 +18,17 @@ class EventLog:
     """Timestamped rows with a unique, non-null identity that also breaks ties in time.
 
     Operators scan ``rows`` more than once, so it should be a stored table or a light view of one.
+    ``whole_keys`` promises that no group of those columns is too large for a task, and that the rows to which
+    features are attached are partitioned by them.
     """
 
     def __init__(
-        self, rows: DataFrame, ids: str | Sequence[str], time: str = TIME, row_count: int | None = None
+        self,
+        rows: DataFrame,
+        ids: str | Sequence[str],
+        time: str = TIME,
+        row_count: int | None = None,
+        whole_keys: Sequence[str] = (),
     ) -> None:
         if not isinstance(rows.schema[time].dataType, TimestampType):
             raise ValueError(f"{time} must be a timestamp, that is an instant and not text or a local time")
@@ -28,6 +36,7 @@ class EventLog:
         self.ids = (ids,) if isinstance(ids, str) else tuple(ids)
         self.time = time
         self._row_count = row_count
+        self._whole_keys = set(whole_keys)
         self._lock = threading.Lock()
 
     @property
@@ -48,6 +57,18 @@ class EventLog:
         """The total order of the events: time, then identity."""
         return [self.micros, *map(F.col, self.ids)]
 
+    def keeps_whole(self, keys: Sequence[str]) -> bool:
+        """Tell whether every group of these keys is known to lie in one task already."""
+        return bool(self._whole_keys) and self._whole_keys.issubset(keys)
+
+    def slices(
+        self, keys: Sequence[str], order: Sequence[Column], echoes: Sequence[Sequence[Column]] = (), stretch: int = 1
+    ) -> Slices:
+        """Cut the hot groups of some keys, as ``find_slices`` describes."""
+        if self.keeps_whole(keys):
+            return Slices(tuple(keys))
+        return find_slices(self.rows, keys, order, self.row_count, echoes=echoes, stretch=stretch)
+
     def is_fractional(self, column: str) -> bool:
         """Tell whether a column can hold fractions."""
         return isinstance(self.rows.schema[column].dataType, FractionalType)

@@ -35,18 +35,21 @@ Features = Mapping[str, Feature] | Iterable[Feature]
 
 # These compute all features of one key set together; the other operators take one feature at a time.
 _SHARED_OPERATORS = (group_aggregates, rolling_aggregates, click_gaps)
+_ORDERED = (RollingAggregate, ClickGap)
 
 
 def add_features(log: EventLog, features: Features) -> DataFrame:
     """Return the log's rows with one column per feature, which replaces any column of that name.
 
-    Features with few keys come first, so that those with more keys can reuse their partitioning.
+    If the features that need ordered groups have keys in common, the ordinary values of those keys are shuffled
+    once for every feature that includes them. Only the rows of hot values go through each operator's own slices.
     """
     features = by_name(features)
     working_names = {name: f"_feature{index}" for index, name in enumerate(features)}
-    preparations = _preparations(log, {working_names[name]: feature for name, feature in features.items()})
-    steps = run_concurrently(log.rows.sparkSession, lambda prepare: prepare(), preparations)
-    return log.rows.transform(chain(steps)).select(
+    others = {working_names[name]: feature for name, feature in features.items()}
+    shared, family = _family(others)
+    rows = _with_family(log, shared, {name: others.pop(name) for name in family}) if family else log.rows
+    return rows.transform(_prepare(log, others)).select(
         *(named(column) for column in log.rows.columns if column not in features),
         *(F.col(working).alias(name) for name, working in working_names.items()),
     )
@@ -59,12 +62,36 @@ def by_name(features: Features) -> dict[str, Feature]:
     return {feature.default_name: feature for feature in features}
 
 
+def _family(features: Mapping[str, Feature]) -> tuple[list[str], list[str]]:
+    """Return the keys that all ordered features share, and the features that would save a shuffle by using them."""
+    ordered = [set(feature.keys) for feature in features.values() if isinstance(feature, _ORDERED)]
+    shared = set.intersection(*ordered) if ordered else set()
+    kinds = {name: (_operator(feature), frozenset(feature.keys)) for name, feature in features.items()}
+    family = [name for name, (operator, keys) in kinds.items() if operator in _SHARED_OPERATORS and shared <= keys]
+    return sorted(shared), family if shared and len({kinds[name] for name in family}) > 1 else []
+
+
+def _with_family(log: EventLog, shared: list[str], features: Mapping[str, Feature]) -> DataFrame:
+    hot_keys = log.slices(shared, [F.lit(0)])
+    ordinary = EventLog(log.rows.where(~hot_keys.is_hot), log.ids, log.time, log.row_count, whole_keys=shared)
+    rows = ordinary.rows.repartition(*shared).transform(_prepare(ordinary, features))
+    if not hot_keys:
+        return rows
+    hot = EventLog(log.rows.where(hot_keys.is_hot), log.ids, log.time, log.row_count)
+    return rows.unionByName(hot.rows.transform(_prepare(hot, features)))
+
+
+def _prepare(log: EventLog, features: Mapping[str, Feature]) -> Transform:
+    return chain(run_concurrently(log.rows.sparkSession, lambda prepare: prepare(), _preparations(log, features)))
+
+
 def _preparations(log: EventLog, features: Mapping[str, Feature]) -> list[Callable[[], Transform]]:
     batches = defaultdict(dict)
     for name, feature in sorted(features.items(), key=lambda item: _turn(item[1])):
         batches[_operator(feature), tuple(sorted(feature.keys))][name] = feature
     # Key sets of which only the size is wanted share their passes, if there are several.
     plain = [kind for kind, batch in batches.items() if all(one == GroupAggregate(one.keys) for one in batch.values())]
+    plain = [kind for kind in plain if not log.keeps_whole(kind[1])]
     sized = {name: kind[1] for kind in plain for name in batches.pop(kind)} if len(plain) > 1 else {}
     preparations = []
     for (operator, keys), batch in batches.items():
@@ -76,8 +103,8 @@ def _preparations(log: EventLog, features: Mapping[str, Feature]) -> list[Callab
 
 
 def _turn(feature: Feature) -> tuple[bool, int]:
-    """Order features so that windows shuffle the rows before joins widen them."""
-    return not isinstance(feature, (RollingAggregate, ClickGap)), len(feature.keys)
+    """Let windows shuffle the rows before joins widen them, and few keys go first so that more can reuse that."""
+    return not isinstance(feature, _ORDERED), len(feature.keys)
 
 
 def _operator(feature: Feature) -> Callable[..., Transform]:

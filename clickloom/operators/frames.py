@@ -22,7 +22,7 @@ from clickloom.functions import moments
 from clickloom.functions.columns import floor_to
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.running import MERGEABLE, THROUGH_ROW, merge_parts
-from clickloom.operators.slices import SLICE, Slices, find_slices
+from clickloom.operators.slices import SLICE, Slices
 from clickloom.runtime import Transform, parallelism
 
 MICROS = "_micros"
@@ -67,7 +67,7 @@ def trailing_aggregates(log: EventLog, keys: Sequence[str], measures: Mapping[st
 def frame_slices(log: EventLog, keys: Sequence[str], widths: Iterable[int], stretch: int = 1) -> Slices:
     """Cut hot keys so that no slice sees too many events arrive or expire."""
     echoes = [expiry_position(log, log.micros + width) for width in widths]
-    return find_slices(log.rows, keys, log.order, log.row_count, echoes=echoes, stretch=stretch)
+    return log.slices(keys, log.order, echoes, stretch)
 
 
 def expiry_position(log: EventLog, micros: Column) -> list[Column]:

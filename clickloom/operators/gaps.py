@@ -11,7 +11,7 @@ from clickloom.operators.definitions import ClickGap
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.joins import join_on_keys
 from clickloom.operators.running import WHOLE_KEY, Running, running_aggregates
-from clickloom.operators.slices import SLICE, Slices, find_slices
+from clickloom.operators.slices import SLICE, Slices
 from clickloom.runtime import Transform, chain
 
 # Added to every encoded gap, so that 0 is free to mean "no next click".
@@ -23,7 +23,7 @@ _LARGEST_BROADCAST_SHIFT = 16
 
 def click_gaps(log: EventLog, keys: Sequence[str], features: Mapping[str, ClickGap]) -> Transform:
     """Prepare gap features of one key set, which share a shuffle and a sort."""
-    slices = find_slices(log.rows, keys, log.order, log.row_count)
+    slices = log.slices(keys, log.order)
     shifts = sorted({feature.shift for feature in features.values()})
     neighbours = {shift: f"_neighbour{index}" for index, shift in enumerate(shifts)}
     near = {shift: name for shift, name in neighbours.items() if abs(shift) <= _LARGEST_BROADCAST_SHIFT}

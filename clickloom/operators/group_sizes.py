@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import named
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.joins import broadcast_rows, lookup
-from clickloom.operators.slices import SLICE, find_slices
+from clickloom.operators.slices import SLICE
 from clickloom.runtime import Transform, chain, materialize
 
 KeySets = Mapping[str, Sequence[str]]
@@ -67,7 +67,7 @@ def _by_lookups(log: EventLog, key_sets: KeySets) -> list[Transform]:
 def _by_windows(log: EventLog, key_sets: KeySets) -> Transform:
     """Scatter hot values of the shared keys over slices. A guest row tells each group what its other slices hold."""
     shared, scatter = _shared_keys(key_sets), [F.xxhash64(*log.ids)]
-    slices = find_slices(log.rows, shared, scatter, log.row_count)
+    slices = log.slices(shared, scatter)
     further = {name: [key for key in keys if key not in shared] for name, keys in key_sets.items()}
     guests = []
     if slices:

@@ -1,21 +1,20 @@
 """Aggregates over an event's whole group.
 
 Groups are reduced with map-side combining and the result is joined back, so a hot key costs no more
-than any other rows.
+than any other rows. Groups that lie together already are aggregated in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.operators.definitions import GroupAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.joins import lookup
 from clickloom.operators.running import WHOLE_KEY, Running, running_aggregates
-from clickloom.operators.slices import find_slices
 from clickloom.runtime import Transform
 
 _BUILT_IN = {
@@ -34,6 +33,9 @@ _BUILT_IN = {
 
 def group_aggregates(log: EventLog, keys: Sequence[str], features: Mapping[str, GroupAggregate]) -> Transform:
     """Prepare any number of built-in aggregates, other than the median, in one pass."""
+    if log.keeps_whole(keys):
+        in_place = {name: _aggregate(log, feature, Window.partitionBy(*keys)) for name, feature in features.items()}
+        return lambda rows: rows.withColumns(in_place)
     columns = (_aggregate(log, feature).alias(name) for name, feature in features.items())
     return join_back(log, log.rows.groupBy(*keys).agg(*columns), keys)
 
@@ -47,7 +49,7 @@ def group_median(log: EventLog, name: str, feature: GroupAggregate) -> Transform
         keys,
         [F.col("_value")],
         {"_through": Running("sum", F.col("_count")), "_total": Running("sum", F.col("_count"), WHOLE_KEY)},
-        find_slices(log.rows, keys, [value], log.row_count),
+        log.slices(keys, [value]),
     )
     half = F.col("_total") / 2
     middle = progress(counts).where(half.between(F.col("_through") - F.col("_count"), F.col("_through")))
@@ -64,13 +66,20 @@ def join_back(log: EventLog, summary: DataFrame, keys: Sequence[str]) -> Transfo
     return lookup(log.rows, summary, keys, log.ids, most_rows=log.row_count)
 
 
-def _aggregate(log: EventLog, feature: GroupAggregate) -> Column:
+def _aggregate(log: EventLog, feature: GroupAggregate, window: WindowSpec | None = None) -> Column:
     value, function = log.value(feature.column), _BUILT_IN[feature.aggregator]
+
+    def of_group(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
     if feature.aggregator in ("first", "last"):
         untimed_last = F.struct(F.isnull(log.time), *log.order)
-        return function(value, F.when(value.isNotNull(), untimed_last))
+        return of_group(function(value, F.when(value.isNotNull(), untimed_last)))
     if feature.aggregator in ("std", "var"):
         # Merging partial moments can leave floating-point dust where all values are equal.
-        constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-        return F.when(constant, 0.0).otherwise(function(value))
-    return function(value)
+        constant = (of_group(F.count(value)) > 1) & (of_group(F.min(value)) == of_group(F.max(value)))
+        return F.when(constant, 0.0).otherwise(of_group(function(value)))
+    if feature.aggregator == "nunique" and window is not None:
+        rank = F.when(value.isNotNull(), F.dense_rank().over(window.orderBy(value.asc_nulls_last())))
+        return F.zeroifnull(of_group(F.max(rank))).cast("long")
+    return of_group(function(value))

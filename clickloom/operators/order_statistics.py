@@ -23,7 +23,7 @@ from clickloom.operators import frames
 from clickloom.operators.definitions import PythonReducer, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.frames import EXPIRY_SLICE, MICROS
-from clickloom.operators.slices import SLICE, Slices, find_slices
+from clickloom.operators.slices import SLICE, Slices
 from clickloom.runtime import Transform
 
 _BAND = "_band"
@@ -46,7 +46,7 @@ def rolling_rank(log: EventLog, name: str, feature: RollingAggregate) -> Transfo
     the event's own band, so value counts stay small even if every value is different.
     """
     keys, width, value = feature.keys, feature.minutes * MICROS_PER_MINUTE, _number(log, feature.column)
-    bands = find_slices(log.rows, keys, [value], log.row_count)
+    bands = log.slices(keys, [value])
     has_value, rank, lower = value.isNotNull(), StructField(name, LongType()), StructField("_lower", LongType())
     if not bands:
         add_rank = _frame_statistic(log, bands, width, value, range_order.count_at_most, rank)

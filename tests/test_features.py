@@ -68,6 +68,11 @@ def test_sizes_of_several_key_sets(check, key_sets):
     check(list(map(GroupAggregate, key_sets)))
 
 
+def test_features_that_share_a_shuffle(check):
+    grouped = [GroupAggregate("ip", name, "app") for name in AGGREGATORS]
+    check([*grouped, GroupAggregate(["app", "ip"]), RollingAggregate("ip", 2), ClickGap(["ip", "app"])])
+
+
 def test_rolling_aggregates_of_several_lengths(check):
     names = [name for name in AGGREGATORS if name not in ("median", "nunique")]
     check([RollingAggregate("ip", minutes, name, "app") for name in names for minutes in (1, 7)])

@@ -99,10 +99,16 @@ def test_sizes_of_key_sets_with_a_common_key_take_one_shuffle_of_the_log(spark,
     assert len(shuffled) > 1 and sum("log_pos" in columns for columns in shuffled) == 1
 
 
-def test_shared_group_sizes_still_split_the_hot_key(spark, skewed_log):
+def test_ordinary_addresses_are_shuffled_once_for_all_their_features(skewed_log):
+    features = [GroupAggregate("ip", "nunique", "app"), RollingAggregate("ip", 5), ClickGap(["ip", "app"])]
+    assert plan_of(add_features(skewed_log, [*features, GroupAggregate(["app", "ip"])])).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("fine", [GroupAggregate(["ip", "app"]), ClickGap(["ip", "app"])], ids=repr)
+def test_features_that_share_a_shuffle_still_split_the_hot_key(spark, skewed_log, fine):
     settings = {**cluster_paths(200), "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_settings(spark, settings):
-        result = add_features(skewed_log, {"coarse": GroupAggregate("ip"), "fine": GroupAggregate(["ip", "app"])})
+        result = add_features(skewed_log, {"coarse": GroupAggregate("ip"), "fine": fine})
         loads = result.groupBy(F.spark_partition_id()).agg(F.count("fine"), F.max("coarse")).collect()
     assert max(load[1] for load in loads) < ROWS / 10 and max(load[2] for load in loads) == ROWS / 3
 
