@@ -6,14 +6,13 @@ from pathlib import Path
 import pytest
 
 from clickloom import build_session
-from tests.support import cluster_paths, session_settings
+from tests.support import QUICK_SESSION, cluster_paths, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        **QUICK_SESSION,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from both UTC and the audience, and with summer time: no result may depend on it.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.joins import BROADCAST_BYTES_SETTING
@@ -19,6 +21,15 @@ from clickloom.operators.slices import SLICE_ROWS_SETTING
 
 CLICK_SCHEMA = "log_pos long, ip long, app int, device int, os int, channel int, click_time timestamp"
 
+# On tiny tables the time goes into compiling and into small files, which these settings cut down.
+QUICK_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Midnight in Asia/Shanghai, on 7 November.
 MIDNIGHT = datetime(2017, 11, 6, 16, tzinfo=UTC)
 
@@ -94,3 +105,15 @@ def rank_auc(scores: pd.Series, labels: pd.Series) -> float:
     labels = labels.astype(bool)
     positives, negatives = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, test: Callable, compute: Callable) -> Iterator[Callable]:
+    """Start ``compute(name)`` for all selected cases of a test, as small jobs mostly wait. Yields a getter."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(4)
+    try:
+        started = {name: pool.submit(compute, name) for name in names}
+        yield lambda name: started[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)

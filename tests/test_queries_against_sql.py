@@ -1,11 +1,12 @@
 """Every job that has SQL beside it must return what DuckDB makes of that SQL."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from clickloom.cli import ready_made_jobs
-from tests.support import assert_same_table, cluster_paths, run_sql, session_settings
+from tests.support import assert_same_table, cluster_paths, run_sql, session_settings, side_by_side
 
 JOBS = ready_made_jobs()
 SQL = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
@@ -29,13 +30,32 @@ SENSITIVE_TO_SKEW = [
 ]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, small_data, name):
-    assert_same_table(JOBS[name](spark, small_data).toArrow(), run_sql(SQL[name], small_data))
+class TestAsSmallTablesRun:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, request, spark, small_data):
+        with side_by_side(request, cls.test_job_matches_its_sql, partial(run_job, spark, small_data)) as getter:
+            yield getter
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_job_matches_its_sql(self, result_of, small_data, name):
+        assert_same_table(result_of(name), run_sql(SQL[name], small_data))
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
-def test_slicing_and_salting_change_no_result(spark, small_data, name):
-    with session_settings(spark, cluster_paths(slice_rows=60)):
-        result = JOBS[name](spark, small_data).toArrow()
-    assert_same_table(result, run_sql(SQL[name], small_data))
+
+class TestAsHugeTablesRun:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, request, spark, small_data):
+        with (
+            session_settings(spark, cluster_paths(slice_rows=60)),
+            side_by_side(request, cls.test_slicing_changes_no_result, partial(run_job, spark, small_data)) as getter,
+        ):
+            yield getter
+
+    @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
+    def test_slicing_changes_no_result(self, result_of, small_data, name):
+        assert_same_table(result_of(name), run_sql(SQL[name], small_data))
+
+
+def run_job(spark, data_dir, name):
+    return JOBS[name](spark, data_dir).toArrow()
