@@ -20,20 +20,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import named
 from clickloom.llm.arrays import Ragged, bounds_of, chunks, key_runs, run_bounds
 from clickloom.llm.components import connected_components
 from clickloom.llm.fragments import extend_hash, word_hashes
 from clickloom.llm.set_trie import SetTrie
 from clickloom.llm.tables import identified, identified_texts
 from clickloom.operators.joins import lookup
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, passing_scratch
 
 _HASH_BITS = 57
 _CHUNK_BYTES = 2 << 20
 # Step 2 looks at this many times the share of its shingles that a set could lose and still have a partner.
 _WITNESS_FACTOR = 1.6
-# A set weighs at least this much, which bounds the number of sets in a slice as well as their shingles.
-_LEAST_WEIGHT = 512
+# Sets per slice. Slices that are joined within themselves are cheapest small; those that all meet, large.
+_FIRST_SLICE_SETS, _GRID_SLICE_SETS = 64, 1024
 
 
 class ShingleJoin:
@@ -50,47 +51,43 @@ class ShingleJoin:
         self._words, self._slice_shingles = words, slice_shingles
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         texts = identified_texts(docs)
-        self._summaries = materialize(self._shingled(texts, _WITNESS_FACTOR * (1 - threshold)))
-        self._copies = materialize(self._find_copies())
-        self._members = materialize(self._send_to_hubs(self._ordered_sets(_restricted(texts, self._hopeful_ids()))))
+        with passing_scratch(docs.sparkSession) as lasting:
+            summaries = materialize(self._shingled(texts, _WITNESS_FACTOR * (1 - threshold)))
+            self._sizes = lasting(summaries.select("doc_id", "n_shingles"))
+            summaries = summaries.where(F.col("n_shingles") > 0)
+            self._copies = lasting(_later_copies(summaries.select("doc_id", "digest")))
+            hopeful = lasting(self._hopeful_ids(_restricted(summaries, self._copies.select("doc_id"), "left_anti")))
+        with passing_scratch(docs.sparkSession) as lasting:
+            self._members = lasting(self._send_to_hubs(self._ordered_sets(_restricted(texts, hopeful))))
 
     def groups(self) -> DataFrame:
         """Return ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        Slices of a large hub are first joined within themselves, a few guests connecting them. Only the sets that
-        then lie outside the hub's main group meet all its other slices, so near copies cost linear time.
+        A large hub is first joined in small slices, each together with the hub's most typical set. Only the sets
+        that then lie outside the hub's main group meet all its others, so near copies of one text cost linear time.
         """
-        members, loads = self._members, self._loads(self._members)
-        home = _slice_of("slices")
-        visits_parent = (home > 0) & (F.pmod(F.xxhash64("doc_id", "hub"), F.lit(4)) == 0)
-        slices = F.when(visits_parent, F.array(home, F.shiftright(home, 1))).otherwise(F.array(home))
-        tiles = members.join(loads, "hub").withColumn("tile", F.explode(slices)).withColumn("probes", F.lit(True))
-        components = connected_components(self._join_tiles(tiles, spanning=True).drop("similarity"))
-
-        sliced = loads.where(F.col("slices") > 1)
-        if not sliced.isEmpty():
-            labelled = members.join(sliced, "hub", "left_semi").join(components, "doc_id", "left")
-            labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            sizes = labelled.groupBy("hub", "component_id").count()
-            main = materialize(sizes.groupBy("hub").agg(F.max_by("component_id", "count").alias("main")))
-            labelled = labelled.join(main, "hub")
-            outside = materialize(labelled.where(F.col("component_id") != F.col("main")).select(*members.columns))
-            if not outside.isEmpty():
-                more = self._join_tiles(self._grid(outside, members, loads), spanning=True)
-                components = connected_components(components.union(more.drop("similarity")))
-
+        with passing_scratch(self._members.sparkSession) as lasting:
+            components = lasting(self._components(self._members))
         found = self.membership().join(components.toDF("set_id", "component_id"), "set_id", "left")
         return found.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
 
     def membership(self) -> DataFrame:
         """Return ``doc_id``, ``n_shingles`` and ``set_id``, the first document that has the same non-empty set."""
-        known = self._summaries.select("doc_id", "n_shingles").join(self._copies, "doc_id", "left")
+        known = self._sizes.join(self._copies, "doc_id", "left")
         return known.withColumn("set_id", F.coalesce("set_id", "doc_id"))
 
     def pairs(self) -> DataFrame:
         """Return every link between different sets once: ``set_id``, the greater ``other_id`` and ``similarity``."""
-        tiles = self._grid(self._members, self._members, self._loads(self._members))
-        return self._join_tiles(tiles, spanning=False).distinct()
+        return self._join_tiles(self._grid(self._members, self._members), spanning=False).distinct()
+
+    def link_counts(self) -> DataFrame:
+        """Return ``doc_id`` and ``n_links``, the number of other documents that it links with, copies included."""
+        membership = self.membership()
+        sizes = materialize(membership.groupBy("set_id").count())
+        ends = self.pairs().selectExpr("stack(2, set_id, other_id, other_id, set_id) AS (own_id, set_id)")
+        partners = ends.join(sizes, "set_id").select("own_id", "count")
+        totals = sizes.union(partners).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+        return membership.join(materialize(totals), "set_id").select("doc_id", "n_links")
 
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
         """Return each set's size and digest, and those of its ``shingles`` that lie in a ``share`` of all hashes."""
@@ -107,15 +104,8 @@ class ShingleJoin:
         names = ["doc_id", "n_shingles", "digest", "shingles"]
         return texts.mapInArrow(shingle, "doc_id long, n_shingles long, digest binary, shingles array<long>")
 
-    def _find_copies(self) -> DataFrame:
-        digests = self._summaries.where(F.col("n_shingles") > 0).select("doc_id", "digest")
-        classes = digests.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-        copies = digests.join(materialize(classes.where(F.col("copies") > 1)), "digest")
-        return copies.where(F.col("doc_id") != F.col("set_id")).select("doc_id", "set_id")
-
-    def _hopeful_ids(self) -> DataFrame:
+    def _hopeful_ids(self, sets: DataFrame) -> DataFrame:
         """Return the sets that may have a partner. Whoever holds a shingle of the witnessing hash range shows it."""
-        sets = _restricted(self._summaries.where(F.col("n_shingles") > 0), self._copies.select("doc_id"), "left_anti")
         holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets")).where(F.col("sets") == 1)
         judged = sets.select("doc_id", "n_shingles").join(alone.groupBy("doc_id").count(), "doc_id", "left")
@@ -128,7 +118,8 @@ class ShingleJoin:
         counts = held.groupBy("shingle").count().where(F.col("count") > 1)
         levels = materialize(counts.select("shingle", F.floor(F.log2("count")).alias("level")))
         ordered = F.sort_array(F.collect_list(F.shiftleft("level", _HASH_BITS) + F.col("shingle")))
-        sets = held.join(levels, "shingle").groupBy("doc_id", "n_shingles").agg(ordered.alias("shingles"))
+        sets = held.join(levels, "shingle").groupBy("doc_id", "n_shingles")
+        sets = sets.agg(ordered.alias("shingles"), (F.sum("level") / F.col("n_shingles")).alias("typicality"))
         return materialize(sets.where(F.size("shingles") >= _least(self._threshold)))
 
     def _send_to_hubs(self, sets: DataFrame) -> DataFrame:
@@ -147,16 +138,42 @@ class ShingleJoin:
         hubs = prefixes.groupBy("shingle").agg(first_stored.alias("hub"), F.count("*").alias("sets"))
         hubs = materialize(hubs.where(F.isnotnull("hub") & (F.col("sets") > 1)))
         routes = prefixes.join(hubs, "shingle").groupBy("doc_id", "hub").agg(F.max("stored").alias("stored"))
-        weight = F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))
-        return sets.withColumn("weight", weight).join(routes, "doc_id")
-
-    def _loads(self, members: DataFrame) -> DataFrame:
-        slices = F.least(F.ceil(F.sum("weight") / self._slice_shingles), F.count("*"))
-        return materialize(members.groupBy("hub").agg(slices.alias("slices")))
-
-    def _grid(self, stored: DataFrame, probes: DataFrame, probe_loads: DataFrame) -> DataFrame:
+        return sets.join(routes, "doc_id")
+
+    def _components(self, members: DataFrame) -> DataFrame:
+        most_typical = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("anchor")
+        hubs = materialize(members.groupBy("hub").agg(self._slices(_FIRST_SLICE_SETS).alias("slices"), most_typical))
+        sliced = hubs.where(F.col("slices") > 1)
+        tiles = members.join(hubs, "hub").select(*members.columns, _slice_of("slices").alias("tile"))
+        if sliced.isEmpty():
+            return connected_components(self._spanning_links(tiles.withColumn("probes", F.lit(True))))
+
+        anchors = members.join(sliced.select("hub", F.col("anchor").alias("doc_id")), ["hub", "doc_id"])
+        hosts = materialize(tiles.select("hub", "tile").join(sliced, "hub", "left_semi").distinct())
+        tiles = tiles.unionByName(hosts.join(anchors.withColumn("stored", F.lit(True)), "hub"))
+        components = connected_components(self._spanning_links(tiles.withColumn("probes", F.lit(True))))
+
+        labelled = members.join(sliced, "hub", "left_semi").join(components, "doc_id", "left")
+        labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        sizes = labelled.groupBy("hub", "component_id").count()
+        main = materialize(sizes.groupBy("hub").agg(F.max_by("component_id", "count").alias("main")))
+        outside = labelled.join(main, "hub").where(F.col("component_id") != F.col("main"))
+        outside = materialize(outside.select(*members.columns))
+        if outside.isEmpty():
+            return components
+        return connected_components(components.union(self._spanning_links(self._grid(outside, members))))
+
+    def _spanning_links(self, tiles: DataFrame) -> DataFrame:
+        return self._join_tiles(tiles, spanning=True).drop("similarity")
+
+    def _slices(self, most_sets: int) -> Column:
+        by_shingles = F.least(F.ceil(F.sum("n_shingles") / self._slice_shingles), F.count("*"))
+        return F.greatest(by_shingles, F.ceil(F.count("*") / most_sets))
+
+    def _grid(self, stored: DataFrame, probes: DataFrame) -> DataFrame:
         """Give every slice of ``stored`` a tile with every slice of ``probes`` in the same hub."""
-        shape = materialize(self._loads(stored).toDF("hub", "rows").join(probe_loads.toDF("hub", "columns"), "hub"))
+        heights, widths = (side.groupBy("hub").agg(self._slices(_GRID_SLICE_SETS)) for side in (stored, probes))
+        shape = materialize(heights.toDF("hub", "rows").join(widths.toDF("hub", "columns"), "hub"))
         rows, columns = F.col("rows"), F.col("columns")
         in_row = F.sequence(_slice_of("rows") * columns, (_slice_of("rows") + 1) * columns - 1)
         in_column = F.sequence(_slice_of("columns"), rows * columns - 1, columns)
@@ -184,9 +201,10 @@ class ShingleJoin:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each group of ``ShingleJoin``."""
-    groups = ShingleJoin(docs, words, threshold).groups()
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return identified(docs).join(materialize(later), "doc_id", "left_anti").to(docs.schema)
+    with passing_scratch(docs.sparkSession) as lasting:
+        groups = ShingleJoin(docs, words, threshold).groups()
+        later = lasting(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return _restricted(identified(docs), later, "left_anti")
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -221,6 +239,12 @@ def _tile_links(tile: pa.RecordBatch, threshold: Fraction, spanning: bool) -> It
         yield labels[joined], ids[joined], np.full(joined.sum(), np.nan)
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    classes = digests.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+    copies = digests.join(materialize(classes.where(F.col("copies") > 1)), "digest")
+    return copies.where(F.col("doc_id") != F.col("set_id")).select("doc_id", "set_id")
+
+
 def _least(share: Fraction) -> Column:
     """Return the fewest shingles that make up a ``share`` of the row's set."""
     scaled = F.col("n_shingles") * share.numerator + (share.denominator - 1)
@@ -232,4 +256,6 @@ def _slice_of(count: str) -> Column:
 
 
 def _restricted(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.transform(lookup(rows, ids, ["doc_id"], ["doc_id"], how=how))
+    """Keep or drop the listed documents; their texts are shuffled only if the list is too long to broadcast."""
+    packed = rows.select("doc_id", F.struct(*map(named, rows.columns)).alias("row"))
+    return packed.transform(lookup(packed, ids, ["doc_id"], ["doc_id"], how=how)).select("row.*")

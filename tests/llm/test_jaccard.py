@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 import string
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -97,6 +98,8 @@ def test_groups_and_pairs_equal_brute_force(spark, odd_rows, words, threshold, s
         assert rows_of(join.groups(), "doc_id") == expected_groups(sets, threshold)
     firsts = {frozenset(members): doc_id for doc_id, members in reversed(sets.items())}
     assert sorted(rows_of(join.pairs())) == list(links_among({at: sets[at] for at in firsts.values()}, threshold))
+    degrees = Counter(doc_id for link in links_among(sets, threshold) for doc_id in link[:2])
+    assert rows_of(join.link_counts(), "doc_id") == [(doc_id, degrees[doc_id]) for doc_id in sets]
 
 
 def test_no_documents_give_no_groups(no_docs):
