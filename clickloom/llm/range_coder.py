@@ -30,8 +30,12 @@ _RANGE_BITS, _WORD_BITS = 31, 32
 
 # Each id moves 1/32 of the weight to the order that foresaw it. The reward leaves order 0 some weight for ever.
 _RATE_BITS, _REWARD = 5, 125
-_ORDER2_SLOTS = 2048
-_RECOUNT_AT = (96, 384, 1024, 2048)
+_ORDER2_SLOTS = 512
+_RECOUNT_AT = (128, 512, 1536)
+
+_HIGH_HALF = ~0xFFFF
+_TIE_BREAK = np.array([[0], [1]], np.int32)
+_LANES_PER_STRIP = 32
 
 
 class DamagedBlock(ValueError):
@@ -70,85 +74,99 @@ def decode_blocks(frames: Sequence[bytes]) -> list[np.ndarray]:
 class _Mixture:
     """For each block, a weighted sum of three predictions of its next symbol.
 
-    Order 0 is the symbols' frequency so far. Orders 1 and 2 each name the symbol that leads a running vote among
-    those that followed the last one or two, with a confidence from 0 to 3. The weights are learned separately
-    for every combination of the two confidences and of whether the orders agree.
+    Order 0 is the symbols' frequency so far. Orders 1 and 2 each name the symbol that last followed the previous one
+    or two, with a confidence of up to 3 for how often in a row it did. The weights are learned separately for every
+    combination of the two confidences and of whether the orders agree.
+
+    Time goes into fetching from memory, so what is used together lies together. Each symbol has two neighbouring
+    cells: its order-0 interval (start, count) and the forecast that follows it. A forecast holds the start of its
+    symbol's interval, the symbol and the confidence. The forecasts of order 2 come after those, hashed by context.
     """
 
     def __init__(self, alphabets: Sequence[np.ndarray], history: np.ndarray) -> None:
         lanes = np.arange(len(alphabets))
         self._history, self._counted = history, 0
         self._sizes = np.array([len(alphabet) for alphabet in alphabets])
-        self._first = bounds_of(self._sizes)[:-1]
-        self._counts = np.ones(self._sizes.sum(), np.int32)
-        self._symbols = (np.arange(len(self._counts)) - np.repeat(self._first, self._sizes)).astype(np.int16)
+        self._bounds = bounds_of(self._sizes)
+        self._counts = np.ones(self._bounds[-1], np.int32)
+        self._symbols = (np.arange(len(self._counts)) - np.repeat(self._bounds[:-1], self._sizes)).astype(np.int16)
 
-        self._votes = np.zeros(len(self._counts) + len(lanes) * _ORDER2_SLOTS, np.int16)
-        self._vote_tables = np.stack([self._first, len(self._counts) + lanes * _ORDER2_SLOTS])
-        self._contexts = np.zeros((2, len(lanes)), np.int16)
+        self._cells = np.zeros(2 * len(self._counts) + len(lanes) * _ORDER2_SLOTS, np.int32)
+        self._first_cell, self._first_slot = 2 * self._bounds[:-1], 2 * len(self._counts) + lanes * _ORDER2_SLOTS
+        self._slots = np.stack([self._first_cell + 1, self._first_slot])
+        self._previous = np.zeros(len(lanes), np.int16)
+        self._masses = np.empty((2, len(lanes)), np.int32)
 
-        _, second, first = np.indices((2, 4, 4)).reshape(3, -1)
-        initial = np.stack([first, second], axis=1).astype("<i2") * 256
-        self._weights = np.tile(initial.view("<i4").ravel(), len(lanes))
-        self._weight_tables = lanes * len(initial)
+        _, second, first = np.indices((2, 4, 4), np.int32).reshape(3, -1)
+        self._weights = np.tile((second << 16 | first) << 8, len(lanes))
+        self._first_case = (lanes * len(first)).astype(np.int32)
 
     def predict(self, step: int) -> None:
         """Prepare the distribution of the symbol at ``step``."""
         if step == 0 or step in _RECOUNT_AT:
             self._recount(step)
-        self._slots = self._vote_tables + self._contexts
-        self._entries = self._votes.take(self._slots)
-        self._leaders, self._confidence = self._entries >> 2, self._entries & 3
-        agreed = self._leaders[0] == self._leaders[1]
-        self._case = self._weight_tables + (self._confidence[0] + self._confidence[1] * 4 + agreed * np.int16(16))
+        forecasts = self._cells.take(self._slots)
+        self._named, self._confidence = forecasts >> 16, forecasts & 3
+        differ = np.minimum(self._named[0] ^ self._named[1], 1)
+        self._case = (self._first_case + self._confidence[0] + (self._confidence[1] + differ * 4) * 4).astype(np.intp)
         self._both = self._weights.take(self._case)
-        first, second = self._both & 0xFFFF, self._both >> 16
-        self._masses = first << _SHARE_BITS, second << _SHARE_BITS
-        self._unit = ((1 << _WEIGHT_BITS) - first - second) * self._share >> 2
+        first = np.left_shift(self._both, 16, out=self._masses[0])
+        second = np.bitwise_and(self._both, _HIGH_HALF, out=self._masses[1])
+        self._unit = ((1 << _TOTAL_BITS) - first - second >> _SHARE_BITS) * self._share >> 2
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """Return the symbol whose interval holds ``point``, by taking the two leaders' extra mass out of it."""
+        """Return the symbol whose interval holds ``point``, by taking the two forecasts' mass out of it."""
         if self._symbol_of_count is None:
             self._symbol_of_count = np.repeat(self._symbols, self._counts)
-        first, second = self._masses
-        past = point - (self._intervals.take(self._first + self._leaders) >> 16) * self._unit
-        second_leads = self._leaders[1] < self._leaders[0]
-        past[0] -= second * second_leads
-        past[1] -= first * ~second_leads
-        past &= ~(past >> 31)
-        count = (point - np.minimum(past[0], first) - np.minimum(past[1], second)) / self._unit
-        return self._symbol_of_count.take(self._first_count + np.minimum(count.astype(np.int32), self._last_count))
+        ahead = self._masses[::-1] & (self._named[::-1] - self._named - _TIE_BREAK) >> 31
+        passed = np.minimum(np.maximum(point - self._named * self._unit - ahead, 0), self._masses)
+        count = np.minimum((point - passed[0] - passed[1]) / self._unit, self._last_count)
+        return self._symbol_of_count.take(self._first_count + count.astype(np.intp))
 
     def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the symbol's predicted interval, and adapt to having seen it."""
-        first, second = self._masses
-        hit, earlier = self._leaders == symbol, self._leaders < symbol
-        interval = self._intervals.take(self._first + symbol)
-        start = (interval >> 16) * self._unit + first * earlier[0] + second * earlier[1]
-        width = (interval & 0xFFFF) * self._unit + first * hit[0] + second * hit[1]
-
-        reward = hit[1] * np.int32(_REWARD << 16) + (hit[0] > hit[1]) * np.int32(_REWARD)
+        place = self._first_cell + symbol * 2
+        interval = self._cells.take(place)
+        below = interval >> 16
+        distance = self._named - below
+        # Conditions are masks of all bits or none, which keeps every operation within one integer type.
+        earlier = distance >> 31
+        hit = distance - 1 >> 31 ^ earlier
+        before, own = self._masses & earlier, self._masses & hit
+        start = below * self._unit + before[0] + before[1]
+        width = (interval & 0xFFFF) * self._unit + own[0] + own[1]
+
+        reward = np.maximum(hit[0] & _REWARD, hit[1] & _REWARD << 16)
         self._weights[self._case] = self._both - (self._both >> _RATE_BITS & 0x07FF07FF) + reward
-        stays = hit | (self._confidence > 1)
-        voted = self._entries + ((hit & (self._confidence < 3)).view(np.int8) - (~hit).view(np.int8))
-        newcomer = symbol * 4 + 1
-        self._votes[self._slots] = newcomer + (voted - newcomer) * stays
-        self._contexts[1] = (self._contexts[0] * 797 + symbol) & (_ORDER2_SLOTS - 1)
-        self._contexts[0] = symbol
+        forecasts = (interval & _HIGH_HALF | symbol * 4 + 1) + np.minimum(self._confidence, hit & 2)
+        self._cells[self._slots.ravel()] = forecasts.ravel()
+        np.add(place, 1, out=self._slots[0])
+        np.add(self._first_slot, self._previous * 797 + symbol & _ORDER2_SLOTS - 1, out=self._slots[1])
+        self._previous = symbol
         return start, width
 
     def _recount(self, step: int) -> None:
         """Bring order 0 up to date. Doing so a few times per block keeps its lookups to one step."""
-        for lane in range(0, len(self._first), 64):
-            first = self._first[lane : lane + 64]
-            seen = np.bincount((self._history[self._counted : step, lane : lane + 64] + (first - first[0])).ravel())
-            self._counts[first[0] : first[0] + len(seen)] += seen
-        below, totals = bounds_of(self._counts)[:-1], (self._sizes + step).astype(np.int32)
-        self._first_count, self._last_count = below[self._first], totals - 1
-        self._intervals = (below - np.repeat(self._first_count, self._sizes)).astype(np.int32) << 16 | self._counts
+        totals = (self._sizes + step).astype(np.int32)
+        self._first_count, self._last_count = bounds_of(totals)[:-1], totals - 1.0
         self._share = (4 << _SHARE_BITS) // totals
+        for lane in range(0, len(totals), _LANES_PER_STRIP):
+            self._recount_strip(slice(lane, lane + _LANES_PER_STRIP), step)
         self._counted, self._symbol_of_count = step, None
 
+    def _recount_strip(self, lanes: slice, step: int) -> None:
+        sizes, low = self._sizes[lanes], self._bounds[lanes.start]
+        first, counts = bounds_of(sizes)[:-1], self._counts[low : low + sizes.sum()]
+        counts += np.bincount((self._history[self._counted : step, lanes] + first).ravel(), minlength=len(counts))
+        below = counts.cumsum(dtype=np.int32) - counts
+        starts = below - np.repeat(below[first], sizes) << 16
+        intervals, order1 = self._cells[2 * low : 2 * (low + len(counts))].reshape(-1, 2).T
+        order2 = self._cells[self._first_slot[lanes.start] :][: len(sizes) * _ORDER2_SLOTS].reshape(len(sizes), -1)
+        intervals[:] = starts | counts
+        for forecasts, offsets in ((order1, np.repeat(first, sizes)), (order2, first[:, None])):
+            forecasts &= 0xFFFF
+            forecasts |= starts.take(offsets + (forecasts >> 2))
+
 
 class _Encoder:
     """Narrows one interval per block. Words leave with their carry, which is settled at the end."""
@@ -232,8 +250,8 @@ def _to_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndar
 def _flipped(matrix: np.ndarray) -> np.ndarray:
     """Transpose in strips that stay in the processor's cache."""
     flipped = np.empty(matrix.shape[::-1], matrix.dtype)
-    for row in range(0, len(matrix), 32):
-        flipped[:, row : row + 32] = matrix[row : row + 32].T
+    for row in range(0, len(matrix), _LANES_PER_STRIP):
+        flipped[:, row : row + _LANES_PER_STRIP] = matrix[row : row + _LANES_PER_STRIP].T
     return flipped
 
 

@@ -52,7 +52,7 @@ _FILE_OPTIONS = {
 
 # Spark numbers part files with five digits; beyond that, name order would no longer be document order.
 _MOST_FILES = 99_999
-_BLOCKS_AT_ONCE = 1024
+_BLOCKS_AT_ONCE = 1400
 
 
 def write_token_files(
