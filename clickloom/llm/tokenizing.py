@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, compress
-from operator import methodcaller
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +27,6 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-_SPACE_MARK = "Ġ"
-_WORDS_PER_CALL = 64
-
 
 class DocumentTokenizer:
     """Encodes whole texts without special tokens, whose strings count as ordinary text, and appends ``end_id``.
@@ -84,13 +80,6 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     chunk_bytes = DICTIONARY_BYTES
 
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        vocabulary, self._suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
-        marked = methodcaller("endswith", self._suffix) if self._suffix else methodcaller("startswith", _SPACE_MARK)
-        self._is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._is_edge[list(compress(vocabulary.values(), map(marked, vocabulary)))] = True
-
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         fragments = Fragments.of(texts)
         pages = [self._encode_page(page.view(pa.string())) for page in fragments.pages()]
@@ -101,19 +90,24 @@ class _WordEncoder(_TextEncoder):
     def _encode_page(self, fragments: pa.Array) -> pa.Array:
         plain = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
         plain = plain.to_numpy(False)
-        encoded = self._together(fragments.filter(plain)), self._each(fragments.filter(~plain).to_numpy(False))
+        encoded = self._plain_words(fragments.filter(plain)), self._each(fragments.filter(~plain).to_numpy(False))
         places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
         return pa.concat_arrays([ids.to_binary() for ids in encoded]).take(places)
 
-    def _together(self, words: pa.Array) -> Ragged:
-        """Encode plain words many to a call, and tell them apart by the tokens that begin or end a word."""
-        words = words.to_numpy(False).tolist()
-        lines = ("".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL))
-        ids = self._each(lines).values
-        edges = np.flatnonzero(self._is_edge[ids])
-        if len(edges) != len(words):
+    def _plain_words(self, words: pa.Array) -> Ragged:
+        """Hand words of letters straight to the model, once the pre-tokenizer has shown that it would not split any."""
+        tokenizer, words = self._tokenizer, words.to_numpy(False)
+        text = tokenizer.normalizer.normalize_str("".join(words)) if tokenizer.normalizer else "".join(words)
+        letters, pre_tokens = set(text) - {" "}, tokenizer.pre_tokenizer.pre_tokenize_str
+        if len(pre_tokens("".join(["a", *letters]))) > 1:
             return self._each(words)
-        return Ragged(ids, np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids)))
+        spelling = {ord(letter): pre_tokens(letter)[0][0] for letter in letters}
+        spelling[ord(" ")] = " " + pre_tokens(" a")[0][0].removesuffix("a")
+        ids, bounds = [], [0]
+        for tokens in map(tokenizer.model.tokenize, text.translate(spelling).split(" ")[1:]):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, TOKEN_ID), np.array(bounds))
 
 
 def _restarts_at_word_cuts(definition: dict) -> bool:
