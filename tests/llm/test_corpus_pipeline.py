@@ -1,12 +1,15 @@
 """The pipeline's stages, each judged on what the one before it kept. The planted documents are made up."""
 
+import zlib
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from clickloom.llm.queries import documents
 from clickloom.runtime import materialize
-from tests.llm.corpora import CLASHING, as_ids, library_encoder
+from tests.llm.corpora import CLASHING, library_encoder
 from tests.support import rows_of
 
 
@@ -37,10 +40,11 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, delive
     final = clean | {50: private[50].replace("ann@example.com", "[EMAIL]")}
     expected = [(doc_id, text, len(text)) for doc_id, text in final.items()]
     assert rows_of(redacted.select("doc_id", "text", "n_chars"), "doc_id") == expected
-    encode, restored = library_encoder("word_bpe_49k.json", 1), {}
-    for piece in packed.orderBy("piece").collect():
-        restored.setdefault(piece.doc_id, []).extend(as_ids(piece.ids))
-    assert restored == {doc_id: encode(text) for doc_id, text in final.items()}
+    encode, expected = library_encoder("word_bpe_49k.json", 1), []
+    for doc_id, text in final.items():
+        ids = np.array(encode(text), "<u4")
+        expected += [(doc_id, start, zlib.crc32(ids[start : start + 4096])) for start in range(0, len(ids), 4096)]
+    assert sorted(rows_of(packed.select("doc_id", "start", "ids_crc32"))) == expected
 
 
 def test_an_empty_corpus_runs_through(spark, small_data, tmp_path):
