@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the layout of packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
 the columns they were given. An empty table passes through as an empty table.
@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of each piece of each document, and its place in a sequence of 4096 tokens."""
-    return pack(training_pieces(docs), SEQUENCE_TOKENS)
+    """Return, for each piece of each document, the checksum of its ids and its place in a sequence of 4096 tokens."""
+    return pack(training_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
 
 
 STAGES = [
