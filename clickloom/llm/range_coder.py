@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
@@ -23,18 +24,23 @@ ID_LIMIT = 1 << 24
 _HEADER = "<IHI"
 _CHECKSUM_BYTES, _HEADER_BYTES = 4, struct.calcsize(_HEADER)
 
-# The mixed probabilities add up to at most 2**_TOTAL_BITS, and the range never falls below 2**_RANGE_BITS.
-_WEIGHT_BITS, _SHARE_BITS = 12, 16
-_TOTAL_BITS = _WEIGHT_BITS + _SHARE_BITS
-_RANGE_BITS, _WORD_BITS = 31, 32
+# NumPy converts a Python number anew for every operation, which costs as much as the operation. Those that every
+# step uses are therefore arrays of no dimension.
+_int32, _int64 = partial(np.array, dtype=np.int32), partial(np.array, dtype=np.int64)
+
+# The mixed probabilities add up to at most _TOTAL: 12 bits of weight times 16 of share.
+_TOTAL_BITS, _TOTAL = _int64(28), _int32(1 << 28)
+# Whenever the range falls below _LEAST_RANGE, a word leaves the coder's window.
+_RANGE_BITS, _LEAST_RANGE, _WORD_BITS = 31, _int64(1 << 31), _int64(32)
 
 # Each id moves 1/32 of the weight to the order that foresaw it. The reward leaves order 0 some weight for ever.
-_RATE_BITS, _REWARD = 5, 125
-_ORDER2_SLOTS = 512
+_RATE_BITS, _BOTH_DECAYS, _REWARD = _int32(5), _int32(0x07FF07FF), 125
+_ORDER2_SLOTS, _ORDER2_MASK, _ORDER2_STIR = 512, _int32(511), _int32(797)
 _RECOUNT_AT = (128, 512, 1536)
 
-_HIGH_HALF = ~0xFFFF
-_TIE_BREAK = np.array([[0], [1]], np.int32)
+_HALF_BITS, _LOW_HALF, _HIGH_HALF = _int32(16), _int32(0xFFFF), _int32(~0xFFFF)
+_CONFIDENCE_BITS, _CONFIDENCES, _DISAGREEMENT = _int32(4), _int32(0b1111), _int32(0b10000)
+_ONE, _SIGN_BIT, _SPARE_SHARE_BITS = _int32(1), _int32(31), _int32(2)
 _LANES_PER_STRIP = 32
 
 
@@ -63,8 +69,8 @@ def decode_blocks(frames: Sequence[bytes]) -> list[np.ndarray]:
     model, coder = _Mixture(alphabets, symbols), _Decoder(words)
     for step in range(len(symbols)):
         model.predict(step)
-        symbols[step] = model.symbol_at(coder.point())
-        coder.narrow(*model.learn(symbols[step]))
+        symbols[step] = symbol = model.symbol_at(coder.point())
+        coder.narrow(*model.learn(symbol))
     blocks = [alphabet.take(row[:length]) for alphabet, row, length in zip(alphabets, _flipped(symbols), lengths)]
     if tuple(map(zlib.crc32, blocks)) != checksums:
         raise DamagedBlock("decoded ids do not match their checksum")
@@ -80,7 +86,8 @@ class _Mixture:
 
     Time goes into fetching from memory, so what is used together lies together. Each symbol has two neighbouring
     cells: its order-0 interval (start, count) and the forecast that follows it. A forecast holds the start of its
-    symbol's interval, the symbol and the confidence. The forecasts of order 2 come after those, hashed by context.
+    symbol's interval, the symbol and the confidence, for which each order has two bits of its own. The forecasts of
+    order 2 come after those cells, hashed by context.
     """
 
     def __init__(self, alphabets: Sequence[np.ndarray], history: np.ndarray) -> None:
@@ -91,65 +98,73 @@ class _Mixture:
         self._counts = np.ones(self._bounds[-1], np.int32)
         self._symbols = (np.arange(len(self._counts)) - np.repeat(self._bounds[:-1], self._sizes)).astype(np.int16)
 
-        self._cells = np.zeros(2 * len(self._counts) + len(lanes) * _ORDER2_SLOTS, np.int32)
+        def by_order(first: int, second: int) -> np.ndarray:
+            return np.repeat(_int32([[first], [second]]), len(lanes), axis=1)
+
+        self._cells = np.full(2 * len(self._counts) + len(lanes) * _ORDER2_SLOTS, 0, np.int32)
         self._first_cell, self._first_slot = 2 * self._bounds[:-1], 2 * len(self._counts) + lanes * _ORDER2_SLOTS
-        self._slots = np.stack([self._first_cell + 1, self._first_slot])
-        self._previous = np.zeros(len(lanes), np.int16)
-        self._masses = np.empty((2, len(lanes)), np.int32)
+        self._slots = self._first_slots = np.stack([self._first_cell + 1, self._first_slot])
+        self._contexts, self._masses, self._nothing = by_order(0, 0), by_order(0, 0), by_order(0, 0)
+        self._least_confidence, self._most_added = by_order(1, 1 << 2), by_order(2, 2 << 2)
+        self._rewards, self._tie_break = by_order(_REWARD, _REWARD << 16), by_order(0, 1)
+        self._previous = np.zeros(len(lanes), np.int32)
 
         _, second, first = np.indices((2, 4, 4), np.int32).reshape(3, -1)
         self._weights = np.tile((second << 16 | first) << 8, len(lanes))
-        self._first_case = (lanes * len(first)).astype(np.int32)
+        self._first_case = _int32(lanes * len(first))
 
     def predict(self, step: int) -> None:
         """Prepare the distribution of the symbol at ``step``."""
         if step == 0 or step in _RECOUNT_AT:
             self._recount(step)
-        forecasts = self._cells.take(self._slots)
-        self._named, self._confidence = forecasts >> 16, forecasts & 3
-        differ = np.minimum(self._named[0] ^ self._named[1], 1)
-        self._case = (self._first_case + self._confidence[0] + (self._confidence[1] + differ * 4) * 4).astype(np.intp)
-        self._both = self._weights.take(self._case)
-        first = np.left_shift(self._both, 16, out=self._masses[0])
-        second = np.bitwise_and(self._both, _HIGH_HALF, out=self._masses[1])
-        self._unit = ((1 << _TOTAL_BITS) - first - second >> _SHARE_BITS) * self._share >> 2
+        self._forecasts = forecasts = self._cells.take(self._slots, mode="wrap")
+        self._named = forecasts >> _HALF_BITS
+        difference = forecasts[0] ^ forecasts[1]
+        case = np.minimum(difference, difference & _CONFIDENCES | _DISAGREEMENT)
+        self._case = (self._first_case + case).astype(np.intp)
+        self._both = self._weights[self._case]
+        first = np.left_shift(self._both, _HALF_BITS, self._masses[0])
+        second = np.bitwise_and(self._both, _HIGH_HALF, self._masses[1])
+        self._unit = (_TOTAL - first - second >> _HALF_BITS) * self._share >> _SPARE_SHARE_BITS
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """Return the symbol whose interval holds ``point``, by taking the two forecasts' mass out of it."""
         if self._symbol_of_count is None:
             self._symbol_of_count = np.repeat(self._symbols, self._counts)
-        ahead = self._masses[::-1] & (self._named[::-1] - self._named - _TIE_BREAK) >> 31
-        passed = np.minimum(np.maximum(point - self._named * self._unit - ahead, 0), self._masses)
-        count = np.minimum((point - passed[0] - passed[1]) / self._unit, self._last_count)
-        return self._symbol_of_count.take(self._first_count + count.astype(np.intp))
+        is_earlier = self._named - self._named[::-1] - self._tie_break >> _SIGN_BIT
+        starts = self._named * self._unit + (self._masses & is_earlier)[::-1]
+        passed = np.minimum(np.maximum(point - starts, self._nothing), self._masses)
+        count = (point - passed[0] - passed[1]).astype(np.float64) / self._unit.astype(np.float64)
+        place = self._first_count + np.minimum(count.astype(np.int32), self._last_count)
+        return self._symbol_of_count[place.astype(np.intp)]
 
     def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the symbol's predicted interval, and adapt to having seen it."""
-        place = self._first_cell + symbol * 2
-        interval = self._cells.take(place)
-        below = interval >> 16
+        symbol = symbol.astype(np.int32)
+        own_cells = np.add(symbol, symbol, self._contexts[0])
+        np.bitwise_and(self._previous * _ORDER2_STIR + symbol, _ORDER2_MASK, self._contexts[1])
+        interval = self._cells[self._first_cell + own_cells.astype(np.intp)]
+        below = interval >> _HALF_BITS
         distance = self._named - below
         # Conditions are masks of all bits or none, which keeps every operation within one integer type.
-        earlier = distance >> 31
-        hit = distance - 1 >> 31 ^ earlier
-        before, own = self._masses & earlier, self._masses & hit
+        earlier = distance >> _SIGN_BIT
+        hit = distance - _ONE >> _SIGN_BIT ^ earlier
+        before, own, rewards = self._masses & earlier, self._masses & hit, self._rewards & hit
         start = below * self._unit + before[0] + before[1]
-        width = (interval & 0xFFFF) * self._unit + own[0] + own[1]
+        width = (interval & _LOW_HALF) * self._unit + own[0] + own[1]
 
-        reward = np.maximum(hit[0] & _REWARD, hit[1] & _REWARD << 16)
-        self._weights[self._case] = self._both - (self._both >> _RATE_BITS & 0x07FF07FF) + reward
-        forecasts = (interval & _HIGH_HALF | symbol * 4 + 1) + np.minimum(self._confidence, hit & 2)
-        self._cells[self._slots.ravel()] = forecasts.ravel()
-        np.add(place, 1, out=self._slots[0])
-        np.add(self._first_slot, self._previous * 797 + symbol & _ORDER2_SLOTS - 1, out=self._slots[1])
-        self._previous = symbol
-        return start, width
+        decayed = self._both - (self._both >> _RATE_BITS & _BOTH_DECAYS)
+        self._weights[self._case] = decayed + np.maximum(rewards[0], rewards[1])
+        confidence = self._least_confidence + np.minimum(self._forecasts & _CONFIDENCES, self._most_added & hit)
+        self._cells[self._slots.ravel()] = (interval & _HIGH_HALF | symbol << _CONFIDENCE_BITS | confidence).ravel()
+        self._slots, self._previous = self._first_slots + self._contexts.astype(np.intp), symbol
+        return start.astype(np.int64), width.astype(np.int64)
 
     def _recount(self, step: int) -> None:
         """Bring order 0 up to date. Doing so a few times per block keeps its lookups to one step."""
         totals = (self._sizes + step).astype(np.int32)
-        self._first_count, self._last_count = bounds_of(totals)[:-1], totals - 1.0
-        self._share = (4 << _SHARE_BITS) // totals
+        self._first_count, self._last_count = _int32(bounds_of(totals)[:-1]), totals - 1
+        self._share = (1 << _HALF_BITS + _SPARE_SHARE_BITS) // totals
         for lane in range(0, len(totals), _LANES_PER_STRIP):
             self._recount_strip(slice(lane, lane + _LANES_PER_STRIP), step)
         self._counted, self._symbol_of_count = step, None
@@ -159,13 +174,13 @@ class _Mixture:
         first, counts = bounds_of(sizes)[:-1], self._counts[low : low + sizes.sum()]
         counts += np.bincount((self._history[self._counted : step, lanes] + first).ravel(), minlength=len(counts))
         below = counts.cumsum(dtype=np.int32) - counts
-        starts = below - np.repeat(below[first], sizes) << 16
+        starts = below - np.repeat(below[first], sizes) << _HALF_BITS
         intervals, order1 = self._cells[2 * low : 2 * (low + len(counts))].reshape(-1, 2).T
         order2 = self._cells[self._first_slot[lanes.start] :][: len(sizes) * _ORDER2_SLOTS].reshape(len(sizes), -1)
         intervals[:] = starts | counts
         for forecasts, offsets in ((order1, np.repeat(first, sizes)), (order2, first[:, None])):
-            forecasts &= 0xFFFF
-            forecasts |= starts.take(offsets + (forecasts >> 2))
+            forecasts &= _LOW_HALF
+            forecasts |= starts.take(offsets + (forecasts >> _CONFIDENCE_BITS))
 
 
 class _Encoder:
@@ -181,7 +196,7 @@ class _Encoder:
         unit = self._range >> _TOTAL_BITS
         self._low += unit * start
         self._range = unit * width
-        self._shift(((self._range < 1 << _RANGE_BITS) & self._open).nonzero()[0])
+        self._shift(((self._range < _LEAST_RANGE) & self._open).nonzero()[0])
 
     def finish(self, lanes: np.ndarray) -> None:
         self._shift(lanes)
@@ -192,15 +207,16 @@ class _Encoder:
         lanes = np.concatenate(self._lanes)
         words = np.concatenate(self._words).view(np.uint64)[np.argsort(lanes, kind="stable")]
         words >>= _RANGE_BITS
-        carrying = np.flatnonzero(words >= 1 << _WORD_BITS)
+        carry = 1 << int(_WORD_BITS)
+        carrying = np.flatnonzero(words >= carry)
         while len(carrying):
-            words[carrying] -= 1 << _WORD_BITS
+            words[carrying] -= carry
             words[carrying - 1] += 1
-            carrying = carrying[words[carrying - 1] >= 1 << _WORD_BITS] - 1
+            carrying = carrying[words[carrying - 1] >= carry] - 1
         return np.split(words.astype("<u4"), np.cumsum(np.bincount(lanes))[:-1])
 
     def _shift(self, lanes: np.ndarray) -> None:
-        low = self._low.take(lanes)
+        low = self._low[lanes]
         self._lanes.append(lanes.astype(np.min_scalar_type(len(self._low))))
         self._words.append(low)
         self._low[lanes] = (low & (1 << _RANGE_BITS) - 1) << _WORD_BITS
@@ -216,19 +232,19 @@ class _Decoder:
         self._feed = words[:-1] << _RANGE_BITS | words[1:] >> 1
         first = bounds_of([len(block) for block in blocks])[:-1]
         self._code = words[first].astype(np.int64) << _RANGE_BITS | words[first + 1] >> 1
-        self._next = first + 1
+        self._next, self._last_point = first + 1, _int32(_TOTAL - 1)
         self._range = np.full(len(blocks), np.iinfo(np.int64).max)
 
     def point(self) -> np.ndarray:
         self._unit = self._range >> _TOTAL_BITS
-        return (self._code.view(np.uint64) // self._unit.view(np.uint64)).astype(np.int32) & (1 << _TOTAL_BITS) - 1
+        return (self._code.view(np.uint64) // self._unit.view(np.uint64)).astype(np.int32) & self._last_point
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
         self._code -= self._unit * start
         self._range = self._unit * width
-        lanes = (self._range < 1 << _RANGE_BITS).nonzero()[0]
-        places = self._next.take(lanes)
-        self._code[lanes] = self._code.take(lanes) << _WORD_BITS | self._feed.take(places, mode="clip")
+        lanes = (self._range < _LEAST_RANGE).nonzero()[0]
+        places = self._next[lanes]
+        self._code[lanes] = self._code[lanes] << _WORD_BITS | self._feed.take(places, mode="clip")
         self._range[lanes] <<= _WORD_BITS
         self._next[lanes] = places + 1
 
