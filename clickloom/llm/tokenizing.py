@@ -26,12 +26,16 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# How byte-level vocabularies spell the byte 0, which no word of letters holds.
+_FENCE = "\u0100"
+_RUN_WORDS = 48
 
 
 class DocumentTokenizer:
     """Encodes whole texts without special tokens, whose strings count as ordinary text, and appends ``end_id``.
 
-    If the tokenizer is one that provably starts afresh at word cuts, it sees each distinct word of a batch once.
+    If the tokenizer is one that provably starts afresh at word cuts, it sees each distinct word of a batch once, and
+    only if the batch before did not have it.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -80,13 +84,27 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     chunk_bytes = DICTIONARY_BYTES
 
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._known, self._known_ids = pa.array([b""]), pa.array([b""])
+        self._bare_model, self._fence_id = Tokenizer(self._tokenizer.model), _fence_id(self._tokenizer)
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         fragments = Fragments.of(texts)
-        pages = [self._encode_page(page.view(pa.string())) for page in fragments.pages()]
-        table = Ragged.of(pa.concat_arrays([*pages, pa.array([b""])]), TOKEN_ID)
+        self._learn(fragments)
+        table = Ragged.of(self._known_ids, TOKEN_ID)
         for rows, codes in fragments.parts():
             yield rows, codes.expand(table)
 
+    def _learn(self, fragments: Fragments) -> None:
+        """Make these the known fragments, encoding only those that are not known yet."""
+        places = pc.index_in(fragments.distinct, self._known).fill_null(-1).to_numpy(False, writable=True)
+        new = places < 0
+        places[new] = len(self._known) + np.arange(new.sum())
+        pages = fragments._replace(distinct=fragments.distinct.filter(new)).pages()
+        ids = pa.concat_arrays([self._known_ids, *(self._encode_page(page.view(pa.string())) for page in pages)])
+        self._known, self._known_ids = fragments.distinct, ids.take(places)
+
     def _encode_page(self, fragments: pa.Array) -> pa.Array:
         plain = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
         plain = plain.to_numpy(False)
@@ -103,12 +121,33 @@ class _WordEncoder(_TextEncoder):
             return self._each(words)
         spelling = {ord(letter): pre_tokens(letter)[0][0] for letter in letters}
         spelling[ord(" ")] = " " + pre_tokens(" a")[0][0].removesuffix("a")
+        spelled = text.translate(spelling).split(" ")[1:]
+        return self._merged_singly(spelled) if self._fence_id is None else self._merged_in_runs(spelled)
+
+    def _merged_singly(self, words: list[str]) -> Ragged:
         ids, bounds = [], [0]
-        for tokens in map(tokenizer.model.tokenize, text.translate(spelling).split(" ")[1:]):
+        for tokens in map(self._tokenizer.model.tokenize, words):
             ids += [token.id for token in tokens]
             bounds.append(len(ids))
         return Ragged(np.array(ids, TOKEN_ID), np.array(bounds))
 
+    def _merged_in_runs(self, words: list[str]) -> Ragged:
+        """A call costs more than a word's merges, so many words share one, each followed by the fence."""
+        runs = (_FENCE.join([*words[first : first + _RUN_WORDS], ""]) for first in range(0, len(words), _RUN_WORDS))
+        rows = (self._bare_model.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(rows), TOKEN_ID)
+        fences = ids == self._fence_id
+        return Ragged(ids[~fences], np.r_[0, np.flatnonzero(fences) - np.arange(len(words))])
+
+
+def _fence_id(tokenizer: Tokenizer) -> int | None:
+    """Return the fence's id if no merge reaches across it and the model treats a word's ends like its middle."""
+    model = tokenizer.model
+    if model.end_of_word_suffix or model.continuing_subword_prefix or model.ignore_merges:
+        return None
+    holding = [token for token in tokenizer.get_vocab(with_added_tokens=False) if _FENCE in token]
+    return model.token_to_id(_FENCE) if holding == [_FENCE] else None
+
 
 def _restarts_at_word_cuts(definition: dict) -> bool:
     normalizers = _steps(definition.get("normalizer"), "normalizers")

@@ -34,6 +34,24 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(name):
         assert tokenized(tokenizer_file(name), batch) == list(map(encode, batch))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_that_the_batch_before_had_keep_their_ids(name):
+    texts = ["one two three", "three two größer\x00", "", "two three", "two three", "four"]
+    batches = (pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts))
+    found = [ids.values.tolist() for _, ids in DocumentTokenizer(tokenizer_file(name), 1)(batches)]
+    assert found == list(map(library_encoder(name, 1), texts))
+
+
+def test_words_are_not_fenced_by_a_byte_that_merges(tmp_path):
+    definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
+    model = definition["model"]
+    model["vocab"]["o\u0100"] = max(model["vocab"].values()) + 2
+    model["merges"].insert(0, "o \u0100" if isinstance(model["merges"][0], str) else ["o", "\u0100"])
+    path, texts = tmp_path / "merging.json", ["one two go\x00 so"]
+    path.write_text(json.dumps(definition))
+    assert tokenized(path, texts) == list(map(library_encoder(path, 1), texts))
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
