@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def to_bins(columns: Sequence[np.ndarray], edges: Edges) -> np.ndarray:
     return np.array(bins, np.uint8)
 
 
+def distinct_bins(columns: Sequence[pa.Array], edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different combinations of bins in a batch, and which of them each row has."""
+    bins = to_bins([column.to_numpy() for column in columns], edges)
+    keys = np.ascontiguousarray(bins.T).view(f"V{len(edges)}").ravel()
+    _, firsts, rows = np.unique(keys, return_index=True, return_inverse=True)
+    return bins.take(firsts, axis=1), rows
+
+
 def _typical_values(sample: np.ndarray, bins: int) -> np.ndarray:
     """Take quantiles, counting no value for more than one bin, so that dominant values waste none."""
     values, counts = np.unique(sample[np.isfinite(sample)], return_counts=True)

@@ -92,7 +92,7 @@ class Booster:
         while (missing := tree_count - self._model.tree_count) > 0:
             grow_stage = _grow_in_task if self._blocks.getNumPartitions() == 1 else _grow_across_tasks
             growth = Growth((), self._growing)
-            finished, self._growing = grow_stage(self._blocks, growth, min(missing, _TREES_PER_STAGE), self._settings)
+            finished, self._growing = grow_stage(self._blocks, growth, missing, self._settings)
             self._model = replace(self._model, trees=self._model.trees + finished)
             self._update_blocks(operator.methodcaller("after", finished))
         return self._model.first_trees(tree_count)
@@ -109,8 +109,9 @@ class Booster:
 
 
 def _grow_across_tasks(blocks: RDD, growth: Growth, count: int, settings: BoostingSettings) -> Growth:
+    """Every pass applies the stage's finished trees anew, so a stage may end before ``count`` is reached."""
     levels = math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_REDUCER))
-    while len(growth.finished) < count:
+    while len(growth.finished) < min(count, _TREES_PER_STAGE):
         summaries = blocks.map(lambda block, growth=growth: growth.summary(block, settings))
         growth = growth.advanced(summaries.treeReduce(operator.add, levels), settings)
     return growth

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -10,15 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.binning import Edges, feature_values, to_bins
+from clickloom.models.binning import Edges, distinct_bins, feature_values
 from clickloom.models.trees import Split, Tree, sigmoid
 from clickloom.runtime import ship_with_tasks
 from clickloom.sources import files
 
 ship_with_tasks(__name__)
 
-_FEW_POSITIVES = 4096
-
 
 @dataclass(frozen=True)
 class DownloadModel:
@@ -44,7 +41,7 @@ class DownloadModel:
 
         @F.arrow_udf("double")
         def probability(*columns: pa.Array) -> pa.Array:
-            bins, rows = _distinct_bins(columns, edges)
+            bins, rows = distinct_bins(columns, edges)
             margins = sum((tree.predict(bins) for tree in trees), np.full(bins.shape[1], prior))
             return pa.array(sigmoid(margins)[rows])
 
@@ -54,35 +51,6 @@ class DownloadModel:
         """Add the download probability."""
         return rows.withColumn(name, self.probability())
 
-    def scores_by_round(self, examples: DataFrame, first_round: int = 1) -> DataFrame:
-        """Count the examples' ``positives`` and ``negatives`` by ``round_no`` and the ``score`` they have after it.
-
-        The features are the examples' first columns. Equal scores are merged within each batch. If few examples have
-        positives, so are all scores between two of theirs, which changes no comparison between the classes.
-        """
-        edges, trees = self.edges, self.trees
-        names = ["round_no", "score", "positives", "negatives"]
-        examples = examples.select(*examples.columns[: len(edges)], *names[2:])
-        positives = examples.where(F.col("positives") > 0).limit(_FEW_POSITIVES + 1).toArrow()
-        are_few = positives.num_rows <= _FEW_POSITIVES
-        landmarks = to_bins([column.to_numpy() for column in positives.columns[:-2]], edges)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins, rows = _distinct_bins(batch.columns[:-2], edges)
-                classes = [np.bincount(rows, column.to_numpy()) for column in batch.columns[-2:]]
-                margins, marks = np.zeros(bins.shape[1]), np.zeros(landmarks.shape[1])
-                for round_no, tree in enumerate(trees, 1):
-                    margins += tree.predict(bins)
-                    marks += tree.predict(landmarks)
-                    if round_no >= first_round:
-                        scores = _places_among(np.unique(marks), margins) if are_few else margins
-                        scores, places = np.unique(scores, return_inverse=True)
-                        counts = (np.bincount(places, clicks).astype(np.int64) for clicks in classes)
-                        yield pa.record_batch([np.full(len(scores), round_no, np.int32), scores, *counts], names)
-
-        return examples.mapInArrow(count, "round_no int, score double, positives long, negatives long")
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its feature list to a new JSON file, which appears complete or not at all."""
         files.write_json(spark, path, asdict(replace(self, edges=tuple(own[1:] for own in self.edges))))
@@ -97,16 +65,3 @@ class DownloadModel:
         )
         edges = tuple((-np.inf, *own) for own in saved["edges"])
         return cls(tuple(saved["features"]), edges, saved["prior"], tuple(trees))
-
-
-def _places_among(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Number the marks and the gaps between them in ascending order."""
-    return (marks.searchsorted(values, "left") + marks.searchsorted(values, "right")).astype(np.float64)
-
-
-def _distinct_bins(columns: Sequence[pa.Array], edges: Edges) -> tuple[np.ndarray, np.ndarray]:
-    """Return the different combinations of bins in a batch, and which of them each row has."""
-    bins = to_bins([column.to_numpy() for column in columns], edges)
-    keys = np.ascontiguousarray(bins.T).view(f"V{len(edges)}").ravel()
-    _, firsts, rows = np.unique(keys, return_index=True, return_inverse=True)
-    return bins.take(firsts, axis=1), rows

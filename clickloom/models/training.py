@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from clickloom.models.binning import feature_values
 from clickloom.models.boosting import Booster
 from clickloom.models.download_model import DownloadModel
+from clickloom.models.rounds import EvaluationSet
 from clickloom.models.settings import BoostingSettings
-from clickloom.operators.auc import grouped_auc
 from clickloom.runtime import materialize, passing_scratch
 from clickloom.schema import LABEL
 
 HELD_OUT = "held_out"
 PART = "_part"
 
-# Judging rounds takes a few shuffles however many they are, so at least so many trees are grown between looks.
+# Judging rounds takes a job of its own however many they are, so at least so many trees are grown between looks.
 _FEWEST_TREES_PER_LOOK = 50
 
 
@@ -62,25 +62,28 @@ def fit_merged(merged: DataFrame, features: Sequence[str], settings: BoostingSet
     """Boost until ``patience`` rounds in a row have not raised the holdout's AUC at all, or ``max_trees``."""
     aucs, best_rounds, best = [], [], 1
     with Booster(merged.where(~F.col(PART)), features, settings) as booster:
+        holdout = EvaluationSet(merged.where(PART), len(features))
         while True:
             horizon = max(best + settings.patience, len(aucs) + max(_FEWEST_TREES_PER_LOOK, len(aucs) // 2))
             grown = booster.grow(min(horizon, settings.max_trees))
-            for row in sorted(auc_by_round(merged, {True: grown}, len(aucs) + 1).collect()):
-                aucs.append(row.auc)
-                if row.auc is not None and row.auc > aucs[best - 1]:
-                    best = row.round_no
+            measured = dict(holdout.aucs(grown, len(aucs) + 1).collect())
+            for round_no in range(len(aucs) + 1, grown.tree_count + 1):
+                aucs.append(measured.get(round_no))
+                if aucs[-1] is not None and aucs[-1] > aucs[best - 1]:
+                    best = round_no
                 best_rounds.append(best)
-                if row.round_no in (best + settings.patience, settings.max_trees):
-                    return Fit(grown.first_trees(row.round_no), aucs, best_rounds)
+                if round_no in (best + settings.patience, settings.max_trees):
+                    return Fit(grown.first_trees(round_no), aucs, best_rounds)
 
 
 def auc_by_round(merged: DataFrame, models: Mapping[object, DownloadModel], first_round: int = 1) -> DataFrame:
     """Return ``round_no``, the part and the exact ``auc`` of each part's own model, from one pass over the examples."""
-    scores = (
-        model.scores_by_round(merged.where(F.col(PART) == part), first_round).withColumn(PART, F.lit(part))
-        for part, model in models.items()
-    )
-    return grouped_auc(reduce(DataFrame.union, scores), ["round_no", PART]).select("round_no", PART, "auc")
+
+    def measured(part: object, model: DownloadModel) -> DataFrame:
+        examples = EvaluationSet(merged.where(F.col(PART) == part), len(model.features))
+        return examples.aucs(model, first_round).select("round_no", F.lit(part).alias(PART), "auc")
+
+    return reduce(DataFrame.union, map(measured, models, models.values()))
 
 
 def learning_curve(merged: DataFrame, fit: Fit) -> DataFrame:

@@ -44,10 +44,15 @@ def grouped_auc(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(*totals, F.sum(F.col("_half_wins") + positives * 2 * F.col("_below")).alias("_half_wins"))
     )
-    auc = F.try_divide(F.col("_half_wins").cast("double"), (positives * 2 * F.col("negatives")).cast("double"))
+    auc = auc_of_wins(F.col("_half_wins"), F.col("positives"), F.col("negatives"))
     return whole.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
+def auc_of_wins(half_wins: Column, positives: Column, negatives: Column) -> Column:
+    """Return the AUC, given two ``half_wins`` for each pair ranked rightly and one for each tie."""
+    return F.try_divide(half_wins.cast("double"), (positives.cast(_PAIR_COUNT) * 2 * negatives).cast("double"))
+
+
 def roc_auc(rows: DataFrame, scores: Mapping[str, Column], label: str = LABEL) -> DataFrame:
     """Return one row per ``score_name`` with its exact AUC, over the rows that have that score and a label."""
     values = F.array(*(without_nan(score.cast("double")) for score in scores.values()))

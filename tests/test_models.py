@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.models import boosting, stacking
+from clickloom.models import boosting, rounds, stacking
 from clickloom.models.boosting import Booster
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.importance import feature_ranking
@@ -151,6 +151,24 @@ def test_growing_further_trees_finds_no_better_round_within_the_patience(rows):
     assert curve.train_auc[kept] == pytest.approx(rank_auc(fitting.probability, fitting.is_attributed))
 
 
+def test_both_plans_give_every_round_the_same_auc(model, rows, monkeypatch):
+    # So many clicks that their pairs outgrow 64 bits.
+    counts = {name: F.col(name) * 10**9 for name in boosting.CLASSES}
+    merged = merge_rows(rows, FEATURES).withColumns(counts).repartition(3)
+    in_tasks = sorted(auc_by_round(merged, {True: model, False: model}).collect())
+    monkeypatch.setattr(rounds, "_FEW_POSITIVES", 0)
+    assert sorted(auc_by_round(merged, {True: model, False: model}).collect()) == in_tasks
+    assert len(in_tasks) == 2 * model.tree_count and all(0.7 < row.auc < 1 for row in in_tasks)
+
+
+@pytest.mark.parametrize("held_out", ["false", "held_out AND NOT is_attributed", "held_out AND is_attributed"])
+def test_a_holdout_without_both_classes_ends_training_after_the_patience(rows, held_out):
+    fit = fit_merged(
+        merge_rows(rows.withColumn("held_out", F.expr(held_out)), FEATURES), FEATURES, settings(patience=2)
+    )
+    assert (fit.holdout_aucs, fit.model.tree_count) == ([None] * 3, 1)
+
+
 def test_the_cross_validated_score_follows_from_the_out_of_fold_rows(rows):
     validation = cross_validate(rows, FEATURES, QUICK)
     scored = validation.predict_out_of_fold(rows).toPandas()
