@@ -27,7 +27,6 @@ QUICK_SESSION = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Midnight in Asia/Shanghai, on 7 November.
