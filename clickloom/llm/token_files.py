@@ -52,6 +52,8 @@ _FILE_OPTIONS = {
 
 # Spark numbers part files with five digits; beyond that, name order would no longer be document order.
 _MOST_FILES = 99_999
+# Bounds the sketch that finds the files' id ranges. It only affects how even the files are.
+_FINEST_QUANTILE_ERROR = 2e-6
 _BLOCKS_AT_ONCE = 1400
 
 
@@ -120,7 +122,8 @@ def read_token_files(spark: SparkSession, path: str, id_range: tuple[int, int] |
 def _in_id_ranges(texts: DataFrame, count: int) -> DataFrame:
     """Sort into partitions by id. Spark's own range partitioning would read all texts once more to sample the ids."""
     placed = texts.withColumn("place", F.col("doc_id").cast("double"))
-    cuts = placed.approxQuantile("place", [part / count for part in range(1, count + 1)], 0.01 / count)
+    error = max(0.01 / count, _FINEST_QUANTILE_ERROR)
+    cuts = placed.approxQuantile("place", [part / count for part in range(1, count + 1)], error)
     ranges = Bucketizer(splits=[-np.inf, *sorted(set(cuts or [0.0])), np.inf], inputCol="place", outputCol="part")
     part = F.least(F.col("part").cast("int"), F.lit(count - 1))
     return ranges.transform(placed).repartitionById(count, part).sortWithinPartitions("doc_id").select(*texts.columns)
