@@ -39,14 +39,15 @@ class History:
         crowded = [value for value in partitions if len(self._live_folders(value, batch_id)) >= MOST_FOLDERS]
         if crowded:
             rows = self._merge(rows.unionByName(self.before(batch_id, crowded, rows)))
-        staged = files.staging_path(f"{self._path}/batch")
         parted = rows.withColumn(_PART, self._partition).where(F.col(_PART).isNotNull())
-        parted.hint("rebalance", _PART).write.partitionBy(_PART).parquet(staged)
-        for name in files.list_names(self._spark, staged):
-            value = int(name.partition("=")[2])
-            folder = f"{self._path}/{value}/{batch_id:010d}{_WHOLE if value in crowded else ''}"
-            if not files.exists(self._spark, folder):
-                files.rename(self._spark, f"{staged}/{name}", folder)
+        with files.temporary_folder(self._spark, self._path) as scratch:
+            staged = f"{scratch}/batch"
+            parted.hint("rebalance", _PART).write.partitionBy(_PART).parquet(staged)
+            for name in files.list_names(self._spark, staged):
+                value = int(name.partition("=")[2])
+                folder = f"{self._path}/{value}/{batch_id:010d}{_WHOLE if value in crowded else ''}"
+                if not files.exists(self._spark, folder):
+                    files.rename(self._spark, f"{staged}/{name}", folder)
 
     def _live_folders(self, value: int, batch_id: int) -> list[str]:
         names = [name for name in files.list_names(self._spark, f"{self._path}/{value}") if name < f"{batch_id:010d}"]
