@@ -11,11 +11,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.tables import identified_texts, numbered
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, passing_scratch
 
 # The demand for moves is counted per pair of shards on the way to the quotas, which this bounds.
 MOST_SHARDS = 1024
@@ -41,30 +42,20 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     """
     if not 1 <= shards <= MOST_SHARDS:
         raise ValueError(f"shards must be from 1 to {MOST_SHARDS}")
-    ids = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct())
-    share, extra = divmod(ids.count(), shards)
-    edges = _edges(links, ids)
-    linked = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree")))
-    dealt, dealt_extra = divmod(linked.count(), shards)
-    room = [share + (shard < extra) - dealt - (shard < dealt_extra) for shard in range(shards)]
-    labels = numbered(linked, "turn", [], ["doc_id"])
-    labels = materialize(labels.select("doc_id", "degree", (F.col("turn") % shards).cast("int").alias("shard")))
-
-    idle = 0
-    for round_no in range(rounds):
-        wishes = materialize(_wishes(edges, labels, towards_seniors=round_no % 2 == 0))
-        demand = {(row.shard, row.target): row["count"] for row in wishes.groupBy("shard", "target").count().collect()}
-        quotas, room = move_quotas(demand, room)
-        _log.info("round %d: %d of %d moves granted", round_no, sum(quotas.values()), sum(demand.values()))
-        if quotas:
-            labels = materialize(_moved(labels, wishes, quotas))
-        idle = 0 if quotas else idle + 1
-        if idle == 2:
-            break
-
-    unlinked = numbered(ids.join(linked, "doc_id", "left_anti"), "turn", [], ["doc_id"])
-    filled = F.size(F.filter(F.lit(list(accumulate(room))), lambda end: end <= F.col("turn")))
-    placed = materialize(labels.select("doc_id", "shard").union(unlinked.select("doc_id", filled)))
+    with passing_scratch(docs.sparkSession) as lasting:
+        ids = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct())
+        share, extra = divmod(ids.count(), shards)
+        edges = _edges(links, ids)
+        linked = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree")))
+        dealt, dealt_extra = divmod(linked.count(), shards)
+        room = [share + (shard < extra) - dealt - (shard < dealt_extra) for shard in range(shards)]
+        labels = numbered(linked, "turn", [], ["doc_id"])
+        labels = materialize(labels.select("doc_id", "degree", (F.col("turn") % shards).cast("int").alias("shard")))
+        labels, room = _propagate(edges, labels, room, rounds)
+
+        unlinked = numbered(ids.join(linked, "doc_id", "left_anti"), "turn", [], ["doc_id"])
+        filled = F.size(F.filter(F.lit(list(accumulate(room))), lambda end: end <= F.col("turn")))
+        placed = lasting(labels.select("doc_id", "shard").union(unlinked.select("doc_id", filled)))
     return numbered(placed, "slot", ["shard"], ["doc_id"])
 
 
@@ -100,30 +91,54 @@ def _edges(links: DataFrame, ids: DataFrame) -> DataFrame:
     return materialize(known.select(F.inline(F.array(*directions))).distinct())
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, towards_seniors: bool) -> DataFrame:
-    """Return the documents that would cut fewer links in a ``target`` shard, with that ``gain``.
+def _propagate(edges: DataFrame, labels: DataFrame, room: list[int], rounds: int) -> tuple[DataFrame, list[int]]:
+    """Return the linked documents' shards after the rounds, and the room that they leave.
 
     Neighbours that moved towards each other at once would just trade places. So rounds alternate between moves
-    to shards that hold a senior neighbour (more links, then smaller id) and moves to shards that hold none.
+    to shards that hold a senior neighbour and moves to shards that hold none. Wishes stand until something moves.
+    """
+    idle = 0
+    for round_no in range(rounds):
+        if not idle:
+            wishes = materialize(_wishes(edges, labels))
+            counted = wishes.groupBy("to_senior", "shard", "target").count().collect()
+        to_senior = round_no % 2 == 0
+        demand = {(row.shard, row.target): row["count"] for row in counted if row.to_senior == to_senior}
+        quotas, room = move_quotas(demand, room)
+        _log.info("round %d: %d of %d moves granted", round_no, sum(quotas.values()), sum(demand.values()))
+        if quotas:
+            labels = materialize(_moved(labels, wishes.where(F.col("to_senior") == to_senior), quotas))
+        idle = 0 if quotas else idle + 1
+        if idle == 2:
+            break
+    return labels, room
+
+
+def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return the documents that would cut fewer links in a ``target`` shard, with that ``gain``.
+
+    Each names at most the best shard with a senior neighbour (more links, then smaller id) and the best without one.
     """
     seniority = F.struct(F.col("degree"), F.bitwise_not("doc_id").alias("age"))
     neighbours = labels.select("doc_id", "shard", seniority).toDF("other_id", "target", "seniority")
     pulls = edges.join(neighbours, "other_id").groupBy("doc_id", "target")
     pulls = pulls.agg(F.count("*").alias("pull"), F.max("seniority").alias("most_senior")).join(labels, "doc_id")
     at_home = F.col("target") == F.col("shard")
-    in_turn = ~at_home & ((F.col("most_senior") > seniority) == towards_seniors)
+    to_senior = F.col("most_senior") > seniority
+    offer = F.struct("pull", "most_senior", "target", to_senior.alias("to_senior"))
     choices = pulls.groupBy("doc_id", "shard").agg(
-        F.max(F.when(in_turn, F.struct("pull", "most_senior", "target"))).alias("best"),
+        F.array(*(F.max(F.when(~at_home & side, offer)) for side in (to_senior, ~to_senior))).alias("offers"),
         F.max(F.when(at_home, F.col("pull")).otherwise(0)).alias("held"),
     )
     gain = F.col("best.pull") - F.col("held")
-    return choices.where(gain > 0).select("doc_id", "shard", "best.target", gain.alias("gain"))
+    gaining = choices.withColumn("best", F.explode("offers")).where(gain > 0)
+    return gaining.select("doc_id", "shard", "best.target", "best.to_senior", gain.alias("gain"))
 
 
 def _moved(labels: DataFrame, wishes: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
     """Grant, for each pair of shards, the quota's worth of wishes that gain most."""
-    rows = [(*move, quota) for move, quota in quotas.items()]
-    limits = F.broadcast(labels.sparkSession.createDataFrame(rows, "shard int, target int, quota long"))
+    table = pa.table([*zip(*quotas), list(quotas.values())], ["shard", "target", "quota"])
+    limits = F.broadcast(labels.sparkSession.createDataFrame(table, "shard int, target int, quota long"))
     queue = numbered(wishes, "place", ["shard", "target"], ["doc_id"], highest_first=["gain"])
     granted = queue.join(limits, ["shard", "target"]).where(F.col("place") < F.col("quota"))
     moved = labels.join(granted.select("doc_id", "target"), "doc_id", "left")
