@@ -3,7 +3,8 @@
 Identifiers with a checkable format are the seeds. The words around them are patterns, such as ``phone number: _``.
 Patterns and identifiers form a graph whose two sides score each other in turn: a pattern is as good as the share of
 all its occurrences in the corpus that hold known identifiers of one kind, and an unknown identifier is as good as
-the trusted patterns it appears in. Newly trusted identifiers vouch for further patterns in the next round.
+the trusted patterns it appears in. Newly trusted identifiers vouch for further patterns in the next round. An
+identifier vouches for a pattern once, however many copies of it there are.
 """
 
 from __future__ import annotations
@@ -156,10 +157,14 @@ def _pattern_ids(words: Ragged) -> list[np.ndarray]:
 
 
 def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """Return one edge per pattern and value, with the ``share`` of the pattern's occurrences that hold the value."""
+    """Return one edge per pattern and value, with the value's ``share`` of all that stands in the pattern.
+
+    A value counts once however often it recurs there, so copies of one document cannot outvote the rest of the corpus.
+    """
     edges = mentions.select("value", F.inline("patterns")).groupBy("pattern_id", "value")
     edges = materialize(edges.agg(F.min("pattern").alias("pattern"), F.count("*").alias("mentions")))
-    supported = materialize(edges.groupBy("pattern_id").count().where(F.col("count") >= min_support).drop("count"))
+    supported = edges.groupBy("pattern_id").agg(F.count("*").alias("values"), F.sum("mentions").alias("mentions"))
+    supported = materialize(supported.where(F.col("values") >= min_support))
 
     bit = F.shiftrightunsigned("pattern_id", 64 - _FILTER_BITS)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
@@ -177,10 +182,10 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> D
 
     counted = texts.where(F.lit(filled.num_rows > 0)).mapInArrow(count, "pattern_id long, occurrences long")
     totals = counted.groupBy("pattern_id").agg(F.sum("occurrences").alias("occurrences"))
-    totals = materialize(totals.join(supported, "pattern_id", "left_semi"))
-    # One imagined miss keeps a pattern that was seen only a few times from looking perfect.
-    share = F.col("mentions") / (F.col("occurrences") + 1)
-    return materialize(edges.join(totals, "pattern_id").select("pattern_id", "pattern", "value", share.alias("share")))
+    # A word may hold several mentions. One imagined miss keeps a rarely seen pattern from looking perfect.
+    misses = F.greatest(F.col("occurrences") - F.col("mentions"), F.lit(0)) + 1
+    shares = totals.join(supported, "pattern_id").select("pattern_id", (1 / (F.col("values") + misses)).alias("share"))
+    return materialize(edges.join(materialize(shares), "pattern_id").select("pattern_id", "pattern", "value", "share"))
 
 
 def _score_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -82,6 +82,28 @@ def test_patterns_and_identifiers_vouch_for_each_other_in_turn(spark):
     assert {"me on _", "fax: _"} <= trusted and "_ any day" not in trusted
 
 
+def test_copies_of_one_document_cannot_make_a_common_word_a_pattern(spark):
+    texts = [
+        *(f"word{number} the user{number}@example.com of word{number}" for number in range(3)),
+        *["word0 the user0@example.com of word0"] * 300,
+        *(f"all the word{number} here" for number in range(20)),
+        "we counted the 250000 sheep",
+    ]
+    findings = find_personal_data(frame_of(spark, list(enumerate(texts))))
+    assert findings.patterns.collect() == []
+    assert sorted(span.doc_id for span in findings.spans.collect()) == list(range(303))
+
+
+def test_identifiers_that_share_a_word_leave_confidences_below_one(spark):
+    listed = ",".join(f"user{number}@example.com" for number in range(8))
+    findings = find_personal_data(frame_of(spark, [(1, f"cc: {listed},ann@intranet")]))
+    (inferred,) = findings.spans.where("NOT by_format").collect()
+    # Three patterns each hold eight known values, the unknown one and the imagined miss.
+    assert (inferred.kind, inferred.confidence) == ("email", pytest.approx(1 - 0.2**3))
+    rescored = pytest.approx((8 + inferred.confidence) / 10)
+    assert [row.confidence for row in findings.patterns.collect()] == [rescored] * 3
+
+
 def test_redaction_changes_only_the_spans(spark, odd_rows):
     private = "é 10.0.0.1@example.com, +1 (555) 010-0199 or 4111-1111-1111-1111; not 4111-1111-1111-1112 or 1.2.3.256"
     docs = frame_of(spark, [*odd_rows, (50, private), (50, private)])
