@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import valid_probability
 from clickloom.models import stacking
 from clickloom.operators import auc
+from clickloom.operators.calibration import DEFAULT_EDGES, calibration_bands
 from clickloom.queries import common
 from clickloom.queries.common import SCORES
 from clickloom.runtime import new_workspace
@@ -48,6 +49,23 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.approximate_auc(read_table(spark, data_dir, "model_scores"), _valid_scores())
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each outside model's predicted with the observed download rate, by band of probability."""
+    return calibration_bands(read_table(spark, data_dir, "model_scores"), _valid_scores())
+
+
+CALIBRATION_REPORT_SQL = f"""
+WITH bands AS (
+    SELECT band::INT AS band, edges[band + 1] AS band_start, edges[band + 2] AS band_end
+    FROM (SELECT edges, unnest(range(len(edges) - 1)) AS band FROM (SELECT {list(DEFAULT_EDGES)}::DOUBLE[] AS edges)))
+SELECT score_name, band, band_start, band_end, count(*) AS clicks, count(*) FILTER (is_attributed) AS downloads,
+    avg(score) AS predicted_rate, downloads / clicks AS observed_rate,
+    avg((score - is_attributed::INT) ** 2) AS squared_error
+FROM (FROM model_scores UNPIVOT (score FOR score_name IN (score_a, score_b, score_c)))
+JOIN bands ON score >= band_start AND (score < band_end OR score = 1 AND band_end = 1)
+WHERE is_attributed IS NOT NULL GROUP BY score_name, band, band_start, band_end"""
+
+
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each feature ranks downloads by itself, as a screen before a costly search."""
     clicks = common.train_clicks(spark, data_dir)

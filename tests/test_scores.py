@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.models.stacking import compare_blends, weighted_blend
 from clickloom.operators.auc import approximate_auc, grouped_auc, roc_auc
+from clickloom.operators.calibration import calibration_bands
 from clickloom.operators.estimates import heavy_hitters
 from clickloom.queries import reports, scores
 from tests.support import rank_auc, rows_of, session_settings
@@ -25,6 +26,19 @@ def test_ties_count_half_and_missing_scores_do_not_count(spark):
     assert rows_of(approximate_auc(rows, columns), "score_name") == expected
 
 
+def test_calibration_bands_include_their_start_and_skip_unusable_rows(spark):
+    usable = [(0.0, False), (0.25, True), (0.5, False), (1.0, True)]
+    unusable = [(math.nan, True), (-1.0, True), (None, False), (0.5, None)]
+    rows, named = spark.createDataFrame(usable + unusable, "p double, is_attributed boolean"), {"model": F.col("p")}
+    assert rows_of(calibration_bands(rows, named, [0, 0.5, 1]), "band") == [
+        ("model", 0, 0.0, 0.5, 2, 1, 0.125, 0.5, 0.28125),
+        ("model", 1, 0.5, 1.0, 2, 1, 0.75, 0.5, 0.125),
+    ]
+    assert calibration_bands(rows.limit(0), named).collect() == []
+    with pytest.raises(ValueError, match="edges must rise"):
+        calibration_bands(rows, named, [0, 0.5, 0.5, 1])
+
+
 def test_auc_is_the_same_across_many_ranges(spark):
     draw = random.Random(3)
     labels = [draw.random() < 0.2 for _ in range(3_000)]
