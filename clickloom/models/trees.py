@@ -19,6 +19,8 @@ ship_with_tasks(__name__)
 # Gradients and leaf values are whole multiples of these, so their sums are exact in any order.
 _GRADIENT_STEP, _VALUE_STEP = 2.0**-20, 2.0**-30
 _LARGEST_NEWTON_STEP = 4.0
+# Trees share a histogram only while it stays this much smaller than the block. The sums are the same either way.
+_ROWS_PER_CELL = 8
 
 
 class Block(NamedTuple):
@@ -70,19 +72,14 @@ def histograms(block: Block, trees: Iterable[Tree], settings: BoostingSettings)
     chance = _rounded(sigmoid(block.margins), _GRADIENT_STEP)
     curvature = _rounded(chance * (1 - chance), _GRADIENT_STEP)
     width, parts, measures = settings.max_bins + 1, [], None
-    for tree in trees:
+    most_nodes = len(chance) // (_ROWS_PER_CELL * width) if settings.row_share == 1 else 0
+    for group in _grouped(trees, most_nodes):
         if measures is None or settings.row_share < 1:
-            positives, negatives = _drawn_clicks(block, tree, settings)
+            positives, negatives = _drawn_clicks(block, group[0], settings)
             heavy = positives * settings.positive_weight
             weighted = ((heavy + negatives) * chance - heavy, (heavy + negatives) * curvature)
             measures = [*(_rounded(measure, _GRADIENT_STEP) for measure in weighted), positives + negatives + 0.0]
-        cells = tree.route(block.bins).astype(np.intp) * width
-        sums = np.empty((len(measures), len(tree.values), len(block.bins), width))
-        for feature, bins in enumerate(block.bins):
-            places = cells + bins
-            for index, measure in enumerate(measures):
-                sums[index, :, feature] = np.bincount(places, measure, len(tree.values) * width).reshape(-1, width)
-        parts.append(sums)
+        parts += _sums_by_node(block.bins, group, measures, width)
     return np.concatenate(parts, axis=1)
 
 
@@ -121,6 +118,30 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))
 
 
+def _grouped(trees: Iterable[Tree], most_nodes: int) -> list[list[Tree]]:
+    """Group consecutive trees as long as their nodes have at most so many combinations."""
+    groups = []
+    for tree in trees:
+        if groups and math.prod(len(member.values) for member in (*groups[-1], tree)) <= most_nodes:
+            groups[-1].append(tree)
+        else:
+            groups.append([tree])
+    return groups
+
+
+def _sums_by_node(bins: np.ndarray, trees: list[Tree], measures: list[np.ndarray], width: int) -> list[np.ndarray]:
+    """Sum the rows once, by the combination of nodes that they reach, and fold that into each tree's own sums."""
+    shape = [len(tree.values) for tree in trees]
+    cells = np.ravel_multi_index([tree.route(bins) for tree in trees], shape) * width
+    sums = np.empty((len(measures), *shape, len(bins), width))
+    for feature, own in enumerate(bins):
+        places = cells + own
+        for index, measure in enumerate(measures):
+            sums[index, ..., feature, :] = np.bincount(places, measure, math.prod(shape) * width).reshape(*shape, width)
+    axes = range(1, len(trees) + 1)
+    return [sums.sum(axis=tuple(other for other in axes if other != axis)) for axis in axes]
+
+
 def _drawn_clicks(block: Block, tree: Tree, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:
     """Thin out each example's clicks, which is the same as drawing the clicks one by one."""
     if settings.row_share == 1:

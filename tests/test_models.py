@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.models import boosting, rounds, stacking
+from clickloom.models import boosting, rounds, stacking, trees
 from clickloom.models.boosting import Booster
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.importance import feature_ranking
 from clickloom.models.settings import BAGGED, PRESETS, BoostingSettings, configure_models
 from clickloom.models.training import auc_by_round, fit_merged, fit_model, learning_curve, merge_rows
 from clickloom.models.validation import cross_validate
+from clickloom.operators.calibration import unweighted
 from clickloom.operators.sampling import fold_number, holdout_flag
 from tests.support import rank_auc, rows_of, session_settings
 
@@ -112,6 +113,38 @@ def test_neither_blocks_nor_pauses_change_the_model(rows, monkeypatch):
     assert grown(merged, FEATURES, settings(), *range(1, 11)) == in_one_go
 
 
+@pytest.mark.parametrize("depth", [3, 5])
+def test_trees_that_share_a_histogram_get_the_sums_that_each_would_get_alone(depth):
+    draw, chosen = np.random.default_rng(5), settings(depth=depth)
+    bins, classes = draw.integers(0, 17, (4, 5_000), np.uint8), draw.integers(0, 3, (2, 5_000))
+    block, growth = trees.Block(0, bins, *classes, draw.normal(size=5_000)), boosting.Growth((), (trees.Tree(0),))
+    for _ in range(depth + 1):
+        together = trees.histograms(block, growth.growing, chosen)
+        alone = [trees.histograms(block, [tree], chosen) for tree in growth.growing]
+        assert np.array_equal(together, np.concatenate(alone, axis=1))
+        growth = growth.advanced(together, chosen)
+
+
+def test_losing_every_cached_block_does_not_change_the_model(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 200)
+    monkeypatch.setattr(boosting, "_STAGES_PER_CHECKPOINT", 2)
+    merged = merge_rows(rows, FEATURES)
+    with Booster(merged, FEATURES, settings()) as booster:
+        for count in range(1, 6):
+            disturbed = booster.grow(count)
+            for blocks in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+                blocks.unpersist(True)
+    assert disturbed == grown(merged, FEATURES, settings(), 5)
+
+
+def test_taking_the_class_weight_out_restores_the_observed_rate(rows):
+    chosen = replace(QUICK, positive_weight=20, rate=0.5)
+    probability = grown(merge_rows(rows, FEATURES), FEATURES, chosen, 15).probability()
+    means = map(F.avg, (probability, unweighted(probability, 20), F.col("is_attributed").cast("int")))
+    inflated, corrected, observed = rows.agg(*means).first()
+    assert inflated > 2 * observed and corrected == pytest.approx(observed, rel=0.05)
+
+
 def test_a_large_bagged_model_does_not_depend_on_the_session(spark):
     many = spark.range(150_000).selectExpr(
         *(f"pmod(hash(id, {seed}), 999) AS {name}" for seed, name in enumerate(FEATURES)),
