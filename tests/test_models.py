@@ -15,6 +15,8 @@ from clickloom.models.training import auc_by_round, fit_merged, fit_model, learn
 from clickloom.models.validation import cross_validate
 from clickloom.operators.calibration import unweighted
 from clickloom.operators.sampling import fold_number, holdout_flag
+from clickloom.runtime import shared_folder
+from clickloom.sources import files
 from tests.support import rank_auc, rows_of, session_settings
 
 FEATURES = ["strong", "weak", "noise"]
@@ -145,6 +147,13 @@ def test_taking_the_class_weight_out_restores_the_observed_rate(rows):
     assert inflated > 2 * observed and corrected == pytest.approx(observed, rel=0.05)
 
 
+def test_fitting_a_layer_leaves_no_scratch_behind(spark, rows):
+    before = files.list_names(spark, shared_folder(spark))
+    layer = stacking.fit_layer(rows, stacking.family_members({"quick": QUICK}, FEATURES))
+    assert files.list_names(spark, shared_folder(spark)) == before
+    assert layer.predict(rows).where(F.col("p_quick").between(0, 1)).count() == 6_000
+
+
 def test_a_large_bagged_model_does_not_depend_on_the_session(spark):
     many = spark.range(150_000).selectExpr(
         *(f"pmod(hash(id, {seed}), 999) AS {name}" for seed, name in enumerate(FEATURES)),
