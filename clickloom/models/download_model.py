@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.models.binning import Edges, distinct_bins, feature_values
-from clickloom.models.trees import Split, Tree, sigmoid
+from clickloom.models.trees import Split, Tree, sigmoid, with_values
 from clickloom.runtime import ship_with_tasks
 from clickloom.sources import files
 
@@ -42,7 +42,7 @@ class DownloadModel:
         @F.arrow_udf("double")
         def probability(*columns: pa.Array) -> pa.Array:
             bins, rows = distinct_bins(columns, edges)
-            margins = sum((tree.predict(bins) for tree in trees), np.full(bins.shape[1], prior))
+            margins = with_values(np.full(bins.shape[1], prior), bins, trees)
             return pa.array(sigmoid(margins)[rows])
 
         return probability(*feature_values(self.features))

@@ -64,7 +64,7 @@ def fit_merged(merged: DataFrame, features: Sequence[str], settings: BoostingSet
     with Booster(merged.where(~F.col(PART)), features, settings) as booster:
         holdout = EvaluationSet(merged.where(PART), len(features))
         while True:
-            horizon = max(best + settings.patience, len(aucs) + max(_FEWEST_TREES_PER_LOOK, len(aucs) // 2))
+            horizon = max(best + settings.patience, len(aucs) + max(_FEWEST_TREES_PER_LOOK, len(aucs) // 6))
             grown = booster.grow(min(horizon, settings.max_trees))
             measured = dict(holdout.aucs(grown, len(aucs) + 1).collect())
             for round_no in range(len(aucs) + 1, grown.tree_count + 1):

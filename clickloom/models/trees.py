@@ -6,7 +6,8 @@ Splits and leaf values follow the second-order rule of Chen and Guestrin, "XGBoo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,13 @@ from clickloom.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Gradients and leaf values are whole multiples of these, so their sums are exact in any order.
-_GRADIENT_STEP, _VALUE_STEP = 2.0**-20, 2.0**-30
+_GRADIENT_STEP, VALUE_STEP = 2.0**-20, 2.0**-30
 _LARGEST_NEWTON_STEP = 4.0
 # Trees share a histogram only while it stays this much smaller than the block. The sums are the same either way.
-_ROWS_PER_CELL = 8
+_ROWS_PER_CELL = 3
+# Arithmetic takes so many rows at a time, which stay in the processor's cache.
+_STRIP_ROWS = 16_000
+_LEAVES_PER_LOOKUP = 4096
 
 
 class Block(NamedTuple):
@@ -35,7 +39,7 @@ class Block(NamedTuple):
 
     def after(self, trees: Iterable[Tree]) -> Block:
         """Return the block with the trees' values added."""
-        return self._replace(margins=sum((tree.predict(self.bins) for tree in trees), self.margins))
+        return self._replace(margins=with_values(self.margins, self.bins, trees))
 
 
 class Split(NamedTuple):
@@ -68,20 +72,31 @@ class Tree(NamedTuple):
         return np.take(self.values, self.route(bins))
 
 
+def strips(row_count: int) -> list[slice]:
+    """Cover rows with ranges that are small enough for quick arithmetic."""
+    return [slice(first, first + _STRIP_ROWS) for first in range(0, row_count, _STRIP_ROWS)]
+
+
+def with_values(margins: np.ndarray, bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
+    """Return ``margins`` plus the trees' values, which are looked up for several trees at once."""
+    margins = margins.copy()
+    for group in _grouped(trees, min(_LEAVES_PER_LOOKUP, len(margins))):
+        values, cells = np.ravel(reduce(np.add.outer, (tree.values for tree in group))), _cells(bins, group)
+        for rows in strips(len(margins)):
+            margins[rows] += values.take(cells[rows])
+    return margins
+
+
 def histograms(block: Block, trees: Iterable[Tree], settings: BoostingSettings) -> np.ndarray:
-    """Sum gradient, curvature and clicks by node, feature and bin; the trees' nodes follow one another."""
-    chance = _rounded(sigmoid(block.margins), _GRADIENT_STEP)
-    curvature = _rounded(chance * (1 - chance), _GRADIENT_STEP)
-    width, parts, measures = settings.max_bins + 1, [], None
-    most_nodes = len(chance) // (_ROWS_PER_CELL * width) if settings.row_share == 1 else 0
-    for group in _grouped(trees, most_nodes):
-        if measures is None or settings.row_share < 1:
-            positives, negatives = _drawn_clicks(block, group[0], settings)
-            heavy = positives * settings.positive_weight
-            weighted = ((heavy + negatives) * chance - heavy, (heavy + negatives) * curvature)
-            measures = [*(_rounded(measure, _GRADIENT_STEP) for measure in weighted), positives + negatives + 0.0]
-        parts += _sums_by_node(block.bins, group, measures, width)
-    return np.concatenate(parts, axis=1)
+    """Sum gradient and curvature by node, feature and bin; the trees' nodes follow one another.
+
+    Clicks are a third sum only if a leaf needs more than one, since a split with an empty side gains nothing anyway.
+    """
+    row_count = len(block.margins)
+    chances = [_rounded(sigmoid(block.margins[rows]), _GRADIENT_STEP) for rows in strips(row_count)]
+    most_nodes = row_count // (_ROWS_PER_CELL * (settings.max_bins + 1)) if settings.row_share == 1 else 0
+    parts = (part for group in _grouped(trees, most_nodes) for part in _sums_by_node(block, group, chances, settings))
+    return np.concatenate(list(parts), axis=1)
 
 
 def deepen(tree: Tree, sums: np.ndarray, settings: BoostingSettings) -> Tree:
@@ -93,8 +108,9 @@ def deepen(tree: Tree, sums: np.ndarray, settings: BoostingSettings) -> Tree:
     def merit(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / (side[1] + settings.leaf_penalty)
 
-    allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
-    allowed &= _drawn_features(sums.shape[2], tree, settings)[:, None]
+    allowed = _drawn_features(sums.shape[2], tree, settings)[:, None]
+    if settings.min_leaf_rows > 1:
+        allowed = allowed & (np.minimum(left[2], right[2]) >= settings.min_leaf_rows)
     gains = np.where(allowed, merit(left) + merit(right) - merit(whole), 0)
     splits, children = [], []
     for node, own in enumerate(gains):
@@ -106,13 +122,13 @@ def deepen(tree: Tree, sums: np.ndarray, settings: BoostingSettings) -> Tree:
         children += left[:2, node, feature, last_bin], right[:2, node, feature, last_bin]
     gradients, curvatures = np.transpose(children)
     steps = np.clip(-gradients / (curvatures + settings.leaf_penalty), -_LARGEST_NEWTON_STEP, _LARGEST_NEWTON_STEP)
-    values = _rounded(settings.rate * steps, _VALUE_STEP)
+    values = _rounded(settings.rate * steps, VALUE_STEP)
     return Tree(tree.number, (*tree.levels, tuple(splits)), tuple(values.tolist()))
 
 
 def prior_margin(positives: float, negatives: float) -> float:
     """Return the log-odds that boosting starts from."""
-    return float(_rounded(math.log((positives + 1) / (negatives + 1)), _VALUE_STEP))
+    return float(_rounded(math.log((positives + 1) / (negatives + 1)), VALUE_STEP))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -130,17 +146,51 @@ def _grouped(trees: Iterable[Tree], most_nodes: int) -> list[list[Tree]]:
     return groups
 
 
-def _sums_by_node(bins: np.ndarray, trees: list[Tree], measures: list[np.ndarray], width: int) -> list[np.ndarray]:
+def _cells(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    """Number the combination of nodes that each row reaches."""
+    cells = np.zeros(bins.shape[1], np.min_scalar_type(math.prod(len(tree.values) for tree in trees)))
+    for tree in trees:
+        cells *= len(tree.values)
+        cells += tree.route(bins)
+    return cells
+
+
+def _sums_by_node(
+    block: Block, trees: Sequence[Tree], chances: Sequence[np.ndarray], settings: BoostingSettings
+) -> list[np.ndarray]:
     """Sum the rows once, by the combination of nodes that they reach, and fold that into each tree's own sums."""
-    shape = [len(tree.values) for tree in trees]
-    cells = np.ravel_multi_index([tree.route(bins) for tree in trees], shape) * width
-    sums = np.empty((len(measures), *shape, len(bins), width))
-    for feature, own in enumerate(bins):
-        places = cells + own
-        for index, measure in enumerate(measures):
-            sums[index, ..., feature, :] = np.bincount(places, measure, math.prod(shape) * width).reshape(*shape, width)
-    axes = range(1, len(trees) + 1)
-    return [sums.sum(axis=tuple(other for other in axes if other != axis)) for axis in axes]
+    shape = [len(block.bins), *(len(tree.values) for tree in trees), settings.max_bins + 1]
+    cells, (positives, negatives) = _cells(block.bins, trees), _drawn_clicks(block, trees[0], settings)
+    kinds = (complex, float) if settings.min_leaf_rows > 1 else (complex,)
+    sums = [np.zeros((shape[0], math.prod(shape[1:])), kind) for kind in kinds]
+    for rows, chance in zip(strips(len(cells)), chances):
+        measures = _measures(chance, positives[rows], negatives[rows], settings.positive_weight)
+        first_bins = cells[rows].astype(np.intp) * shape[-1]
+        for feature, own in enumerate(block.bins):
+            places = first_bins + own[rows]
+            for total, measure in zip(sums, measures):
+                np.add.at(total[feature], places, measure)
+    parts, axes = [], range(1, len(trees) + 1)
+    for axis in axes:
+        slopes, *clicks = (total.reshape(shape).sum(tuple(other for other in axes if other != axis)) for total in sums)
+        parts.append(np.stack([slopes.real, slopes.imag, *clicks]).swapaxes(1, 2))
+    return parts
+
+
+def _measures(
+    chance: np.ndarray, positives: np.ndarray, negatives: np.ndarray, positive_weight: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return gradient and curvature as the parts of one complex number, so that one addition sums both, and clicks."""
+    curvature, clicks = _rounded(chance * (1 - chance), _GRADIENT_STEP), negatives.astype(float)
+    slopes = np.empty(len(chance), complex)
+    slopes.real, slopes.imag = clicks * chance, clicks * curvature
+    mixed = np.flatnonzero(positives > 0)
+    heavy = positives[mixed] * float(positive_weight)
+    weight = heavy + clicks[mixed]
+    slopes.real[mixed] = _rounded(weight * chance[mixed] - heavy, _GRADIENT_STEP)
+    slopes.imag[mixed] = _rounded(weight * curvature[mixed], _GRADIENT_STEP)
+    clicks[mixed] += positives[mixed]
+    return slopes, clicks
 
 
 def _drawn_clicks(block: Block, tree: Tree, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:

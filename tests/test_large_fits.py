@@ -39,3 +39,15 @@ def test_thinning_equals_binomial_draws(share, tail):
     counts[::9] = 0
     expected = np.random.default_rng(2).binomial(counts, share)
     assert np.array_equal(thinned(counts, share, np.random.default_rng(2)), expected)
+
+
+def test_trees_that_are_looked_up_together_add_up_to_their_single_values():
+    draw, settings = np.random.default_rng(3), PRESETS["depth4"]
+    bins, classes = draw.integers(0, 256, (3, 40_000), np.uint8), draw.integers(0, 256, (2, 40_000), np.uint8)
+    block, growth = trees.Block(0, bins, *classes, np.zeros(40_000)), boosting.Growth((), (trees.Tree(0),))
+    for _ in range(10):
+        growth = growth.advanced(growth.summary(block, settings), settings)
+    expected = sum(tree.predict(bins) for tree in growth.finished)
+    assert np.array_equal(trees.with_values(block.margins, bins, growth.finished), expected)
+    clicks = trees.histograms(block, [trees.Tree(0)], replace(settings, min_leaf_rows=2))[2]
+    assert clicks[0, 0].sum() == classes.sum()
