@@ -32,6 +32,18 @@ def merged(rows):
     return merge_rows(rows, FEATURES)
 
 
+def test_thousands_of_positives_are_judged_without_shuffling_scores(rows, merged, monkeypatch):
+    monkeypatch.setattr(rounds, "_ROWS_AT_ONCE", 1_000)
+    with Booster(merged, FEATURES, PRESETS["depth3"]) as booster:
+        model = booster.grow(3)
+    aucs = rounds.EvaluationSet(merged, len(FEATURES)).aucs(model, first_round=2)
+    assert merged.where("positives > 0").count() > 5_000
+    assert "rangepartitioning" not in plan_of(aucs)
+    scored = {count: model.first_trees(count).predict(rows).toPandas() for count in (2, 3)}
+    expected = {count: rank_auc(own.probability, own.is_attributed) for count, own in scored.items()}
+    assert dict(aucs.collect()) == pytest.approx(expected, abs=1e-12)
+
+
 @pytest.mark.parametrize("share", [0.05, 0.5, 0.7, 0.999])
 @pytest.mark.parametrize("tail", [1.3, 2.5])
 def test_thinning_equals_binomial_draws(share, tail):
