@@ -1,9 +1,10 @@
 """Gradient boosting over all examples, which can pause after any tree and go on.
 
 MLlib's boosting cannot extend a model, so waiting for a holdout to stop improving would mean fitting again and again.
-Here executors keep the binned examples with their current log-odds. A pass sums them into histograms of fixed size,
-and only those travel. Each pass deepens several consecutive trees by one level, so a tree costs one pass, not one
-per level. Its last splits and its leaf values always rest on the exact gradients of all trees before it.
+Here executors keep the binned examples with their current log-odds. A pass sums them into one histogram of fixed size
+per task; the task that adds those up chooses the splits, and only the trees are collected. Each pass deepens several
+consecutive trees by one level, so a tree costs one pass, not one per level. Its last splits and its leaf values always
+rest on the exact gradients of all trees before it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.models.binning import bin_edges, with_bins
@@ -30,9 +31,11 @@ ship_with_tasks(__name__)
 
 CLASSES = ("positives", "negatives")
 
-# Blocks should be worth a task, yet fit in memory. Their number follows from the data alone.
+# Clicks are drawn block by block, so the number of blocks follows from the data alone.
 _FEWEST_PER_BLOCK, _MOST_PER_BLOCK, _PLENTY_OF_BLOCKS = 60_000, 500_000, 256
-_TREES_PER_STAGE, _STAGES_PER_CHECKPOINT = 25, 8
+# Starting a task costs more than summing a block, so a task takes many. How many has no effect on the model.
+_FEWEST_PER_TASK, _MOST_PER_TASK = 1_000_000, 4_000_000
+_TREES_PER_STAGE, _STAGES_PER_CHECKPOINT = 12, 12
 _HISTOGRAMS_PER_REDUCER = 64
 
 
@@ -77,8 +80,9 @@ class Booster:
         most_rows = min(rows, math.prod(len(own) + 1 for own in edges))
         count = max(min(-(-most_rows // _FEWEST_PER_BLOCK), _PLENTY_OF_BLOCKS), -(-most_rows // _MOST_PER_BLOCK))
         shared_folder(examples.sparkSession)
-        self._blocks = _as_blocks(merged, inputs, count, self._model.prior).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self._blocks]
+        tasks = min(count, _task_count(most_rows, examples.sparkSession.sparkContext.defaultParallelism))
+        self._blocks = _as_blocks(merged, inputs, count, tasks, self._model.prior)
+        self._cached = [self._blocks.persist(StorageLevel.MEMORY_AND_DISK)]
 
     def __enter__(self) -> Booster:
         return self
@@ -108,44 +112,68 @@ class Booster:
             self._blocks.checkpoint()
 
 
+def _task_count(rows: int, cores: int) -> int:
+    """Return the fewest tasks that keep all cores busy in every wave, unless the rows are not worth so many."""
+    return min(-(-rows // _FEWEST_PER_TASK), cores * -(-rows // (cores * _MOST_PER_TASK)))
+
+
 def _grow_across_tasks(blocks: RDD, growth: Growth, count: int, settings: BoostingSettings) -> Growth:
     """Every pass applies the stage's finished trees anew, so a stage may end before ``count`` is reached."""
-    levels = math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_REDUCER))
     while len(growth.finished) < min(count, _TREES_PER_STAGE):
-        summaries = blocks.map(lambda block, growth=growth: growth.summary(block, settings))
-        growth = growth.advanced(summaries.treeReduce(operator.add, levels), settings)
+        newest, growing = _one_pass(blocks, growth, settings)
+        growth = Growth(growth.finished + newest, growing)
     return growth
 
 
+def _one_pass(blocks: RDD, growth: Growth, settings: BoostingSettings) -> Growth:
+    """Return the tree that the pass finishes, if any, and those that are growing after it."""
+    sums = blocks.mapPartitions(lambda own: [sum(growth.summary(block, settings) for block in own)])
+    while (reducers := -(-sums.getNumPartitions() // _HISTOGRAMS_PER_REDUCER)) > 1:
+        sums = sums.repartition(reducers).mapPartitions(lambda parts: [sum(parts)])
+    before = Growth((), growth.growing)
+    return sums.repartition(1).mapPartitions(lambda parts: [before.advanced(sum(parts), settings)]).collect()[0]
+
+
 def _grow_in_task(blocks: RDD, growth: Growth, count: int, settings: BoostingSettings) -> Growth:
-    """A single block has no other sums to wait for, so its task makes the same passes without a job for each."""
+    """A single task has no other sums to wait for, so it makes the same passes without a job for each."""
 
-    def passes(block: Block) -> Growth:
-        finished, growing = growth
+    def passes(own: Iterator[Block]) -> Iterator[Growth]:
+        own, (finished, growing) = list(own), growth
         while len(finished) < count:
-            newest, growing = Growth((), growing).advanced(histograms(block, growing, settings), settings)
-            block, finished = block.after(newest), finished + newest
-        return Growth(finished, growing)
+            sums = sum(histograms(block, growing, settings) for block in own)
+            newest, growing = Growth((), growing).advanced(sums, settings)
+            own, finished = [block.after(newest) for block in own], finished + newest
+        yield Growth(finished, growing)
 
-    return blocks.map(passes).collect()[0]
+    return blocks.mapPartitions(passes).collect()[0]
 
 
-def _as_blocks(merged: DataFrame, inputs: Sequence[str], count: int, margin: float) -> RDD:
+def _as_blocks(merged: DataFrame, inputs: Sequence[str], count: int, tasks: int, margin: float) -> RDD:
+    """Deal the examples into ``count`` sorted blocks, and the blocks over ``tasks`` partitions."""
     width = len(inputs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
-            arrays = np.array(columns[:width], np.uint8), np.array(columns[width:], np.int64)
-            yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "classes"])
-
-    def unpack(number: int, rows: Iterator) -> Iterator[Block]:
-        for row in rows:
-            positives, negatives = np.frombuffer(row.classes, np.int64).reshape(2, -1)
-            bins = np.frombuffer(row.bins, np.uint8).reshape(width, -1)
-            yield Block(number, bins, positives, negatives, np.full(len(positives), margin))
-
-    # Spark would drop a plain repartition that happens to match the aggregation's, and then coalesce the blocks.
-    block_number = F.pmod(F.xxhash64(*inputs), F.lit(count)).cast("int")
-    laid_out = merged.repartitionById(count, block_number).sortWithinPartitions(*inputs)
-    return laid_out.mapInArrow(pack, "bins binary, classes binary").rdd.mapPartitionsWithIndex(unpack)
+        arrays = ([column.to_numpy() for column in batch.columns] for batch in batches)
+        if parts := [(np.array(own[:width], np.uint8), _narrowed(np.array(own[width:]))) for own in arrays]:
+            bins, counts = (np.hstack(own) for own in zip(*parts))
+            classes, numbers = counts[:2], counts[2]
+            for number in np.unique(numbers).tolist():
+                rows = np.flatnonzero(numbers == number)
+                rows = rows[np.lexsort(bins.take(rows, axis=1)[::-1])]
+                block = bins.take(rows, axis=1), classes.take(rows, axis=1).astype(np.int64)
+                yield pa.record_batch([[number], *([own.tobytes()] for own in block)], ["number", "bins", "classes"])
+
+    def unpack(row: Row) -> Block:
+        positives, negatives = map(_narrowed, np.frombuffer(row.classes, np.int64).reshape(2, -1))
+        bins = np.frombuffer(row.bins, np.uint8).reshape(width, -1)
+        return Block(row.number, bins, positives, negatives, np.full(len(positives), margin))
+
+    numbered = merged.withColumn("_block", F.pmod(F.xxhash64(*inputs), F.lit(count)).cast("int"))
+    laid_out = numbered.repartitionById(tasks, F.col("_block") % tasks)
+    return laid_out.mapInArrow(pack, "number long, bins binary, classes binary").rdd.map(unpack)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """Use the smallest type that holds the counts, since every pass reads them anew."""
+    kind = np.min_scalar_type(counts.max(initial=0))
+    return counts.astype(kind if kind.itemsize < 8 else np.int64)

@@ -63,3 +63,23 @@ def test_trees_that_are_looked_up_together_add_up_to_their_single_values():
     assert np.array_equal(trees.with_values(block.margins, bins, growth.finished), expected)
     clicks = trees.histograms(block, [trees.Tree(0)], replace(settings, min_leaf_rows=2))[2]
     assert clicks[0, 0].sum() == classes.sum()
+
+
+def test_tasks_take_many_blocks_and_hand_back_only_trees(merged, monkeypatch):
+    monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 500)
+    with Booster(merged, FEATURES, BAGGED) as booster:
+        expected = booster.grow(4)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_TASK", 4_000)
+    monkeypatch.setattr(boosting, "_MOST_PER_TASK", 4_000)
+    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_REDUCER", 2)
+    monkeypatch.setattr(boosting, "_STAGES_PER_CHECKPOINT", 2)
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda own: collected.append(collect(own)) or collected[-1])
+    with Booster(merged, FEATURES, BAGGED) as booster:
+        assert booster._blocks.getNumPartitions() == 3
+        for count in range(1, 5):
+            found = booster.grow(count)
+            for blocks in booster._cached:
+                blocks.unpersist(True)
+    assert found == expected
+    assert collected and all(isinstance(item, boosting.Growth) for items in collected for item in items)

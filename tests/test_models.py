@@ -112,6 +112,7 @@ def test_neither_blocks_nor_pauses_change_the_model(rows, monkeypatch):
     merged = merge_rows(rows, FEATURES)
     in_one_go = grown(merged, FEATURES, settings(), 10)
     monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 200)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_TASK", 200)
     assert grown(merged, FEATURES, settings(), *range(1, 11)) == in_one_go
 
 
@@ -129,6 +130,7 @@ def test_trees_that_share_a_histogram_get_the_sums_that_each_would_get_alone(dep
 
 def test_losing_every_cached_block_does_not_change_the_model(spark, rows, monkeypatch):
     monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 200)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_TASK", 200)
     monkeypatch.setattr(boosting, "_STAGES_PER_CHECKPOINT", 2)
     merged = merge_rows(rows, FEATURES)
     with Booster(merged, FEATURES, settings()) as booster:
