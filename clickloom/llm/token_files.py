@@ -55,6 +55,8 @@ _MOST_FILES = 99_999
 # Bounds the sketch that finds the files' id ranges. It only affects how even the files are.
 _FINEST_QUANTILE_ERROR = 2e-6
 _BLOCKS_AT_ONCE = 1400
+# A task sorts the texts of its file in memory.
+_TEXT_BYTES_PER_FILE = 80 << 20
 
 
 def write_token_files(
@@ -63,7 +65,7 @@ def write_token_files(
     """Tokenize documents, close each with ``end_id`` and write them to a new folder in ascending id order.
 
     A null or empty text is stored as just ``end_id``. Rows without an id go, and of rows that share one the
-    greatest text stays. No documents give a valid, empty data set.
+    greatest text stays. No documents give a valid, empty data set. Long texts give fewer documents per file.
     """
     spark, tokenizer = docs.sparkSession, DocumentTokenizer(tokenizer_path, end_id)
 
@@ -80,7 +82,8 @@ def write_token_files(
                 written += len(ids.values)
             yield pa.RecordBatch.from_pylist(rows, _SEGMENT)
 
-    wanted = -(-docs.count() // documents_per_file)
+    doc_count, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    wanted = max(-(-doc_count // documents_per_file), -(-(text_bytes or 0) // _TEXT_BYTES_PER_FILE))
     file_count = min(max(wanted, spark.sparkContext.defaultParallelism), _MOST_FILES)
     ordered = _in_id_ranges(identified_texts(docs), file_count)
     ordered.mapInArrow(compress, from_arrow_schema(_SEGMENT)).write.options(**_FILE_OPTIONS).parquet(path)

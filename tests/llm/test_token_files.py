@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clickloom.llm import queries
+from clickloom.llm import queries, token_files
 from clickloom.llm.range_coder import BLOCK_IDS, ID_LIMIT, DamagedBlock, decode_blocks, encode_blocks
 from clickloom.llm.token_files import read_token_files, write_token_files
 from clickloom.llm.vocabulary import tokenizer_file
@@ -99,3 +99,14 @@ def test_the_job_reports_what_the_files_hold(spark, small_data, delivered):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert rows_of(queries.token_file_round_trip(spark, small_data), "doc_id") == expected
+
+
+def test_long_texts_are_spread_over_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_TEXT_BYTES_PER_FILE", 1_000)
+    file_count = spark.sparkContext.defaultParallelism + 2
+    docs = spark.range(2 * file_count).selectExpr("id AS doc_id", "repeat('word ', 100) AS text")
+    write_token_files(docs, str(tmp_path / "long"), tokenizer_file(TOKENIZER), 2)
+    assert len(list((tmp_path / "long").glob("part-*"))) == file_count
+    length = len(library_encoder(TOKENIZER, 2)("word " * 100))
+    found = rows_of(read_token_files(spark, str(tmp_path / "long")).select("doc_id", "start"), "doc_id")
+    assert found == [(number, number * length) for number in range(2 * file_count)]
