@@ -17,7 +17,7 @@ from clickloom.functions.columns import named
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.joins import broadcast_rows, lookup
 from clickloom.operators.slices import SLICE
-from clickloom.runtime import Transform, chain, materialize
+from clickloom.runtime import Transform, chain, materialize, partitioned
 
 KeySets = Mapping[str, Sequence[str]]
 
@@ -82,7 +82,7 @@ def _by_windows(log: EventLog, key_sets: KeySets) -> Transform:
     def attach(rows: DataFrame) -> DataFrame:
         rows = slices.assign(rows, scatter).withColumns(dict.fromkeys(key_sets, F.lit(1)))
         rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), guests, rows)
-        rows = rows.repartition(*shared, SLICE)
+        rows = partitioned(rows, [*shared, SLICE] if slices else shared, slices.tasks)
         # In this order, a key set that begins another one needs no sort of its own.
         for name in sorted(further, key=further.get, reverse=True):
             rows = rows.withColumn(name, F.sum(name).over(Window.partitionBy(*shared, SLICE, *further[name])))

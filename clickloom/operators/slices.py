@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import one_if, quoted
-from clickloom.runtime import parallelism
+from clickloom.runtime import parallelism, task_count
 from clickloom.schema import DEFAULT_SEED
 
 SLICE = "_slice"
@@ -27,18 +27,22 @@ SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 MAX_SLICES = 100_000
 
 # A task sorts the smaller number of rows in less time than the extra stages for cutting them would take.
-_FEWEST_ROWS, _MOST_ROWS = 100_000, 4_000_000
+_FEWEST_ROWS, _MOST_ROWS = 100_000, 150_000
 _SLICES_PER_TASK = 4
 _SAMPLE_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Slices:
-    """The cuts of a table's hot keys, as the levels of a binary search tree. False if no key needs cutting."""
+    """The cuts of a table's hot keys, as the levels of a binary search tree. False if no key needs cutting.
+
+    ``tasks`` is how many tasks the table needs, if that cannot be left to Spark.
+    """
 
     keys: tuple[str, ...]
     hot_fingerprints: tuple[int, ...] = ()
     levels: tuple[Column, ...] = ()
+    tasks: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.levels)
@@ -64,6 +68,11 @@ class Slices:
             rows = rows.withColumn("_node", 2 * node + one_if(F.get(level, node) <= position))
         return rows.withColumn(name, F.explode(F.array(node))).drop("_position", "_node")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal assigned rows over tasks of bounded size. Windows by key and slice then need no shuffle of their own."""
+        placement = (*self.keys, SLICE) if self else self.keys
+        return rows.repartition(self.tasks, *placement) if self.tasks and placement else rows
+
 
 def find_slices(
     rows: DataFrame,
@@ -83,8 +92,9 @@ def find_slices(
     keys = tuple(keys)
     row_count = rows.count() if row_count is None else row_count
     size = stretch * _slice_rows(rows.sparkSession, row_count)
+    tasks = task_count(rows.sparkSession, row_count)
     if row_count <= size:
-        return Slices(keys)
+        return Slices(keys, tasks=tasks)
 
     sampled = min(size, _SAMPLE_PER_SLICE)
     positions = F.array(*(_position(keys, columns) for columns in (order, *echoes)))
@@ -100,7 +110,7 @@ def find_slices(
     strides = (2**bit for bit in reversed(range(len(cuts).bit_length())))
     level_type = f"array<{sample.dtypes[0][1]}>"
     levels = (F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), level_type) for stride in strides)
-    return Slices(keys, tuple(sorted({cut.key for cut in found})), tuple(levels))
+    return Slices(keys, tuple(sorted({cut.key for cut in found})), tuple(levels), tasks)
 
 
 def _slice_rows(spark: SparkSession, row_count: int) -> int:

@@ -6,7 +6,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -14,7 +14,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickloom.sources import files
 
@@ -27,6 +27,10 @@ Transform = Callable[[DataFrame], DataFrame]
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# Session setting: how many rows a task that sorts or groups is given on average.
+TASK_ROWS_SETTING = "spark.clickloom.taskRows"
+_DEFAULT_TASK_ROWS = 300_000
+
 # Results depend on none of these; they only make jobs faster or quieter.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -56,6 +60,21 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int | None:
+    """Return how many tasks can sort so many rows in bounded memory, or None if Spark's own choice will do.
+
+    Spark sizes tasks by a fixed setting and by compressed bytes, so on its own it lets their rows grow with the table.
+    """
+    tasks = -(-row_count // int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    assured = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks if tasks > assured else None
+
+
+def partitioned(rows: DataFrame, columns: Sequence[str | Column], tasks: int | None) -> DataFrame:
+    """Shuffle rows by some columns into so many ``tasks``, or as many as Spark chooses."""
+    return rows.repartition(tasks, *columns) if tasks else rows.repartition(*columns)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
