@@ -29,7 +29,7 @@ from clickloom.operators.order_statistics import rolling_of_values, rolling_rank
 from clickloom.operators.periodicity import spread_feature
 from clickloom.operators.reducers import group_reduce, group_reduce_in_python, rolling_reduce
 from clickloom.operators.rolling import rolling_aggregates
-from clickloom.runtime import Transform, chain, run_concurrently
+from clickloom.runtime import Transform, chain, partitioned, run_concurrently
 
 Features = Mapping[str, Feature] | Iterable[Feature]
 
@@ -74,7 +74,7 @@ def _family(features: Mapping[str, Feature]) -> tuple[list[str], list[str]]:
 def _with_family(log: EventLog, shared: list[str], features: Mapping[str, Feature]) -> DataFrame:
     hot_keys = log.slices(shared, [F.lit(0)])
     ordinary = EventLog(log.rows.where(~hot_keys.is_hot), log.ids, log.time, log.row_count, whole_keys=shared)
-    rows = ordinary.rows.repartition(*shared).transform(_prepare(ordinary, features))
+    rows = partitioned(ordinary.rows, shared, hot_keys.tasks).transform(_prepare(ordinary, features))
     if not hot_keys:
         return rows
     hot = EventLog(log.rows.where(hot_keys.is_hot), log.ids, log.time, log.row_count)
