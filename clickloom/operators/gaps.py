@@ -50,7 +50,7 @@ def _near_neighbours(log: EventLog, slices: Slices, names: Mapping[int, str]) ->
     margins = {"_before": place - 1, "_after": F.count("*").over(window.rowsBetween(*WHOLE_KEY)) - place}
 
     def attach(rows: DataFrame) -> DataFrame:
-        rows = slices.assign(rows, log.order)
+        rows = slices.spread(slices.assign(rows, log.order))
         if not slices:
             return rows.withColumns(inside).drop(SLICE)
         rows = rows.withColumns(inside | margins)

@@ -41,5 +41,9 @@ def test_group_sizes_are_counted_in_small_tasks(log):
     assert_same_rows_from_small_tasks(log, GroupAggregate("ip"), GroupAggregate(["ip", "app"]))
 
 
+def test_gaps_are_found_in_small_tasks(log):
+    assert_same_rows_from_small_tasks(log, ClickGap("ip"), ClickGap(["ip", "app"]))
+
+
 def test_group_and_gap_features_share_small_tasks(log):
     assert_same_rows_from_small_tasks(log, GroupAggregate("ip", "nunique", "app"), ClickGap("ip"))
