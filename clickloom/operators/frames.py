@@ -55,7 +55,7 @@ def trailing_aggregates(log: EventLog, keys: Sequence[str], measures: Mapping[st
     guests = _guests(hot_rows, log, slices, measures) if slices else None
 
     def attach(rows: DataFrame) -> DataFrame:
-        placed = with_guests(slices.assign(rows, log.order).withColumns(inputs), guests)
+        placed = slices.spread(with_guests(slices.assign(rows, log.order).withColumns(inputs), guests))
         framed = placed.withColumn(_PLACE, F.row_number().over(window)).withColumns(results)
         for name in sorted(measures.keys() - results.keys()):
             framed = _with_moments(framed, name, measures[name], keys, window)

@@ -85,7 +85,7 @@ def _frame_statistic(
 
     def attach(rows: DataFrame) -> DataFrame:
         ranges = (
-            frames.with_guests(slices.assign(rows, log.order).withColumns(inputs), guests)
+            slices.spread(frames.with_guests(slices.assign(rows, log.order).withColumns(inputs), guests))
             .withColumn(SPAN, F.when(F.isnull(MICROS), 1).otherwise(rows_in_frame))
             .sortWithinPartitions(*placement, MICROS, *log.ids)
         )

@@ -45,5 +45,13 @@ def test_gaps_are_found_in_small_tasks(log):
     assert_same_rows_from_small_tasks(log, ClickGap("ip"), ClickGap(["ip", "app"]))
 
 
+def test_rolling_counts_are_found_in_small_tasks(log):
+    assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 5))
+
+
+def test_rolling_medians_are_found_in_small_tasks(log):
+    assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 5, "median", "app"))
+
+
 def test_group_and_gap_features_share_small_tasks(log):
     assert_same_rows_from_small_tasks(log, GroupAggregate("ip", "nunique", "app"), ClickGap("ip"))
