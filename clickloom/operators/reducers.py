@@ -13,7 +13,7 @@ from clickloom.operators.event_log import EventLog
 from clickloom.operators.groups import join_back, value_counts
 from clickloom.operators.running import Running, running_aggregates
 from clickloom.operators.slices import Slices, find_slices
-from clickloom.runtime import Transform
+from clickloom.runtime import Transform, partitioned
 
 # Fractional terms are added and taken away as decimals, so that no error builds up along a key.
 _EXACT_TERM = "decimal(36,14)"
@@ -71,7 +71,7 @@ def rolling_reduce(log: EventLog, name: str, feature: RollingAggregate) -> Trans
     counted = count_values(steps)
     changes, types = _term_changes(counted, reducer)
     sums = {f"_term{index}": Running("sum", change) for index, change in enumerate(changes)}
-    sum_terms = running_aggregates(counted, keys, order, sums, key_slices)
+    sum_terms = running_aggregates(counted, keys, order, sums, key_slices or Slices(key_slices.keys))
     result = reducer.finish(*(F.col(term).cast(kind) for term, kind in zip(sums, types)))
     is_arrival = F.col("_step") > 0
     # Only the expiry of a value's last event changes a distinct count.
@@ -80,7 +80,7 @@ def rolling_reduce(log: EventLog, name: str, feature: RollingAggregate) -> Trans
     def attach(rows: DataFrame) -> DataFrame:
         both = _arrivals_and_expiries(rows, log, feature)
         if not key_slices:
-            both = both.repartition(*keys)
+            both = partitioned(both, keys, key_slices.tasks)
         arrivals = sum_terms(count_values(both).where(matters)).where(is_arrival)
         finished = arrivals.withColumn(name, F.when(F.col(log.time).isNotNull(), result))
         return finished.drop("_micros", "_step", "_value", "_count", *sums)

@@ -55,7 +55,7 @@ def running_aggregates(
         for name, measure in measures.items()
     }
     if not slices:
-        return lambda rows: slices.assign(rows, order).withColumns(local).drop(SLICE)
+        return lambda rows: slices.spread(slices.assign(rows, order)).withColumns(local).drop(SLICE)
 
     carried = {name: f"_carried{index}" for index, name in enumerate(measures)}
     hot_rows = slices.assign(source.where(slices.is_hot), order)
@@ -66,7 +66,7 @@ def running_aggregates(
     }
 
     def attach(rows: DataFrame) -> DataFrame:
-        sliced = slices.assign(rows, order).withColumns(local)
+        sliced = slices.spread(slices.assign(rows, order)).withColumns(local)
         # One row per slice, so the broadcast is bounded by the largest number of cuts.
         joined = join_on_keys(sliced, F.broadcast(carries), [*keys, SLICE])
         return joined.withColumns(merged).drop(SLICE, *carried.values())

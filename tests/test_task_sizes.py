@@ -49,6 +49,10 @@ def test_rolling_counts_are_found_in_small_tasks(log):
     assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 5))
 
 
+def test_rolling_reducers_run_in_small_tasks(log):
+    assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 5, ENTROPY, "app"))
+
+
 def test_rolling_medians_are_found_in_small_tasks(log):
     assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 5, "median", "app"))
 
