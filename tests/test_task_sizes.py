@@ -59,3 +59,7 @@ def test_rolling_medians_are_found_in_small_tasks(log):
 
 def test_group_and_gap_features_share_small_tasks(log):
     assert_same_rows_from_small_tasks(log, GroupAggregate("ip", "nunique", "app"), ClickGap("ip"))
+
+
+def test_bursts_and_pauses_share_small_tasks(log):
+    assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 1), ClickGap("ip", 1, encoded=False))
