@@ -71,7 +71,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = common.train_clicks(spark, data_dir)
     rows = common.with_calendar(common.with_features(clicks, ip_clicks=common.IP_CLICKS, next_gap=common.NEXT_APP_GAP))
     scores = {name: F.col(name) for name in (*CODES, "hour", "ip_clicks", "next_gap")}
-    return auc.roc_auc(rows, scores).withColumnRenamed("score_name", "feature")
+    return auc.roc_auc(rows, scores, few_values=True).withColumnRenamed("score_name", "feature")
 
 
 SINGLE_FEATURE_AUC_SQL = _auc_sql(

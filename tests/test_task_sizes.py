@@ -63,3 +63,18 @@ def test_group_and_gap_features_share_small_tasks(log):
 
 def test_bursts_and_pauses_share_small_tasks(log):
     assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 1), ClickGap("ip", 1, encoded=False))
+
+
+def test_rolling_means_of_fractions_are_found_in_small_tasks(log):
+    assert_same_rows_from_small_tasks(log, RollingAggregate("ip", 60, "mean", "pace"))
+
+
+def test_many_blended_scores_are_ranked_in_more_ranges(spark):
+    rows = spark.range(0, ROWS, 1, 3).selectExpr(
+        "if(id % 2 = 0, 0.5D, pmod(hash(id), 997) / 997) AS a", "id % 89 / 89 AS b", "id % 7 = 0 AS is_attributed"
+    )
+    expected = rows_of(compare_blends(rows, ["a", "b"], 3), "weights")
+    with session_settings(spark, SMALL_TASKS):
+        blends = compare_blends(rows, ["a", "b"], 3)
+        assert "NULLS FIRST, 12)" in plan_of(blends)
+        assert rows_of(blends, "weights") == expected
