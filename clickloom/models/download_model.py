@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.models.binning import Edges, distinct_bins, feature_values
-from clickloom.models.trees import Split, Tree, sigmoid, with_values
+from clickloom.models.trees import Forest, Split, Tree, sigmoid
 from clickloom.runtime import ship_with_tasks
 from clickloom.sources import files
 
@@ -37,13 +37,12 @@ class DownloadModel:
 
     def probability(self) -> Column:
         """Return the download probability of batch or streaming rows that have the features."""
-        edges, prior, trees = self.edges, self.prior, self.trees
+        edges, prior, forest = self.edges, self.prior, Forest(self.trees)
 
         @F.arrow_udf("double")
         def probability(*columns: pa.Array) -> pa.Array:
             bins, rows = distinct_bins(columns, edges)
-            margins = with_values(np.full(bins.shape[1], prior), bins, trees)
-            return pa.array(sigmoid(margins)[rows])
+            return pa.array(sigmoid(prior + forest.predict(bins))[rows])
 
         return probability(*feature_values(self.features))
 

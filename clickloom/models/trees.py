@@ -26,6 +26,7 @@ _ROWS_PER_CELL = 3
 # Arithmetic takes so many rows at a time, which stay in the processor's cache.
 _STRIP_ROWS = 16_000
 _LEAVES_PER_LOOKUP = 4096
+_ROUTES_AT_ONCE = 120_000
 
 
 class Block(NamedTuple):
@@ -65,13 +66,47 @@ class Tree(NamedTuple):
             right = np.zeros(len(nodes), bool)
             for node, feature, last_bin, _ in splits:
                 right |= (nodes == node) & (bins[feature] > last_bin)
-            nodes = 2 * nodes + right
+            nodes = nodes + nodes + right.view(np.uint8)
         return nodes
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.route(bins))
 
 
+class Forest:
+    """Trees as arrays, so that a batch of a few thousand rows passes through many of them in each step."""
+
+    def __init__(self, trees: Sequence[Tree]) -> None:
+        self._depth = max((len(tree.levels) for tree in trees), default=0)
+        shape = len(trees), 2**self._depth
+        self._features, self._values = np.zeros(shape, np.int32), np.zeros(shape)
+        self._last_bins = np.full(shape, np.iinfo(np.uint8).max, np.uint8)
+        for index, tree in enumerate(trees):
+            self._values[index, :: shape[1] // len(tree.values)] = tree.values
+            for level, splits in enumerate(tree.levels):
+                for node, feature, last_bin, _ in splits:
+                    self._features[index, 2**level + node], self._last_bins[index, 2**level + node] = feature, last_bin
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """Return the sum of all trees' values."""
+        total, step = np.zeros(bins.shape[1]), _ROUTES_AT_ONCE // (bins.shape[1] + 1) or 1
+        for first in range(0, len(self._values), step):
+            own = slice(first, first + step)
+            for values, leaves in zip(self._values[own], self._route(bins, own)):
+                total += values.take(leaves)
+        return total
+
+    def _route(self, bins: np.ndarray, own: slice) -> np.ndarray:
+        features, last_bins = self._features[own], self._last_bins[own]
+        nodes = np.zeros((len(features), bins.shape[1]), np.min_scalar_type(2**self._depth))
+        for level in range(self._depth):
+            right = np.zeros(nodes.shape, bool)
+            for node, place in enumerate(range(2**level, 2 ** (level + 1))):
+                right |= (nodes == node) & (bins.take(features[:, place], axis=0) > last_bins[:, place, None])
+            nodes = nodes + nodes + right.view(np.uint8)
+        return nodes
+
+
 def strips(row_count: int) -> list[slice]:
     """Cover rows with ranges that are small enough for quick arithmetic."""
     return [slice(first, first + _STRIP_ROWS) for first in range(0, row_count, _STRIP_ROWS)]

@@ -83,3 +83,14 @@ def test_tasks_take_many_blocks_and_hand_back_only_trees(merged, monkeypatch):
                 blocks.unpersist(True)
     assert found == expected
     assert collected and all(isinstance(item, boosting.Growth) for items in collected for item in items)
+
+
+@pytest.mark.parametrize("row_count", [0, 7, 30_000])
+def test_a_forest_predicts_the_sum_of_its_trees_whatever_their_depths(row_count):
+    draw, settings = np.random.default_rng(4), replace(PRESETS["depth5"], min_leaf_rows=50)
+    bins, classes = draw.integers(0, 256, (3, 30_000), np.uint8), draw.integers(0, 2, (2, 30_000))
+    block, growth = trees.Block(0, bins, *classes, np.zeros(30_000)), boosting.Growth((), (trees.Tree(0),))
+    for _ in range(9):
+        growth = growth.advanced(growth.summary(block, settings), settings)
+    members, batch = growth.finished + growth.growing, bins[:, :row_count]
+    assert np.array_equal(trees.Forest(members).predict(batch), sum(tree.predict(batch) for tree in members))
