@@ -94,3 +94,18 @@ def test_a_forest_predicts_the_sum_of_its_trees_whatever_their_depths(row_count)
         growth = growth.advanced(growth.summary(block, settings), settings)
     members, batch = growth.finished + growth.growing, bins[:, :row_count]
     assert np.array_equal(trees.Forest(members).predict(batch), sum(tree.predict(batch) for tree in members))
+
+
+@pytest.mark.parametrize("overlap", [True, False])
+def test_many_trees_grow_across_tasks_in_one_job(merged, monkeypatch, overlap):
+    settings = replace(PRESETS["depth3"], overlap_trees=overlap)
+    with Booster(merged, FEATURES, settings) as booster:
+        expected = booster.grow(5)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 500)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_TASK", 4_000)
+    monkeypatch.setattr(boosting, "_MOST_PER_TASK", 4_000)
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda own: jobs.append(own) or collect(own))
+    with Booster(merged, FEATURES, settings) as booster:
+        assert booster._blocks.getNumPartitions() > 1
+        assert (booster.grow(5), len(jobs)) == (expected, 1)
