@@ -109,3 +109,9 @@ def test_many_trees_grow_across_tasks_in_one_job(merged, monkeypatch, overlap):
     with Booster(merged, FEATURES, settings) as booster:
         assert booster._blocks.getNumPartitions() > 1
         assert (booster.grow(5), len(jobs)) == (expected, 1)
+
+
+def test_only_bagged_models_need_small_blocks(merged, monkeypatch):
+    monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 500)
+    with Booster(merged, FEATURES, PRESETS["depth3"]) as plain, Booster(merged, FEATURES, BAGGED) as bagged:
+        assert (plain._blocks.count(), bagged._blocks.count()) == (1, 21)
