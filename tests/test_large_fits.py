@@ -115,3 +115,15 @@ def test_only_bagged_models_need_small_blocks(merged, monkeypatch):
     monkeypatch.setattr(boosting, "_FEWEST_PER_BLOCK", 500)
     with Booster(merged, FEATURES, PRESETS["depth3"]) as plain, Booster(merged, FEATURES, BAGGED) as bagged:
         assert (plain._blocks.count(), bagged._blocks.count()) == (1, 21)
+
+
+@pytest.mark.parametrize("width", [1, 4, 5])
+def test_features_that_share_a_histogram_get_the_sums_that_each_would_get_alone(monkeypatch, width):
+    draw, settings = np.random.default_rng(6), replace(PRESETS["depth3"], max_bins=20, min_leaf_rows=5)
+    bins, classes = draw.integers(0, 21, (width, 40_000), np.uint8), draw.integers(0, 256, (2, 40_000), np.uint8)
+    block, growth = trees.Block(0, bins, *classes, draw.normal(size=40_000)), boosting.Growth((), (trees.Tree(0),))
+    for _ in range(4):
+        growth = growth.advanced(growth.summary(block, settings), settings)
+    in_pairs = growth.summary(block, settings)
+    monkeypatch.setattr(trees, "_MOST_PAIRED_CELLS", 0)
+    assert np.array_equal(growth.summary(block, settings), in_pairs)
