@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 
 from clickloom.functions.thinning import thinned
-from clickloom.models import boosting, rounds, trees
+from clickloom.models import binning, boosting, rounds, trees
 from clickloom.models.boosting import Booster
 from clickloom.models.settings import BAGGED, PRESETS
 from clickloom.models.training import merge_rows
@@ -127,3 +127,9 @@ def test_features_that_share_a_histogram_get_the_sums_that_each_would_get_alone(
     in_pairs = growth.summary(block, settings)
     monkeypatch.setattr(trees, "_MOST_PAIRED_CELLS", 0)
     assert np.array_equal(growth.summary(block, settings), in_pairs)
+
+
+@pytest.mark.parametrize("overestimate", [1, 50])
+def test_ranking_only_small_hashes_gives_the_same_edges(merged, overestimate):
+    arguments = merged, merged.columns[:2], replace(PRESETS["depth3"], bin_sample=300)
+    assert binning.bin_edges(*arguments, overestimate * merged.count()) == binning.bin_edges(*arguments)
