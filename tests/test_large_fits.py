@@ -9,6 +9,7 @@ from pyspark import RDD
 from clickloom.functions.thinning import thinned
 from clickloom.models import binning, boosting, rounds, trees
 from clickloom.models.boosting import Booster
+from clickloom.models.download_model import DownloadModel
 from clickloom.models.settings import BAGGED, PRESETS
 from clickloom.models.training import merge_rows
 from tests.support import rank_auc
@@ -133,3 +134,18 @@ def test_features_that_share_a_histogram_get_the_sums_that_each_would_get_alone(
 def test_ranking_only_small_hashes_gives_the_same_edges(merged, overestimate):
     arguments = merged, merged.columns[:2], replace(PRESETS["depth3"], bin_sample=300)
     assert binning.bin_edges(*arguments, overestimate * merged.count()) == binning.bin_edges(*arguments)
+
+
+def stumps(count):
+    """Return trees with values of their own but only two different splits."""
+    splits = [trees.Split(0, number % 2, 40, number + 1.0) for number in range(count)]
+    return tuple(trees.Tree(number, ((split,),), (number / 64, -0.125)) for number, split in enumerate(splits))
+
+
+def test_rounds_that_were_judged_before_are_not_replayed_one_by_one(monkeypatch):
+    model, bins = DownloadModel((), (), 0.0, stumps(30)), np.random.default_rng(7).integers(0, 99, (2, 500), np.uint8)
+    expected = np.sort(sum(tree.predict(bins) for tree in model.trees))
+    routed, route = [], trees.Tree.route
+    monkeypatch.setattr(trees.Tree, "route", lambda tree, own: routed.append(tree) or route(tree, own))
+    [(scores, _)] = rounds._rankings(model, bins, np.arange(1, 501), 30)
+    assert np.array_equal(scores * trees.VALUE_STEP, expected) and len(routed) == 3
