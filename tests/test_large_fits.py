@@ -149,3 +149,10 @@ def test_rounds_that_were_judged_before_are_not_replayed_one_by_one(monkeypatch)
     monkeypatch.setattr(trees.Tree, "route", lambda tree, own: routed.append(tree) or route(tree, own))
     [(scores, _)] = rounds._rankings(model, bins, np.arange(1, 501), 30)
     assert np.array_equal(scores * trees.VALUE_STEP, expected) and len(routed) == 3
+
+
+def test_scoring_routes_trees_that_split_alike_only_once():
+    members, bins = stumps(30), np.random.default_rng(8).integers(0, 99, (2, 500), np.uint8)
+    forest = trees.Forest(members)
+    assert len(forest._values) == 2
+    assert np.array_equal(forest.predict(bins), sum(tree.predict(bins) for tree in members))
