@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -9,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.binning import Edges, distinct_bins, feature_values
+from clickloom.models.binning import Edges, distinct_bins, feature_values, to_bins
 from clickloom.models.trees import Forest, Split, Tree, sigmoid
 from clickloom.runtime import ship_with_tasks
 from clickloom.sources import files
 
 ship_with_tasks(__name__)
 
+# A model with no more combinations of bins than this scores each of them once, and rows only look theirs up.
+_MOST_TABULATED = 2**16
+
 
 @dataclass(frozen=True)
 class DownloadModel:
@@ -38,13 +42,19 @@ class DownloadModel:
     def probability(self) -> Column:
         """Return the download probability of batch or streaming rows that have the features."""
         edges, prior, forest = self.edges, self.prior, Forest(self.trees)
+        shape = [len(own) + 1 for own in edges]
+        if math.prod(shape) <= _MOST_TABULATED:
+            table = sigmoid(prior + forest.predict(np.indices(shape, np.uint8).reshape(len(shape), -1))).reshape(shape)
+
+            def probability(*columns: pa.Array) -> pa.Array:
+                return pa.array(table[tuple(to_bins([column.to_numpy() for column in columns], edges))])
+        else:
 
-        @F.arrow_udf("double")
-        def probability(*columns: pa.Array) -> pa.Array:
-            bins, rows = distinct_bins(columns, edges)
-            return pa.array(sigmoid(prior + forest.predict(bins))[rows])
+            def probability(*columns: pa.Array) -> pa.Array:
+                bins, rows = distinct_bins(columns, edges)
+                return pa.array(sigmoid(prior + forest.predict(bins))[rows])
 
-        return probability(*feature_values(self.features))
+        return F.arrow_udf(probability, "double")(*feature_values(self.features))
 
     def predict(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the download probability."""

@@ -7,12 +7,12 @@ import pytest
 from pyspark import RDD
 
 from clickloom.functions.thinning import thinned
-from clickloom.models import binning, boosting, rounds, trees
+from clickloom.models import binning, boosting, download_model, rounds, trees
 from clickloom.models.boosting import Booster
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.settings import BAGGED, PRESETS
 from clickloom.models.training import merge_rows
-from tests.support import rank_auc
+from tests.support import rank_auc, rows_of
 from tests.test_scaling import plan_of
 
 FEATURES = ["strong", "noise"]
@@ -156,3 +156,12 @@ def test_scoring_routes_trees_that_split_alike_only_once():
     forest = trees.Forest(members)
     assert len(forest._values) == 2
     assert np.array_equal(forest.predict(bins), sum(tree.predict(bins) for tree in members))
+
+
+def test_a_model_of_few_features_looks_up_the_probabilities_of_its_trees(rows, merged, monkeypatch):
+    with Booster(merged, FEATURES, PRESETS["depth4"]) as booster:
+        model = booster.grow(20)
+    unseen = rows.selectExpr("nullif(strong, 7) * 2 - 50 AS strong", "noise")
+    looked_up = rows_of(model.predict(unseen))
+    monkeypatch.setattr(download_model, "_MOST_TABULATED", 0)
+    assert rows_of(model.predict(unseen)) == looked_up
