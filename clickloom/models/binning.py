@@ -7,7 +7,7 @@ leaves bin 0 to missing values, so that a single split can set them apart.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +81,19 @@ def distinct_columns(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranked.compress(is_first, axis=1), rows
 
 
+def gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]], row_count: int) -> Iterator[list[tuple]]:
+    """Group batches, each of bins and counts, until they have so many rows."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += part[0].shape[1]
+        if rows >= row_count:
+            yield held
+            held, rows = [], 0
+    if held:
+        yield held
+
+
 def _typical_values(sample: np.ndarray, bins: int) -> np.ndarray:
     """Take quantiles, counting no value for more than one bin, so that dominant values waste none."""
     values, counts = np.unique(sample[np.isfinite(sample)], return_counts=True)

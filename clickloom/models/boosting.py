@@ -14,6 +14,7 @@ import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.models.binning import bin_edges, with_bins
+from clickloom.models.binning import bin_edges, distinct_columns, gathered, with_bins
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.settings import BoostingSettings
 from clickloom.models.trees import Block, Tree, deepen, histograms, prior_margin
@@ -38,6 +39,7 @@ _FEWEST_PER_BLOCK, _MOST_PER_BLOCK, _PLENTY_OF_BLOCKS = 60_000, 500_000, 256
 _FEWEST_PER_TASK, _MOST_PER_TASK = 1_000_000, 4_000_000
 _TREES_PER_STAGE, _STAGES_PER_CHECKPOINT = 12, 12
 _HISTOGRAMS_PER_REDUCER = 64
+_ROWS_PER_PACKING = 1_000_000
 
 
 class Growth(NamedTuple):
@@ -81,15 +83,18 @@ class Booster:
         self._model = DownloadModel(tuple(features), edges, prior_margin(weight * positives, negatives), ())
         self._growing, self._stages = (Tree(0),), 0
 
-        merged = with_bins(examples, inputs, edges).groupBy(*inputs).agg(*map(F.sum, CLASSES))
+        binned = with_bins(examples, inputs, edges)
         most_rows = min(rows, math.prod(len(own) + 1 for own in edges))
+        if most_rows < rows:
+            # Tasks are planned for the combinations of bins, so the examples are merged before they reach so few.
+            binned = binned.groupBy(*inputs).agg(*map(F.sum, CLASSES))
         count = max(min(-(-most_rows // _FEWEST_PER_BLOCK), _PLENTY_OF_BLOCKS), -(-most_rows // _MOST_PER_BLOCK))
         shared_folder(examples.sparkSession)
         tasks = min(count, _task_count(most_rows, examples.sparkSession.sparkContext.defaultParallelism))
         if settings.row_share == 1:
             # Without draws any blocks give the same sums, and each has histograms of its own to set up and fold.
             count = tasks * -(-most_rows // (tasks * _MOST_PER_BLOCK))
-        self._blocks = _as_blocks(merged, inputs, count, tasks, self._model.prior)
+        self._blocks = _as_blocks(binned, inputs, count, tasks, self._model.prior)
         self._cached = [self._blocks.persist(StorageLevel.MEMORY_AND_DISK)]
 
     def __enter__(self) -> Booster:
@@ -174,29 +179,45 @@ def _grow_in_task(blocks: RDD, growth: Growth, count: int, settings: BoostingSet
     return blocks.mapPartitions(passes).collect()[0]
 
 
-def _as_blocks(merged: DataFrame, inputs: Sequence[str], count: int, tasks: int, margin: float) -> RDD:
-    """Deal the examples into ``count`` sorted blocks, and the blocks over ``tasks`` partitions."""
+def _as_blocks(binned: DataFrame, inputs: Sequence[str], count: int, tasks: int, margin: float) -> RDD:
+    """Deal the examples into ``count`` sorted blocks of distinct bins, and the blocks over ``tasks`` partitions.
+
+    Examples cross the shuffle as packed pieces of their blocks, which costs far less than a row for each.
+    """
     width = len(inputs)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(piece: Row) -> tuple[np.ndarray, np.ndarray]:
+        bins = np.frombuffer(piece.bins, np.uint8).reshape(width, -1)
+        return bins, np.frombuffer(piece.classes, f"u{len(piece.classes) // (2 * bins.shape[1])}").reshape(2, -1)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = ([column.to_numpy() for column in batch.columns] for batch in batches)
-        if parts := [(np.array(own[:width], np.uint8), _narrowed(np.array(own[width:]))) for own in arrays]:
+        narrow = ((np.array(own[:width], np.uint8), _narrowed(np.array(own[width:]))) for own in arrays)
+        for parts in gathered(narrow, _ROWS_PER_PACKING):
             bins, counts = (np.hstack(own) for own in zip(*parts))
-            classes, numbers = counts[:2], counts[2]
-            for number in np.unique(numbers).tolist():
-                rows = np.flatnonzero(numbers == number)
-                rows = rows[np.lexsort(bins.take(rows, axis=1)[::-1])]
-                block = bins.take(rows, axis=1), classes.take(rows, axis=1).astype(np.int64)
-                yield pa.record_batch([[number], *([own.tobytes()] for own in block)], ["number", "bins", "classes"])
-
-    def unpack(row: Row) -> Block:
-        positives, negatives = map(_narrowed, np.frombuffer(row.classes, np.int64).reshape(2, -1))
-        bins = np.frombuffer(row.bins, np.uint8).reshape(width, -1)
-        return Block(row.number, bins, positives, negatives, np.full(len(positives), margin))
-
-    numbered = merged.withColumn("_block", F.pmod(F.xxhash64(*inputs), F.lit(count)).cast("int"))
-    laid_out = numbered.repartitionById(tasks, F.col("_block") % tasks)
-    return laid_out.mapInArrow(pack, "number long, bins binary, classes binary").rdd.map(unpack)
+            order = counts[2].argsort(kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(counts[2][order])) + 1):
+                piece = _merged(bins.take(rows, axis=1), counts[:2].take(rows, axis=1))
+                columns = [counts[2][rows[:1]].astype(np.int32), *([own.tobytes()] for own in piece)]
+                yield pa.record_batch(columns, ["number", "bins", "classes"])
+
+    def join(pieces: Iterator[Row]) -> Iterator[Block]:
+        for number, parts in groupby(pieces, operator.attrgetter("number")):
+            bins, classes = _merged(*(np.hstack(own) for own in zip(*map(unpacked, parts))))
+            yield Block(number, bins, *map(_narrowed, classes), np.full(bins.shape[1], margin))
+
+    numbered = binned.withColumn("_block", F.pmod(F.xxhash64(*inputs), F.lit(count)).cast("int"))
+    pieces = numbered.mapInArrow(cut, "number int, bins binary, classes binary")
+    return pieces.repartitionById(tasks, F.col("number") % tasks).sortWithinPartitions("number").rdd.mapPartitions(join)
+
+
+def _merged(bins: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct combinations of bins in order, and the clicks of each class that they have."""
+    bins, rows = distinct_columns(bins)
+    totals = np.zeros((len(classes), bins.shape[1]), np.int64)
+    for total, clicks in zip(totals, classes):
+        np.add.at(total, rows, clicks.astype(np.int64))
+    return bins, _narrowed(totals)
 
 
 def _narrowed(counts: np.ndarray) -> np.ndarray:

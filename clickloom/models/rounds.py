@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.models.binning import distinct_bins, distinct_columns, to_bins
+from clickloom.models.binning import distinct_bins, distinct_columns, gathered, to_bins
 from clickloom.models.boosting import CLASSES
 from clickloom.models.download_model import DownloadModel
 from clickloom.models.trees import VALUE_STEP, strips, with_values
@@ -58,7 +58,8 @@ class EvaluationSet:
         positives = _merged_clicks([_binned(self._positives, model, "positives")])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parts in _gathered(_binned(batch, model, "negatives") for batch in batches):
+            # The positives are ranked anew for each group of batches.
+            for parts in gathered((_binned(batch, model, "negatives") for batch in batches), _ROWS_AT_ONCE):
                 bins, negatives = _merged_clicks(parts)
                 rankings = (_rankings(model, *own, first_round) for own in (positives, (bins, negatives)))
                 total = int(negatives.sum())
@@ -103,19 +104,6 @@ def _binned(examples: pa.RecordBatch | pa.Table, model: DownloadModel, name: str
     return bins.compress(clicks > 0, axis=1), clicks[clicks > 0]
 
 
-def _gathered(parts: Iterable[Clicks]) -> Iterator[list[Clicks]]:
-    """Group batches, since the positives are ranked anew for each group."""
-    held, rows = [], 0
-    for part in parts:
-        held.append(part)
-        rows += len(part[1])
-        if rows >= _ROWS_AT_ONCE:
-            yield held
-            held, rows = [], 0
-    if held:
-        yield held
-
-
 def _merged_clicks(parts: Iterable[Clicks]) -> Clicks:
     bins, clicks = (np.hstack(own) for own in zip(*parts))
     bins, rows = distinct_columns(bins)

@@ -165,3 +165,13 @@ def test_a_model_of_few_features_looks_up_the_probabilities_of_its_trees(rows, m
     looked_up = rows_of(model.predict(unseen))
     monkeypatch.setattr(download_model, "_MOST_TABULATED", 0)
     assert rows_of(model.predict(unseen)) == looked_up
+
+
+def test_examples_with_equal_bins_are_merged_however_they_are_cut_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_PACKING", 1)
+    columns = "id % 7 AS a", "id % 256 AS b", "id % 3 AS positives", f"if(id = 9, {2**40}, 200) AS others"
+    binned = spark.range(0, 45_000, 1, 3).selectExpr(*columns)
+    blocks = boosting._as_blocks(binned, ["a", "b"], 5, 2, 0.0).collect()
+    found = [list(zip(*block.bins.tolist(), block.positives.tolist(), block.negatives.tolist())) for block in blocks]
+    assert sorted(block.number for block in blocks) == list(range(5)) and all(own == sorted(own) for own in found)
+    assert sorted(sum(found, [])) == rows_of(binned.groupBy("a", "b").sum("positives", "others"), "a", "b")
