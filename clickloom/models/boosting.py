@@ -9,6 +9,7 @@ rest on the exact gradients of all trees before it. One job makes many passes, w
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
@@ -40,6 +41,7 @@ _FEWEST_PER_TASK, _MOST_PER_TASK = 1_000_000, 4_000_000
 _TREES_PER_STAGE, _STAGES_PER_CHECKPOINT = 12, 12
 _HISTOGRAMS_PER_REDUCER = 64
 _ROWS_PER_PACKING = 1_000_000
+_MANY_OBJECTS = 20_000
 
 
 class Growth(NamedTuple):
@@ -162,7 +164,14 @@ def _added(parts: Iterable[tuple[bytes, np.ndarray]]) -> list[tuple[bytes, np.nd
 def _pickled_once(step: Callable[[Iterable], list]) -> Callable[[Iterable], list]:
     """Pickling a step with all the code that it calls can take as long as the step itself, so passes share that."""
     pickled = cloudpickle.dumps(step)
-    return lambda records: pickle.loads(pickled)(records)
+
+    def run(records: Iterable) -> list:
+        # A worker collects garbage after every task. Searching its libraries each time can outlast a short pass.
+        if len(gc.get_objects()) > _MANY_OBJECTS:
+            gc.freeze()
+        return pickle.loads(pickled)(records)
+
+    return run
 
 
 def _grow_in_task(blocks: RDD, growth: Growth, count: int, settings: BoostingSettings) -> Growth:

@@ -1,5 +1,7 @@
 """What keeps fits on many examples affordable, and that none of it changes a model or a score."""
 
+import gc
+import importlib
 from dataclasses import replace
 
 import numpy as np
@@ -175,3 +177,13 @@ def test_examples_with_equal_bins_are_merged_however_they_are_cut_into_pieces(sp
     found = [list(zip(*block.bins.tolist(), block.positives.tolist(), block.negatives.tolist())) for block in blocks]
     assert sorted(block.number for block in blocks) == list(range(5)) and all(own == sorted(own) for own in found)
     assert sorted(sum(found, [])) == rows_of(binned.groupBy("a", "b").sum("positives", "others"), "a", "b")
+
+
+def test_a_worker_that_makes_passes_has_few_objects_to_search_for_garbage(spark):
+    def import_libraries(records):
+        importlib.import_module("pandas")
+        return records
+
+    count_objects = boosting._pickled_once(lambda _: [len(gc.get_objects())])
+    worker = spark.sparkContext.parallelize([], 1).mapPartitions(import_libraries)
+    assert worker.mapPartitions(count_objects).collect()[0] < 21_000
