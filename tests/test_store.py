@@ -7,13 +7,14 @@ from clickloom.plans.refresh import refresh_features
 from clickloom.plans.upsert import LiveFeatureTable
 from clickloom.queries import datasets
 from clickloom.queries.ingest import INGEST_CLICKS_SQL
+from clickloom.runtime import TASK_ROWS_SETTING
 from clickloom.schema import CODES
 from clickloom.sources.tables import read_table
-from clickloom.store import catalog
+from clickloom.store import catalog, feature_store
 from clickloom.store.catalog import check_specs, pending_pages, specs_from_mapping
 from clickloom.store.feature_store import FeatureNotAvailable
 from tests import brute_force
-from tests.support import CLICK_SCHEMA, assert_same_values, at, rows_of, run_sql
+from tests.support import CLICK_SCHEMA, assert_same_values, at, rows_of, run_sql, session_settings
 
 
 @pytest.fixture
@@ -152,3 +153,20 @@ def test_upserts_equal_a_fresh_computation_and_repeats_change_nothing(spark, tmp
     assert [row[:-1] for row in result] == rows_of(fresh, "log_pos")
     assert [row[-1] for row in result] == ["updated", "updated", "unchanged", "updated", "inserted", "inserted"]
     assert table.table.batches() == [0, 1]
+
+
+def test_features_on_stored_ones_share_one_join_of_the_columns_that_they_read(store, monkeypatch):
+    store.add({"size": GroupAggregate("ip")})
+    joins, materialize = [], feature_store.materialize
+    monkeypatch.setattr(feature_store, "materialize", lambda rows: joins.append(rows.columns) or materialize(rows))
+    store.add({"top": GroupAggregate("app", "max", "size"), "alike": GroupAggregate("size")})
+    assert joins == [["log_pos", "app", "click_time", "size"]]
+    assert rows_of(store.full_set(["top", "alike"]), "log_pos") == [(0, 3, 3), (1, 3, 3), (2, 3, 1), (3, 3, 3)]
+
+
+def test_a_large_set_is_assembled_in_small_tasks(spark, store):
+    store.add({"size": GroupAggregate("ip")})
+    with session_settings(spark, {TASK_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "2"}):
+        assembled = store.full_set(["size"])
+        assert assembled.rdd.getNumPartitions() == 4
+        assert rows_of(assembled, "log_pos") == [(0, 3), (1, 3), (2, 1), (3, 3)]
