@@ -170,3 +170,13 @@ def test_a_large_set_is_assembled_in_small_tasks(spark, store):
         assembled = store.full_set(["size"])
         assert assembled.rdd.getNumPartitions() == 4
         assert rows_of(assembled, "log_pos") == [(0, 3), (1, 3), (2, 1), (3, 3)]
+
+
+def test_features_that_can_share_a_shuffle_share_one_compact_table(store):
+    sharing = {"burst": RollingAggregate("ip", 1), "wait": ClickGap(["ip", "app"])}
+    sharing["size"] = GroupAggregate(["ip", "os"])
+    store.add({**sharing, "apart": GroupAggregate("app")})
+    [shared_files] = {frozenset(store.scan(name).inputFiles()) for name in sharing}
+    assert shared_files.isdisjoint(store.scan("apart").inputFiles()) and all(".zstd." in own for own in shared_files)
+    expected = [(0, 1, 19, 3), (1, 2, 0, 3), (2, None, None, 1), (3, 3, 0, 3)]
+    assert rows_of(store.full_set(list(sharing)), "log_pos") == expected
