@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import local_date
@@ -14,8 +14,9 @@ from clickloom.operators.definitions import ClickGap, RollingAggregate
 from clickloom.operators.event_log import EventLog
 from clickloom.operators.features import add_features
 from clickloom.operators.running import Running, with_row_numbers, with_running
+from clickloom.operators.slices import SLICE
 from clickloom.operators.timeline import ROLE, Sessions
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, partitioned
 from clickloom.schema import CLICK_COLUMNS, CODES, LABEL, LARGEST_VALUE, LOCAL_ZONE, LOG_POSITION, TIME
 
 
@@ -81,25 +82,36 @@ def profile_categories(train: DataFrame, test: DataFrame, columns: Sequence[str]
 
 
 def profile_addresses(clicks: DataFrame, row_id: str = LOG_POSITION) -> DataFrame:
-    """Return each address's volume, busiest minute and most regular beat, the marks of a click farm."""
-    clicks = clicks.where(F.col("ip").isNotNull())
+    """Return each address's volume, busiest minute and most regular beat, the marks of a click farm.
+
+    Clicks are grouped in tasks of bounded size: first within each slice of an address, then by address.
+    """
+    log, scatter = EventLog(clicks.where(F.col("ip").isNotNull()), row_id), [F.xxhash64(row_id)]
     timing = {"last_minute": RollingAggregate("ip", 1), "pause": ClickGap("ip", 1, encoded=False)}
+    slices = log.slices(["ip"], scatter)
     # Clicks within one second have a pause of 0, which is no gap between distinct seconds.
-    by_gap = (
-        add_features(EventLog(clicks, row_id), timing)
-        .groupBy("ip", F.nullif("pause", F.lit(0)).alias("gap"))
+    by_slice = (
+        partitioned(slices.assign(add_features(log, timing), scatter), ["ip", SLICE], slices.tasks)
+        .groupBy("ip", SLICE, "app", F.nullif("pause", F.lit(0)).alias("gap"))
         .agg(F.count("*").alias("clicks"), F.count_if(LABEL).alias("downloads"), F.max("last_minute").alias("peak"))
     )
+    app_place = F.dense_rank().over(Window.partitionBy("ip").orderBy(F.asc_nulls_last("app")))
+    merges = {"clicks": F.sum, "downloads": F.sum, "peak": F.max, "apps": F.max}
+    by_gap = (
+        partitioned(by_slice, ["ip"], slices.tasks)
+        .withColumn("apps", F.when(F.col("app").isNotNull(), app_place))
+        .groupBy("ip", "gap")
+        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    )
     gap_count = F.when(F.col("gap").isNotNull(), F.col("clicks"))
-    rhythm = by_gap.groupBy("ip").agg(
+    return by_gap.groupBy("ip").agg(
         F.sum("clicks").alias("clicks"),
+        F.zeroifnull(F.max("apps")).cast("long").alias("apps"),
         F.sum("downloads").alias("downloads"),
         F.zeroifnull(F.max("peak")).alias("peak_minute"),
         F.max_by("gap", F.struct(gap_count, -F.col("gap"))).alias("beat_seconds"),
         (F.max(gap_count) / F.sum(gap_count)).alias("beat_share"),
     )
-    apps = clicks.groupBy("ip").agg(F.count_distinct("app").alias("apps"))
-    return rhythm.join(apps, "ip").select("ip", "clicks", "apps", *rhythm.columns[2:])
 
 
 def _download_totals() -> list[Column]:

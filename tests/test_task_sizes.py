@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom import ClickGap, EventLog, GroupAggregate, RollingAggregate, add_features
 from clickloom.models.stacking import compare_blends
+from clickloom.operators.profiles import profile_addresses
 from clickloom.operators.reducers import ENTROPY
 from clickloom.operators.slices import SLICE_ROWS_SETTING
 from clickloom.runtime import TASK_ROWS_SETTING
@@ -78,3 +79,13 @@ def test_many_blended_scores_are_ranked_in_more_ranges(spark):
         blends = compare_blends(rows, ["a", "b"], 3)
         assert "NULLS FIRST, 12)" in plan_of(blends)
         assert rows_of(blends, "weights") == expected
+
+
+def test_addresses_are_profiled_in_small_tasks(spark, log):
+    clicks = log.rows.withColumn("is_attributed", F.col("id") % 9 == 0)
+    expected = rows_of(profile_addresses(clicks, "id"), "ip")
+    with session_settings(spark, SMALL_TASKS):
+        found = rows_of(profile_addresses(clicks, "id").withColumn("task", F.spark_partition_id()))
+    tasks = [row[-1] for row in found]
+    assert sorted(row[:-1] for row in found) == expected
+    assert max(map(tasks.count, set(tasks))) < len(found) / 4
