@@ -59,6 +59,9 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids in tokenizer(batches):
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids.to_binary()})
+        # The worker outlives the task, and its allocators would hold on to the space of the vocabulary.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return text_rows(docs).mapInArrow(encode, "doc_id long, ids binary")
 

@@ -5,12 +5,21 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from clickloom.llm.queries import documents
 from clickloom.runtime import materialize
 from tests.llm.corpora import CLASHING, library_encoder
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def large_batches(spark):
+    with session_settings(spark, {BATCH_BYTES: "64m"}):
+        yield
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, delivered, tmp_path):
@@ -50,3 +59,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, delive
 def test_an_empty_corpus_runs_through(spark, small_data, tmp_path):
     pq.write_table(pq.read_table(f"{small_data}/documents.parquet")[:0], tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(BATCH_BYTES) == "64m"
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_hands_long_texts_to_python_in_small_batches(spark, small_data, name):
+    dict(corpus_pipeline.STAGES)[name](spark, documents(spark, small_data).limit(0), small_data)
+    texts = spark.range(0, 3_000, 1, 1).selectExpr("repeat(lpad(id, 10), 1000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [own.nbytes]}) for own in batches), "size long")
+    assert max(row.size for row in sizes.collect()) < 9_000_000
